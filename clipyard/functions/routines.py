@@ -1,0 +1,44 @@
+"""Named SQL functions that queries and views can call: ``greeting`` and ``full_name_of``."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clipyard.sources.catalog import create_function
+
+GREETING = "greeting"
+FULL_NAME_OF = "full_name_of"
+
+# The greeting for each part of the day, by its first and last hour.
+_GREETINGS = (
+    (0, 5, "Доброй ночи"),
+    (6, 11, "Доброе утро"),
+    (12, 17, "Добрый день"),
+    (18, 23, "Добрый вечер"),
+)
+
+# A user's name over the columns of users, as in: Kel "zeb7" Oth. A null first or last name is left
+# out, and without a username there is no name.
+FULL_NAME_SQL = """
+    CASE WHEN username IS NOT NULL
+         THEN concat_ws(' ', firstname, concat('"', username, '"'), lastname) END
+"""
+
+
+def register_greeting(spark: SparkSession) -> None:
+    """Define ``greeting(time)``. It takes the time as an argument, so it never reads the clock."""
+    branches = " ".join(
+        f"WHEN hour(moment) BETWEEN {first} AND {last} THEN '{text}'"
+        for first, last, text in _GREETINGS
+    )
+    create_function(spark, GREETING, "moment TIMESTAMP_NTZ", "STRING", f"CASE {branches} END")
+
+
+def register_full_name(users: DataFrame) -> None:
+    """Define ``full_name_of(user id)`` over these users; an unknown id gives null.
+
+    The aggregate and the null-safe comparison make Spark plan each call as an outer equi-join that
+    it can split on a hot id. A bare lookup would be planned as a nested loop over all users.
+    """
+    view = f"{FULL_NAME_OF}_users"
+    users.where("id IS NOT NULL").createOrReplaceTempView(view)
+    body = f"(SELECT max({FULL_NAME_SQL}) FROM {view} WHERE id <=> wanted_id)"
+    create_function(users.sparkSession, FULL_NAME_OF, "wanted_id BIGINT", "STRING", body)

@@ -1,0 +1,15 @@
+"""Showing flights with the display names of their cities."""
+
+from pyspark.sql import DataFrame
+
+from clipyard.operators.lookups import translate
+
+
+def name_flight_cities(flights: DataFrame, cities: DataFrame) -> DataFrame:
+    """Replace the city labels ``from`` and ``to`` of each flight by ``from_name`` and ``to_name``.
+
+    ``cities`` has ``label`` and ``name``. An unknown label gives a null name, and one that matches
+    two cities fails the query, so no flight is ever lost or multiplied.
+    """
+    ends = {"from": "from_name", "to": "to_name"}
+    return translate(flights, cities, "label", "name", ends).drop(*ends)
