@@ -14,13 +14,13 @@ def is_true(condition: Column) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
+    return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def all_present(*columns: str) -> Column:
     """True if none of the columns is null. Unlike ``dropna`` this reaches the Parquet scan."""
-    return all_of(F.col(column).isNotNull() for column in columns)
+    return all_of(map(F.isnotnull, columns))

@@ -95,7 +95,11 @@ def rekey(rows: DataFrame, key_map: DataFrame) -> DataFrame:
 
 
 def cascade_rekey(tables: Tables, root: Table, key_map: DataFrame) -> dict[Table, DataFrame]:
-    """All tables after changing ids in ``root`` and in every column that refers to it."""
+    """All tables after changing ids in ``root`` and in every column that refers to it.
+
+    Entries for ids that ``root`` lacks are ignored, so dangling references stay as they are.
+    """
+    key_map = materialize(keep_known(key_map, "old_id", tables[root]))
     return redirect_references({**tables, root: rekey(tables[root], key_map)}, root, key_map)
 
 

@@ -92,9 +92,9 @@ def assign_ids(batch: DataFrame, order: Order, stored: DataFrame | None = None)
     """
     ids = batch.select("id") if stored is None else batch.select("id").union(stored.select("id"))
     highest = ids.agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
-    unnumbered = batch.where(F.col("id").isNull()).drop("id")
+    unnumbered = batch.where(F.isnull("id")).drop("id")
     numbered = number_rows(unnumbered, order, "id", start=highest + 1)
-    return batch.where(F.col("id").isNotNull()).unionByName(numbered)
+    return batch.where(F.isnotnull("id")).unionByName(numbered)
 
 
 def count_children(parents: DataFrame, children: DataFrame, reference: str, name: str) -> DataFrame:

@@ -55,4 +55,4 @@ def convert_column(rows: DataFrame, name: str, convert: Converter) -> DataFrame:
 
 def fails_to_convert(name: str, convert: Converter) -> Column:
     """Whether converting the column would lose its value; never null."""
-    return F.col(name).isNotNull() & convert(F.col(name)).isNull()
+    return F.isnotnull(name) & convert(F.col(name)).isNull()

@@ -10,18 +10,18 @@ from clipyard.operators.skew import splittable_join
 
 def keep_known(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """The rows whose ``column`` is the ``id`` of a parent."""
-    return splittable_join(rows, parents.select(F.col("id").alias(column)), column, "semi")
+    return splittable_join(rows, parents.select("id").toDF(column), column, "semi")
 
 
 def drop_known(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """The rows whose ``column`` is null or the ``id`` of no parent."""
-    return splittable_join(rows, parents.select(F.col("id").alias(column)), column, "anti")
+    return splittable_join(rows, parents.select("id").toDF(column), column, "anti")
 
 
 def flag_known(rows: DataFrame, column: str, parents: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: whether ``column`` is the ``id`` of a parent. Those ids must be unique."""
-    ids = parents.select(F.col("id").alias(column), F.lit(True).alias(flag))
-    return splittable_join(rows, ids, column, "left").withColumn(flag, F.col(flag).isNotNull())
+    ids = parents.select("id", F.lit(True)).toDF(column, flag)
+    return splittable_join(rows, ids, column, "left").withColumn(flag, F.isnotnull(flag))
 
 
 def count_per(rows: DataFrame, key: str, name: str) -> DataFrame:

@@ -60,7 +60,7 @@ def top_rows(rows: DataFrame, key: str, order: Order, limit: int) -> DataFrame:
     Up to a threshold, Spark applies such a limit in every task before it shuffles, so a hot key
     arrives with few rows. Beyond it the groups are numbered by range instead.
     """
-    rows = rows.where(F.col(key).isNotNull())
+    rows = rows.where(F.isnotnull(key))
     if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         return number_large_groups(rows, key, order).where(F.col("position") <= limit)
     return (

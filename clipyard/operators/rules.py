@@ -43,7 +43,7 @@ def not_null(*columns: str) -> Rule:
 
 
 def not_all_null(columns: Sequence[str], message: str) -> Rule:
-    return Rule(BUSINESS_RULE, message, all_of(F.col(name).isNull() for name in columns))
+    return Rule(BUSINESS_RULE, message, all_of(F.isnull(name) for name in columns))
 
 
 def within_lengths(limits: Mapping[str, int]) -> Rule:
@@ -53,7 +53,7 @@ def within_lengths(limits: Mapping[str, int]) -> Rule:
 
 def is_valid() -> Column:
     """Whether a judged row has broken no rule."""
-    return F.col("error_code").isNull()
+    return F.isnull("error_code")
 
 
 def broken_rules(*rules: Rule) -> Column:
@@ -77,7 +77,7 @@ def reject_where(rows: DataFrame, *rules: Rule) -> DataFrame:
 
 def reject_unknown(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """Reject a reference that is no parent's id, as ``unknown_user`` for ``user_id``; null passes."""
-    unknown = F.col(column).isNotNull() & ~F.col("_known")
+    unknown = F.isnotnull(column) & ~F.col("_known")
     rule = Rule(INTEGRITY_VIOLATION, f"unknown_{column.removesuffix('_id')}", unknown)
     return reject_where(flag_known(rows, column, parents, "_known"), rule).drop("_known")
 

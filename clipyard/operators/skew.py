@@ -24,10 +24,10 @@ def splittable_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inn
     comparison by expressions of its own, so such a join always passes. Null keys still match
     nothing.
     """
-    other = other.where(F.col(key).isNotNull()).withColumnRenamed(key, "_other_key")
+    other = other.where(F.isnotnull(key)).withColumnRenamed(key, "_other_key")
     if how in ("inner", "semi"):
-        rows = rows.where(F.col(key).isNotNull())
-    return rows.join(other, F.col(key).eqNullSafe(F.col("_other_key")), how).drop("_other_key")
+        rows = rows.where(F.isnotnull(key))
+    return rows.join(other, F.equal_null(key, "_other_key"), how).drop("_other_key")
 
 
 def hot_keys(
@@ -40,7 +40,7 @@ def hot_keys(
     """
     partitions = shuffle_partitions(rows.sparkSession)
     heaviest = (
-        rows.where(F.col(key).isNotNull())
+        rows.where(F.isnotnull(key))
         .groupBy(key)
         .agg(F.sum(weight).alias("_weight"))
         .where(F.col("_weight") > rows_per_slice)

@@ -78,7 +78,7 @@ def count_descendants(nodes: DataFrame, parent: str) -> DataFrame:
         # of those, whatever still grows lies on a ring.
         if counts["just_short"] == 0:
             break
-        busy = still_growing | F.col("up").isNotNull()
+        busy = still_growing | F.isnotnull("up")
         finished.append(state.where(~busy))
         state = state.where(busy)
     return (

@@ -28,7 +28,7 @@ def _report(rows: DataFrame, table: Table, findings: list[_Finding]) -> DataFram
 def missing_values(rows: DataFrame, table: Table) -> DataFrame:
     """``table_name``, ``row_id`` and ``column_name`` of every null in a required column."""
     findings = [
-        (F.col(name).isNull(), F.struct(F.lit(name).alias("column_name")))
+        (F.isnull(name), F.struct(F.lit(name).alias("column_name")))
         for name in table.required_columns
     ]
     return _report(rows, table, findings)
@@ -71,7 +71,7 @@ def bad_keys(rows: DataFrame, table: Table) -> DataFrame:
         rows.groupBy(*table.primary_key)
         .agg(F.count("*").alias("n_rows"))
         .withColumn("violation", violation)
-        .where(F.col("violation").isNotNull())
+        .where(F.isnotnull("violation"))
     )
 
 

@@ -22,10 +22,12 @@ PREDICTIONS = "predictions"
 PREDICTION_QUALITY = "prediction_quality"
 
 
-def _predict(store: TableStore, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _predict(
+    store: TableStore, rows: DataFrame, keys: Sequence[str], risk_factors: Sequence[str] = ()
+) -> DataFrame:
     if not store.has_run("predict"):
         with store.step("predict") as step:
-            predictions = step.replace(PREDICTIONS, predict_later_rows(rows, keys))
+            predictions = step.replace(PREDICTIONS, predict_later_rows(rows, keys, risk_factors))
             step.replace(PREDICTION_QUALITY, prediction_quality(predictions))
     return store.read(PREDICTIONS)
 
@@ -59,16 +61,22 @@ def unsubscribe_prediction(
 ) -> DataFrame:
     """Predict whether a subscription ends, from the earlier ones of its user and its channel.
 
-    A subscription starts with its first row, and has ended only if all of its rows have.
+    A subscription starts with its first row, and has ended only if all of its rows have. Its age is
+    a feature too: the earlier subscriptions have had longer to end, and their plain rate would be
+    far too high for recent ones.
     """
+    start, cut_off = F.min("created_at"), moment(learn_before)
     subscriptions = (
         read_table(spark, data_dir, CHANNEL_SUBSCRIPTIONS)
         .where(all_present("user_id", "channel_id", "created_at", "is_unsubbed"))
         .groupBy("user_id", "channel_id")
         .agg(
             F.bool_and("is_unsubbed").alias("outcome"),
-            (F.min("created_at") < moment(learn_before)).alias("is_past"),
+            (start < cut_off).alias("is_past"),
+            (F.date_diff(cut_off, start) / 365).alias("years_before_cut_off"),
         )
     )
-    predictions = _predict(TableStore(spark, out_dir), subscriptions, ["user_id", "channel_id"])
+    predictions = _predict(
+        TableStore(spark, out_dir), subscriptions, ["user_id", "channel_id"], ["years_before_cut_off"]
+    )
     return predictions.withColumnsRenamed({"outcome": "has_ended", "probability": "p_ended"})

@@ -43,7 +43,7 @@ def _fit(past: DataFrame, features: list[Column]) -> Column:
         F.col("outcome").cast("double").alias("label"),
         "count",
     )
-    # A higher past rate may never lower a prediction.
+    # A higher past rate or risk may never lower a prediction.
     non_negative = Matrices.dense(1, len(features), [0.0] * len(features))
     model = LogisticRegression(
         weightCol="count", regParam=1e-3, tol=1e-4, lowerBoundsOnCoefficients=non_negative
@@ -52,10 +52,13 @@ def _fit(past: DataFrame, features: list[Column]) -> Column:
     return 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
 
 
-def predict_later_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def predict_later_rows(
+    rows: DataFrame, keys: Sequence[str], risk_factors: Sequence[str] = ()
+) -> DataFrame:
     """The later rows' ``keys``, ``outcome`` and ``probability``, learned from the past rows alone.
 
-    ``rows`` has the key columns and the non-null flags ``outcome`` and ``is_past``.
+    ``rows`` has the key columns and the non-null flags ``outcome`` and ``is_past``. ``risk_factors``
+    are further features: non-null numbers, in units of about 1, that raise the odds as they grow.
     """
     past = rows.where("is_past")
     for key in keys:
@@ -68,7 +71,8 @@ def predict_later_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     overall_rate = (counts["true"] + 1) / (counts["past"] + 2)
     if 0 < counts["true"] < counts["past"]:
-        probability = _fit(rows.where("is_past"), [_log_odds(key, overall_rate) for key in keys])
+        features = [*(_log_odds(key, overall_rate) for key in keys), *map(F.col, risk_factors)]
+        probability = _fit(rows.where("is_past"), features)
     else:
         probability = F.lit(overall_rate)
     return rows.where(~F.col("is_past")).select(*keys, "outcome", probability.alias("probability"))

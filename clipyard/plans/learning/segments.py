@@ -61,5 +61,7 @@ def viewer_segments(
     if counts["users"] == 0:
         return viewers.select("user_id", "n_points", F.lit(0).alias("segment"))
     vectors = viewers.withColumn("features", array_to_vector("taste"))
-    model = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(vectors)
+    # The block solver fails when there are fewer distinct tastes than segments.
+    k_means = KMeans(k=segments, seed=seed, tol=0.01, solver="row", predictionCol="segment")
+    model = k_means.fit(vectors)
     return model.transform(vectors).select("user_id", "n_points", "segment")

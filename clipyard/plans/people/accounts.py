@@ -22,7 +22,6 @@ from clipyard.schema.tables import (
 )
 from clipyard.sources.catalog import publish_table, reset_namespace
 from clipyard.sources.raw import read_table, read_tables
-from clipyard.sources.scratch import materialize
 from clipyard.sources.store import TableStore
 
 # The tables with a user_id, and the name under which a user's rows in each are counted.
@@ -104,7 +103,7 @@ def rekey_users(
     store = TableStore(spark, out_dir)
     if not store.has_run("rekey"):
         raw = read_tables(spark, data_dir, [USERS, *_HOLDINGS])
-        rekeyed = cascade_rekey(raw, USERS, materialize(key_map))
+        rekeyed = cascade_rekey(raw, USERS, key_map)
         store.save("rekey", {table.name: rows for table, rows in rekeyed.items()})
     users = store.read(USERS.name).select(F.col("id").alias("user_id"), "username")
     held = [count_per(store.read(table.name), "user_id", name) for table, name in _HOLDINGS.items()]

@@ -68,7 +68,7 @@ def birthday_text_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = {n.name: dates.parse_date(text, n) for n in (dates.DOTTED, dates.SLASHED, dates.ISO)}
     notation = F.when(text.isNull(), "missing")
     for name in readings:
-        notation = notation.when(F.col(name).isNotNull(), name)
+        notation = notation.when(F.isnotnull(name), name)
     return (
         read_table(spark, data_dir, USERS)
         .withColumns(readings)

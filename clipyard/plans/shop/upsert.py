@@ -74,8 +74,8 @@ def upsert_products(store: TableStore, step_name: str, batch: DataFrame) -> None
         if (highest := applied.agg(F.max("seq")).first()[0]) is not None:
             batch = batch.where(F.col("seq") > highest)
     with store.step(step_name) as step:
-        step.append(PRODUCTS_WITHOUT_ID, batch.where(F.col("id").isNull()))
-        step.merge(CURRENT_PRODUCTS, _sum_up(batch.where(F.col("id").isNotNull())), _join_runs)
+        step.append(PRODUCTS_WITHOUT_ID, batch.where(F.isnull("id")))
+        step.merge(CURRENT_PRODUCTS, _sum_up(batch.where(F.isnotnull("id"))), _join_runs)
 
 
 def current_products(store: TableStore) -> DataFrame:

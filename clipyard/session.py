@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# The jobs count on adaptive execution to split joins on hot keys and to choose broadcasts from
-# measured sizes.
 DEFAULT_SETTINGS = {
+    # The jobs count on adaptive execution to split joins on hot keys and to choose broadcasts from
+    # measured sizes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -17,6 +17,7 @@ from clipyard.schema.tables import LIKE_CALLS
 from clipyard.session import run_concurrently
 from clipyard.sources.scratch import materialized_for
 from clipyard.sources.store import Step, TableStore, quarantine_of
+from clipyard.streaming.repeats import first_sightings, first_sightings_within
 from clipyard.streaming.sinks import apply_to_store
 
 DAILY_CALLS = "daily_calls"
@@ -29,15 +30,15 @@ def start_like_counts(
 ) -> StreamingQuery:
     """Count the known users who react to each known video. A pair is remembered for good."""
 
-    def count(step: Step, new_pairs: DataFrame) -> None:
+    def count(step: Step, batch: DataFrame) -> None:
         # A stateful query runs without adaptive execution. In the caller's session the joins get
         # it back, and with it the splitting of a hot user.
-        with materialized_for(step.spark, new_pairs) as pairs:
+        with materialized_for(step.spark, batch) as pairs:
             increments = intake.reactions_per_video(keep_known(pairs, "user_id", users))
             intake.raise_like_counters(step, keep_known(increments, "video_id", videos))
 
-    first_sightings = calls.where(all_present(*_PAIR)).select(_PAIR).dropDuplicates()
-    return apply_to_store(first_sightings, out_dir, count, every)
+    new_pairs = first_sightings(calls.where(all_present(*_PAIR)).select(_PAIR))
+    return apply_to_store(new_pairs, out_dir, count, every, "update")
 
 
 def start_bounded_like_counts(
@@ -49,18 +50,11 @@ def start_bounded_like_counts(
     Calls must arrive in time order to within that span, as Spark drops those that are later still.
     """
 
-    def count(step: Step, new_pairs: DataFrame) -> None:
-        intake.raise_like_counters(step, intake.reactions_per_video(new_pairs))
+    def count(step: Step, batch: DataFrame) -> None:
+        intake.raise_like_counters(step, intake.reactions_per_video(batch))
 
-    # A watermark needs a time with a zone, and starts at 1970: anything earlier would be late.
-    event_time = F.greatest(F.col("called_at").cast("timestamp"), F.timestamp_seconds(F.lit(1)))
-    first_sightings = (
-        calls.where(all_present(*_PAIR))
-        .select(*_PAIR, event_time.alias("event_time"))
-        .withWatermark("event_time", remember)
-        .dropDuplicatesWithinWatermark(_PAIR)
-    )
-    return apply_to_store(first_sightings, out_dir, count, every)
+    new_pairs = first_sightings_within(calls.where(all_present(*_PAIR)), _PAIR, "called_at", remember)
+    return apply_to_store(new_pairs, out_dir, count, every)
 
 
 def read_like_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -120,19 +114,17 @@ def start_daily_calls(
         F.col("id").alias("video_id"), "channel_id"
     )
 
-    def count(step: Step, new_calls: DataFrame) -> None:
-        per_video = new_calls.groupBy("video_id", "call_date").agg(
+    def count(step: Step, batch: DataFrame) -> None:
+        per_video = batch.groupBy("video_id", "call_date").agg(
             F.count("*").alias("n_calls"), F.count_if("is_dislike").alias("n_dislikes")
         )
         days = per_video.join(channels, "video_id")
         step.merge(DAILY_CALLS, days.select("channel_id", "call_date", "n_calls", "n_dislikes"), _sum_days)
 
-    distinct_calls = (
-        calls.where(all_present("video_id"))
-        .select("call_id", "video_id", "is_dislike", F.col("called_at").cast("date").alias("call_date"))
-        .dropDuplicates(["call_id"])
+    dated = calls.where(all_present("video_id")).select(
+        "call_id", "video_id", "is_dislike", F.col("called_at").cast("date").alias("call_date")
     )
-    return apply_to_store(distinct_calls, out_dir, count, every)
+    return apply_to_store(first_sightings(dated), out_dir, count, every, "update")
 
 
 def read_daily_calls(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -1,0 +1,44 @@
+"""Dropping the repeats from a stream.
+
+Spark's ``dropDuplicates`` sends all copies of a row to one task before it drops any. These forms
+thin them out first, so that a flood of copies cannot stall a micro-batch.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch that first brings it. Use output mode ``update``.
+
+    This is an aggregation, which merges copies before the shuffle. In a stream the current time is
+    that of the micro-batch, also on a replay, so a row is new if it was only ever seen at one time.
+    """
+    return (
+        stream.withColumn("_seen_at", F.current_timestamp())
+        .groupBy(stream.columns)
+        .agg((F.min("_seen_at") == F.max("_seen_at")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
+def first_sightings_within(
+    stream: DataFrame, key: Sequence[str], time: str, remember: str
+) -> DataFrame:
+    """The ``key`` of each row, unless that key is remembered from at least ``remember`` before.
+
+    Keys are dropped within each input partition first, and then across them. Rows must arrive in
+    order of ``time`` to within ``remember``, as Spark discards those that are later still.
+    """
+    # A watermark needs a time with a zone, and it starts at 1970: anything earlier would be late.
+    event_time = F.greatest(F.col(time).cast("timestamp"), F.timestamp_seconds(F.lit(1)))
+    return (
+        stream.select(*key, event_time.alias("_time"), F.spark_partition_id().alias("_partition"))
+        .withWatermark("_time", remember)
+        .dropDuplicatesWithinWatermark([*key, "_partition"])
+        .dropDuplicatesWithinWatermark(list(key))
+        .select(*key)
+    )

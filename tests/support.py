@@ -1,16 +1,22 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from clipyard.schema import tables
+from clipyard.sources.raw import inline_rows
+from clipyard.sources.store import Step
 
 RAW_TABLES = (
     tables.USERS,
@@ -90,3 +96,33 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
         assert all(map(_same, got, wanted)), f"{got} instead of {wanted}"
+
+
+def evaluate(spark, expression, values: Iterable, data_type: str = "string") -> list:
+    """What a function of one column gives for each of the values."""
+    frame = inline_rows(spark, enumerate(values), f"n int, value {data_type}")
+    return [result for _, result in rows_of(frame.select("n", expression(frame.value)))]
+
+
+def files_under(folder: str) -> dict[str, bytes]:
+    """The Parquet files below a local folder, with their content."""
+    root = Path(folder.removeprefix("file:"))
+    return {str(path): path.read_bytes() for path in root.rglob("*.parquet")}
+
+
+class Stopped(Exception):
+    """Stands for whatever ends a run halfway."""
+
+
+@contextmanager
+def stopping_at(table: str, skip: int = 0) -> Iterator[None]:
+    """Expect the block to be stopped when it comes to write a table, after ``skip`` such writes."""
+    write, seen = Step._write, count()
+
+    def write_or_stop(step, name, *args, **kwargs):
+        if name == table and next(seen) == skip:
+            raise Stopped(table)
+        return write(step, name, *args, **kwargs)
+
+    with patch.object(Step, "_write", write_or_stop), pytest.raises(Exception, match=table):
+        yield
