@@ -16,6 +16,9 @@ from clipyard.sources.scratch import materialize, materialize_and_measure
 # Levels of a breadth-first search that run as one Spark query before the lineage is cut.
 _LEVELS_PER_PASS = 4
 
+# How many steps away a node looks for one to merge into.
+_CONTRACTION_RADIUS = 4
+
 
 def undirected_edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
     """Edges from pairs of ids in either direction, less repeats, nulls and loops."""
@@ -28,8 +31,8 @@ def undirected_edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
 
 def _arcs(*pairs: tuple[str, str]) -> Column:
     """Generates one row of ``node`` and ``neighbour`` per pair of column names."""
-    arcs = [F.struct(F.col(x).alias("node"), F.col(y).alias("neighbour")) for x, y in pairs]
-    return F.inline(F.array(arcs))
+    arcs = ", ".join(f"struct({one} AS node, {other} AS neighbour)" for one, other in pairs)
+    return F.expr(f"inline(array({arcs}))")
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -79,14 +82,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that has an edge; a component is named by a member.
 
     This is randomized contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-    one among itself and its neighbours with the lowest hash, until no edge is left. The graph
-    shrinks by a constant factor per pass, so long chains cost no more than dense circles.
+    node with the lowest hash within a few steps of it, until no edge is left. The graph shrinks by
+    a constant factor per pass, so even a long chain takes only logarithmically many.
     """
     edges = materialize(edges)
     contractions = []
     for seed in count():
-        lowest = F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour"))
-        merged_into = _with_loops(edges).groupBy("node").agg(lowest.alias("component"))
+        merged_into = materialize(_lowest_hash_nearby(edges, seed))
         contractions.append(merged_into)
         contracted = undirected_edges(_at_both_ends(edges, merged_into), "a_value", "b_value")
         edges, counts = materialize_and_measure(contracted, edges=F.count("*"))
@@ -101,6 +103,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return materialize(components)
 
 
+def _lowest_hash_nearby(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, as ``component``, the node that it merges into in one pass."""
+    lowest = F.min_by("component", F.xxhash64(F.lit(seed), "component")).alias("component")
+    arcs = _with_loops(edges)
+    choices = arcs.toDF("node", "component").groupBy("node").agg(lowest)
+    for _ in range(_CONTRACTION_RADIUS - 1):
+        offers = splittable_join(arcs, choices.toDF("neighbour", "component"), "neighbour")
+        choices = offers.groupBy("node").agg(lowest)
+    return choices
+
+
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``node``, ``distance`` and ``via`` for all that can be reached from the ``node`` of sources.
 
@@ -132,19 +145,18 @@ def _visit_neighbours(recent: DataFrame, arcs: DataFrame, level: int) -> DataFra
     Known nodes travel along their loop, so ``recent`` is read once and the plan of a pass grows
     in a line instead of doubling with every level.
     """
-    stays = F.col("node") == F.col("neighbour")
     return (
         splittable_join(arcs, recent, "node")
-        .where(stays | (F.col("distance") == level))
+        .where(f"node = neighbour OR distance = {level}")
         .groupBy("neighbour")
         .agg(
-            F.min(F.when(stays, F.col("distance"))).alias("known_distance"),
-            F.min(F.when(stays, F.col("via"))).alias("known_via"),
-            F.min("node").alias("lowest_sender"),
+            F.expr("min(distance) FILTER (WHERE node = neighbour) AS known_distance"),
+            F.expr("min(via) FILTER (WHERE node = neighbour) AS known_via"),
+            F.expr("min(node) AS lowest_sender"),
         )
-        .select(
-            F.col("neighbour").alias("node"),
-            F.coalesce("known_distance", F.lit(level + 1)).alias("distance"),
-            F.nvl2("known_distance", "known_via", "lowest_sender").alias("via"),
+        .selectExpr(
+            "neighbour AS node",
+            f"coalesce(known_distance, {level + 1}) AS distance",
+            "if(known_distance IS NULL, lowest_sender, known_via) AS via",
         )
     )

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipyard.sources.raw import inline_rows
+
 
 def union_all(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of one or more parts, matched by name. Missing columns may be filled with null."""
@@ -17,14 +19,18 @@ def count_by_table(counted: Iterable[tuple[str, str, DataFrame]]) -> DataFrame:
 
     Returns one row per ``table_name`` with a column per measure, also for empty tables.
     """
-    counted = list(counted)
-    measures = dict.fromkeys(measure for _, measure, _ in counted)
-    counts = (
-        rows.agg(F.lit(table).alias("table_name"), F.count("*").alias(measure))
-        for table, measure, rows in counted
+    tables, measures, parts = zip(*counted)
+    tagged = (rows.select(F.lit(number)).toDF("part") for number, rows in enumerate(parts))
+    counts = union_all(tagged).groupBy("part").count()
+    labels = inline_rows(
+        counts.sparkSession,
+        zip(range(len(parts)), tables, measures),
+        "part int, table_name string, measure string",
     )
     return (
-        union_all(counts, fill_missing=True)
+        labels.join(counts, "part", "left")
         .groupBy("table_name")
-        .agg(*(F.sum(measure).alias(measure) for measure in measures))
+        .pivot("measure", list(dict.fromkeys(measures)))
+        .sum("count")
+        .fillna(0)
     )

@@ -46,11 +46,8 @@ def _follow(walking: DataFrame, pointers: DataFrame) -> DataFrame:
     """Advance each walker along the pointers of its ancestors, dropping those at a dead end."""
     onward = pointers.toDF("ancestor_id", "next_id", "next_hops", "next_arrived")
     for _ in range(_JUMPS - 1):
-        walking = splittable_join(walking, onward, "ancestor_id").select(
-            "id",
-            F.col("next_id").alias("ancestor_id"),
-            (F.col("hops") + F.col("next_hops")).alias("hops"),
-            F.col("next_arrived").alias("arrived"),
+        walking = splittable_join(walking, onward, "ancestor_id").selectExpr(
+            "id", "next_id AS ancestor_id", "hops + next_hops AS hops", "next_arrived AS arrived"
         )
     return walking
 
