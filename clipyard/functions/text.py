@@ -21,6 +21,11 @@ def comparison_key(text: Column, collation: str | None = None) -> Column:
     return F.collate(text, collation) if collation else F.lower(text)
 
 
+def is_longer_than(text: Column | str, limit: int) -> Column:
+    """Whether text has more code points than ``limit``. Text of fewer bytes is not even counted."""
+    return (F.octet_length(text) > limit) & (F.char_length(text) > limit)
+
+
 def is_blank(text: Column) -> Column:
     """True for empty text and text of spaces only. Null is not blank."""
     return F.trim(text).eqNullSafe("")

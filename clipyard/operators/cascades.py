@@ -21,18 +21,21 @@ from clipyard.sources.scratch import materialize
 Tables = Mapping[Table, DataFrame]
 
 
-def cascade_delete(tables: Tables, root: Table, where: Column) -> dict[Table, DataFrame]:
-    """All tables after deleting the matching rows of ``root`` and all that depends on them.
+def cascade_delete(tables: Tables, where: Mapping[Table, Column]) -> dict[Table, DataFrame]:
+    """All tables after deleting the matching rows of some, and everything that depends on those.
 
     Each table is visited once, after its parents. The deleted ids of a parent are materialized, so
     a table that is reached along several paths does not compute them again for each. References
     that were dangling before stay as they are.
     """
     parent_names = {parent for table in tables for parent in table.foreign_keys.values()}
-    deleted_ids = {root.name: materialize(tables[root].where(where).select("id"))}
-    remaining = {**tables, root: delete_where(tables[root], where)}
+    deleted_ids: dict[str, DataFrame] = {}
+    remaining = dict(tables)
     for table in parents_first(tables):
         hits = []
+        if table in where:
+            hits.append(tables[table].where(where[table]))
+            remaining[table] = delete_where(remaining[table], where[table])
         for column, parent in table.foreign_keys.items():
             if parent in deleted_ids:
                 hits.append(keep_known(tables[table], column, deleted_ids[parent]))
@@ -65,7 +68,9 @@ def remap(rows: DataFrame, column: str, key_map: DataFrame) -> DataFrame:
     return mapped.withColumn(column, F.coalesce("_new_id", column)).drop("_new_id")
 
 
-def redirect_references(tables: Tables, parent: Table, key_map: DataFrame) -> dict[Table, DataFrame]:
+def redirect_references(
+    tables: Tables, parent: Table, key_map: DataFrame
+) -> dict[Table, DataFrame]:
     """All tables with the key map applied to every column that refers to ``parent``."""
     redirected = dict(tables)
     for table in tables:
@@ -76,7 +81,7 @@ def redirect_references(tables: Tables, parent: Table, key_map: DataFrame) -> di
 
 
 def rekey(rows: DataFrame, key_map: DataFrame) -> DataFrame:
-    """Apply a key map to a table's own ``id``. Raises ``ConstraintError`` unless ids stay unique."""
+    """Apply a key map to a table's own ``id``; raises ``ConstraintError`` if ids would clash."""
 
     def repeated(ids: DataFrame, column: str, complaint: str) -> DataFrame:
         counts = ids.groupBy(column).count().where(F.col("count") > 1)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clipyard.errors import BUSINESS_RULE, INTEGRITY_VIOLATION, TEXT_TOO_LONG, ConstraintError
 from clipyard.functions.logic import all_of, all_present, any_of
-from clipyard.functions.text import comparison_key
+from clipyard.functions.text import comparison_key, is_longer_than
 from clipyard.operators.changes import update_where
 from clipyard.operators.lookups import flag_known
 from clipyard.operators.numbering import Order
@@ -47,7 +47,7 @@ def not_all_null(columns: Sequence[str], message: str) -> Rule:
 
 
 def within_lengths(limits: Mapping[str, int]) -> Rule:
-    too_long = any_of(F.char_length(name) > limit for name, limit in limits.items())
+    too_long = any_of(is_longer_than(name, limit) for name, limit in limits.items())
     return Rule(TEXT_TOO_LONG, "too_long", too_long)
 
 
@@ -76,7 +76,7 @@ def reject_where(rows: DataFrame, *rules: Rule) -> DataFrame:
 
 
 def reject_unknown(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    """Reject a reference that is no parent's id, as ``unknown_user`` for ``user_id``; null passes."""
+    """Reject a non-null reference that is no parent's id, as ``unknown_user`` for ``user_id``."""
     unknown = F.isnotnull(column) & ~F.col("_known")
     rule = Rule(INTEGRITY_VIOLATION, f"unknown_{column.removesuffix('_id')}", unknown)
     return reject_where(flag_known(rows, column, parents, "_known"), rule).drop("_known")
@@ -131,7 +131,7 @@ def enforce_constraints(
 def checked_update(
     rows: DataFrame, where: Column, assignments: Mapping[str, Column], *rules: Rule
 ) -> DataFrame:
-    """Update the matching rows and judge the outcome. A row that is rejected keeps its old values."""
+    """Update the matching rows and judge the outcome. A rejected row keeps its old values."""
     before = F.struct(where.alias("_matched"), *assignments)
     updated = update_where(rows.withColumn("_before", before), where, assignments)
     on_matched = [replace(rule, broken=F.col("_before._matched") & rule.broken) for rule in rules]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clipyard.operators.lookups import count_per
 from clipyard.operators.numbering import number_groups
-from clipyard.operators.skew import hot_keys, salted_join, splittable_join
+from clipyard.operators.skew import fan_out_join, hot_keys, splittable_join
 from clipyard.sources.scratch import materialize
 
 # Keeps a bound that is a whole number in exact arithmetic from being rounded up past it.
@@ -30,14 +30,17 @@ def _tail_length(required_overlap: Column) -> Column:
 
 
 def _rank_members(memberships: DataFrame, min_size: int) -> DataFrame:
-    """The memberships of the sets that are large enough, with ``size``, ``frequency`` and
-    ``position``, which is 1 for a set's most common member."""
+    """The members that sets of ``min_size`` or more share, with ``position`` 1 for the commonest.
+
+    Each row also has the ``size`` of its set, which includes the members that no other set has.
+    """
     sizes = count_per(memberships, "set_id", "size").where(F.col("size") >= min_size)
     sized = materialize(splittable_join(memberships, sizes, "set_id"))
     frequencies = count_per(sized, "member", "frequency").where(F.col("frequency") > 1)
     shared = splittable_join(sized, frequencies, "member")
     large_sets = hot_keys(sized, "set_id", F.lit(1))
-    return materialize(number_groups(shared, "set_id", [F.desc("frequency"), "member"], large_sets))
+    ranked = number_groups(shared, "set_id", [F.desc("frequency"), "member"], large_sets)
+    return materialize(ranked.drop("frequency"))
 
 
 def _candidates(ranked: DataFrame, threshold: float, min_size: int) -> DataFrame:
@@ -53,12 +56,11 @@ def _candidates(ranked: DataFrame, threshold: float, min_size: int) -> DataFrame
         return renamed.where(F.col("position") > tail).drop("position")
 
     small, large = rarer_members("small", small_tail), rarer_members("large", large_tail)
-    hot = hot_keys(small, "member", F.col("frequency"))
     is_smaller = (small_size < large_size) | (
         (small_size == large_size) & (F.col("small") < F.col("large"))
     )
     return (
-        salted_join(large.drop("frequency"), small.drop("frequency"), "member", hot, "large")
+        fan_out_join(small, large, "member")
         .where(is_smaller & (small_size >= required_overlap * _SLACK))
         .groupBy("small", "large", "small_size", "large_size")
         .count()
@@ -69,8 +71,7 @@ def _candidates(ranked: DataFrame, threshold: float, min_size: int) -> DataFrame
 
 
 def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
-    """``set_id``, the higher ``other_set_id`` and their ``similarity``, if it is at least
-    ``threshold``.
+    """Each ``set_id`` and higher ``other_set_id`` whose ``similarity`` reaches the threshold.
 
     ``memberships`` holds distinct, non-null rows of ``set_id`` and ``member``. Sets with fewer than
     ``min_size`` members are left out.
@@ -80,9 +81,8 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
     ranked = _rank_members(memberships, min_size)
     candidates = materialize(_candidates(ranked, threshold, min_size))
     members = ranked.select("set_id", "member")
-    hot = hot_keys(candidates, "small", F.col("small_size"))
     overlaps = (
-        salted_join(members.toDF("small", "member"), candidates, "small", hot, "member")
+        fan_out_join(members.toDF("small", "member"), candidates, "small")
         .join(members.toDF("large", "member"), ["large", "member"], "semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("overlap"))

@@ -1,18 +1,18 @@
 """Joins and de-duplication that stay spread out when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Hashable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from clipyard.functions.logic import is_true
 from clipyard.session import shuffle_partitions
 from clipyard.sources.raw import inline_rows
 
 # A group up to this size is cheaper to leave in one task than to split.
-ROWS_PER_SLICE = 100_000
+ROWS_PER_TASK = 100_000
 
 
 def splittable_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -30,52 +30,60 @@ def splittable_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inn
     return rows.join(other, F.equal_null(key, "_other_key"), how).drop("_other_key")
 
 
-def hot_keys(
-    rows: DataFrame, key: str, weight: Column, rows_per_slice: int = ROWS_PER_SLICE
-) -> dict[Hashable, int]:
-    """The keys whose total weight is too much for one task, with the slices each one needs.
+def _heaviest(per_key: DataFrame, weight: Column) -> list[Row]:
+    """The keys that weigh too much for one task.
 
-    With p shuffle partitions, at most the p heaviest keys are returned. Any other key weighs no
-    more than a p-th of the total, which is one task's fair share.
+    With p shuffle partitions, at most the p heaviest are collected. Any other key weighs no more
+    than a p-th of the total, which is one task's fair share.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    heaviest = (
-        rows.where(F.isnotnull(key))
-        .groupBy(key)
-        .agg(F.sum(weight).alias("_weight"))
-        .where(F.col("_weight") > rows_per_slice)
-        .orderBy(F.desc("_weight"), key)
-        .limit(partitions)
-    )
-    return {
-        value: min(partitions, math.ceil(total / rows_per_slice))
-        for value, total in heaviest.collect()
-    }
+    heavy = per_key.where(weight > ROWS_PER_TASK).orderBy(weight.desc())
+    return heavy.take(shuffle_partitions(per_key.sparkSession))
 
 
-def salted_join(
-    rows: DataFrame, other: DataFrame, key: str, hot: Mapping[Hashable, int], salt_by: str
-) -> DataFrame:
-    """A many-to-many inner join that spreads the output of each ``hot`` key over its slices.
+def hot_keys(rows: DataFrame, key: str, weight: Column) -> list[Hashable]:
+    """The non-null keys whose rows add up to too much ``weight`` for one task."""
+    totals = rows.where(F.isnotnull(key)).groupBy(key).agg(F.sum(weight).alias("_weight"))
+    return [row[key] for row in _heaviest(totals, F.col("_weight"))]
+
+
+def _grid(n_left: int, n_right: int, max_cells: int) -> tuple[int, int]:
+    """Into how many slices to cut each side of a key, so that the cells are about square."""
+    cells = min(max_cells, math.ceil(n_left * n_right / ROWS_PER_TASK))
+    left_slices = min(cells, math.ceil(math.sqrt(cells * n_left / n_right)))
+    return left_slices, math.ceil(cells / left_slices)
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A many-to-many inner join of distinct rows that spreads the output of hot keys over tasks.
 
     Adaptive execution only sees how much goes into a join, so it misses a key whose two sides are
-    modest but whose product is huge. Here the rows of such a key are dealt out by ``salt_by``, and
-    its rows in ``other`` are copied to every slice. ``hot`` comes from ``hot_keys``.
+    modest but whose product is huge. Here both sides are counted first. The output of such a key
+    is then cut into a grid: each row is salted into one slice of its own side, and copied to every
+    slice of the other.
     """
+    spark = left.sparkSession
+    partitions = shuffle_partitions(spark)
+    left_sizes, right_sizes = (side.groupBy(key).count() for side in (left, right))
+    sizes = left_sizes.join(right_sizes, key).toDF(key, "n_left", "n_right")
+    hot = _heaviest(sizes, F.expr("double(n_left) * n_right"))
     if not hot:
-        return rows.join(other, key)
-    spark = rows.sparkSession
-    schema = StructType([rows.schema[key]]).add("_slices", IntegerType())
-    slices = F.broadcast(inline_rows(spark, hot.items(), schema))
-    n_slices = F.coalesce("_slices", F.lit(1))
-
-    def sliced(side: DataFrame, slice_number: Column) -> DataFrame:
-        side = side.join(slices, key, "left").withColumn("_slice", slice_number).drop("_slices")
-        return side.repartition(shuffle_partitions(spark), key, "_slice")
-
-    dealt = sliced(rows, F.pmod(F.hash(salt_by), n_slices))
-    copied = sliced(other, F.explode(F.sequence(F.lit(0), n_slices - 1)))
-    return dealt.join(copied, [key, "_slice"]).drop("_slice")
+        return left.join(right, key)
+
+    shapes = [(value, *_grid(n_left, n_right, partitions)) for value, n_left, n_right in hot]
+    schema = StructType([left.schema[key]]).add("_left", "integer").add("_right", "integer")
+    grids = F.broadcast(inline_rows(spark, shapes, schema))
+
+    def in_cells(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            side.join(grids, key, "left")
+            .fillna(1, [own, other])
+            .withColumn(own, F.pmod(F.hash(*side.columns), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(partitions, key, "_left", "_right")
+        )
+
+    left, right = in_cells(left, "_left", "_right"), in_cells(right, "_right", "_left")
+    return left.join(right, [key, "_left", "_right"]).drop("_left", "_right")
 
 
 def flag_repeats(

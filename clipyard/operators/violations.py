@@ -1,65 +1,60 @@
 """Finding the rows of an existing table that break its declaration."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from clipyard.functions.json import is_valid_json
 from clipyard.functions.logic import all_present, any_of
-from clipyard.functions.text import comparison_key
+from clipyard.functions.text import comparison_key, is_longer_than
 from clipyard.operators.lookups import count_per
 from clipyard.operators.skew import splittable_join
 from clipyard.schema.spec import Field, Table
 
-# A condition that marks a bad value, and the struct to report for it.
-_Finding = tuple[Column, Column]
 
+def _report(rows: DataFrame, table: Table, findings: list[tuple[Column, Column]]) -> DataFrame:
+    """The table, the row id and the fields of each ``(condition, struct)`` finding that applies.
 
-def _report(rows: DataFrame, table: Table, findings: list[_Finding]) -> DataFrame:
-    """One row per finding that applies, from a single scan that first drops the clean rows."""
+    It takes a single scan, which first drops the clean rows.
+    """
     applying = F.array_compact(F.array([F.when(bad, report) for bad, report in findings]))
-    return rows.where(any_of(bad for bad, _ in findings)).select(
-        F.lit(table.name).alias("table_name"),
-        F.col(table.row_id).alias("row_id"),
-        F.inline(applying),
-    )
+    offending = rows.where(any_of(bad for bad, _ in findings))
+    return offending.select(F.lit(table.name), table.row_id, F.inline(applying))
 
 
 def missing_values(rows: DataFrame, table: Table) -> DataFrame:
     """``table_name``, ``row_id`` and ``column_name`` of every null in a required column."""
-    findings = [
-        (F.isnull(name), F.struct(F.lit(name).alias("column_name")))
-        for name in table.required_columns
-    ]
-    return _report(rows, table, findings)
+    findings = [(F.isnull(name), F.struct(F.lit(name))) for name in table.required_columns]
+    return _report(rows, table, findings).toDF("table_name", "row_id", "column_name")
 
 
-def _bad_value(field: Field, violation: str, bad: Column, measured: Column) -> _Finding:
-    return bad, F.struct(
-        F.lit(field.name).alias("column_name"),
-        F.lit(violation).alias("violation"),
-        measured.cast("bigint").alias("measured"),
-    )
+def _value_checks(field: Field, check_json: bool) -> Iterator[tuple[str, Column, Column]]:
+    """For each rule on a field: the violation's name, its condition and the measure to report."""
+    name = field.name
+    if field.max_length is not None:
+        yield "too_long", is_longer_than(name, field.max_length), F.char_length(name)
+    if field.minimum is not None:
+        yield "out_of_range", F.col(name) < field.minimum, F.col(name)
+    if field.maximum is not None:
+        yield "out_of_range", F.col(name) > field.maximum, F.col(name)
+    if field.holds_json and check_json:
+        yield "malformed_json", ~is_valid_json(F.col(name)), F.char_length(name)
 
 
 def bad_values(rows: DataFrame, table: Table, check_json: bool = False) -> DataFrame:
     """Every value that is ``too_long``, ``out_of_range`` or, if asked for, ``malformed_json``.
 
-    The columns are ``table_name``, ``row_id``, ``column_name``, ``violation`` and ``measured``,
-    which is the number itself or the text's length in code points.
+    ``measured`` is the number itself, or the text's length in code points.
     """
-    findings = []
-    for field in table.fields:
-        value, length = F.col(field.name), F.char_length(field.name)
-        if field.max_length is not None:
-            findings.append(_bad_value(field, "too_long", length > field.max_length, length))
-        if field.minimum is not None:
-            findings.append(_bad_value(field, "out_of_range", value < field.minimum, value))
-        if field.maximum is not None:
-            findings.append(_bad_value(field, "out_of_range", value > field.maximum, value))
-        if field.holds_json and check_json:
-            findings.append(_bad_value(field, "malformed_json", ~is_valid_json(value), length))
-    return _report(rows, table, findings)
+    findings = [
+        (bad, F.struct(F.lit(field.name), F.lit(violation), measured.cast("bigint")))
+        for field in table.fields
+        for violation, bad, measured in _value_checks(field, check_json)
+    ]
+    found = _report(rows, table, findings)
+    return found.toDF("table_name", "row_id", "column_name", "violation", "measured")
 
 
 def bad_keys(rows: DataFrame, table: Table) -> DataFrame:

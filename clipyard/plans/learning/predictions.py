@@ -76,7 +76,6 @@ def unsubscribe_prediction(
             (F.date_diff(cut_off, start) / 365).alias("years_before_cut_off"),
         )
     )
-    predictions = _predict(
-        TableStore(spark, out_dir), subscriptions, ["user_id", "channel_id"], ["years_before_cut_off"]
-    )
+    keys, risk_factors = ["user_id", "channel_id"], ["years_before_cut_off"]
+    predictions = _predict(TableStore(spark, out_dir), subscriptions, keys, risk_factors)
     return predictions.withColumnsRenamed({"outcome": "has_ended", "probability": "p_ended"})

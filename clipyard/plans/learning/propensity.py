@@ -57,8 +57,8 @@ def predict_later_rows(
 ) -> DataFrame:
     """The later rows' ``keys``, ``outcome`` and ``probability``, learned from the past rows alone.
 
-    ``rows`` has the key columns and the non-null flags ``outcome`` and ``is_past``. ``risk_factors``
-    are further features: non-null numbers, in units of about 1, that raise the odds as they grow.
+    ``rows`` has the key columns and the non-null flags ``outcome`` and ``is_past``. Any
+    ``risk_factors`` are columns of non-null numbers, in units of about 1, that raise the odds.
     """
     past = rows.where("is_past")
     for key in keys:
@@ -84,7 +84,8 @@ def prediction_quality(predictions: DataFrame) -> DataFrame:
     The area is null unless both outcomes occur.
     """
     labelled = predictions.select(F.col("outcome").cast("double").alias("label"), "probability")
-    n_rows, actual, predicted = labelled.agg(F.count("*"), F.avg("label"), F.avg("probability")).first()
+    totals = labelled.agg(F.count("*"), F.avg("label"), F.avg("probability"))
+    n_rows, actual, predicted = totals.first()
     area = None
     if n_rows and 0 < actual < 1:
         area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)

@@ -1,4 +1,4 @@
-"""Recommending videos: to each user, the best of their taste group that they have not reacted to."""
+"""Recommending to each user the best videos of their taste group that they have not reacted to."""
 
 from datetime import datetime
 
@@ -13,7 +13,7 @@ from clipyard.plans.learning.taste_groups import TasteGroups, fit_taste_groups
 from clipyard.plans.relations import first_calls, is_like
 from clipyard.schema.tables import LIKE_CALLS
 from clipyard.sources.raw import inline_rows, read_table
-from clipyard.sources.scratch import materialize_and_measure
+from clipyard.sources.scratch import materialize, materialize_and_measure
 from clipyard.sources.store import TableStore
 
 RECOMMENDATIONS = "recommendations"
@@ -35,17 +35,17 @@ def best_unseen(model: TasteGroups, seen: DataFrame, limit: int) -> DataFrame:
     members = model.members.join(count_per(seen, "user_id", "n_seen"), "user_id")
     members, most = materialize_and_measure(members, seen=F.max("n_seen"))
     best_first = [F.desc("chance"), "video_id"]
-    charts = top_rows(model.chances, "group", best_first, most["seen"] + limit)
-    charts = charts.withColumnRenamed("position", "rank").withColumn(
-        "page", F.ceil(F.col("rank") / _PAGE)
+    charts = materialize(top_rows(model.chances, "group", best_first, most["seen"] + limit))
+    pages = charts.selectExpr(
+        f"struct(group, ceil(position / {_PAGE}) AS number) AS page",
+        "position AS rank",
+        "video_id",
+        "chance",
     )
     depth = F.col("n_seen") + limit
-    readers = members.withColumn("page", F.explode(F.sequence(F.lit(1), F.ceil(depth / _PAGE))))
-    readers, charts = (
-        side.withColumn("page", F.struct("group", "page")).drop("group") for side in (readers, charts)
-    )
+    readers = members.withColumn("number", F.explode(F.sequence(F.lit(1), F.ceil(depth / _PAGE))))
     unseen = (
-        splittable_join(readers, charts, "page")
+        splittable_join(readers.withColumn("page", F.struct("group", "number")), pages, "page")
         .where(F.col("rank") <= depth)
         .join(seen, ["user_id", "video_id"], "anti")
     )

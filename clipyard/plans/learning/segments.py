@@ -30,7 +30,7 @@ def tastes(likes: DataFrame, videos: DataFrame, categories: DataFrame) -> DataFr
     A like gives one point in each existing category of its video.
     """
     axis, n_axes = _axes(categories)
-    lists = videos.select(F.col("id").alias("video_id"), F.array_distinct("category_ids").alias("ids"))
+    lists = videos.select("id", F.array_distinct("category_ids")).toDF("video_id", "ids")
     points = splittable_join(likes, lists, "video_id").select(
         "user_id", F.explode("ids").alias("category_id")
     )
@@ -55,8 +55,10 @@ def viewer_segments(
     spark: SparkSession, data_dir: str, segments: int = 10, seed: int = 1
 ) -> DataFrame:
     """Cluster the users who like anything into taste segments, numbered from 0, by k-means."""
-    likes = first_calls(read_table(spark, data_dir, LIKE_CALLS)).where(is_like())
-    videos, categories = read_table(spark, data_dir, VIDEOS), read_table(spark, data_dir, CATEGORIES)
+    calls, videos, categories = (
+        read_table(spark, data_dir, table) for table in (LIKE_CALLS, VIDEOS, CATEGORIES)
+    )
+    likes = first_calls(calls).where(is_like())
     viewers, counts = materialize_and_measure(tastes(likes, videos, categories), users=F.count("*"))
     if counts["users"] == 0:
         return viewers.select("user_id", "n_points", F.lit(0).alias("segment"))

@@ -6,7 +6,6 @@ user who likes everything is spread over many tasks. Matrix factorization would
 such a video in one block, and would need every user paired with every video to recommend.
 """
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +19,7 @@ from clipyard.sources.scratch import materialize_and_measure
 _SMOOTHING = 0.5
 
 # The log-odds for starting in a group that liking its seed video gives a user.
-_SEED_EVIDENCE = 20.0
+_SEED_EVIDENCE = 20
 
 
 class TasteGroups(NamedTuple):
@@ -35,40 +34,44 @@ class TasteGroups(NamedTuple):
     chances: DataFrame
 
 
-def _sum_by_position(name: str, length: int) -> Column:
-    return F.expr(f"array({', '.join(f'sum({name}[{i}])' for i in range(length))})")
+def _per_group(expression: str, groups: int) -> Column:
+    """An array of one SQL expression for each group ``{g}``. Unlike a lambda, it gets compiled."""
+    return F.expr(f"array({', '.join(expression.format(g=g) for g in range(groups))})")
 
 
-def _memberships(likes: DataFrame, evidence: DataFrame, log_priors: list[float]) -> DataFrame:
+def _memberships(likes: DataFrame, evidence: DataFrame, sizes: list[float]) -> DataFrame:
     """Each user's ``weights`` per group, from the log-likelihoods in each video's ``evidence``."""
-    total = _sum_by_position("evidence", len(log_priors))
+    groups = len(sizes)
     return (
         splittable_join(likes, evidence, "video_id")
         .groupBy("user_id")
-        .agg(total.alias("scores"))
-        .withColumn("scores", F.zip_with("scores", F.lit(log_priors), lambda x, prior: x + prior))
-        .withColumn("odds", F.transform("scores", lambda x: F.exp(x - F.array_max("scores"))))
-        .withColumn("all_odds", F.aggregate("odds", F.lit(0.0), lambda so_far, x: so_far + x))
-        .select("user_id", F.transform("odds", lambda x: x / F.col("all_odds")).alias("weights"))
+        .agg(_per_group("sum(evidence[{g}])", groups).alias("evidence"))
+        .withColumn("sizes", F.lit(sizes))
+        .withColumn("scores", _per_group("evidence[{g}] + log1p(sizes[{g}])", groups))
+        .withColumn("best", F.array_max("scores"))
+        .withColumn("odds", _per_group("exp(scores[{g}] - best)", groups))
+        .withColumn("all_odds", F.expr(" + ".join(f"odds[{g}]" for g in range(groups))))
+        .select("user_id", _per_group("odds[{g}] / all_odds", groups).alias("weights"))
     )
 
 
-def _chances(likes: DataFrame, memberships: DataFrame, groups: int) -> tuple[DataFrame, list[float]]:
+def _chances(likes: DataFrame, weights: DataFrame, groups: int) -> tuple[DataFrame, list[float]]:
     """Each video's ``chances`` per group, and the number of likes that each group accounts for."""
     tallies, totals = materialize_and_measure(
-        splittable_join(likes, memberships, "user_id")
+        splittable_join(likes, weights, "user_id")
         .groupBy("video_id")
-        .agg(F.count("*").alias("n_likes"), _sum_by_position("weights", groups).alias("by_group")),
-        by_group=_sum_by_position("by_group", groups),
+        .agg(
+            _per_group("sum(weights[{g}])", groups).alias("own"),
+            (F.count("*") * (_SMOOTHING / groups)).alias("borrowed"),
+        ),
+        own=_per_group("sum(own[{g}])", groups),
+        borrowed=F.sum("borrowed"),
     )
-    sizes = totals["by_group"]
-    pull = _SMOOTHING / groups
-    chances = F.zip_with(
-        "by_group",
-        F.lit(sizes),
-        lambda n, size: (n + pull * F.col("n_likes")) / (size + pull * sum(sizes)),
+    smoothed_sizes = [size + totals["borrowed"] for size in totals["own"]]
+    chances = tallies.withColumn("sizes", F.lit(smoothed_sizes)).select(
+        "video_id", _per_group("(own[{g}] + borrowed) / sizes[{g}]", groups).alias("chances")
     )
-    return tallies.select("video_id", chances.alias("chances")), sizes
+    return chances, totals["own"]
 
 
 def fit_taste_groups(likes: DataFrame, groups: int, iterations: int) -> TasteGroups:
@@ -80,15 +83,14 @@ def fit_taste_groups(likes: DataFrame, groups: int, iterations: int) -> TasteGro
         raise ValueError("There must be at least one iteration")
     popularity = count_per(likes, "video_id", "n_likes")
     seeds = [row.video_id for row in popularity.orderBy(F.desc("n_likes"), "video_id").take(groups)]
-    is_seed = F.transform(
-        F.lit(seeds), lambda seed: (seed == F.col("video_id")).cast("int") * _SEED_EVIDENCE
-    )
-    evidence = popularity.select("video_id", is_seed.alias("evidence"))
-    memberships = _memberships(likes, evidence, [0.0] * len(seeds))
+    groups = len(seeds)
+    fan_bonus = _per_group(f"double(video_id = seeds[{{g}}]) * {_SEED_EVIDENCE}", groups)
+    evidence = popularity.withColumn("seeds", F.lit(seeds)).withColumn("evidence", fan_bonus)
+    memberships = _memberships(likes, evidence, [1.0] * groups)
     for _ in range(iterations):
-        chances, sizes = _chances(likes, memberships, len(seeds))
-        evidence = chances.select("video_id", F.transform("chances", F.ln).alias("evidence"))
-        memberships = _memberships(likes, evidence, [math.log1p(size) for size in sizes])
+        chances, sizes = _chances(likes, memberships, groups)
+        evidence = chances.withColumn("evidence", _per_group("ln(chances[{g}])", groups))
+        memberships = _memberships(likes, evidence, sizes)
 
     confidence = F.array_max("weights")
     group = (F.array_position("weights", confidence) - 1).cast("int")

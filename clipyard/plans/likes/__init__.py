@@ -1,6 +1,10 @@
 """Jobs on reactions to videos: taking like calls in, and reporting on them."""
 
-from clipyard.plans.likes.counters import add_likes_counters, likes_counter_reconcile
+from clipyard.plans.likes.counters import (
+    add_likes_counters,
+    likes_counter_reconcile,
+    likes_counter_repair,
+)
 from clipyard.plans.likes.intake import add_likes
 from clipyard.plans.likes.reports import (
     approx_frequent_videos,
@@ -17,6 +21,7 @@ __all__ = [
     "daily_top_videos",
     "likes_by_gender",
     "likes_counter_reconcile",
+    "likes_counter_repair",
     "likes_received_under_ten",
     "video_reaction_tally",
 ]

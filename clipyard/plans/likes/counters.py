@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.clock import SNAPSHOT_TIME, moment
-from clipyard.operators.changes import count_children, raise_counter
+from clipyard.operators.changes import count_children, raise_counter, update_all
 from clipyard.operators.lookups import keep_known
 from clipyard.plans.likes.intake import VIDEO_LIKES
 from clipyard.plans.relations import known_reactions
@@ -39,7 +39,8 @@ def update_video_counters(
         reactions = reactions.join(store.read(VIDEO_LIKES), ["user_id", "video_id"], "anti")
     reactions = keep_known(reactions, "video_id", videos).select(LIKE_CALLS.columns)
     with store.step(step_name) as step:
-        new = step.append(VIDEO_LIKES, reactions).where(F.col("called_at") >= moment(counted_before))
+        remembered = step.append(VIDEO_LIKES, reactions)
+        new = remembered.where(F.col("called_at") >= moment(counted_before))
         step.replace(VIDEOS.name, raise_counter(videos, "likes_count", new, "video_id", as_of))
 
 
@@ -64,15 +65,35 @@ def add_likes_counters(
     )
 
 
+def _with_actual_counts(spark: SparkSession, data_dir: str, counted_before: datetime) -> DataFrame:
+    """The videos, each with the ``actual_count`` of the reactions that its counter should cover."""
+    calls, users, videos = (read_table(spark, data_dir, t) for t in (LIKE_CALLS, USERS, VIDEOS))
+    covered = known_reactions(calls, users).where(F.col("called_at") < moment(counted_before))
+    return count_children(videos, covered, "video_id", "actual_count")
+
+
 def likes_counter_reconcile(
     spark: SparkSession, data_dir: str, counted_before: datetime = COUNTED_BEFORE
 ) -> DataFrame:
-    """Find the videos whose like counter is null or disagrees with the reactions it should cover."""
-    calls, users, videos = (read_table(spark, data_dir, t) for t in (LIKE_CALLS, USERS, VIDEOS))
-    covered = known_reactions(calls, users).where(F.col("called_at") < moment(counted_before))
-    counters = videos.select("id", F.col("likes_count").alias("stored_count"))
+    """Find the videos whose like counter is null or disagrees with the reactions it covers."""
     return (
-        count_children(counters, covered, "video_id", "actual_count")
+        _with_actual_counts(spark, data_dir, counted_before)
+        .select("id", F.col("likes_count").alias("stored_count"), "actual_count")
         .withColumn("drift", F.col("stored_count") - F.col("actual_count"))
-        .where(~F.col("drift").eqNullSafe(0))
+        .where(~F.equal_null("stored_count", "actual_count"))
     )
+
+
+def likes_counter_repair(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: datetime = SNAPSHOT_TIME,
+    counted_before: datetime = COUNTED_BEFORE,
+) -> DataFrame:
+    """Write the videos with every null or drifted like counter set right, stamping only those."""
+    videos = _with_actual_counts(spark, data_dir, counted_before)
+    repaired = update_all(videos, {"likes_count": F.col("actual_count")}, touch_at=as_of)
+    store = TableStore(spark, out_dir)
+    store.save("repair-counters", {VIDEOS.name: repaired.select(VIDEOS.columns)})
+    return store.read(VIDEOS.name).select("id", "likes_count", "updated_at")

@@ -1,13 +1,13 @@
-"""Moving, erasing, renumbering and merging accounts, together with the rows that refer to them."""
+"""Moving, renumbering and merging accounts, together with the rows that refer to them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.functions.logic import all_present
-from clipyard.operators.cascades import cascade_delete, cascade_rekey, redirect_references
+from clipyard.operators.cascades import cascade_rekey, redirect_references
 from clipyard.operators.changes import move_rows
 from clipyard.operators.lookups import attach_counts, count_per
-from clipyard.operators.sets import count_by_table, union_all
+from clipyard.operators.sets import union_all
 from clipyard.operators.violations import repeated_values
 from clipyard.schema.tables import (
     CHANNEL_SUBSCRIPTIONS,
@@ -16,9 +16,7 @@ from clipyard.schema.tables import (
     LIKE_CALLS,
     USER_DATA,
     USERS,
-    VIDEO_CATEGORY_LINKS,
     VIDEO_COMMENTS,
-    VIDEOS,
 )
 from clipyard.sources.catalog import publish_table, reset_namespace
 from clipyard.sources.raw import read_table, read_tables
@@ -74,24 +72,6 @@ def users_move(
     )
 
 
-def users_cascade_delete(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Erase the soft-deleted users and everything that depends on them from the video site.
-
-    Writes all nine tables without those rows, and returns each one's size before and after.
-    """
-    raw = read_tables(spark, data_dir, [USERS, VIDEOS, VIDEO_CATEGORY_LINKS, *_HOLDINGS])
-    store = TableStore(spark, out_dir)
-    if not store.has_run("erase"):
-        remaining = cascade_delete(raw, USERS, F.col("is_deleted"))
-        store.save("erase", {table.name: rows for table, rows in remaining.items()})
-    before = [(table.name, "n_before", rows) for table, rows in raw.items()]
-    after = [(table.name, "n_after", store.read(table.name)) for table in raw]
-    n_deleted = (F.col("n_before") - F.col("n_after")).alias("n_deleted")
-    return count_by_table(before + after).select("table_name", "n_before", n_deleted, "n_after")
-
-
 def rekey_users(
     spark: SparkSession, data_dir: str, key_map: DataFrame, out_dir: str | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Repairs to the users table. Each writes the whole repaired table as ``users``, with no shuffle."""
+"""Repairs to the users table. Each writes the whole table as ``users``, with no shuffle."""
 
 from datetime import datetime
 

@@ -5,6 +5,7 @@ from clipyard.plans.quality.checks import (
     check_metadata_json,
     check_primary_keys,
     check_required_columns,
+    check_social_references,
     check_unique_values,
     check_value_limits,
 )
@@ -14,6 +15,7 @@ __all__ = [
     "check_metadata_json",
     "check_primary_keys",
     "check_required_columns",
+    "check_social_references",
     "check_unique_values",
     "check_value_limits",
 ]

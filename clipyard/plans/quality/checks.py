@@ -1,5 +1,7 @@
 """One report per kind of constraint. Soft-deleted rows are checked like any others."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,15 @@ from clipyard.functions.json import is_valid_json
 from clipyard.functions.logic import all_present
 from clipyard.operators import violations
 from clipyard.operators.sets import union_all
+from clipyard.schema.spec import Table
 from clipyard.schema.tables import (
     CATEGORIES,
     CHANNEL_SUBSCRIPTIONS,
     CHANNELS,
     COMMENT_LIKES,
+    FRIEND_REQUESTS,
     LIKE_CALLS,
+    MESSAGES,
     PRODUCTS,
     USER_DATA,
     USERS,
@@ -73,19 +78,28 @@ def check_unique_values(
     )
 
 
-def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ids that rows refer to but the parent table lacks, and how often each occurs."""
-    tables = read_tables(spark, data_dir, [*_ENTITIES, *_LINKS, USER_DATA, CATEGORIES])
+def _missing_parents(tables: Mapping[Table, DataFrame]) -> DataFrame:
     by_name = {table.name: rows for table, rows in tables.items()}
     return union_all(
-        violations.missing_parents(rows, column, by_name[parent]).select(
-            F.lit(table.name).alias("table_name"), F.lit(column).alias("column_name"), "*"
-        )
+        violations.missing_parents(rows, column, by_name[parent])
+        .select(F.lit(table.name), F.lit(column), "*")
+        .toDF("table_name", "column_name", "missing_id", "n_references")
         for table, rows in tables.items()
         for column, parent in table.foreign_keys.items()
     )
 
 
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ids that rows of the site or the shop refer to but their parent table lacks."""
+    tables = [*_ENTITIES, *_LINKS, USER_DATA, CATEGORIES]
+    return _missing_parents(read_tables(spark, data_dir, tables))
+
+
+def check_social_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the unknown users that messages and friend requests come from or go to."""
+    return _missing_parents(read_tables(spark, data_dir, [USERS, MESSAGES, FRIEND_REQUESTS]))
+
+
 def check_value_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find texts longer than their declared length and numbers outside their declared range."""
     tables = read_tables(spark, data_dir, [*_ENTITIES, USER_DATA])

@@ -1,4 +1,4 @@
--- json_valid lets trailing commas, NaN and Infinity through, so those are looked for outside strings.
+-- json_valid lets trailing commas, NaN and Infinity through, so they are sought outside strings.
 SELECT id,
        CASE WHEN metadata IS NULL THEN 'absent'
             WHEN json_valid(metadata) AND NOT regexp_matches(

@@ -7,7 +7,8 @@ WITH required (table_name, row_id, column_name, is_missing) AS (
            unnest([user_id IS NULL, channel_name IS NULL])
     FROM channels
     UNION
-    SELECT 'videos', id, unnest(['channel_id', 'video_name', 'uniq_id', 'viewcount', 'video_length']),
+    SELECT 'videos', id,
+           unnest(['channel_id', 'video_name', 'uniq_id', 'viewcount', 'video_length']),
            unnest([channel_id IS NULL, video_name IS NULL, uniq_id IS NULL, viewcount IS NULL,
                    video_length IS NULL])
     FROM videos

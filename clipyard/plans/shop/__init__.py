@@ -11,7 +11,12 @@ from clipyard.plans.shop.inserts import (
     products_statement_rollback,
     products_validated_insert,
 )
-from clipyard.plans.shop.orders import frequent_buyers, orders_insert_select, users_with_orders
+from clipyard.plans.shop.orders import (
+    frequent_buyers,
+    orders_checked_insert,
+    orders_insert_select,
+    users_with_orders,
+)
 from clipyard.plans.shop.stock import (
     stock_above_mean,
     stock_log_product,
@@ -25,6 +30,7 @@ __all__ = [
     "categories_restrict_delete",
     "frequent_buyers",
     "insert_audit_log",
+    "orders_checked_insert",
     "orders_insert_select",
     "products_alter_price",
     "products_assign_ids",

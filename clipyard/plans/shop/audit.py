@@ -19,6 +19,8 @@ from clipyard.sources.store import Step, TableStore, quarantine_of
 
 AUDIT_LOG = "audit_log"
 
+_LOG_COLUMNS = ("id", "added_at", "tablename", "row_id", "name_field")
+
 # The audited tables in the order in which they are logged, and the column that names a row of each.
 NAME_COLUMNS = {USERS: "username", CATEGORIES: "category_name", PRODUCTS: "name"}
 
@@ -64,7 +66,7 @@ def insert_and_log(
             for turn, table in enumerate(NAME_COLUMNS)
         )
         numbered = number_rows(entries, ["turn", "row_id"], "id", start=n_logged + 1)
-        step.append(AUDIT_LOG, numbered.select("id", "added_at", "tablename", "row_id", "name_field"))
+        step.append(AUDIT_LOG, numbered.select(*_LOG_COLUMNS))
 
 
 def insert_audit_log(

@@ -47,7 +47,9 @@ def _save(store: TableStore, step_name: str, change: Restricted) -> None:
     store.save(step_name, {CATEGORIES.name: change.parents, BLOCKING_PRODUCTS: change.blockers})
 
 
-def delete_categories(store: TableStore, step_name: str, where: Column, products: DataFrame) -> None:
+def delete_categories(
+    store: TableStore, step_name: str, where: Column, products: DataFrame
+) -> None:
     """Delete the matching stored categories, or none of them if a product refers to any."""
     categories = store.read(CATEGORIES.name)
     _save(store, step_name, restrict_delete(categories, where, products, "category_id"))

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clipyard.operators import rules
 from clipyard.operators.lookups import count_per
 from clipyard.schema.tables import BIGINT, CUSTOMERS, ORDERS, TIME
 from clipyard.sources.catalog import create_table, reset_namespace
 from clipyard.sources.raw import read_table, table_path
 from clipyard.sources.scratch import fresh_path
+from clipyard.sources.store import TableStore
 
 _ARCHIVED_ORDERS = StructType().add("id", BIGINT).add("user_id", BIGINT).add("created_at", TIME)
 
@@ -33,6 +35,24 @@ def frequent_buyers(spark: SparkSession, data_dir: str, more_than: int = 10) ->
     return _buyers(spark, data_dir, more_than)
 
 
+def orders_checked_insert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Insert orders, quarantining those without a buyer or with one who is no customer."""
+    store = TableStore(spark, out_dir)
+    if not store.has_run("insert"):
+        orders = read_table(spark, data_dir, ORDERS).withColumnRenamed("o_custkey", "buyer_id")
+        buyers = read_table(spark, data_dir, CUSTOMERS).withColumnRenamed("c_custkey", "id")
+        judged = rules.reject_where(orders, rules.not_null("buyer_id"))
+        judged = rules.reject_unknown(judged, "buyer_id", buyers)
+        judged = judged.withColumnRenamed("buyer_id", "o_custkey")
+        with store.step("insert") as step:
+            rules.checked_append(step, ORDERS.name, judged)
+    return rules.read_judged(store, ORDERS.name).select(
+        "o_orderkey", "o_custkey", rules.is_valid().alias("accepted"), "error_message"
+    )
+
+
 def orders_insert_select(
     spark: SparkSession,
     data_dir: str,

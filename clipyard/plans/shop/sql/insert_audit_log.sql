@@ -10,7 +10,9 @@ entries (turn, tablename, row_id, name_field) AS (
     SELECT 2, 'categories', id, category_name FROM categories
     UNION ALL
     SELECT 3, 'products',
-           coalesce(id, greatest(max(id) OVER (), 0) + row_number() OVER (PARTITION BY id ORDER BY seq)),
+           coalesce(
+               id, greatest(max(id) OVER (), 0) + row_number() OVER (PARTITION BY id ORDER BY seq)
+           ),
            name
     FROM inserted
 )

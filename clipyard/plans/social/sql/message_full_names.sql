@@ -1,6 +1,7 @@
 WITH full_names AS (
     SELECT id,
-           coalesce(firstname || ' ', '') || '"' || username || '"' || coalesce(' ' || lastname, '') AS name
+           coalesce(firstname || ' ', '') || '"' || username || '"'
+               || coalesce(' ' || lastname, '') AS name
     FROM users
 )
 SELECT m.id, sender.name AS from_name, recipient.name AS to_name

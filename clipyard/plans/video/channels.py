@@ -90,7 +90,7 @@ def approx_channel_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     estimate depends only on the set of users, not on repeats or row order.
     """
     calls, comments = (
-        read_table(spark, data_dir, table).where(all_present("user_id")).select("video_id", "user_id")
+        read_table(spark, data_dir, table).select("video_id", "user_id")
         for table in (LIKE_CALLS, VIDEO_COMMENTS)
     )
     videos = (
@@ -100,7 +100,7 @@ def approx_channel_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     audience = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", _SKETCH_BITS))
     return (
-        splittable_join(calls.union(comments), videos, "video_id")
+        splittable_join(calls.union(comments).where(all_present("user_id")), videos, "video_id")
         .groupBy("channel_id")
         .agg(audience.alias("n_users"))
     )

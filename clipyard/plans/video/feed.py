@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from clipyard.operators.lookups import count_per
 from clipyard.operators.numbering import number_groups, top_rows
-from clipyard.operators.skew import hot_keys, salted_join, splittable_join
+from clipyard.operators.skew import fan_out_join, hot_keys, splittable_join
 from clipyard.plans.relations import live_subscriptions
 from clipyard.schema.tables import CHANNEL_SUBSCRIPTIONS, CHANNELS, VIDEOS
-from clipyard.session import run_concurrently
 from clipyard.sources.raw import read_table
+from clipyard.sources.scratch import materialize
 
 
 def feed_entries(videos: DataFrame, channels: DataFrame) -> DataFrame:
@@ -26,25 +26,21 @@ def build_feeds(
     """The feeds of all subscribers, whole or cut to ``length``, with each video's ``position``.
 
     The result is subscribers times videos for every channel, far more than its inputs. So its size
-    is first worked out from the counts alone, and the channels and users whose share is too much
-    for one task are spread over several.
+    is first worked out from counts alone, and the channels and users whose share is too much for
+    one task are spread over several. With a ``length``, channels are cut to it before the join.
     """
     newest_first = [F.desc_nulls_last("created_at"), "video_id"]
-    followers = live_subscriptions(subscriptions).select("user_id", "channel_id")
+    followers = materialize(live_subscriptions(subscriptions).select("user_id", "channel_id"))
     entries = feed_entries(videos, channels)
-    n_videos = F.col("n_videos")
     if length is not None:
         entries = top_rows(entries, "channel_id", newest_first, length).drop("position")
-        n_videos = F.least(n_videos, F.lit(length))
-
-    sizes = splittable_join(followers, count_per(videos, "channel_id", "n_videos"), "channel_id")
-    hot_channels, hot_users = run_concurrently(
-        videos.sparkSession, lambda key: hot_keys(sizes, key, n_videos), ["channel_id", "user_id"]
-    )
-    feeds = salted_join(followers, entries, "channel_id", hot_channels, "user_id").drop("channel_id")
+    feeds = fan_out_join(followers, entries, "channel_id").drop("channel_id")
     if length is not None:
         return top_rows(feeds, "user_id", newest_first, length)
-    return number_groups(feeds, "user_id", newest_first, hot_users)
+
+    sizes = splittable_join(followers, count_per(videos, "channel_id", "n_videos"), "channel_id")
+    long_feeds = hot_keys(sizes, "user_id", F.col("n_videos"))
+    return number_groups(feeds, "user_id", newest_first, long_feeds)
 
 
 def subscription_feed(

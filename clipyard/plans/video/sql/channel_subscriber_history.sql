@@ -6,7 +6,7 @@ WITH spells AS (
 moves (channel_id, moved_at, gained, lost) AS (
     SELECT channel_id, created_at, 1, 0 FROM spells
     UNION ALL
-    SELECT channel_id, CASE WHEN unsubbed_at >= created_at THEN unsubbed_at ELSE created_at END, 0, 1
+    SELECT channel_id, if(unsubbed_at >= created_at, unsubbed_at, created_at), 0, 1
     FROM spells
     WHERE is_unsubbed
 ),
@@ -16,5 +16,7 @@ monthly AS (
     FROM moves
     GROUP BY channel_id, month_start
 )
-SELECT *, (sum(n_gained - n_lost) OVER (PARTITION BY channel_id ORDER BY month_start))::BIGINT AS n_held
+SELECT *,
+       (sum(n_gained - n_lost) OVER (PARTITION BY channel_id ORDER BY month_start))::BIGINT
+           AS n_held
 FROM monthly

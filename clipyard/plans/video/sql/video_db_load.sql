@@ -45,7 +45,8 @@ counts (table_name, n_read, n_loaded) AS (
     FROM comment_likes
     UNION ALL
     SELECT 'video_categories_relations', count(*), count(DISTINCT (video_id, category_id))
-               FILTER (video_id IN (FROM loaded_videos) AND category_id IN (SELECT id FROM categories))
+               FILTER (video_id IN (FROM loaded_videos)
+                       AND category_id IN (SELECT id FROM categories))
     FROM links
 )
 SELECT *, n_read - n_loaded AS n_rejected

@@ -54,7 +54,8 @@ def subscriptions_merge(
 ) -> DataFrame:
     """Merge the raw subscription rows into a table with one current row per user and channel."""
     store = TableStore(spark, out_dir)
-    backlog = split_by_range(read_table(spark, data_dir, CHANNEL_SUBSCRIPTIONS), "created_at", batches)
+    subscriptions = read_table(spark, data_dir, CHANNEL_SUBSCRIPTIONS)
+    backlog = split_by_range(subscriptions, "created_at", batches)
     for number, batch in enumerate(backlog, start=1):
         merge_subscriptions(store, f"batch-{number}-of-{batches}", batch)
     return current_subscriptions(store)
@@ -70,12 +71,13 @@ def channel_subscriber_history(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.struct(month_start(time).alias("month_start"), F.lit(is_gain).alias("is_gain"))
 
     ended_at = F.when(F.col("is_unsubbed"), F.greatest("created_at", "unsubbed_at"))
+    events = F.array(event(F.col("created_at"), is_gain=True), event(ended_at, is_gain=False))
     so_far = Window.partitionBy("channel_id").orderBy("month_start")
     return (
         read_table(spark, data_dir, CHANNEL_SUBSCRIPTIONS)
         .where(all_present("user_id", "channel_id", "created_at"))
         .distinct()
-        .select("channel_id", F.inline(F.array(event(F.col("created_at"), True), event(ended_at, False))))
+        .select("channel_id", F.inline(events))
         .where(all_present("month_start"))
         .groupBy("channel_id", "month_start")
         .agg(F.count_if("is_gain").alias("n_gained"), F.count_if(~F.col("is_gain")).alias("n_lost"))

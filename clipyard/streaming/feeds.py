@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clipyard.operators.skew import hot_keys, salted_join
+from clipyard.operators.skew import splittable_join
 from clipyard.plans.relations import live_subscriptions
 from clipyard.plans.video.feed import feed_entries
 from clipyard.sources.scratch import materialize
-from clipyard.streaming.sinks import append_to_files
+from clipyard.streaming.sinks import append_to_files, stream_partitions
 
 DELIVERED_VIDEOS = "delivered_videos"
 
@@ -20,15 +20,17 @@ def start_feed_delivery(
     out_dir: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Deliver each arriving video to the live subscribers who joined its channel before it came out.
+    """Deliver each arriving video to the live subscribers who were there when it came out.
 
-    The subscribers are worked out once, at the start, and those of the largest channels are spread
-    over several tasks.
+    The subscribers are worked out once, at the start. Both they and the videos are dealt out by
+    their own ids, so whichever side is small enough to broadcast, the deliveries of a large channel
+    are spread over all tasks. If neither is, adaptive execution splits that channel.
     """
-    followers = materialize(live_subscriptions(subscriptions))
-    large_channels = hot_keys(followers, "channel_id", F.lit(1))
+    partitions = stream_partitions(videos.sparkSession)
+    followers = live_subscriptions(subscriptions).repartition(partitions, "user_id", "channel_id")
+    entries = feed_entries(videos, channels).repartition(partitions, "video_id")
     deliveries = (
-        salted_join(followers, feed_entries(videos, channels), "channel_id", large_channels, "user_id")
+        splittable_join(entries, materialize(followers), "channel_id")
         .where(F.col("since") <= F.col("created_at"))
         .select("user_id", "video_id", "video_name", "channel_name", "created_at")
     )

@@ -39,7 +39,7 @@ class StreamingJob:
         out_dir: str,
         every: str | None = None,
     ) -> StreamingQuery:
-        """Start the job on the files that arrive in ``inbox_dir`` and the tables in ``data_dir``."""
+        """Start the job on the files arriving in ``inbox_dir`` and the tables in ``data_dir``."""
         streams = [read_deliveries(spark, inbox_dir, table) for table in self.streamed]
         tables = [read_table(spark, data_dir, table) for table in self.static]
         return self.start(*streams, *tables, out_dir, every)

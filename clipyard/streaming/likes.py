@@ -53,7 +53,8 @@ def start_bounded_like_counts(
     def count(step: Step, batch: DataFrame) -> None:
         intake.raise_like_counters(step, intake.reactions_per_video(batch))
 
-    new_pairs = first_sightings_within(calls.where(all_present(*_PAIR)), _PAIR, "called_at", remember)
+    complete = calls.where(all_present(*_PAIR))
+    new_pairs = first_sightings_within(complete, _PAIR, "called_at", remember)
     return apply_to_store(new_pairs, out_dir, count, every)
 
 
@@ -118,8 +119,10 @@ def start_daily_calls(
         per_video = batch.groupBy("video_id", "call_date").agg(
             F.count("*").alias("n_calls"), F.count_if("is_dislike").alias("n_dislikes")
         )
-        days = per_video.join(channels, "video_id")
-        step.merge(DAILY_CALLS, days.select("channel_id", "call_date", "n_calls", "n_dislikes"), _sum_days)
+        days = per_video.join(channels, "video_id").select(
+            "channel_id", "call_date", "n_calls", "n_dislikes"
+        )
+        step.merge(DAILY_CALLS, days, _sum_days)
 
     dated = calls.where(all_present("video_id")).select(
         "call_id", "video_id", "is_dislike", F.col("called_at").cast("date").alias("call_date")

@@ -8,23 +8,33 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from clipyard.session import temporary_settings
 from clipyard.sources.store import Step, TableStore
 
+# What a query runs with unless the session says otherwise. State is kept in RocksDB, where it can
+# outgrow memory; keeping count of its rows would cost a read for every write.
+_STREAM_SETTINGS = {
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def stream_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partitions if they are set, or else one per core.
+
+    A stream pays for each partition in every micro-batch, and its state is bound to their number.
+    """
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or spark.sparkContext.defaultParallelism)
+
 
 def _start(
     spark: SparkSession, writer: DataStreamWriter, out_dir: str, every: str | None
 ) -> StreamingQuery:
-    """Start a query. Unless the session says otherwise, its state is kept in RocksDB, where it can
-    outgrow memory, with one partition per core."""
-    defaults = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    settings = {key: spark.conf.get(key, value) for key, value in _STREAM_SETTINGS.items()}
+    settings["spark.sql.shuffle.partitions"] = str(stream_partitions(spark))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with temporary_settings(spark, unset):
+    with temporary_settings(spark, settings):
         return writer.option("checkpointLocation", f"{out_dir}/_checkpoint").start()
 
 
@@ -32,7 +42,8 @@ def append_to_files(
     rows: DataFrame, out_dir: str, table: str, every: str | None, partition_by: str | None = None
 ) -> StreamingQuery:
     """Append a stream to the compressed Parquet table ``<out_dir>/<table>``."""
-    writer = rows.writeStream.format("parquet").options(path=f"{out_dir}/{table}", compression="zstd")
+    path = f"{out_dir}/{table}"
+    writer = rows.writeStream.format("parquet").options(path=path, compression="zstd")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     return _start(rows.sparkSession, writer, out_dir, every)

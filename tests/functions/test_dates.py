@@ -61,4 +61,5 @@ def test_a_leap_day_has_a_weekday_only_in_a_leap_year(spark, year, expected):
     def weekday(born):
         return dates.weekday_name(dates.anniversary(born, year))
 
-    assert evaluate(spark, weekday, [date(2017, 5, 20), date(2000, 2, 29), None], "date") == expected
+    birthdays = [date(2017, 5, 20), date(2000, 2, 29), None]
+    assert evaluate(spark, weekday, birthdays, "date") == expected

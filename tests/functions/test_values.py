@@ -94,7 +94,7 @@ def test_full_names_can_be_looked_up_from_a_view_until_the_function_is_dropped(s
             (5, "Kel", None, "Oth"),
         )
     )
-    spark.sql("CREATE OR REPLACE TEMP VIEW named AS SELECT id, full_name_of(id) name FROM range(1, 7)")
+    spark.sql("CREATE TEMP VIEW named AS SELECT id, full_name_of(id) AS name FROM range(1, 7)")
     names = [row.name for row in spark.table("named").orderBy("id").collect()]
     assert names == ['Kel "zeb7" Oth', '"zeb7" Oth', ' "zeb7"', '""', None, None]
 

@@ -9,7 +9,8 @@ import random
 from datetime import date, datetime, timedelta
 
 TEXTS = (
-    *("", " ", "   ", "NULL", r"\N", 'say "hi"', "back\\n", "a,b", "two\r\nlines", "\t", " padded "),
+    *("", " ", "   ", "NULL", r"\N"),
+    *('say "hi"', "back\\n", "a,b", "two\r\nlines", "\t", " padded "),
     *("Кино 🎬", "é", "é", "plain", "x" * 200, "🙂" * 201, "y" * 256, "z" * 1024),
 )
 TIMES = (
@@ -27,7 +28,8 @@ BIRTHDAY_TEXTS = (
     *("7.3.1988 9:05", "07.03.1988 09:5", "29.2.2000 0:00", "29.2.2001 0:00", "31.02.1990 1:00"),
     *("1.10.2009 12:00", "1.10.2009 12:01", "1.10.2021 11:59", "2.4.2006 2:30", "1.1.2000 24:00"),
     *("1.1.2000 1:60", "1.1.0000 0:00", "5.10.1582 1:00", "1.1.88 1:00", "1.1.2000", "7/3/1988"),
-    *("3/13/1988", "1988-03-07", "1988-3-7", " 7.3.1988 9:05", "7.3.1988 9:05\n", "٧.3.1988 9:05", ""),
+    *("3/13/1988", "1988-03-07", "1988-3-7"),
+    *(" 7.3.1988 9:05", "7.3.1988 9:05\n", "٧.3.1988 9:05", ""),
 )
 BIRTHDAYS = (
     *(date(1901, 1, 1), date(2000, 2, 29), date(2009, 9, 30), date(2009, 10, 1), date(2009, 10, 2)),
@@ -67,7 +69,8 @@ class _Dice(random.Random):
 
 
 def _people(dice, user_ids):
-    emails = [f"{name}{n}@mail.example" for name in ("ann", "ANN", " ann", "Юля", "юля") for n in range(20)]
+    names = ("ann", "ANN", " ann", "Юля", "юля")
+    emails = [f"{name}{n}@mail.example" for name in names for n in range(20)]
     users = [
         {
             "id": user_id,
@@ -94,8 +97,11 @@ def _people(dice, user_ids):
     ]
     statuses = ("approved",) * 8 + ("Approved", "approved ", "declined")
     chain = [(a, b, "approved") for a, b in zip(user_ids[38:50], user_ids[39:51])]
-    links = [(dice.reference(user_ids[:40]), dice.pick([*user_ids[:40], 10**6]), dice.pick(statuses)) for _ in range(200)]
-    islands = [(dice.choice(user_ids[55:]), dice.choice(user_ids[55:]), "approved") for _ in range(12)]
+    crowd, outsiders = user_ids[:40], user_ids[55:]
+    links = [
+        (dice.reference(crowd), dice.pick([*crowd, 10**6]), dice.pick(statuses)) for _ in range(200)
+    ]
+    islands = [(dice.choice(outsiders), dice.choice(outsiders), "approved") for _ in range(12)]
     requests = [
         {"initiator_user_id": a, "target_user_id": b, "status": status}
         for a, b, status in (*links, *chain, *islands)
@@ -136,12 +142,16 @@ def _content(dice, user_ids, channel_ids, video_ids, category_ids):
         {
             "id": video_id,
             "channel_id": dice.reference(channel_ids),
-            **{name: dice.pick(TEXTS, nulls=0.05) for name in ("video_name", "description", "uniq_id")},
+            "video_name": dice.pick(TEXTS, nulls=0.05),
+            "description": dice.pick(TEXTS, nulls=0.05),
+            "uniq_id": dice.pick(TEXTS, nulls=0.05),
             "viewcount": dice.pick((-1, 0, 5, 77, 1200, 2**33), nulls=0.05),
             "video_length": dice.pick((-1, 0, 60, 16_777_215, 16_777_216), nulls=0.05),
             "likes_count": dice.pick(range(6)),
             "metadata": dice.pick(METADATA),
-            "category_ids": dice.pick([[dice.reference(category_ids) for _ in range(n)] for n in range(4)]),
+            "category_ids": dice.pick(
+                [[dice.reference(category_ids) for _ in range(n)] for n in range(4)]
+            ),
             **dice.stamps(),
         }
         for video_id in video_ids
@@ -165,7 +175,7 @@ def _activity(dice, user_ids, channel_ids, video_ids):
         for call_id in range(-10, 900)
     ]
     comment_ids = dice.ids(160)
-    parents = {comment_id: dice.pick((dice.reference(comment_ids),), nulls=0.3) for comment_id in comment_ids}
+    parents = {n: dice.pick((dice.reference(comment_ids),), nulls=0.3) for n in comment_ids}
     parents.update({n: n - 1 for n in range(101, 140)})
     parents.update({1: None, 10: 10, 11: 12, 12: 13, 13: 11, 14: 13})
     comments = [

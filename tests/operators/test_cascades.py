@@ -42,14 +42,14 @@ def test_parents_come_before_their_children():
 
 
 def test_a_delete_follows_every_path_and_spares_null_and_dangling_references(tables):
-    remaining = cascades.cascade_delete(tables, PEOPLE, F.col("id") == 1)
+    remaining = cascades.cascade_delete(tables, {PEOPLE: F.col("id") == 1})
     assert rows_of(remaining[PEOPLE]) == [(2,), (3,)]
     assert rows_of(remaining[POSTS]) == [(20, 2), (30, None), (40, 99)]
     assert rows_of(remaining[NOTES]) == [(4, 2, 20), (5, None, 99)]
 
 
 def test_a_delete_lower_down_leaves_the_parents_alone(tables):
-    remaining = cascades.cascade_delete(tables, POSTS, F.col("id") == 20)
+    remaining = cascades.cascade_delete(tables, {POSTS: F.col("id") == 20})
     assert remaining[PEOPLE].count() == 3
     assert rows_of(remaining[NOTES], "id") == [(1,), (2,), (5,)]
 

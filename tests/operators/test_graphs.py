@@ -42,7 +42,10 @@ def edges(frame):
 
 def test_triangles_are_the_shared_neighbours(edges):
     expected = [
-        (a, b, len(around & NEIGHBOURS[b])) for a, around in NEIGHBOURS.items() for b in around if a < b
+        (a, b, len(around & NEIGHBOURS[b]))
+        for a, around in NEIGHBOURS.items()
+        for b in around
+        if a < b
     ]
     assert rows_of(graphs.triangles_per_edge(edges)) == in_order(expected)
 

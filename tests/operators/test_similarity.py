@@ -3,7 +3,7 @@ from itertools import combinations
 
 import pytest
 
-from clipyard.operators import similarity
+from clipyard.operators import similarity, skew
 from tests.support import in_order, rows_of
 
 
@@ -12,8 +12,13 @@ def _memberships(frame, sets):
     return frame("set_id bigint, member bigint", *rows)
 
 
-@pytest.mark.parametrize(("threshold", "min_size"), [(0.2, 5), (0.5, 1), (1.0, 2)])
-def test_finds_exactly_the_pairs_that_comparing_all_would(frame, threshold, min_size):
+@pytest.mark.parametrize(
+    ("threshold", "min_size", "rows_per_task"), [(0.2, 5, 20), (0.5, 1, 10**6), (1.0, 2, 10**6)]
+)
+def test_finds_exactly_the_pairs_that_comparing_all_would(
+    frame, monkeypatch, threshold, min_size, rows_per_task
+):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", rows_per_task)
     dice = random.Random(4)
     sets = {
         set_id: {int(dice.expovariate(0.05)) for _ in range(dice.choice((1, 3, 5, 6, 9, 30, 80)))}

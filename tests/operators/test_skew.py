@@ -4,7 +4,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from clipyard.operators.skew import flag_repeats, hot_keys, salted_join, splittable_join
+from clipyard.operators import skew
+from clipyard.operators.skew import fan_out_join, flag_repeats, hot_keys, splittable_join
 from clipyard.session import temporary_settings
 from tests.support import in_order, rows_of
 
@@ -33,7 +34,8 @@ def skewed(spark):
 def test_a_splittable_join_gives_the_rows_of_a_plain_one(frame, how):
     rows = frame("key int, x int", (0, 1), (0, 1), (1, 2), (None, 3), (9, 4))
     other = frame("key int, y int", (0, 5), (1, 6), (1, 7), (None, 8))
-    assert rows_of(splittable_join(rows, other, "key", how)) == rows_of(rows.join(other, "key", how))
+    plain = rows.join(other, "key", how)
+    assert rows_of(splittable_join(rows, other, "key", how)) == rows_of(plain)
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, skewed):
@@ -49,28 +51,35 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, skewed):
         assert not is_split(skewed.join(totals, "key"))
 
 
-def test_hot_keys_and_their_slices_are_bounded_by_the_partitions(frame):
-    rows = frame("key int, weight int", (None, 900), *((n, 10 * n) for n in range(20)))
-    assert hot_keys(rows, "key", rows.weight, rows_per_slice=170) == {18: 2, 19: 2}
-    assert hot_keys(rows, "key", rows.weight, rows_per_slice=1) == dict.fromkeys(range(12, 20), 8)
+def test_no_more_hot_keys_are_collected_than_there_are_partitions(frame):
+    rows = frame("key int, weight int", (None, 900), *((n, n) for n in range(20)))
+    assert hot_keys(rows, "key", rows.weight * skew.ROWS_PER_TASK / 17) == [19, 18]
+    assert hot_keys(rows, "key", rows.weight * skew.ROWS_PER_TASK) == list(range(19, 11, -1))
 
 
-def test_a_salted_join_gives_the_rows_of_a_plain_one(frame):
-    rows = frame("key int, x int", *((n % 3 or None, n) for n in range(60)), (7, 0))
-    other = frame("key int, y int", (1, 1), (1, 1), (1, 2), (2, 3), (None, 4))
-    assert rows_of(salted_join(rows, other, "key", {1: 5}, "x")) == rows_of(rows.join(other, "key"))
+@pytest.mark.parametrize("rows_per_task", [3, 10**6])
+def test_a_fan_out_join_gives_the_rows_of_a_plain_one(frame, monkeypatch, rows_per_task):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", rows_per_task)
+    left = frame("key int, x int", *((n % 3 or None, n) for n in range(60)), (7, 0), (8, 0))
+    right = frame("key int, y int", *((1, n) for n in range(15)), (1, 1), (2, 3), (8, 3), (None, 4))
+    assert rows_of(fan_out_join(left, right, "key")) == rows_of(left.join(right, "key"))
 
 
-def test_a_salted_join_spreads_the_output_of_a_hot_key(spark, frame, skewed):
-    other = frame("key bigint", *[(0,)] * 20)
-    with temporary_settings(spark, AS_IF_LARGE):
-        hot = hot_keys(skewed, "key", F.lit(20), rows_per_slice=10_000)
-        assert _largest_share(salted_join(skewed, other, "key", hot, "id")) < 0.2
+@pytest.mark.parametrize("sizes", [(30_000, 2), (2, 30_000), (300, 300)])
+def test_a_fan_out_join_spreads_a_hot_key_whichever_side_is_large(spark, frame, monkeypatch, sizes):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1000)
+    left, right = (
+        frame(f"key int, {name} int", *((0, n) for n in range(size)))
+        for name, size in zip("xy", sizes)
+    )
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        assert _largest_share(fan_out_join(left, right, "key")) < 0.2
 
 
 def test_exactly_the_first_competing_row_of_a_key_is_no_repeat(frame):
     dice = random.Random(3)
-    rows = [(dice.choice((0, 0, 1, 2, None)), dice.randrange(5), dice.choice((True, True, False, None))) for _ in range(300)]
+    keys, flags = (0, 0, 1, 2, None), (True, True, False, None)
+    rows = [(dice.choice(keys), dice.randrange(5), dice.choice(flags)) for _ in range(300)]
     expected, seen = [], set()
     for key, rank, competes in in_order(rows):
         expected.append((key, rank, competes, bool(competes) and key in seen))

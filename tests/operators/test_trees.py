@@ -45,8 +45,8 @@ def test_nearest_marked_ancestor_matches_a_walk(frame, shape):
     marked = {node for node in parents if node == 1 or node % 1300 == 0 or node in (6400, 6500)}
     expected = []
     for node in parents:
-        met = [(node, above, hops) for hops, above in enumerate(_way_up(parents, node)) if above in marked]
-        expected += met[:1]
+        way = enumerate(_way_up(parents, node))
+        expected += [(node, above, hops) for hops, above in way if above in marked][:1]
 
     nodes = frame("id bigint, parent bigint", *parents.items())
     found = nearest_marked_ancestor(nodes, "parent", F.col("id").isin(marked))

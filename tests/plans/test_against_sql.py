@@ -27,7 +27,8 @@ def _check(spark, job, data_dir):
 def checks(request, spark):
     """The selected checks on one data folder. They run side by side, as each mostly waits."""
     data_dir = request.getfixturevalue(request.param)
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     names = [case["name"] for case in cases if case["checks"] == request.param]
     with ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(_check, spark, JOBS[name], data_dir) for name in names}

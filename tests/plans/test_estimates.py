@@ -11,7 +11,8 @@ from tests.support import connect, rows_of, write_tables
 def test_small_audiences_are_exact(spark, odd_dir):
     exact = connect(odd_dir).sql("""
         SELECT channel_id, count(DISTINCT user_id)
-        FROM (SELECT user_id, video_id FROM like_calls UNION SELECT user_id, video_id FROM video_comments)
+        FROM (SELECT user_id, video_id FROM like_calls
+              UNION SELECT user_id, video_id FROM video_comments)
         JOIN videos ON id = video_id
         WHERE channel_id IS NOT NULL AND user_id IS NOT NULL
         GROUP BY channel_id
@@ -24,7 +25,7 @@ def test_a_large_audience_is_close_and_unmoved_by_repeats(spark, tmp_path):
     visits = [{"user_id": n, "video_id": n % 7} for n in range(100_000)]
     once = write_tables(tmp_path / "once", videos=videos, like_calls=visits)
     repeated = write_tables(
-        tmp_path / "repeated", videos=videos, like_calls=visits[::-1] * 2, video_comments=visits[::3]
+        tmp_path / "again", videos=videos, like_calls=visits[::-1] * 2, video_comments=visits[::3]
     )
     estimate = video.approx_channel_audience(spark, once).first().n_users
     assert estimate == pytest.approx(100_000, rel=0.05)
@@ -39,7 +40,8 @@ def test_percentiles_are_values_of_nearly_the_right_rank(spark, make_data):
         for channel in channels
         for count in (*views[channel["primary_language"]], None)
     ]
-    estimates = rows_of(video.approx_view_quantiles(spark, make_data(channels=channels, videos=videos)))
+    data = make_data(channels=channels, videos=videos)
+    estimates = rows_of(video.approx_view_quantiles(spark, data))
     assert len(estimates) == len(views)
     for language, n_videos, *percentiles in estimates:
         ordered = sorted(views[language])

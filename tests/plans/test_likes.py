@@ -48,7 +48,9 @@ def test_batches_a_stop_and_replays_give_the_same_as_one_run(spark, odd_dir, sto
     for name, batch in (("first", first), ("second", second), ("all-again", calls)):
         apply_like_calls(store, name, batch, users, videos)
     replies = connect(odd_dir).sql(reference_sql(likes.add_likes)).fetchall()
-    accepted = [(user, video, call, flag) for call, user, video, flag, reply in replies if reply == "ok"]
+    accepted = [
+        (user, video, call, flag) for call, user, video, flag, reply in replies if reply == "ok"
+    ]
     totals = Counter(row[1] for row in accepted)
     assert rows_of(likes_with_totals(store)) == in_order((*row, totals[row[1]]) for row in accepted)
 

@@ -102,7 +102,8 @@ def test_signups_are_judged_against_the_table_and_each_other(spark, make_data, s
 def test_rekeyed_users_keep_their_rows(spark, make_data, frame, out_dir):
     channels = records("id user_id channel_name", (10, 1, "a"), (11, 1, "b"), (12, 9, "c"))
     data = make_data(users=THREE_USERS[:2], channels=channels, comment_likes=[{"user_id": 2}] * 3)
-    holdings = rekey_users(spark, data, frame("old_id bigint, new_id bigint", (1, 2), (2, 1)), out_dir)
+    swap = frame("old_id bigint, new_id bigint", (1, 2), (2, 1))
+    holdings = rekey_users(spark, data, swap, out_dir)
     assert rows_of(holdings) == [(1, "jack", 0, 0, 0, 0, 0, 3), (2, "john", 0, 2, 0, 0, 0, 0)]
     written = TableStore(spark, out_dir).read("channels")
     assert [row[:3] for row in rows_of(written)] == [(10, 2, "a"), (11, 2, "b"), (12, 9, "c")]

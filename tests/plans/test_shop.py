@@ -39,7 +39,8 @@ def test_stock_reports_on_a_worked_example(spark, make_data):
 def test_both_ends_of_a_flight_are_named_from_one_table(frame):
     cities = frame("label string, name string", ("moscow", "Москва"), ("omsk", "Омск"))
     flights = frame("id int, from string, to string", (1, "moscow", "omsk"), (2, "oz", "moscow"))
-    assert rows_of(name_flight_cities(flights, cities)) == [(1, "Москва", "Омск"), (2, None, "Москва")]
+    named = rows_of(name_flight_cities(flights, cities))
+    assert named == [(1, "Москва", "Омск"), (2, None, "Москва")]
 
 
 def test_a_product_needs_a_name_or_a_description(spark, make_data, out_dir):
@@ -56,8 +57,10 @@ def test_a_product_needs_a_name_or_a_description(spark, make_data, out_dir):
 
 
 def test_all_rows_of_a_failed_statement_are_quarantined(spark, make_data, out_dir):
-    rows = records("seq statement_id name category_id", (1, 1, "a", 1), (2, 1, "b", 9), (3, 2, "c", 1))
-    shop.products_statement_rollback(spark, make_data(products=rows, categories=[{"id": 1}]), out_dir)
+    rows = [(1, 1, "a", 1), (2, 1, "b", 9), (3, 2, "c", 1)]
+    products = records("seq statement_id name category_id", *rows)
+    data = make_data(products=products, categories=[{"id": 1}])
+    shop.products_statement_rollback(spark, data, out_dir)
     store = TableStore(spark, out_dir)
     assert rows_of(store.read("products"), "seq") == [(3,)]
     reasons = rows_of(store.read("products_quarantine"), "seq", "error_message")
@@ -103,7 +106,9 @@ def test_archiving_orders_again_doubles_nothing_and_leaves_the_source(spark, odd
 
 
 @pytest.mark.parametrize("batches", [1, 3])
-def test_an_upsert_does_not_depend_on_batches_partitions_or_replays(spark, odd_dir, out_dir, batches):
+def test_an_upsert_does_not_depend_on_batches_partitions_or_replays(
+    spark, odd_dir, out_dir, batches
+):
     products = read_table(spark, odd_dir, PRODUCTS)
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         shop.products_upsert(spark, odd_dir, out_dir, batches)
@@ -124,7 +129,8 @@ def test_the_audit_log_grows_by_exactly_what_was_inserted(spark, store, tmp_path
         categories=records("id category_name", (1, "CPUs")),
         products=records(columns, (1, None, "Intel i7", 1), (2, 50, "lost", 9)),
     )
-    second = batch("second", products=records(columns, (3, 1, "taken", 1), (4, None, "DDR4 8GB", 1)))
+    more_products = records(columns, (3, 1, "taken", 1), (4, None, "DDR4 8GB", 1))
+    second = batch("second", products=more_products)
     insert_and_log(store, "first", first, SNAPSHOT_TIME)
     earlier_files = files_under(f"{store.root}/audit_log")
     with stopping_at("audit_log"):

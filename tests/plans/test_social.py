@@ -16,7 +16,7 @@ def data(make_data):
             (3, 1, "approved"),
             (4, 1, "requested"),
         ),
-        messages=records("id from_user_id to_user_id", *((n, *ends) for n, ends in enumerate(sent))),
+        messages=records("id from_user_id to_user_id", *((n, *m) for n, m in enumerate(sent))),
     )
 
 

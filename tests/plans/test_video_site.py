@@ -6,14 +6,12 @@ comment. The users, with their emails and password hashes, are made up for the t
 """
 
 from datetime import datetime
-from functools import partial
 
 import pytest
 
-from clipyard.operators.skew import hot_keys
+from clipyard.operators import skew
 from clipyard.plans import people, video
 from clipyard.plans.index import reference_sql
-from clipyard.plans.video import feed
 from clipyard.schema.tables import VIDEO_COMMENTS
 from clipyard.sources.store import TableStore
 from tests.support import assert_matches_sql, rows_of, stopping_at
@@ -24,19 +22,23 @@ def _regular_site():
     account = {"password_hash": "made-up", "username": "someone"}
     clip = {"video_name": "clip", "uniq_id": "token", "viewcount": 1, "video_length": 1}
     return {
-        "users": [{**account, "id": u, "email": f"{u}@x.example", "is_deleted": u == 1} for u in ten],
+        "users": [
+            {**account, "id": u, "email": f"{u}@x.example", "is_deleted": u == 1} for u in ten
+        ],
         "user_data": [{"user_id": u, "gender": "m" if u <= 4 else "f"} for u in ten],
         "categories": [{"id": u} for u in ten],
         "channels": [{"id": u, "user_id": u, "channel_name": f"channel {u}"} for u in ten],
         "videos": [
-            {**clip, "id": n, "channel_id": u, "category_ids": [u], "created_at": datetime(1960 + n, 1, 1)}
+            dict(clip, id=n, channel_id=u, category_ids=[u], created_at=datetime(1960 + n, 1, 1))
             for n, u in owner.items()
         ],
         "like_calls": [{"call_id": n, "user_id": u, "video_id": n} for n, u in owner.items()],
         "video_comments": [{"id": n, "user_id": u, "video_id": n} for n, u in owner.items()],
         "comment_likes": [{"user_id": u, "comment_id": n} for n, u in owner.items()],
         "channel_subscriptions": [
-            {"user_id": u, "channel_id": c, "is_unsubbed": False} for u in ten for c in (u, u % 10 + 1)
+            {"user_id": u, "channel_id": channel, "is_unsubbed": False}
+            for u in ten
+            for channel in (u, u % 10 + 1)
         ],
     }
 
@@ -52,8 +54,10 @@ def test_the_feed_of_one_user(spark, site):
 
 
 @pytest.mark.parametrize("length", [None, 4])
-def test_feeds_are_the_same_when_hot_channels_and_users_are_split(spark, odd_dir, monkeypatch, length):
-    monkeypatch.setattr(feed, "hot_keys", partial(hot_keys, rows_per_slice=20))
+def test_feeds_are_the_same_when_hot_channels_and_users_are_split(
+    spark, odd_dir, monkeypatch, length
+):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20)
     sql = f"FROM ({reference_sql(video.subscription_feed)}) WHERE position <= {length or 10**9}"
     assert_matches_sql(video.subscription_feed(spark, odd_dir, length=length), sql, odd_dir)
 

@@ -39,9 +39,11 @@ class Harness:
         write_rows(self.inbox / table.name / f"{self.deliveries}.parquet", table, rows)
 
     def run(self):
-        query = self.job.watch(self.spark, str(self.inbox), self.data_dir, self.out_dir)
-        query.awaitTermination()
-        return query.lastProgress
+        self.job.watch(self.spark, str(self.inbox), self.data_dir, self.out_dir).awaitTermination()
+
+    def rows_in_state(self, operator):
+        reader = self.spark.read.format("statestore").option("operatorId", operator)
+        return reader.load(f"{self.out_dir}/_checkpoint").count()
 
     def replay_odd_tables(self):
         for half in (0, 1):
@@ -122,7 +124,8 @@ def test_feed_delivery(harness):
         if (channel := video["channel_id"]) in names and video["created_at"]
         for row in ROWS["channel_subscriptions"]
         if row["channel_id"] == channel and row["user_id"] is not None
-        if row["is_unsubbed"] is False and (row["created_at"] or datetime.max) <= video["created_at"]
+        if row["is_unsubbed"] is False
+        if row["created_at"] and row["created_at"] <= video["created_at"]
     }
     assert rows_of(harness("feed_delivery").replay_odd_tables()) == in_order(expected)
 
@@ -133,7 +136,7 @@ def test_top_correspondent(harness):
         for request in ROWS["friend_requests"]
         if request["status"] == "approved"
     }
-    counts = Counter((message["to_user_id"], message["from_user_id"]) for message in ROWS["messages"])
+    counts = Counter((row["to_user_id"], row["from_user_id"]) for row in ROWS["messages"])
     ranked = sorted((-n, b, a) for (a, b), n in counts.items() if a != b and {a, b} in friends)
     leaders = {user: (user, friend, -n) for n, friend, user in reversed(ranked)}
     assert rows_of(harness("top_correspondent").replay_odd_tables()) == sorted(leaders.values())
@@ -150,7 +153,8 @@ def test_bounded_counts_remember_a_pair_for_a_week_and_then_let_it_go(harness):
 
     def count_after(*days):
         stream.deliver(LIKE_CALLS, _calls_on(*days))
-        remembered = max(operator.numRowsTotal for operator in stream.run().stateOperators)
+        stream.run()
+        remembered = max(stream.rows_in_state(operator) for operator in (0, 1))
         return stream.output().first().n_reactions, remembered
 
     assert count_after((1, 0), (1, 0), (None, 0), (2, -20_000))[0] == 2
