@@ -42,18 +42,17 @@ def sole_match(
 ) -> DataFrame:
     """Add ``n_matches``, the lookup rows with the same ``key``, and ``value`` if there is one only.
 
-    With ``strict``, evaluating the value of an ambiguous match fails the query instead. Repeated
-    keys that nobody looks up do no harm.
+    With ``strict``, an ambiguous match fails the query instead. Repeated keys that nobody looks up
+    do no harm.
     """
     matches = lookup.groupBy(key).agg(F.count("*").alias("n_matches"), F.max(value).alias(value))
-    n_matches = F.coalesce("n_matches", F.lit(0))
-    found = F.when(n_matches == 1, F.col(value))
+    found = splittable_join(rows, matches, key, "left").fillna(0, ["n_matches"])
+    n_matches = F.col("n_matches")
     if strict:
-        complaint = F.format_string(f"The lookup of {key} = %s matches %s rows", key, "n_matches")
-        found = found.when(n_matches > 1, F.raise_error(complaint))
-    return splittable_join(rows, matches, key, "left").withColumns(
-        {"n_matches": n_matches, value: found}
-    )
+        # As a filter, the check runs even if the value is never read.
+        complaint = F.format_string(f"The lookup of {key} = %s matches %s rows", key, n_matches)
+        found = found.where(F.isnull(F.assert_true(n_matches <= 1, complaint)))
+    return found.withColumn(value, F.when(n_matches == 1, F.col(value)))
 
 
 def translate(

@@ -67,3 +67,8 @@ def run_concurrently(
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """``run_concurrently`` for a few actions of different kinds."""
+    return run_concurrently(spark, lambda action: action(), actions)

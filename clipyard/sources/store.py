@@ -164,8 +164,8 @@ class Step(_Tables):
             self._record(target, schema, {**self._folders_so_far(target, schema), part: 1})
         return self._scan(accepted_schema, [f"{folder}/verdict=accepted"])
 
-    def merge(self, table: str, rows: DataFrame, fold: Fold) -> None:
-        """Upsert a batch into a keyed table, where ``fold`` settles rows that share a key.
+    def merge(self, table: str, rows: DataFrame, fold: Fold = lambda rows: rows) -> None:
+        """Merge a batch into a table that takes many; ``fold`` settles rows that share a key.
 
         Rewriting the whole table for every batch would not scale. The batch is folded only into
         the newest folders that hold no more batches than it does, so after n batches a row has

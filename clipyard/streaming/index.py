@@ -19,7 +19,7 @@ from clipyard.schema.tables import (
     VIDEOS,
 )
 from clipyard.sources.raw import read_deliveries, read_table
-from clipyard.streaming import feeds, likes, messages, shop
+from clipyard.streaming import counts, feeds, likes, messages, shop
 
 
 @dataclass(frozen=True)
@@ -56,13 +56,13 @@ STREAMING_JOBS = {
         likes.start_likes_table, likes.read_likes_table, (LIKE_CALLS,), (USERS, VIDEOS)
     ),
     "like_counts": StreamingJob(
-        likes.start_like_counts, likes.read_like_counts, (LIKE_CALLS,), (USERS, VIDEOS)
+        counts.start_like_counts, counts.read_like_counts, (LIKE_CALLS,), (USERS, VIDEOS)
     ),
     "like_counts_bounded": StreamingJob(
-        likes.start_bounded_like_counts, likes.read_like_counts, (LIKE_CALLS,)
+        counts.start_bounded_like_counts, counts.read_like_counts, (LIKE_CALLS,)
     ),
     "daily_calls": StreamingJob(
-        likes.start_daily_calls, likes.read_daily_calls, (LIKE_CALLS,), (VIDEOS,)
+        counts.start_daily_calls, counts.read_daily_calls, (LIKE_CALLS,), (VIDEOS,)
     ),
     "feed_delivery": StreamingJob(
         feeds.start_feed_delivery,

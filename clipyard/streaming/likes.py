@@ -1,66 +1,22 @@
-"""Keeping likes and their counts current from a stream of like calls.
-
-What has been seen is held in Spark's state store, so a micro-batch only brings what is new, and
-writes in proportion to that rather than to the stored table.
-"""
+"""Keeping the likes table current from a stream of like calls."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clipyard.functions.logic import all_present
 from clipyard.operators import rules
-from clipyard.operators.lookups import keep_known
-from clipyard.plans.likes import intake
+from clipyard.plans.likes.intake import VIDEO_LIKES, judge_references
 from clipyard.plans.relations import first_calls
 from clipyard.schema.tables import LIKE_CALLS
-from clipyard.session import run_concurrently
+from clipyard.session import side_by_side
 from clipyard.sources.scratch import materialized_for
 from clipyard.sources.store import Step, TableStore, quarantine_of
-from clipyard.streaming.repeats import first_sightings, first_sightings_within
 from clipyard.streaming.sinks import apply_to_store
 
-DAILY_CALLS = "daily_calls"
-
-_PAIR = list(LIKE_CALLS.primary_key)
-
-
-def start_like_counts(
-    calls: DataFrame, users: DataFrame, videos: DataFrame, out_dir: str, every: str | None = None
-) -> StreamingQuery:
-    """Count the known users who react to each known video. A pair is remembered for good."""
-
-    def count(step: Step, batch: DataFrame) -> None:
-        # A stateful query runs without adaptive execution. In the caller's session the joins get
-        # it back, and with it the splitting of a hot user.
-        with materialized_for(step.spark, batch) as pairs:
-            increments = intake.reactions_per_video(keep_known(pairs, "user_id", users))
-            intake.raise_like_counters(step, keep_known(increments, "video_id", videos))
-
-    new_pairs = first_sightings(calls.where(all_present(*_PAIR)).select(_PAIR))
-    return apply_to_store(new_pairs, out_dir, count, every, "update")
+REFUSED_CALLS = quarantine_of(VIDEO_LIKES)
 
 
-def start_bounded_like_counts(
-    calls: DataFrame, out_dir: str, every: str | None = None, remember: str = "7 days"
-) -> StreamingQuery:
-    """Count reactions per video in bounded memory, by forgetting a pair some time after it counted.
-
-    A pair is remembered for at least ``remember`` of ``called_at``; after that it may count again.
-    Calls must arrive in time order to within that span, as Spark drops those that are later still.
-    """
-
-    def count(step: Step, batch: DataFrame) -> None:
-        intake.raise_like_counters(step, intake.reactions_per_video(batch))
-
-    complete = calls.where(all_present(*_PAIR))
-    new_pairs = first_sightings_within(complete, _PAIR, "called_at", remember)
-    return apply_to_store(new_pairs, out_dir, count, every)
-
-
-def read_like_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``n_reactions`` per ``video_id`` so far, from either of the two counting jobs."""
-    return intake.like_counters(TableStore(spark, out_dir))
+def _each_once(calls: DataFrame) -> DataFrame:
+    return calls.distinct()
 
 
 def start_likes_table(
@@ -72,64 +28,23 @@ def start_likes_table(
     """
 
     def merge(step: Step, batch: DataFrame) -> None:
-        with materialized_for(step.spark, intake.judge_references(batch, users, videos)) as judged:
+        with materialized_for(step.spark, judge_references(batch, users, videos)) as judged:
             accepted = judged.where(rules.is_valid()).select(LIKE_CALLS.columns)
-            merges = [
-                (intake.VIDEO_LIKES, accepted, first_calls),
-                (quarantine_of(intake.VIDEO_LIKES), judged.where(~rules.is_valid()), _each_once),
-            ]
-            run_concurrently(step.spark, lambda arguments: step.merge(*arguments), merges)
+            side_by_side(
+                step.spark,
+                lambda: step.merge(VIDEO_LIKES, accepted, first_calls),
+                lambda: step.merge(REFUSED_CALLS, judged.where(~rules.is_valid()), _each_once),
+            )
 
     return apply_to_store(calls, out_dir, merge, every)
 
 
-def _each_once(calls: DataFrame) -> DataFrame:
-    return calls.distinct()
-
-
 def read_likes_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The first call so far of each user for each video."""
-    likes = TableStore(spark, out_dir).read(intake.VIDEO_LIKES, first_calls)
-    return likes.select(*_PAIR, "call_id", "called_at", "is_dislike")
+    likes = TableStore(spark, out_dir).read(VIDEO_LIKES, first_calls)
+    return likes.select("user_id", "video_id", "call_id", "called_at", "is_dislike")
 
 
 def read_refused_calls(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The calls that ``start_likes_table`` has refused, each once."""
-    return TableStore(spark, out_dir).read(quarantine_of(intake.VIDEO_LIKES), _each_once)
-
-
-def _sum_days(days: DataFrame) -> DataFrame:
-    return days.groupBy("channel_id", "call_date").agg(
-        F.sum("n_calls").alias("n_calls"), F.sum("n_dislikes").alias("n_dislikes")
-    )
-
-
-def start_daily_calls(
-    calls: DataFrame, videos: DataFrame, out_dir: str, every: str | None = None
-) -> StreamingQuery:
-    """Count each channel's calls and dislikes per day on which they were made.
-
-    There is no watermark: a call counts on its own day however late it is, and a copy never does.
-    """
-    channels = videos.where(all_present("channel_id")).select(
-        F.col("id").alias("video_id"), "channel_id"
-    )
-
-    def count(step: Step, batch: DataFrame) -> None:
-        per_video = batch.groupBy("video_id", "call_date").agg(
-            F.count("*").alias("n_calls"), F.count_if("is_dislike").alias("n_dislikes")
-        )
-        days = per_video.join(channels, "video_id").select(
-            "channel_id", "call_date", "n_calls", "n_dislikes"
-        )
-        step.merge(DAILY_CALLS, days, _sum_days)
-
-    dated = calls.where(all_present("video_id")).select(
-        "call_id", "video_id", "is_dislike", F.col("called_at").cast("date").alias("call_date")
-    )
-    return apply_to_store(first_sightings(dated), out_dir, count, every, "update")
-
-
-def read_daily_calls(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``n_calls`` and ``n_dislikes`` per ``channel_id`` and ``call_date`` so far."""
-    return TableStore(spark, out_dir).read(DAILY_CALLS, _sum_days)
+    """The calls refused so far, each once."""
+    return TableStore(spark, out_dir).read(REFUSED_CALLS, _each_once)

@@ -11,7 +11,6 @@ from clipyard.sources.store import Step, TableStore
 # What a query runs with unless the session says otherwise. State is kept in RocksDB, where it can
 # outgrow memory; keeping count of its rows would cost a read for every write.
 _STREAM_SETTINGS = {
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

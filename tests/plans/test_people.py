@@ -122,4 +122,4 @@ def test_merged_accounts_leave_and_their_rows_stay(spark, make_data, out_dir):
 def test_a_strict_channel_lookup_fails_on_two_matches(spark, make_data):
     data = make_data(users=THREE_USERS, channels=records("id user_id", (10, 1), (11, 1)))
     with pytest.raises(SparkRuntimeException, match="user_id = 1 matches 2 rows"):
-        people.sole_channel_lookup(spark, data, strict=True).collect()
+        people.sole_channel_lookup(spark, data, strict=True).count()

@@ -14,6 +14,7 @@ import pytest
 
 from clipyard.clock import SNAPSHOT_TIME
 from clipyard.schema.tables import LIKE_CALLS, PRODUCTS
+from clipyard.sources.store import TableStore
 from clipyard.streaming import likes
 from clipyard.streaming.index import STREAMING_JOBS
 from tests.odd_tables import odd_tables
@@ -41,10 +42,6 @@ class Harness:
     def run(self):
         self.job.watch(self.spark, str(self.inbox), self.data_dir, self.out_dir).awaitTermination()
 
-    def rows_in_state(self, operator):
-        reader = self.spark.read.format("statestore").option("operatorId", operator)
-        return reader.load(f"{self.out_dir}/_checkpoint").count()
-
     def replay_odd_tables(self):
         for half in (0, 1):
             for table in self.job.streamed:
@@ -154,13 +151,14 @@ def test_bounded_counts_remember_a_pair_for_a_week_and_then_let_it_go(harness):
     def count_after(*days):
         stream.deliver(LIKE_CALLS, _calls_on(*days))
         stream.run()
-        remembered = max(stream.rows_in_state(operator) for operator in (0, 1))
+        remembered = TableStore(stream.spark, stream.out_dir).read("recent_pairs").count()
         return stream.output().first().n_reactions, remembered
 
     assert count_after((1, 0), (1, 0), (None, 0), (2, -20_000))[0] == 2
     assert count_after((1, 7), (3, 40))[0] == 3
     assert count_after((3, 41)) == (3, 1)
     assert count_after((1, 42)) == (4, 2)
+    assert count_after((3, 2), (4, 2))[0] == 5
 
 
 def test_a_failure_while_writing_loses_no_pair(harness):
