@@ -17,7 +17,7 @@ def batch_jobs() -> dict[str, Job]:
     return {name: getattr(subject, name) for subject in subjects for name in subject.__all__}
 
 
-def reference_sql(job: Job) -> str | None:
+def expected_sql(job: Job) -> str | None:
     """DuckDB SQL for what a job returns with its default options, if SQL can state that.
 
     It lies in the ``sql`` folder of the job's package, and reads the raw tables by their names.

@@ -2,7 +2,7 @@
 
 Each id column gives one feature: the log-odds of the id's past rate, pulled toward the overall
 rate, so that an unseen id gets exactly that. A logistic regression weighs the features. The rates
-stay in DataFrames; only a coefficient per column ever reaches the driver.
+stay in DataFrames; the model itself is just one coefficient per feature.
 """
 
 from collections.abc import Sequence

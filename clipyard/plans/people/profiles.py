@@ -6,7 +6,7 @@ lasting view over loaded ones.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clipyard.functions.routines import FULL_NAME_SQL
+from clipyard.plans.routines import FULL_NAME_SQL
 from clipyard.schema.tables import USER_DATA, USERS
 from clipyard.sources.catalog import create_session_view, create_view
 from clipyard.sources.raw import read_table

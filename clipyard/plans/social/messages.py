@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clipyard.functions import routines
 from clipyard.functions.logic import all_present
 from clipyard.operators.lookups import keep_known
 from clipyard.operators.numbering import top_rows
 from clipyard.operators.skew import splittable_join
+from clipyard.plans import routines
 from clipyard.plans.relations import friend_lists
 from clipyard.schema.tables import FRIEND_REQUESTS, MESSAGES, USERS
 from clipyard.sources.raw import read_table

@@ -20,7 +20,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, target = _locate(spark, folder)
     if not file_system.exists(target):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(target))
+    # One string, as every call into the JVM costs more than listing a file does.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(target))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -103,6 +103,24 @@ class TableStore(_Tables):
     def has_run(self, step: str) -> bool:
         return step in self._steps
 
+    def unused_folders(self) -> list[str]:
+        """The earlier versions of the tables, and what stopped steps left beside them.
+
+        They can be deleted while no step is open, once nothing reads an earlier version any more.
+        """
+        in_use = {
+            "/".join(folder.split("/")[:3])
+            for contents in self._contents.values()
+            for folder in contents["folders"]
+        }
+        written = (
+            f"{table}/{step}/{attempt}"
+            for table in self._contents
+            for step in files.list_names(self.spark, f"{self.root}/{table}")
+            for attempt in files.list_names(self.spark, f"{self.root}/{table}/{step}")
+        )
+        return [f"{self.root}/{folder}" for folder in written if folder not in in_use]
+
     @contextmanager
     def step(self, name: str) -> Iterator[Step]:
         """Open a step. Its writes all become visible when the block ends, or never if it fails."""

@@ -9,10 +9,10 @@ from tests.support import evaluate
 
 # Well-formed and deliberately broken texts, made up for the test.
 CASES = [
-    *("null", " true\r\n", "-0.5e+10", '"é\\u00e9\\/"', '{"a": 1, "a": 2}', "[[], {}]", '"\x7f"'),
-    *("", " ", "01", "1.", ".5", "+1", "-", "1e", "NaN", "-Infinity", "True", "nullnull", "1 2"),
-    *("{'a': 1}", "{a: 1}", '{"a"}', '{"a": 1,}', "{1: 2}", "[1,]", "[,]", "[1}", "1],[1", "1,1"),
-    *('"tab\t"', '"\\x"', '"\\u12"', '"open', "{} x", "﻿{}", "[1] // note", " 1", "١"),
+    "null", " true\r\n", "-0.5e+10", '"é\\u00e9\\/"', '{"a": 1, "a": 2}', "[[], {}]", '"\x7f"',
+    "", " ", "01", "1.", ".5", "+1", "-", "1e", "NaN", "-Infinity", "True", "nullnull", "1 2",
+    "{'a': 1}", "{a: 1}", '{"a"}', '{"a": 1,}', "{1: 2}", "[1,]", "[,]", "[1}", "1],[1", "1,1",
+    '"tab\t"', '"\\x"', '"\\u12"', '"open', "{} x", "﻿{}", "[1] // note", " 1", "١",
 ]
 
 

@@ -1,16 +1,13 @@
-"""Functions on text and numbers, conversions, and the named SQL functions."""
+"""Functions on text and numbers, and conversions."""
 
 import math
 from datetime import date, datetime
 
 import pytest
-from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType, TimestampNTZType
 
-from clipyard.functions import numbers, routines, text
+from clipyard.functions import numbers, text
 from clipyard.functions.casts import from_text
-from clipyard.sources.catalog import drop_function
 from tests.support import evaluate
 
 
@@ -73,31 +70,3 @@ def test_words_match_whole_and_literally_in_any_ascii_case(spark):
 def test_dump_text_converts_exactly_or_not_at_all(spark, data_type, expected):
     converted = evaluate(spark, lambda value: from_text(value, data_type), expected)
     assert converted == list(expected.values())
-
-
-def test_the_greeting_changes_every_six_hours(spark):
-    routines.register_greeting(spark)
-    times = [*(datetime(2019, 3, 10, hour, 59) for hour in range(24)), None]
-    greetings = evaluate(spark, lambda t: F.call_function("greeting", t), times, "timestamp_ntz")
-    parts = ["Доброй ночи", "Доброе утро", "Добрый день", "Добрый вечер"]
-    assert greetings == [*(part for part in parts for _ in range(6)), None]
-
-
-def test_full_names_can_be_looked_up_from_a_view_until_the_function_is_dropped(spark, frame):
-    routines.register_full_name(
-        frame(
-            "id bigint, firstname string, username string, lastname string",
-            (1, "Kel", "zeb7", "Oth"),
-            (2, None, "zeb7", "Oth"),
-            (3, "", "zeb7", None),
-            (4, None, "", None),
-            (5, "Kel", None, "Oth"),
-        )
-    )
-    spark.sql("CREATE TEMP VIEW named AS SELECT id, full_name_of(id) AS name FROM range(1, 7)")
-    names = [row.name for row in spark.table("named").orderBy("id").collect()]
-    assert names == ['Kel "zeb7" Oth', '"zeb7" Oth', ' "zeb7"', '""', None, None]
-
-    drop_function(spark, routines.FULL_NAME_OF)
-    with pytest.raises(AnalysisException):
-        spark.sql("SELECT full_name_of(1)")

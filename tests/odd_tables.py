@@ -9,9 +9,9 @@ import random
 from datetime import date, datetime, timedelta
 
 TEXTS = (
-    *("", " ", "   ", "NULL", r"\N"),
-    *('say "hi"', "back\\n", "a,b", "two\r\nlines", "\t", " padded "),
-    *("Кино 🎬", "é", "é", "plain", "x" * 200, "🙂" * 201, "y" * 256, "z" * 1024),
+    "", " ", "   ", "NULL", r"\N",
+    'say "hi"', "back\\n", "a,b", "two\r\nlines", "\t", " padded ",
+    "Кино 🎬", "é", "é", "plain", "x" * 200, "🙂" * 201, "y" * 256, "z" * 1024,
 )
 TIMES = (
     datetime(1969, 12, 31, 23, 59, 59),
@@ -25,15 +25,15 @@ TIMES = (
     datetime(2019, 9, 30, 17, 59, 59),
 )
 BIRTHDAY_TEXTS = (
-    *("7.3.1988 9:05", "07.03.1988 09:5", "29.2.2000 0:00", "29.2.2001 0:00", "31.02.1990 1:00"),
-    *("1.10.2009 12:00", "1.10.2009 12:01", "1.10.2021 11:59", "2.4.2006 2:30", "1.1.2000 24:00"),
-    *("1.1.2000 1:60", "1.1.0000 0:00", "5.10.1582 1:00", "1.1.88 1:00", "1.1.2000", "7/3/1988"),
-    *("3/13/1988", "1988-03-07", "1988-3-7"),
-    *(" 7.3.1988 9:05", "7.3.1988 9:05\n", "٧.3.1988 9:05", ""),
+    "7.3.1988 9:05", "07.03.1988 09:5", "29.2.2000 0:00", "29.2.2001 0:00", "31.02.1990 1:00",
+    "1.10.2009 12:00", "1.10.2009 12:01", "1.10.2021 11:59", "2.4.2006 2:30", "1.1.2000 24:00",
+    "1.1.2000 1:60", "1.1.0000 0:00", "5.10.1582 1:00", "1.1.88 1:00", "1.1.2000", "7/3/1988",
+    "3/13/1988", "1988-03-07", "1988-3-7",
+    " 7.3.1988 9:05", "7.3.1988 9:05\n", "٧.3.1988 9:05", "",
 )
 BIRTHDAYS = (
-    *(date(1901, 1, 1), date(2000, 2, 29), date(2009, 9, 30), date(2009, 10, 1), date(2009, 10, 2)),
-    *(date(2019, 10, 1), date(2019, 10, 2), date(2031, 3, 9)),
+    date(1901, 1, 1), date(2000, 2, 29), date(2009, 9, 30), date(2009, 10, 1), date(2009, 10, 2),
+    date(2019, 10, 1), date(2019, 10, 2), date(2031, 3, 9),
 )
 MONTHS = ("may", "MAY", "August", "may ", "may\n", "maybe", "aug", "late august", "auguſt", "june")
 METADATA = ("{}", " [1, 2] ", "null", '{"a": 1, "a": 2}', "", "{'a': 1}", "[1,]", '{"a":', "1 2")

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from clipyard.plans.index import batch_jobs, reference_sql
+from clipyard.plans.index import batch_jobs, expected_sql
 from tests.support import assert_matches_sql
 
 JOBS = batch_jobs()
@@ -17,7 +17,7 @@ def _check(spark, job, data_dir):
     result = job(spark, data_dir)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in _FORBIDDEN if operator in plan]
-    if sql := reference_sql(job):
+    if sql := expected_sql(job):
         assert_matches_sql(result, sql, data_dir)
     else:
         result.collect()

@@ -3,7 +3,7 @@ from datetime import date, datetime
 
 from clipyard.operators.batches import split_by_range
 from clipyard.plans import likes
-from clipyard.plans.index import reference_sql
+from clipyard.plans.index import expected_sql
 from clipyard.plans.likes.counters import COUNTED_BEFORE, update_video_counters
 from clipyard.plans.likes.intake import apply_like_calls, like_counters, likes_with_totals
 from clipyard.plans.relations import known_reactions
@@ -47,7 +47,7 @@ def test_batches_a_stop_and_replays_give_the_same_as_one_run(spark, odd_dir, sto
 
     for name, batch in (("first", first), ("second", second), ("all-again", calls)):
         apply_like_calls(store, name, batch, users, videos)
-    replies = connect(odd_dir).sql(reference_sql(likes.add_likes)).fetchall()
+    replies = connect(odd_dir).sql(expected_sql(likes.add_likes)).fetchall()
     accepted = [
         (user, video, call, flag) for call, user, video, flag, reply in replies if reply == "ok"
     ]

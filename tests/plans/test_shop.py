@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clipyard.clock import SNAPSHOT_TIME
 from clipyard.errors import ConstraintError
 from clipyard.plans import shop
-from clipyard.plans.index import reference_sql
+from clipyard.plans.index import expected_sql
 from clipyard.plans.shop.audit import NAME_COLUMNS, insert_and_log
 from clipyard.plans.shop.categories import rekey_categories
 from clipyard.plans.shop.flights import name_flight_cities
@@ -114,7 +114,7 @@ def test_an_upsert_does_not_depend_on_batches_partitions_or_replays(
         shop.products_upsert(spark, odd_dir, out_dir, batches)
     store = TableStore(spark, out_dir)
     upsert_products(store, "replay", products.where("seq > 500"))
-    assert_matches_sql(current_products(store), reference_sql(shop.products_upsert), odd_dir)
+    assert_matches_sql(current_products(store), expected_sql(shop.products_upsert), odd_dir)
     assert rows_of(store.read("products_without_id")) == rows_of(products.where(F.isnull("id")))
 
 

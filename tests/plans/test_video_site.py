@@ -11,7 +11,7 @@ import pytest
 
 from clipyard.operators import skew
 from clipyard.plans import people, video
-from clipyard.plans.index import reference_sql
+from clipyard.plans.index import expected_sql
 from clipyard.schema.tables import VIDEO_COMMENTS
 from clipyard.sources.store import TableStore
 from tests.support import assert_matches_sql, rows_of, stopping_at
@@ -58,7 +58,7 @@ def test_feeds_are_the_same_when_hot_channels_and_users_are_split(
     spark, odd_dir, monkeypatch, length
 ):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 20)
-    sql = f"FROM ({reference_sql(video.subscription_feed)}) WHERE position <= {length or 10**9}"
+    sql = f"FROM ({expected_sql(video.subscription_feed)}) WHERE position <= {length or 10**9}"
     assert_matches_sql(video.subscription_feed(spark, odd_dir, length=length), sql, odd_dir)
 
 

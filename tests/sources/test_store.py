@@ -41,6 +41,20 @@ def test_earlier_files_are_never_touched(store, frame):
     assert before.items() < files_under(store.root).items()
 
 
+def test_replaced_and_abandoned_folders_are_listed_as_unused(store, frame):
+    rows = frame("n int", (1,), (2,))
+    store.save("open", {"a": rows})
+    replaced = store.folders("a")
+    with stopping_at("b"), store.step("stopped") as step:
+        step.replace("a", rows)
+        abandoned = step.folders("a")
+        step.replace("b", rows)
+    with store.step("last") as step:
+        step.replace("a", rows)
+        step.route("b", rows, rows.n > 1, notes=[])
+    assert store.unused_folders() == replaced + abandoned
+
+
 def test_rows_of_another_schema_are_refused(store, frame):
     store.save("open", {"a": frame("n int", (1,))})
     with pytest.raises(ValueError, match="struct<n:int>"), store.step("more") as step:
