@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipyard.operators.sets import union_all
 from clipyard.operators.skew import splittable_join
 
 
@@ -29,12 +30,20 @@ def count_per(rows: DataFrame, key: str, name: str) -> DataFrame:
     return rows.groupBy(key).agg(F.count("*").alias(name))
 
 
-def attach_counts(rows: DataFrame, key: str, *counts: DataFrame) -> DataFrame:
-    """Add tables of per-key counts or sums to ``rows``, which has one row per key; none gives 0."""
-    for table in counts:
-        measures = [F.coalesce(name, F.lit(0)).alias(name) for name in table.columns if name != key]
-        rows = rows.join(table, key, "left").select(*rows.columns, *measures)
-    return rows
+def count_each_per(key: str, **tables: DataFrame) -> DataFrame:
+    """``key`` and, under each given name, its number of rows in that table; in one aggregation."""
+    tagged = (
+        rows.select(key, F.lit(number)).toDF(key, "_table")
+        for number, rows in enumerate(tables.values())
+    )
+    counts = [F.expr(f"count_if(_table = {number})") for number in range(len(tables))]
+    return union_all(tagged).groupBy(key).agg(*counts).toDF(key, *tables)
+
+
+def attach_counts(rows: DataFrame, key: str, counts: DataFrame) -> DataFrame:
+    """Add per-key counts or sums to ``rows``, which has one row per key; none gives 0."""
+    measures = [name for name in counts.columns if name != key]
+    return rows.join(counts, key, "left").select(*rows.columns, *measures).fillna(0, measures)
 
 
 def sole_match(

@@ -8,7 +8,6 @@ stay in DataFrames; the model itself is just one coefficient per feature.
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
@@ -25,6 +24,8 @@ _PRIOR_ROWS = 10
 # of the regression costs the same however many rows there are.
 _FEATURE_STEP = 0.05
 
+_HISTOGRAM_BINS = 500
+
 
 def _log_odds(key: str, overall_rate: float) -> Column:
     """A past row leaves its own outcome out, so it is seen just as a later row will be."""
@@ -81,16 +82,23 @@ def predict_later_rows(
 def prediction_quality(predictions: DataFrame) -> DataFrame:
     """One row: ``n_rows``, the actual and predicted rate, and the area under the ROC curve.
 
-    The area is null unless both outcomes occur.
+    The area is null unless both outcomes occur. It is taken from a histogram of the probabilities,
+    so the predictions need no sorting.
     """
-    labelled = predictions.select(F.col("outcome").cast("double").alias("label"), "probability")
-    totals = labelled.agg(F.count("*"), F.avg("label"), F.avg("probability"))
-    n_rows, actual, predicted = totals.first()
-    area = None
-    if n_rows and 0 < actual < 1:
-        area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)
+    bins = (
+        predictions.groupBy(F.floor(F.col("probability") * _HISTOGRAM_BINS))
+        .agg(F.count_if("outcome"), F.count_if(~F.col("outcome")), F.sum("probability"))
+        .collect()
+    )
+    n_true = n_false = expected = ordered_pairs = 0
+    for _, true, false, probability_sum in sorted(bins):
+        ordered_pairs += true * (n_false + false / 2)
+        n_true, n_false, expected = n_true + true, n_false + false, expected + probability_sum
+    n_rows = n_true + n_false
+    rates = (n_true / n_rows, expected / n_rows) if n_rows else (None, None)
+    area = ordered_pairs / (n_true * n_false) if n_true and n_false else None
     return inline_rows(
         predictions.sparkSession,
-        [(n_rows, actual, predicted, area)],
+        [(n_rows, *rates, area)],
         "n_rows bigint, actual_rate double, predicted_rate double, area_under_roc double",
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clipyard.functions.logic import all_present
 from clipyard.operators.cascades import cascade_rekey, redirect_references
 from clipyard.operators.changes import move_rows
-from clipyard.operators.lookups import attach_counts, count_per
+from clipyard.operators.lookups import attach_counts, count_each_per
 from clipyard.operators.sets import union_all
 from clipyard.operators.violations import repeated_values
 from clipyard.schema.tables import (
@@ -86,8 +86,9 @@ def rekey_users(
         rekeyed = cascade_rekey(raw, USERS, key_map)
         store.save("rekey", {table.name: rows for table, rows in rekeyed.items()})
     users = store.read(USERS.name).select(F.col("id").alias("user_id"), "username")
-    held = [count_per(store.read(table.name), "user_id", name) for table, name in _HOLDINGS.items()]
-    return attach_counts(users, "user_id", *held).withColumnRenamed("user_id", "id")
+    held = {measure: store.read(table.name) for table, measure in _HOLDINGS.items()}
+    counts = count_each_per("user_id", **held)
+    return attach_counts(users, "user_id", counts).withColumnRenamed("user_id", "id")
 
 
 def merge_duplicate_accounts(
@@ -126,10 +127,10 @@ def _survivor_holdings(store: TableStore) -> DataFrame:
         .select("user_id", "channel_id")
         .distinct()
     )
-    return attach_counts(
-        emails.join(accounts, "user_id"),
+    counts = count_each_per(
         "user_id",
-        count_per(store.read(CHANNELS.name), "user_id", "n_channels"),
-        count_per(store.read(VIDEO_COMMENTS.name), "user_id", "n_comments"),
-        count_per(subscribed, "user_id", "n_subscriptions"),
+        n_channels=store.read(CHANNELS.name),
+        n_comments=store.read(VIDEO_COMMENTS.name),
+        n_subscriptions=subscribed,
     )
+    return attach_counts(emails.join(accounts, "user_id"), "user_id", counts)

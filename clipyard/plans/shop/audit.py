@@ -13,6 +13,7 @@ from clipyard.operators.numbering import number_rows
 from clipyard.operators.sets import union_all
 from clipyard.schema.spec import Table
 from clipyard.schema.tables import CATEGORIES, PRODUCTS, USERS
+from clipyard.session import side_by_side
 from clipyard.sources.raw import read_tables
 from clipyard.sources.scratch import materialize
 from clipyard.sources.store import Step, TableStore, quarantine_of
@@ -35,17 +36,24 @@ def log_entries(table: Table, rows: DataFrame, row_id: str, added_at: Column) ->
     )
 
 
-def _insert_products(step: Step, products: DataFrame) -> DataFrame:
-    """Insert the products with a known category and a free id, giving ids to those without."""
+def _insert_shop_rows(
+    step: Step, categories: DataFrame, products: DataFrame
+) -> dict[Table, DataFrame]:
+    """Insert all categories, then the products with a known category and a free or missing id."""
+    inserted = {CATEGORIES: step.append(CATEGORIES.name, categories)}
     stored = step.read(PRODUCTS.name) if PRODUCTS.name in step else None
     judged = rules.reject_where(products, rules.not_null(*PRODUCTS.required_columns))
     judged = rules.reject_unknown(judged, "category_id", step.read(CATEGORIES.name))
     if stored is not None:
         judged = rules.reject_stored(judged, ["id"], stored)
     judged = materialize(rules.reject_repeats(judged, [F.col("id")], ["seq"]))
-    step.append(quarantine_of(PRODUCTS.name), judged.where(~rules.is_valid()))
     accepted = judged.where(rules.is_valid()).select(PRODUCTS.columns)
-    return step.append(PRODUCTS.name, assign_ids(accepted, ["seq"], stored))
+    inserted[PRODUCTS], _ = side_by_side(
+        step.spark,
+        lambda: step.append(PRODUCTS.name, assign_ids(accepted, ["seq"], stored)),
+        lambda: step.append(quarantine_of(PRODUCTS.name), judged.where(~rules.is_valid())),
+    )
+    return inserted
 
 
 def insert_and_log(
@@ -59,8 +67,12 @@ def insert_and_log(
         return
     n_logged = store.read(AUDIT_LOG).count() if AUDIT_LOG in store else 0
     with store.step(step_name) as step:
-        inserted = {table: step.append(table.name, batches[table]) for table in (USERS, CATEGORIES)}
-        inserted[PRODUCTS] = _insert_products(step, batches[PRODUCTS])
+        users, inserted = side_by_side(
+            store.spark,
+            lambda: step.append(USERS.name, batches[USERS]),
+            lambda: _insert_shop_rows(step, batches[CATEGORIES], batches[PRODUCTS]),
+        )
+        inserted[USERS] = users
         entries = union_all(
             log_entries(table, inserted[table], "id", moment(as_of)).withColumn("turn", F.lit(turn))
             for turn, table in enumerate(NAME_COLUMNS)

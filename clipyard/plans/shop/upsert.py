@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clipyard.operators.batches import split_by_range
 from clipyard.schema.tables import PRODUCTS
+from clipyard.session import side_by_side
 from clipyard.sources.raw import read_table
 from clipyard.sources.store import TableStore
 
@@ -73,9 +74,13 @@ def upsert_products(store: TableStore, step_name: str, batch: DataFrame) -> None
         applied = applied.union(store.read(CURRENT_PRODUCTS).select("last_seq"))
         if (highest := applied.agg(F.max("seq")).first()[0]) is not None:
             batch = batch.where(F.col("seq") > highest)
+    runs = _sum_up(batch.where(F.isnotnull("id")))
     with store.step(step_name) as step:
-        step.append(PRODUCTS_WITHOUT_ID, batch.where(F.isnull("id")))
-        step.merge(CURRENT_PRODUCTS, _sum_up(batch.where(F.isnotnull("id"))), _join_runs)
+        side_by_side(
+            store.spark,
+            lambda: step.merge(CURRENT_PRODUCTS, runs, _join_runs),
+            lambda: step.append(PRODUCTS_WITHOUT_ID, batch.where(F.isnull("id"))),
+        )
 
 
 def current_products(store: TableStore) -> DataFrame:

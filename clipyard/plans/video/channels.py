@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clipyard.functions.logic import all_present
 from clipyard.functions.text import ascii_lower
-from clipyard.operators.lookups import attach_counts, count_per, translate
+from clipyard.operators.lookups import count_each_per, count_per, translate
 from clipyard.operators.skew import splittable_join
 from clipyard.plans.relations import first_calls, live_subscriptions
 from clipyard.schema.tables import (
@@ -37,12 +37,13 @@ def channel_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every source is counted before it is joined, so no measure multiplies another.
     """
-    per_video = attach_counts(
-        read_table(spark, data_dir, VIDEOS).withColumnRenamed("id", "video_id"),
+    feedback = count_each_per(
         "video_id",
-        count_per(read_table(spark, data_dir, VIDEO_COMMENTS), "video_id", "n_comments"),
-        count_per(first_calls(read_table(spark, data_dir, LIKE_CALLS)), "video_id", "n_reactions"),
+        n_comments=read_table(spark, data_dir, VIDEO_COMMENTS),
+        n_reactions=first_calls(read_table(spark, data_dir, LIKE_CALLS)),
     )
+    videos = read_table(spark, data_dir, VIDEOS).withColumnRenamed("id", "video_id")
+    per_video = videos.join(feedback, "video_id", "left")
     uploads = per_video.groupBy("channel_id").agg(
         F.count("*").alias("n_videos"),
         F.sum("viewcount").alias("total_views"),

@@ -8,6 +8,7 @@ from clipyard.operators.numbering import number_groups, top_rows
 from clipyard.operators.skew import fan_out_join, hot_keys, splittable_join
 from clipyard.plans.relations import live_subscriptions
 from clipyard.schema.tables import CHANNEL_SUBSCRIPTIONS, CHANNELS, VIDEOS
+from clipyard.session import side_by_side
 from clipyard.sources.raw import read_table
 from clipyard.sources.scratch import materialize
 
@@ -33,14 +34,17 @@ def build_feeds(
     followers = materialize(live_subscriptions(subscriptions).select("user_id", "channel_id"))
     entries = feed_entries(videos, channels)
     if length is not None:
-        entries = top_rows(entries, "channel_id", newest_first, length).drop("position")
-    feeds = fan_out_join(followers, entries, "channel_id").drop("channel_id")
-    if length is not None:
-        return top_rows(feeds, "user_id", newest_first, length)
+        newest = top_rows(entries, "channel_id", newest_first, length).drop("position")
+        feeds = fan_out_join(followers, newest, "channel_id")
+        return top_rows(feeds.drop("channel_id"), "user_id", newest_first, length)
 
     sizes = splittable_join(followers, count_per(videos, "channel_id", "n_videos"), "channel_id")
-    long_feeds = hot_keys(sizes, "user_id", F.col("n_videos"))
-    return number_groups(feeds, "user_id", newest_first, long_feeds)
+    feeds, long_feeds = side_by_side(
+        videos.sparkSession,
+        lambda: fan_out_join(followers, entries, "channel_id"),
+        lambda: hot_keys(sizes, "user_id", F.col("n_videos")),
+    )
+    return number_groups(feeds.drop("channel_id"), "user_id", newest_first, long_feeds)
 
 
 def subscription_feed(

@@ -14,6 +14,7 @@ from clipyard.operators.similarity import similar_sets
 from clipyard.operators.skew import splittable_join
 from clipyard.plans.relations import live_subscriptions
 from clipyard.schema.tables import CHANNEL_SUBSCRIPTIONS, USER_DATA
+from clipyard.session import side_by_side
 from clipyard.sources.raw import read_table
 from clipyard.sources.store import TableStore, quarantine_of
 
@@ -39,13 +40,17 @@ def merge_subscriptions(store: TableStore, step_name: str, batch: DataFrame) ->
     if store.has_run(step_name):
         return
     has_ids = rules.not_null(*CHANNEL_SUBSCRIPTIONS.primary_key)
+    refused = rules.reject_where(batch.where(has_ids.broken), has_ids)
     with store.step(step_name) as step:
-        refused = rules.reject_where(batch.where(has_ids.broken), has_ids)
-        step.append(quarantine_of(CURRENT_SUBSCRIPTIONS), refused)
-        step.merge(CURRENT_SUBSCRIPTIONS, batch.where(~has_ids.broken), _latest_rows)
+        side_by_side(
+            store.spark,
+            lambda: step.merge(CURRENT_SUBSCRIPTIONS, batch.where(~has_ids.broken), _latest_rows),
+            lambda: step.append(quarantine_of(CURRENT_SUBSCRIPTIONS), refused),
+        )
 
 
 def current_subscriptions(store: TableStore) -> DataFrame:
+    """The winning row so far of each user and channel."""
     return store.read(CURRENT_SUBSCRIPTIONS, _latest_rows)
 
 
