@@ -21,8 +21,8 @@ def splittable_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inn
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
     nothing downstream relies on its partitioning. A plain join fails that test whenever ``other``
     was just grouped by the key, or the result is about to be. Spark partitions a null-safe
-    comparison by expressions of its own, so such a join always passes. Null keys still match
-    nothing.
+    comparison by expressions of its own, so such a join passes unless it directly follows another
+    one on the same key. Null keys still match nothing.
     """
     other = other.where(F.isnotnull(key)).withColumnRenamed(key, "_other_key")
     if how in ("inner", "semi"):
@@ -63,9 +63,11 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """
     spark = left.sparkSession
     partitions = shuffle_partitions(spark)
+    left, right = (side.where(F.isnotnull(key)) for side in (left, right))
     left_sizes, right_sizes = (side.groupBy(key).count() for side in (left, right))
-    sizes = left_sizes.join(right_sizes, key).toDF(key, "n_left", "n_right")
-    hot = _heaviest(sizes, F.expr("double(n_left) * n_right"))
+    # A key that one side lacks gives no output, but its rows still have to be shuffled.
+    sizes = left_sizes.join(right_sizes, key, "full").toDF(key, "n_left", "n_right")
+    hot = _heaviest(sizes.fillna(1, ["n_left", "n_right"]), F.expr("double(n_left) * n_right"))
     if not hot:
         return left.join(right, key)
 

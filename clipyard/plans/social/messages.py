@@ -44,7 +44,10 @@ def top_correspondent(spark: SparkSession, data_dir: str, user_id: int | None =
 
 
 def busiest_senders(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
-    """Rank the users who sent the most messages, among those who sent more than one."""
+    """Rank the users who sent the most messages, among those who sent more than one.
+
+    Each task keeps only its own top rows, so the window numbers no more than ``limit`` of them.
+    """
     order = [F.desc("n_messages"), F.col("user_id")]
     return (
         read_table(spark, data_dir, MESSAGES)

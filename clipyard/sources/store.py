@@ -93,8 +93,7 @@ class TableStore(_Tables):
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, files.absolute(spark, root or fresh_path(spark, "output")), {})
         self._records = f"{self.root}/_steps"
-        names = files.list_names(spark, self._records)
-        records = [match for name in names if (match := _RECORD_NAME.fullmatch(name))]
+        records = self._list_records()
         self._steps = {record.group(1) for record in records}
         if records:
             latest = f"{self._records}/{records[-1].string}"
@@ -130,12 +129,7 @@ class TableStore(_Tables):
             raise ValueError(f"Step {name!r} has already run in {self.root}")
         contents = dict(self._contents)
         yield Step(self.spark, self.root, contents, name)
-        draft = f"{self._records}/.draft-{uuid.uuid4().hex}"
-        files.write_text(self.spark, draft, json.dumps(contents))
-        files.rename(self.spark, draft, f"{self._records}/{len(self._steps) + 1:08d}-{name}.json")
-        self._steps.add(name)
-        self._contents = contents
-        log.info("Completed step %s in %s", name, self.root)
+        self._commit(name, contents)
 
     def save(self, name: str, tables: Mapping[str, DataFrame]) -> None:
         """Replace some tables in one step, unless that step has already run."""
@@ -143,6 +137,20 @@ class TableStore(_Tables):
             with self.step(name) as step:
                 run_concurrently(self.spark, lambda item: step.replace(*item), tables.items())
 
+    def _list_records(self) -> list[re.Match]:
+        names = files.list_names(self.spark, self._records)
+        return [match for name in names if (match := _RECORD_NAME.fullmatch(name))]
+
+    def _commit(self, name: str, contents: dict[str, _Contents]) -> None:
+        if len(self._list_records()) != len(self._steps):
+            raise RuntimeError(f"Another writer has changed {self.root}; open it again")
+        draft = f"{self._records}/.draft-{uuid.uuid4().hex}"
+        files.write_text(self.spark, draft, json.dumps(contents))
+        files.rename(self.spark, draft, f"{self._records}/{len(self._steps) + 1:08d}-{name}.json")
+        self._steps.add(name)
+        self._contents = contents
+        log.info("Completed step %s in %s", name, self.root)
+
 
 class Step(_Tables):
     """The tables as one open step sees them. Different tables may be written at the same time."""

@@ -1,5 +1,6 @@
 """The two exactly-once sinks that the streaming jobs write to."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A query copies the session's settings as it starts, so two must not change them at once.
+_STARTING = threading.Lock()
+
 
 def stream_partitions(spark: SparkSession) -> int:
     """The session's shuffle partitions if they are set, or else one per core.
@@ -30,11 +34,12 @@ def stream_partitions(spark: SparkSession) -> int:
 def _start(
     spark: SparkSession, writer: DataStreamWriter, out_dir: str, every: str | None
 ) -> StreamingQuery:
-    settings = {key: spark.conf.get(key, value) for key, value in _STREAM_SETTINGS.items()}
-    settings["spark.sql.shuffle.partitions"] = str(stream_partitions(spark))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with temporary_settings(spark, settings):
-        return writer.option("checkpointLocation", f"{out_dir}/_checkpoint").start()
+    with _STARTING:
+        settings = {key: spark.conf.get(key, value) for key, value in _STREAM_SETTINGS.items()}
+        settings["spark.sql.shuffle.partitions"] = str(stream_partitions(spark))
+        with temporary_settings(spark, settings):
+            return writer.option("checkpointLocation", f"{out_dir}/_checkpoint").start()
 
 
 def append_to_files(

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +77,14 @@ def test_a_fan_out_join_spreads_a_hot_key_whichever_side_is_large(spark, frame,
         assert _largest_share(fan_out_join(left, right, "key")) < 0.2
 
 
+def test_a_fan_out_join_also_spreads_a_hot_key_that_matches_nothing(frame, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(skew, "_grid", grid := Mock(wraps=skew._grid))
+    left = frame("key int, x int", *((0, n) for n in range(50)), (1, 0))
+    assert rows_of(fan_out_join(left, frame("key int, y int", (1, 7)), "key")) == [(1, 0, 7)]
+    grid.assert_called_once_with(50, 1, 8)
+
+
 def test_exactly_the_first_competing_row_of_a_key_is_no_repeat(frame):
     dice = random.Random(3)
     keys, flags = (0, 0, 1, 2, None), (True, True, False, None)

@@ -29,6 +29,13 @@ def test_a_step_runs_once(spark, store, frame):
         pass
 
 
+def test_a_stale_writer_cannot_undo_the_step_of_another(spark, store, frame):
+    TableStore(spark, store.root).save("theirs", {"a": frame("n int", (1,))})
+    with pytest.raises(RuntimeError, match="Another writer"):
+        store.save("ours", {"b": frame("n int", (2,))})
+    assert "a" in TableStore(spark, store.root)
+
+
 def test_earlier_files_are_never_touched(store, frame):
     store.save("open", {"a": frame("n int", (1,))})
     before = files_under(store.root)
