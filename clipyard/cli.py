@@ -8,6 +8,9 @@ from datetime import datetime
 from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
+from pyspark.sql import DataFrame
+
+from clipyard.plans.ad_hoc import prepare_sql
 from clipyard.plans.index import Job, batch_jobs
 from clipyard.session import build_session
 from clipyard.streaming.index import STREAMING_JOBS
@@ -44,11 +47,20 @@ def parse_options(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in batch_jobs().items():
-        options = " ".join(f"[{option}=]" for option in _option_names(job))
-        print(f"run {name} {options}".rstrip(), inspect.getdoc(job).splitlines()[0], sep="\n    ")
-    for name, stream in STREAMING_JOBS.items():
-        print(f"stream {name}", inspect.getdoc(stream.start).splitlines()[0], sep="\n    ")
+    commands = {
+        " ".join(["run", name, *(f"[{option}=]" for option in _option_names(job))]): job
+        for name, job in batch_jobs().items()
+    }
+    commands.update({f"stream {name}": job.start for name, job in STREAMING_JOBS.items()})
+    summaries = {command: inspect.getdoc(job).splitlines()[0] for command, job in commands.items()}
+    print("\n".join(f"{command}\n    {summary}" for command, summary in summaries.items()))
+
+
+def _show_or_save(result: DataFrame, path: str | None) -> None:
+    if path:
+        result.write.parquet(path)
+    else:
+        result.show()
 
 
 def _run_batch_job(arguments: argparse.Namespace) -> None:
@@ -57,11 +69,14 @@ def _run_batch_job(arguments: argparse.Namespace) -> None:
         options = parse_options(job, arguments.options)
     except ValueError as error:
         raise SystemExit(f"clipyard: {error}") from error
-    result = job(build_session(arguments.job, arguments.master), arguments.data, **options)
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        result.show()
+    spark = build_session(arguments.job, arguments.master)
+    _show_or_save(job(spark, arguments.data, **options), arguments.save)
+
+
+def _run_sql(arguments: argparse.Namespace) -> None:
+    spark = build_session(master=arguments.master)
+    prepare_sql(spark, arguments.data)
+    _show_or_save(spark.sql(arguments.query), arguments.save)
 
 
 def _run_streaming_job(arguments: argparse.Namespace) -> None:
@@ -75,17 +90,22 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data", required=True, help="folder of the raw <table>.parquet tables")
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    batch = argparse.ArgumentParser(add_help=False, parents=[common])
+    batch.add_argument("--save", help="new folder for the result; without it, a few rows are shown")
 
     parser = argparse.ArgumentParser(prog="clipyard", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(action=_list_jobs)
 
-    run = commands.add_parser("run", parents=[common], help="run a batch job")
+    run = commands.add_parser("run", parents=[batch], help="run a batch job")
     run.add_argument("job", choices=batch_jobs(), metavar="JOB")
     run.add_argument("options", nargs="*", metavar="NAME=VALUE", help="options of the job")
-    run.add_argument("--save", help="new folder for the result; without it, a few rows are shown")
     run.set_defaults(action=_run_batch_job)
 
+    sql = commands.add_parser("sql", parents=[batch], help="run a Spark SQL query on the tables")
+    sql.add_argument("query")
+    sql.set_defaults(action=_run_sql)
+
     stream = commands.add_parser("stream", parents=[common], help="run a streaming job")
     stream.add_argument("job", choices=STREAMING_JOBS, metavar="JOB")
     stream.add_argument("--inbox", required=True, help="folder in whose <table>/ files arrive")

@@ -222,3 +222,21 @@ ORDERS = Table(
     primary_key=("o_orderkey",),
     row_id="o_orderkey",
 )
+
+# The tables that a data folder holds.
+RAW_TABLES = (
+    USERS,
+    USER_DATA,
+    CHANNELS,
+    VIDEOS,
+    CATEGORIES,
+    LIKE_CALLS,
+    VIDEO_COMMENTS,
+    COMMENT_LIKES,
+    CHANNEL_SUBSCRIPTIONS,
+    FRIEND_REQUESTS,
+    MESSAGES,
+    PRODUCTS,
+    CUSTOMERS,
+    ORDERS,
+)

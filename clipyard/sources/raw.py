@@ -9,7 +9,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clipyard.schema.spec import Table
-from clipyard.schema.tables import VIDEO_CATEGORY_LINKS, VIDEOS
+from clipyard.schema.tables import RAW_TABLES, VIDEO_CATEGORY_LINKS, VIDEOS
+from clipyard.sources import files
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -17,6 +18,12 @@ def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
+def tables_in(spark: SparkSession, data_dir: str) -> list[Table]:
+    """The raw tables that a folder has files for."""
+    names = files.list_names(spark, data_dir)
+    return [table for table in RAW_TABLES if f"{table.name}.parquet" in names]
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A raw table. The category links have no files of their own and are unpacked from videos."""
     if table == VIDEO_CATEGORY_LINKS:

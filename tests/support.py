@@ -14,27 +14,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from clipyard.schema import tables
+from clipyard.schema.tables import RAW_TABLES
 from clipyard.sources.raw import inline_rows
 from clipyard.sources.store import Step
 
-RAW_TABLES = (
-    tables.USERS,
-    tables.USER_DATA,
-    tables.CHANNELS,
-    tables.VIDEOS,
-    tables.CATEGORIES,
-    tables.LIKE_CALLS,
-    tables.VIDEO_COMMENTS,
-    tables.COMMENT_LIKES,
-    tables.CHANNEL_SUBSCRIPTIONS,
-    tables.FRIEND_REQUESTS,
-    tables.MESSAGES,
-    tables.PRODUCTS,
-    tables.CUSTOMERS,
-    tables.ORDERS,
-)
-
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 

@@ -39,6 +39,12 @@ def test_a_batch_job_saves_its_result(spark, make_data, out_dir):
     assert rows_of(spark.read.parquet(out_dir), "id") == [(2,)]
 
 
+def test_a_query_of_your_own_is_shown(spark, make_data, capsys):
+    data = make_data(users=records("id firstname username", (1, "Kel", "zeb7")))
+    cli.main(["sql", "SELECT full_name_of(id) FROM users", "--data", data])
+    assert 'Kel "zeb7"' in capsys.readouterr().out
+
+
 def test_a_streaming_job_works_off_its_inbox_and_ends(spark, empty_dir, tmp_path, out_dir):
     inbox = tmp_path / "inbox"
     write_rows(inbox / "products" / "1.parquet", PRODUCTS, [{"seq": 1}])
