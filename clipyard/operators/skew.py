@@ -20,14 +20,15 @@ def splittable_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inn
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
     nothing downstream relies on its partitioning. A plain join fails that test whenever ``other``
-    was just grouped by the key, or the result is about to be. Spark partitions a null-safe
-    comparison by expressions of its own, so such a join passes unless it directly follows another
-    one on the same key. Null keys still match nothing.
+    was just grouped by the key, or the result is about to be. So this joins on
+    ``greatest(key, key)``: the same value, but to the planner another partitioning. Only a second
+    such join that directly follows on the same key would still rely on it.
     """
     other = other.where(F.isnotnull(key)).withColumnRenamed(key, "_other_key")
     if how in ("inner", "semi"):
         rows = rows.where(F.isnotnull(key))
-    return rows.join(other, F.equal_null(key, "_other_key"), how).drop("_other_key")
+    on = F.expr(f"greatest(`{key}`, `{key}`) = greatest(_other_key, _other_key)")
+    return rows.join(other, on, how).drop("_other_key")
 
 
 def _heaviest(per_key: DataFrame, weight: Column) -> list[Row]:

@@ -87,11 +87,14 @@ def count_descendants(nodes: DataFrame, parent: str) -> DataFrame:
 
 def _hand_sizes_up(state: DataFrame) -> DataFrame:
     """One pass of ``count_descendants``; ``strides_below`` is how far down a descendant lies."""
-    links = state.where(all_present("up")).select("id", "up")
-    chains = state.select(F.col("id").alias("up_0"), F.col("up").alias("up_1"), "size", "exists")
+    links = state.where(all_present("up")).selectExpr("id AS tip", "up AS next_up")
+    chains = state.selectExpr("id AS up_0", "up AS up_1", "size", "exists")
     for step in range(1, _JUMPS):
-        onward = links.toDF(f"up_{step}", f"up_{step + 1}")
-        chains = splittable_join(chains, onward, f"up_{step}", "left")
+        # A chain that has ended is joined by its own id, lest all such chains share one task.
+        tips = chains.withColumn("tip", F.coalesce(f"up_{step}", "up_0"))
+        chains = splittable_join(tips, links, "tip", "left").selectExpr(
+            *chains.columns, f"if(up_{step} IS NULL, NULL, next_up) AS up_{step + 1}"
+        )
     ancestors = F.array([f"up_{step}" for step in range(_JUMPS + 1)])
     strides = F.col("strides")
     return (

@@ -2,5 +2,6 @@
 
 A job is a function of ``(spark, data_dir)`` that returns a DataFrame; each package lists its jobs
 in ``__all__``. A job that writes tables also takes ``out_dir``, the root of a ``TableStore``.
-Running it again with the same ``out_dir`` resumes it, so new input needs a new folder.
+Running it again with the same ``out_dir`` resumes it, so another job or new input needs a new
+folder.
 """

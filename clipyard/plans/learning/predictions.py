@@ -25,8 +25,9 @@ PREDICTION_QUALITY = "prediction_quality"
 def _predict(
     store: TableStore, rows: DataFrame, keys: Sequence[str], risk_factors: Sequence[str] = ()
 ) -> DataFrame:
-    if not store.has_run("predict"):
-        with store.step("predict") as step:
+    step_name = "-".join(["predict-by", *keys])
+    if not store.has_run(step_name):
+        with store.step(step_name) as step:
             predictions = step.replace(PREDICTIONS, predict_later_rows(rows, keys, risk_factors))
             step.replace(PREDICTION_QUALITY, prediction_quality(predictions))
     return store.read(PREDICTIONS)

@@ -58,7 +58,7 @@ def apply_like_calls(
     """
     if store.has_run(step_name):
         return
-    judged = judge_references(calls.distinct(), users, videos)
+    judged = judge_references(calls.dropDuplicates(["call_id"]), users, videos)
     if VIDEO_LIKES in store:
         judged = rules.reject_stored(judged, LIKE_CALLS.primary_key, store.read(VIDEO_LIKES))
     judged = rules.reject_repeats(judged, [F.col("user_id"), F.col("video_id")], ["call_id"])

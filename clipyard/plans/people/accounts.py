@@ -61,7 +61,7 @@ def users_move(
     names = users.select("id", F.col("username").alias("name"))
     source, destination = f"{source_namespace}.users", f"{destination_namespace}.users"
     store = TableStore(spark, out_dir)
-    store.save("open", {source: names, destination: names.limit(0)})
+    store.save("open-accounts", {source: names, destination: names.limit(0)})
     move_users(store, "move", source, destination, users.where("is_deleted").select("id"))
     for namespace, table in ((source_namespace, source), (destination_namespace, destination)):
         reset_namespace(spark, namespace, f"{store.root}/{namespace}.db")

@@ -33,9 +33,10 @@ _DEPENDENTS = (USER_DATA, VIDEO_CATEGORY_LINKS, LIKE_CALLS, CHANNEL_SUBSCRIPTION
 
 def _erase(store: TableStore, data_dir: str, purged: Sequence[Table]) -> DataFrame:
     raw = read_tables(store.spark, data_dir, [*purged, *_CONTENT, *_DEPENDENTS])
-    if not store.has_run("erase"):
+    step_name = "-".join(["erase", *(table.name for table in purged)])
+    if not store.has_run(step_name):
         remaining = cascade_delete(raw, dict.fromkeys(purged, F.col("is_deleted")))
-        store.save("erase", {table.name: rows for table, rows in remaining.items()})
+        store.save(step_name, {table.name: rows for table, rows in remaining.items()})
     before = [(table.name, "n_before", rows) for table, rows in raw.items()]
     after = [(table.name, "n_after", store.read(table.name)) for table in raw]
     return count_by_table(before + after).selectExpr(

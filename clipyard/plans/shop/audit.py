@@ -89,5 +89,5 @@ def insert_audit_log(
     A product with an unknown category or a taken id is quarantined and leaves no entry.
     """
     store = TableStore(spark, out_dir)
-    insert_and_log(store, "insert", read_tables(spark, data_dir, NAME_COLUMNS), as_of)
+    insert_and_log(store, "insert-and-log", read_tables(spark, data_dir, NAME_COLUMNS), as_of)
     return store.read(AUDIT_LOG)

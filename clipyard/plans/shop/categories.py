@@ -71,9 +71,10 @@ def categories_restrict_delete(
     Returns one row per targeted category, with its number of products and whether it is gone.
     """
     categories = read_table(spark, data_dir, CATEGORIES)
+    products = read_table(spark, data_dir, PRODUCTS)
     store = TableStore(spark, out_dir)
-    store.save("open", {CATEGORIES.name: categories})
-    delete_categories(store, "purge", F.col("is_deleted"), read_table(spark, data_dir, PRODUCTS))
+    store.save("open-categories", {CATEGORIES.name: categories})
+    delete_categories(store, "purge-categories", F.col("is_deleted"), products)
 
     targets = categories.where("is_deleted").select("id")
     counted = count_children(targets, store.read(BLOCKING_PRODUCTS), "category_id", "n_products")

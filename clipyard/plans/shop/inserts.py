@@ -26,9 +26,9 @@ def products_validated_insert(
     With ``strict``, such a row raises ``ConstraintError`` before anything is written.
     """
     store = TableStore(spark, out_dir)
-    if not store.has_run("insert"):
+    if not store.has_run("insert-products"):
         judged = rules.reject_where(read_table(spark, data_dir, PRODUCTS), name_or_description())
-        with store.step("insert") as step:
+        with store.step("insert-products") as step:
             rules.checked_append(step, PRODUCTS.name, judged, "fail" if strict else "quarantine")
     return rules.read_judged(store, PRODUCTS.name).select(
         "seq", "name", "description", rules.is_valid().alias("accepted"), *rules.VERDICT_COLUMNS
@@ -61,10 +61,10 @@ def products_statement_rollback(
     Returns one row per statement with its first bad row, if any, and that row's error code.
     """
     store = TableStore(spark, out_dir)
-    if not store.has_run("insert"):
+    if not store.has_run("insert-statements"):
         products = read_table(spark, data_dir, PRODUCTS)
         judged = judge_statements(products, read_table(spark, data_dir, CATEGORIES))
-        with store.step("insert") as step:
+        with store.step("insert-statements") as step:
             rules.checked_append(step, PRODUCTS.name, judged)
     bad_seq = F.when(F.col("error_code") != ROLLED_BACK, F.col("seq"))
     return (

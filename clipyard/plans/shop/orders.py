@@ -40,13 +40,13 @@ def orders_checked_insert(
 ) -> DataFrame:
     """Insert orders, quarantining those without a buyer or with one who is no customer."""
     store = TableStore(spark, out_dir)
-    if not store.has_run("insert"):
+    if not store.has_run("insert-orders"):
         orders = read_table(spark, data_dir, ORDERS).withColumnRenamed("o_custkey", "buyer_id")
         buyers = read_table(spark, data_dir, CUSTOMERS).withColumnRenamed("c_custkey", "id")
         judged = rules.reject_where(orders, rules.not_null("buyer_id"))
         judged = rules.reject_unknown(judged, "buyer_id", buyers)
         judged = judged.withColumnRenamed("buyer_id", "o_custkey")
-        with store.step("insert") as step:
+        with store.step("insert-orders") as step:
             rules.checked_append(step, ORDERS.name, judged)
     return rules.read_judged(store, ORDERS.name).select(
         "o_orderkey", "o_custkey", rules.is_valid().alias("accepted"), "error_message"

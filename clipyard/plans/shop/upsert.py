@@ -97,5 +97,5 @@ def products_upsert(
     store = TableStore(spark, out_dir)
     backlog = split_by_range(read_table(spark, data_dir, PRODUCTS), "seq", batches)
     for number, batch in enumerate(backlog, start=1):
-        upsert_products(store, f"batch-{number}-of-{batches}", batch)
+        upsert_products(store, f"products-{number}-of-{batches}", batch)
     return current_products(store)

@@ -70,7 +70,7 @@ def comments_delete_where(
     expired = F.col("is_deleted") & (F.col("updated_at") < moment(updated_before))
     remaining = delete_where(read_table(spark, data_dir, VIDEO_COMMENTS), expired)
     store = TableStore(spark, out_dir)
-    store.save("purge", {VIDEO_COMMENTS.name: remaining})
+    store.save("purge-comments", {VIDEO_COMMENTS.name: remaining})
     return store.read(VIDEO_COMMENTS.name).select(
         "id", "user_id", "video_id", "parent_comment", "updated_at", "is_deleted"
     )

@@ -62,7 +62,7 @@ def subscriptions_merge(
     subscriptions = read_table(spark, data_dir, CHANNEL_SUBSCRIPTIONS)
     backlog = split_by_range(subscriptions, "created_at", batches)
     for number, batch in enumerate(backlog, start=1):
-        merge_subscriptions(store, f"batch-{number}-of-{batches}", batch)
+        merge_subscriptions(store, f"subscriptions-{number}-of-{batches}", batch)
     return current_subscriptions(store)
 
 

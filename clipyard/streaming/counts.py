@@ -102,11 +102,12 @@ def _uncounted(step: Step, batch: DataFrame) -> DataFrame:
 
     Call ids rise with arrival, so Parquet statistics spare reading all but the recent ones.
     """
+    calls = batch.dropDuplicates(["call_id"])
     if COUNTED_CALLS not in step:
-        return batch.distinct()
+        return calls
     lowest, highest = batch.agg(F.min("call_id"), F.max("call_id")).first()
     counted = step.read(COUNTED_CALLS).where(F.col("call_id").between(lowest, highest))
-    return batch.distinct().join(counted, "call_id", "anti")
+    return calls.join(counted, "call_id", "anti")
 
 
 def start_daily_calls(

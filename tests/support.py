@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -104,8 +105,10 @@ def stopping_at(table: str, skip: int = 0) -> Iterator[None]:
 
     def write_or_stop(step, name, *args, **kwargs):
         if name == table and next(seen) == skip:
-            raise Stopped(table)
+            raise Stopped("stopped on purpose")
         return write(step, name, *args, **kwargs)
 
-    with patch.object(Step, "_write", write_or_stop), pytest.raises(Exception, match=table):
+    # A streaming query wraps the error in one of its own.
+    stopped = pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose")
+    with patch.object(Step, "_write", write_or_stop), stopped:
         yield
