@@ -43,7 +43,8 @@ def _insert_shop_rows(
     inserted = {CATEGORIES: step.append(CATEGORIES.name, categories)}
     stored = step.read(PRODUCTS.name) if PRODUCTS.name in step else None
     judged = rules.reject_where(products, rules.not_null(*PRODUCTS.required_columns))
-    judged = rules.reject_unknown(judged, "category_id", step.read(CATEGORIES.name))
+    category_ids = step.read(CATEGORIES.name).select("id").distinct()
+    judged = rules.reject_unknown(judged, "category_id", category_ids)
     if stored is not None:
         judged = rules.reject_stored(judged, ["id"], stored)
     judged = materialize(rules.reject_repeats(judged, [F.col("id")], ["seq"]))
@@ -61,7 +62,8 @@ def insert_and_log(
 ) -> None:
     """Insert a batch into each audited table and log the inserted rows, all in one step.
 
-    Log ids count on from the last entry: by table, then by the id of the inserted row.
+    Users and categories go in unchecked. Log ids count on from the last entry: by table, then by
+    the id of the inserted row.
     """
     if store.has_run(step_name):
         return

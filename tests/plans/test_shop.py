@@ -148,3 +148,9 @@ def test_the_audit_log_grows_by_exactly_what_was_inserted(spark, store, tmp_path
     assert rows_of(store.read("products_quarantine"), "name") == [("lost",), ("taken",)]
     assert earlier_files.items() < files_under(f"{store.root}/audit_log").items()
     assert all(name.endswith(".zstd.parquet") for name in earlier_files)
+
+
+def test_a_category_that_is_sent_twice_multiplies_no_product(spark, store, make_data):
+    data = make_data(categories=[{"id": 1}] * 2, products=records("seq category_id", (1, 1)))
+    insert_and_log(store, "insert", read_tables(spark, data, NAME_COLUMNS), SNAPSHOT_TIME)
+    assert rows_of(store.read("products"), "seq", "id") == [(1, 1)]
