@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -72,11 +72,12 @@ def _same(actual, expected) -> bool:
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """The frame has the same column names, types and rows as the SQL gives in DuckDB."""
-    relation = connect(data_dir).sql(sql)
-    types = [str(column_type).lower() for column_type in relation.types]
-    spark_types = [_SPARK_TYPE_NAMES.get(name, name) for name in types]
-    assert frame.dtypes == list(zip(relation.columns, spark_types))
-    actual, expected = rows_of(frame), in_order(relation.fetchall())
+    with closing(connect(data_dir)) as connection:
+        relation = connection.sql(sql)
+        names, expected = relation.columns, in_order(relation.fetchall())
+        types = [str(column_type).lower() for column_type in relation.types]
+    assert frame.dtypes == list(zip(names, (_SPARK_TYPE_NAMES.get(t, t) for t in types)))
+    actual = rows_of(frame)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
         assert all(map(_same, got, wanted)), f"{got} instead of {wanted}"
