@@ -13,19 +13,13 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clipyard.operators.numbering import number_rows
 from clipyard.operators.skew import splittable_join
-from clipyard.sources.raw import inline_rows
 from clipyard.sources.scratch import materialize_and_measure
 
 # The overall rate counts as this many rows in each id's rate.
 _PRIOR_ROWS = 10
 
-# Training rows whose features agree to within this are fitted as one weighted row, so an iteration
-# of the regression costs the same however many rows there are.
-_FEATURE_STEP = 0.05
-
-_HISTOGRAM_BINS = 500
-
 
 def _log_odds(key: str, overall_rate: float) -> Column:
     """A past row leaves its own outcome out, so it is seen just as a later row will be."""
@@ -36,9 +30,8 @@ def _log_odds(key: str, overall_rate: float) -> Column:
 
 
 def _fit(past: DataFrame, features: list[Column]) -> Column:
-    """The probability as an expression of the features."""
-    on_grid = F.array([F.rint(feature / _FEATURE_STEP) * _FEATURE_STEP for feature in features])
-    cells = past.groupBy(on_grid.alias("cell"), "outcome").count().orderBy("cell", "outcome")
+    """The probability as an expression of the features. Equal rows are fitted as one, weighted."""
+    cells = past.groupBy(F.array(features).alias("cell"), "outcome").count()
     training = cells.select(
         array_to_vector("cell").alias("features"),
         F.col("outcome").cast("double").alias("label"),
@@ -82,23 +75,22 @@ def predict_later_rows(
 def prediction_quality(predictions: DataFrame) -> DataFrame:
     """One row: ``n_rows``, the actual and predicted rate, and the area under the ROC curve.
 
-    The area is null unless both outcomes occur. It is taken from a histogram of the probabilities,
-    so the predictions need no sorting.
+    The area is exact: it follows from the ranks of the true outcomes, with equal probabilities
+    sharing their mean rank. It is null unless both outcomes occur.
     """
-    bins = (
-        predictions.groupBy(F.floor(F.col("probability") * _HISTOGRAM_BINS))
-        .agg(F.count_if("outcome"), F.count_if(~F.col("outcome")), F.sum("probability"))
-        .collect()
+    # The tie-break lets a probability that many rows share spread over the ranges of the sort.
+    scored = predictions.selectExpr("outcome", "probability", "monotonically_increasing_id() AS n")
+    ties = (
+        number_rows(scored, ["probability", "n"], "rank")
+        .groupBy("probability")
+        .agg(F.count("*"), F.count_if("outcome"), F.avg("rank"))
+        .toDF("probability", "n_rows", "n_true", "mean_rank")
     )
-    n_true = n_false = expected = ordered_pairs = 0
-    for _, true, false, probability_sum in sorted(bins):
-        ordered_pairs += true * (n_false + false / 2)
-        n_true, n_false, expected = n_true + true, n_false + false, expected + probability_sum
-    n_rows = n_true + n_false
-    rates = (n_true / n_rows, expected / n_rows) if n_rows else (None, None)
-    area = ordered_pairs / (n_true * n_false) if n_true and n_false else None
-    return inline_rows(
-        predictions.sparkSession,
-        [(n_rows, *rates, area)],
-        "n_rows bigint, actual_rate double, predicted_rate double, area_under_roc double",
+    n_rows, n_true = F.zeroifnull(F.sum("n_rows")), F.sum("n_true").cast("double")
+    ordered_pairs = F.sum(F.col("n_true") * F.col("mean_rank")) - n_true * (n_true + 1) / 2
+    return ties.agg(
+        n_rows.alias("n_rows"),
+        F.try_divide(n_true, n_rows).alias("actual_rate"),
+        F.try_divide(F.sum(F.col("probability") * F.col("n_rows")), n_rows).alias("predicted_rate"),
+        F.try_divide(ordered_pairs, n_true * (n_rows - n_true)).alias("area_under_roc"),
     )

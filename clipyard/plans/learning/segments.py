@@ -1,53 +1,47 @@
 """Clustering viewers by the categories of the videos they like."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from clipyard.operators.lookups import keep_known
+from clipyard.operators.numbering import number_rows
 from clipyard.operators.skew import splittable_join
 from clipyard.plans.relations import first_calls, is_like
 from clipyard.schema.tables import CATEGORIES, LIKE_CALLS, VIDEOS
 from clipyard.sources.raw import read_table
 from clipyard.sources.scratch import materialize_and_measure
 
-# Each category has an axis of its own up to this many; beyond it they are hashed onto these axes.
-_MAX_AXES = 1024
 
-
-def _axes(categories: DataFrame) -> tuple[Column, int]:
-    """The axis, from 1, of a ``category_id``, and the number of axes."""
-    ids = sorted(row.id for row in categories.select("id").take(_MAX_AXES + 1))
-    if 0 < len(ids) <= _MAX_AXES:
-        return F.array_position(F.lit(ids), F.col("category_id")), len(ids)
-    return F.pmod(F.xxhash64("category_id"), _MAX_AXES) + 1, _MAX_AXES
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector. Reading its fields as JSON is the way to make one without Python."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector
 
 
 def tastes(likes: DataFrame, videos: DataFrame, categories: DataFrame) -> DataFrame:
     """``user_id``, ``n_points`` and ``taste``, the share of those points in each category.
 
-    A like gives one point in each existing category of its video.
+    A like gives one point in each existing category of its video. The taste is a sparse vector
+    with an axis for every category, however many there are.
     """
-    axis, n_axes = _axes(categories)
+    axes = number_rows(categories.selectExpr("id AS category_id"), ["category_id"], "axis", start=0)
     lists = videos.select("id", F.array_distinct("category_ids")).toDF("video_id", "ids")
     points = splittable_join(likes, lists, "video_id").select(
         "user_id", F.explode("ids").alias("category_id")
     )
-    shares = F.transform(
-        F.sequence(F.lit(1), F.lit(n_axes)),
-        lambda i: F.coalesce(F.try_element_at("by_axis", i), F.lit(0)) / F.col("n_points"),
-    )
+    shares = F.transform("by_axis.count", lambda count: count / F.col("n_points"))
+    taste = _sparse_vector(categories.count(), F.col("by_axis.axis"), shares)
     return (
-        keep_known(points, "category_id", categories)
-        .groupBy("user_id", axis.alias("axis"))
-        .count()
+        splittable_join(points.groupBy("user_id", "category_id").count(), axes, "category_id")
         .groupBy("user_id")
         .agg(
             F.sum("count").alias("n_points"),
-            F.map_from_entries(F.collect_list(F.struct("axis", "count"))).alias("by_axis"),
+            F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("by_axis"),
         )
-        .select("user_id", "n_points", shares.alias("taste"))
+        .select("user_id", "n_points", taste.alias("taste"))
     )
 
 
@@ -62,7 +56,7 @@ def viewer_segments(
     viewers, counts = materialize_and_measure(tastes(likes, videos, categories), users=F.count("*"))
     if counts["users"] == 0:
         return viewers.select("user_id", "n_points", F.lit(0).alias("segment"))
-    vectors = viewers.withColumn("features", array_to_vector("taste"))
+    vectors = viewers.withColumnRenamed("taste", "features")
     # The block solver fails when there are fewer distinct tastes than segments.
     k_means = KMeans(k=segments, seed=seed, tol=0.01, solver="row", predictionCol="segment")
     model = k_means.fit(vectors)
