@@ -2,7 +2,8 @@
 
 No JSON function of Spark does this by itself: they accept single quotes or trailing text, or they
 refuse repeated member names. So the tokens are checked with a regular expression, and Spark's
-reader only has to judge how they are arranged.
+reader only has to judge how they are arranged. A text that may be too deep for the reader is
+unnested instead, until a regular expression can judge that too.
 """
 
 from pyspark.sql import Column
@@ -11,15 +12,57 @@ from pyspark.sql import functions as F
 # The tokens of RFC 8259. Possessive quantifiers keep matching linear on long text.
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _SCALAR = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false|null"
+_BRACKET = r"[\[\]{}]"
 _ONLY_TOKENS = rf"\A(?:[ \t\r\n\[\]{{}}:,]|{_STRING}|{_SCALAR})*+\z"
 
+# Spark's reader gives up some 1,000 levels deep, which no text up to this length can reach.
+_SURELY_SHALLOW = 1900
 
-def is_valid_json(text: Column) -> Column:
-    """Whether the whole text is exactly one JSON value; null for null.
+# One value, and then any number of arrays and objects that have no others inside.
+_VALUE = '(?:0|"")'
+_MEMBER = f'"":{_VALUE}'
+_FLAT = rf"\A{_VALUE}(?:\[(?:{_VALUE}(?:,{_VALUE})*+)?\]|\{{(?:{_MEMBER}(?:,{_MEMBER})*+)?\}})*+\z"
 
-    As the RFC allows, nesting is limited: a value 1,000 or more levels deep counts as invalid.
-    """
+
+def is_valid_json(text: Column) -> Column:
+    """Whether the whole text is exactly one JSON value, of any depth; null for null."""
     outline = F.regexp_replace(F.regexp_replace(text, _STRING, '""'), _SCALAR, " 0 ")
     # The outline contains no 1, so the 1 is the second element only after exactly one value.
     second = F.get_json_object(F.concat(F.lit("["), outline, F.lit(",1]")), "$[1]")
-    return F.when(text.isNotNull(), text.rlike(_ONLY_TOKENS) & second.eqNullSafe("1"))
+    arranged = F.when(F.octet_length(text) <= _SURELY_SHALLOW, second.eqNullSafe("1")).otherwise(
+        _level_by_level(outline).rlike(_FLAT)
+    )
+    return F.when(text.isNotNull(), text.rlike(_ONLY_TOKENS) & arranged)
+
+
+def _level_by_level(outline: Column) -> Column:
+    """An outline unnested: each array or object leaves a 0, and follows once its level is over.
+
+    So ``[[0],""]`` becomes ``0[0,""][0]``. That takes a sort and no stack: if the bracket at place
+    p is the n-th that opens, it leads to level ``n - (p - n)``, and likewise for those that close.
+    """
+    # Stretch 0 is what comes before the first bracket, and every other starts with its bracket.
+    compact = F.regexp_replace(outline, r"\s", "")
+    stretches = F.split(F.regexp_replace(compact, _BRACKET, " $0"), " ")
+    placed = F.transform(stretches, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
+
+    def part(level: Column, at: Column, text: Column) -> Column:
+        return F.struct(level.alias("level"), at.alias("at"), text.alias("text"))
+
+    def opening(stretch: Column, earlier: Column) -> Column:
+        # Stretch 0 counts as the first that opens, so the bracket's own number is ``earlier``.
+        return part(2 * earlier - stretch.at, stretch.at, stretch.text)
+
+    def closing(stretch: Column, earlier: Column) -> Column:
+        level = stretch.at - 2 * (earlier + 1)
+        return F.array(
+            part(level + 1, stretch.at, F.substring(stretch.text, 1, 1)),
+            part(level, stretch.at, F.overlay(stretch.text, F.lit("0"), 1)),
+        )
+
+    def closes(stretch: Column) -> Column:
+        return F.substring(stretch.text, 1, 1).isin("]", "}")
+
+    opened = F.transform(F.filter(placed, lambda stretch: ~closes(stretch)), opening)
+    closed = F.flatten(F.transform(F.filter(placed, closes), closing))
+    return F.array_join(F.sort_array(F.concat(opened, closed)).text, "")

@@ -3,6 +3,7 @@ from itertools import product
 
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from clipyard.functions.json import is_valid_json
 from tests.support import evaluate
@@ -29,8 +30,10 @@ def _is_json(text):
 
 
 def _assert_agrees_with_python(spark, texts):
-    verdicts = evaluate(spark, is_valid_json, texts)
-    assert dict(zip(texts, verdicts)) == {text: _is_json(text) for text in texts}
+    """Also with so many spaces in front that the text is judged as one that may be deep."""
+    for spaces in ("", " " * 2000):
+        verdicts = evaluate(spark, lambda text: is_valid_json(F.concat(F.lit(spaces), text)), texts)
+        assert dict(zip(texts, verdicts)) == {text: _is_json(text) for text in texts}
 
 
 def test_known_pitfalls(spark):
@@ -51,3 +54,13 @@ def test_long_values_are_checked_to_their_end(spark):
     long = json.dumps({"k" * 60_000: ['a"b\n' * 20_000, *range(20_000)]})
     texts = [long, long + "]", "9" * 5000, "[" * 900 + "]" * 900, None]
     assert evaluate(spark, is_valid_json, texts) == [True, False, True, True, None]
+
+
+def test_nesting_has_no_limit(spark):
+    def nested(depth):
+        return '[1, {"a":' * (depth // 2) + "null" + "}, []]" * (depth // 2)
+
+    valid = [nested(5000), nested(100_000), *("[" * n + "]" * n for n in (950, 951, 999, 1000))]
+    deep = nested(5000)
+    broken = [deep[:-1] + "}", deep.replace("null}", "null]"), deep[1:], deep[:-1], deep + "[]"]
+    assert evaluate(spark, is_valid_json, valid + broken) == [True] * 6 + [False] * 5
