@@ -2,9 +2,12 @@
 
 This is prefix filtering (Xiao et al., 2008; Wang, Li and Feng, 2012). The members of every set are
 ordered from rare to common. Two similar sets must overlap so much that some of the overlap falls
-among the rarer members of both, so only those are joined on. A member that is in a great many sets
-comes last in each of them and proposes no pairs, yet still counts in every similarity. The result
-is exact.
+among the rarer members of both, so only those are joined on, and only with sets of a size that
+could still match. The commonest members of a set propose no pairs, yet count in every similarity.
+The result is exact.
+
+The join stays near linear while popular members alone are too few to make two sets similar. Where
+they are enough, the result itself can be quadratic.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,16 +21,6 @@ from clipyard.sources.scratch import materialize
 # Keeps a bound that is a whole number in exact arithmetic from being rounded up past it.
 _SLACK = 1 - 1e-9
 
-# The part of the required overlap that must show among the rarer members. More of it means fewer
-# false candidates to verify, but fewer common members kept out of the join.
-_EVIDENCE = 0.25
-
-
-def _tail_length(required_overlap: Column) -> Column:
-    """How many of a set's most common members can stay out of the join."""
-    overlap = F.ceil(required_overlap * _SLACK)
-    return overlap - F.ceil(overlap * _EVIDENCE)
-
 
 def _rank_members(memberships: DataFrame, min_size: int) -> DataFrame:
     """The members that sets of ``min_size`` or more share, with ``position`` 1 for the commonest.
@@ -43,30 +36,42 @@ def _rank_members(memberships: DataFrame, min_size: int) -> DataFrame:
     return materialize(ranked.drop("frequency"))
 
 
+def _proposals(ranked: DataFrame, threshold: float, min_size: int) -> DataFrame:
+    """A ``small`` and a ``large`` set for each member that may be the rarest one they share.
+
+    If it is, they share at most as many members as its ``position`` in either says. That limits the
+    size of the other set, so the join is on the member and on both sizes, as powers of two.
+    """
+    size = F.col("size")
+    largest_partner = F.col("position") * (1 + threshold) / threshold / _SLACK - size
+
+    def side(name: str, partner: str, least: Column, most: Column) -> DataFrame:
+        classes = {
+            f"{name}_class": F.floor(F.log2(size)),
+            f"{partner}_class": F.explode(F.sequence(*(F.floor(F.log2(n)) for n in (least, most)))),
+        }
+        return (
+            ranked.where(least <= most)
+            .withColumns(classes)
+            .select(F.xxhash64("member", "small_class", "large_class"), "set_id", size, "position")
+            .toDF("bucket", name, f"{name}_size", f"{name}_position")
+        )
+
+    smallest_partner = F.greatest(size * threshold * _SLACK, F.lit(max(min_size, 1)))
+    small = side("small", "large", size, largest_partner)
+    large = side("large", "small", smallest_partner, F.least(size, largest_partner))
+    return fan_out_join(small, large, "bucket")
+
+
 def _candidates(ranked: DataFrame, threshold: float, min_size: int) -> DataFrame:
     """The pairs of a ``small`` and a ``large`` set that the rarer members cannot rule out."""
-    share = threshold / (1 + threshold)
-    small_size, large_size = F.col("small_size"), F.col("large_size")
-    required_overlap = share * (small_size + large_size)
-    small_tail = _tail_length(share * 2 * small_size)
-    large_tail = _tail_length(F.greatest(threshold * large_size, share * (large_size + min_size)))
-
-    def rarer_members(side: str, tail: Column) -> DataFrame:
-        renamed = ranked.withColumnsRenamed({"set_id": side, "size": f"{side}_size"})
-        return renamed.where(F.col("position") > tail).drop("position")
-
-    small, large = rarer_members("small", small_tail), rarer_members("large", large_tail)
-    is_smaller = (small_size < large_size) | (
-        (small_size == large_size) & (F.col("small") < F.col("large"))
-    )
+    required_overlap = threshold / (1 + threshold) * (F.col("small_size") + F.col("large_size"))
     return (
-        fan_out_join(small, large, "member")
-        .where(is_smaller & (small_size >= required_overlap * _SLACK))
-        .groupBy("small", "large", "small_size", "large_size")
-        .count()
-        # Members are ordered alike in all sets, so the overlap not seen yet lies within one tail.
-        .where(F.col("count") + F.greatest(small_tail, large_tail) >= required_overlap * _SLACK)
-        .drop("count")
+        _proposals(ranked, threshold, min_size)
+        .where("small_size < large_size OR (small_size = large_size AND small < large)")
+        .where(F.least("small_position", "large_position") >= required_overlap * _SLACK)
+        .select("small", "large", "small_size", "large_size")
+        .distinct()
     )
 
 

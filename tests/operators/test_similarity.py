@@ -38,3 +38,13 @@ def test_a_member_of_every_set_proposes_no_pairs(frame):
     sets = {n: {-1, *range(10 * n, 10 * n + 4)} for n in range(2000)}
     ranked = similarity._rank_members(_memberships(frame, sets), min_size=5)
     assert similarity._candidates(ranked, threshold=0.2, min_size=5).isEmpty()
+
+
+def test_the_join_grows_in_line_with_the_sets_although_six_members_are_in_all(frame):
+    def n_proposals(n_sets):
+        """Sets of twenty. Apart from the six, each shares its members with one other."""
+        sets = {n: {*range(-6, 0), *range(n // 2 * 14, n // 2 * 14 + 14)} for n in range(n_sets)}
+        ranked = similarity._rank_members(_memberships(frame, sets), min_size=5)
+        return similarity._proposals(ranked, threshold=0.2, min_size=5).count()
+
+    assert n_proposals(4000) == 4 * n_proposals(1000) <= 4000 * 2 * 14
