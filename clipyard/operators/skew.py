@@ -14,6 +14,9 @@ from clipyard.sources.raw import inline_rows
 # A group up to this size is cheaper to leave in one task than to split.
 ROWS_PER_TASK = 100_000
 
+# Cells reach their tasks by hash, which evens out only if each task gets several.
+_CELLS_PER_TASK = 4
+
 
 def splittable_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """``rows.join(other, key, how)``, planned so that a hot key in ``rows`` can be split.
@@ -31,6 +34,12 @@ def splittable_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inn
     return rows.join(other, on, how).drop("_other_key")
 
 
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of the rows' size is within its limit for broadcast joins."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def _heaviest(per_key: DataFrame, weight: Column) -> list[Row]:
     """The keys that weigh too much for one task.
 
@@ -47,9 +56,9 @@ def hot_keys(rows: DataFrame, key: str, weight: Column) -> list[Hashable]:
     return [row[key] for row in _heaviest(totals, F.col("_weight"))]
 
 
-def _grid(n_left: int, n_right: int, max_cells: int) -> tuple[int, int]:
+def _grid(n_left: int, n_right: int, n_tasks: int) -> tuple[int, int]:
     """Into how many slices to cut each side of a key, so that the cells are about square."""
-    cells = min(max_cells, math.ceil(n_left * n_right / ROWS_PER_TASK))
+    cells = min(_CELLS_PER_TASK * n_tasks, math.ceil(n_left * n_right / ROWS_PER_TASK))
     left_slices = min(cells, math.ceil(math.sqrt(cells * n_left / n_right)))
     return left_slices, math.ceil(cells / left_slices)
 

@@ -4,22 +4,25 @@ The jobs differ in how they know a repeat. None uses a watermark, which would dr
 ``dropDuplicates``, which on a stream sends all copies of a row to one task before it drops any.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clipyard.clock import moment
 from clipyard.functions.logic import all_present
 from clipyard.operators.lookups import keep_known
 from clipyard.operators.skew import splittable_join
 from clipyard.plans.likes.intake import like_counters, raise_like_counters, reactions_per_video
 from clipyard.session import side_by_side
+from clipyard.sources.raw import inline_rows
 from clipyard.sources.scratch import materialized_for
 from clipyard.sources.store import Step, TableStore
 from clipyard.streaming.sinks import apply_to_store
 
 RECENT_PAIRS = "recent_pairs"
+EVENT_CLOCK = "event_clock"
 COUNTED_CALLS = "counted_calls"
 DAILY_CALLS = "daily_calls"
 
@@ -55,6 +58,22 @@ def start_like_counts(
     return apply_to_store(new_pairs, out_dir, count, every, output_mode="update")
 
 
+def _advance_clock(step: Step, batch: DataFrame) -> datetime | None:
+    """The event time that the stream has surely reached, if any yet.
+
+    Each micro-batch reads the clock as the median time of its calls, and the earlier of the last
+    two different readings holds. So a call from the far future moves nothing, even if it is
+    delivered alone and again.
+    """
+    (reading,) = batch.agg(F.percentile_approx("called_at", 0.5)).first()
+    previous, latest = step.read(EVENT_CLOCK).first() if EVENT_CLOCK in step else (None, None)
+    if reading not in (None, latest):
+        previous, latest = latest, reading
+        schema = "previous timestamp_ntz, latest timestamp_ntz"
+        step.replace(EVENT_CLOCK, inline_rows(step.spark, [(previous, latest)], schema))
+    return previous and min(previous, latest)
+
+
 def start_bounded_like_counts(
     calls: DataFrame,
     out_dir: str,
@@ -63,15 +82,16 @@ def start_bounded_like_counts(
 ) -> StreamingQuery:
     """Count reactions per video with bounded state, by forgetting a pair some time after it counts.
 
-    A pair is forgotten once another has counted more than ``remember`` later, going by
+    A pair is forgotten once the stream as a whole has moved on by more than ``remember``, going by
     ``called_at``. Its next call then counts again. No call is ever too late to count.
     """
 
-    def forget_old(pairs: DataFrame) -> DataFrame:
-        latest = pairs.agg(F.max("counted_at")).scalar()
-        return pairs.where(F.col("counted_at") >= latest - F.lit(remember))
-
     def count(step: Step, batch: DataFrame) -> None:
+        now = _advance_clock(step, batch)
+
+        def forget_old(pairs: DataFrame) -> DataFrame:
+            return pairs.where(F.col("counted_at") + remember >= moment(now)) if now else pairs
+
         pairs = batch.groupBy(_PAIR).agg(F.max("called_at").alias("counted_at"))
         if RECENT_PAIRS in step:
             pairs = pairs.join(step.read(RECENT_PAIRS, forget_old), _PAIR, "anti")

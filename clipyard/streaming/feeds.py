@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clipyard.operators.skew import splittable_join
+from clipyard.operators.skew import fan_out_join
 from clipyard.plans.relations import live_subscriptions
 from clipyard.plans.video.feed import feed_entries
-from clipyard.sources.scratch import materialize
-from clipyard.streaming.sinks import append_to_files, stream_partitions
+from clipyard.sources.scratch import materialize, materialized_for
+from clipyard.sources.store import Step, TableStore
+from clipyard.streaming.sinks import apply_to_store
 
 DELIVERED_VIDEOS = "delivered_videos"
 
@@ -22,25 +23,23 @@ def start_feed_delivery(
 ) -> StreamingQuery:
     """Deliver each arriving video to the live subscribers who were there when it came out.
 
-    The subscribers are worked out once, at the start. Both they and the videos are dealt out by
-    their own ids, so whichever side is small enough to broadcast, the deliveries of a large channel
-    are spread over all tasks. If neither is, adaptive execution splits that channel.
+    The subscribers are worked out once, at the start. In each micro-batch, a channel whose
+    subscribers times new videos are too many for one task is spread over several.
     """
-    partitions = stream_partitions(videos.sparkSession)
-    followers = live_subscriptions(subscriptions).repartition(partitions, "user_id", "channel_id")
-    entries = feed_entries(videos, channels).repartition(partitions, "video_id")
-    deliveries = (
-        splittable_join(entries, materialize(followers), "channel_id")
-        .where(F.col("since") <= F.col("created_at"))
-        .select("user_id", "video_id", "video_name", "channel_name", "created_at")
-    )
-    return append_to_files(deliveries, out_dir, DELIVERED_VIDEOS, every)
+    followers = materialize(live_subscriptions(subscriptions))
+
+    def deliver(step: Step, batch: DataFrame) -> None:
+        with materialized_for(step.spark, feed_entries(batch, channels)) as entries:
+            deliveries = (
+                fan_out_join(followers, entries, "channel_id")
+                .where(F.col("since") <= F.col("created_at"))
+                .select("user_id", "video_id", "video_name", "channel_name", "created_at")
+            )
+            step.merge(DELIVERED_VIDEOS, deliveries)
+
+    return apply_to_store(videos, out_dir, deliver, every)
 
 
 def read_delivered_videos(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per user and video delivered so far."""
-    schema = (
-        "user_id bigint, video_id bigint, video_name string, channel_name string, "
-        "created_at timestamp_ntz"
-    )
-    return spark.read.schema(schema).parquet(f"{out_dir}/{DELIVERED_VIDEOS}")
+    return TableStore(spark, out_dir).read(DELIVERED_VIDEOS)

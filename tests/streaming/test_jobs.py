@@ -10,10 +10,12 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from clipyard.clock import SNAPSHOT_TIME
-from clipyard.schema.tables import LIKE_CALLS, PRODUCTS
+from clipyard.schema.tables import LIKE_CALLS, PRODUCTS, VIDEOS
+from clipyard.session import temporary_settings
 from clipyard.sources.store import TableStore
 from clipyard.streaming import likes
 from clipyard.streaming.index import STREAMING_JOBS
@@ -127,6 +129,18 @@ def test_feed_delivery(harness):
     assert rows_of(harness("feed_delivery").replay_odd_tables()) == in_order(expected)
 
 
+def test_the_deliveries_of_a_hot_channel_are_spread_over_tasks(spark, make_data, tmp_path):
+    old = {"channel_id": 1, "is_unsubbed": False, "created_at": datetime(2018, 1, 1)}
+    followers = [{**old, "user_id": n} for n in range(4000)]
+    data = make_data(channels=[{"id": 1}], channel_subscriptions=followers)
+    stream = Harness(spark, "feed_delivery", data, tmp_path)
+    stream.deliver(VIDEOS, [{**old, "id": n} for n in range(500)])
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stream.run()
+    written = [pq.read_metadata(path).num_rows for path in Path(stream.out_dir).rglob("*.parquet")]
+    assert sum(written) == 4000 * 500 and max(written) <= 0.4 * sum(written)
+
+
 def test_top_correspondent(harness):
     friends = {
         frozenset((request["initiator_user_id"], request["target_user_id"])) - {None}
@@ -156,11 +170,21 @@ def test_bounded_counts_remember_a_pair_for_a_week_and_then_let_it_go(harness):
 
     assert count_after((1, 0), (1, 0), (None, 0), (2, -20_000))[0] == 2
     assert count_after((1, 7), (3, 40))[0] == 3
-    assert count_after((3, 41)) == (3, 1)
+    # One call from day 40 was no proof that the stream had got there, so user 1 is still stored.
+    assert count_after((3, 41)) == (3, 2)
     assert count_after((1, 42)) == (4, 2)
     assert count_after((3, 2), (4, 2))[0] == 5
 
 
+def test_a_call_from_the_far_future_makes_the_bounded_counts_forget_nothing(harness):
+    stream = harness("like_counts_bounded")
+    recent, future = (1, 0), (2, 29_000)
+    for calls in ([recent], [future], [future], [recent], [future, (1, 0.04)], [(1, 0.05)]):
+        stream.deliver(LIKE_CALLS, _calls_on(*calls))
+        stream.run()
+    assert rows_of(stream.output()) == [(1, 2)]
+
+
 def test_a_failure_while_writing_loses_no_pair(harness):
     stream = harness("like_counts")
     stream.deliver(LIKE_CALLS, _calls_on((1, 0), (2, 0)))
