@@ -4,6 +4,7 @@ A key map is a DataFrame of ``old_id`` and ``new_id``.
 """
 
 from collections.abc import Mapping
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clipyard.errors import INTEGRITY_VIOLATION, ConstraintError
 from clipyard.functions.logic import all_present
-from clipyard.operators.changes import delete_where
+from clipyard.operators.changes import delete_where, update_all
 from clipyard.operators.lookups import drop_known, keep_known
 from clipyard.operators.sets import union_all
 from clipyard.operators.skew import splittable_join
@@ -61,11 +62,16 @@ def inherit_soft_deletes(tables: Tables) -> dict[Table, DataFrame]:
     return {table: visible[table.name] for table in tables}
 
 
-def remap(rows: DataFrame, column: str, key_map: DataFrame) -> DataFrame:
-    """Replace the mapped ids in a column, all at once, so that two ids can trade places."""
+def remap(
+    rows: DataFrame, column: str, key_map: DataFrame, touch_at: datetime | None = None
+) -> DataFrame:
+    """Replace the mapped ids in a column, all at once, so that two ids can trade places.
+
+    With ``touch_at``, the rows that change get it as ``updated_at``.
+    """
     mapping = key_map.select(F.col("old_id").alias(column), F.col("new_id").alias("_new_id"))
     mapped = splittable_join(rows, mapping, column, "left")
-    return mapped.withColumn(column, F.coalesce("_new_id", column)).drop("_new_id")
+    return update_all(mapped, {column: F.coalesce("_new_id", column)}, touch_at).drop("_new_id")
 
 
 def redirect_references(
@@ -80,14 +86,14 @@ def redirect_references(
     return redirected
 
 
-def rekey(rows: DataFrame, key_map: DataFrame) -> DataFrame:
+def rekey(rows: DataFrame, key_map: DataFrame, touch_at: datetime | None = None) -> DataFrame:
     """Apply a key map to a table's own ``id``; raises ``ConstraintError`` if ids would clash."""
 
     def repeated(ids: DataFrame, column: str, complaint: str) -> DataFrame:
         counts = ids.groupBy(column).count().where(F.col("count") > 1)
         return counts.select(F.format_string(complaint, column).alias("problem"))
 
-    rekeyed = remap(rows, "id", key_map)
+    rekeyed = remap(rows, "id", key_map, touch_at)
     incomplete = key_map.where(~all_present("old_id", "new_id"))
     problems = [
         incomplete.select(F.lit("The key map holds a null id").alias("problem")),
@@ -99,13 +105,16 @@ def rekey(rows: DataFrame, key_map: DataFrame) -> DataFrame:
     return rekeyed
 
 
-def cascade_rekey(tables: Tables, root: Table, key_map: DataFrame) -> dict[Table, DataFrame]:
+def cascade_rekey(
+    tables: Tables, root: Table, key_map: DataFrame, touch_at: datetime | None = None
+) -> dict[Table, DataFrame]:
     """All tables after changing ids in ``root`` and in every column that refers to it.
 
     Entries for ids that ``root`` lacks are ignored, so dangling references stay as they are.
     """
     key_map = materialize(keep_known(key_map, "old_id", tables[root]))
-    return redirect_references({**tables, root: rekey(tables[root], key_map)}, root, key_map)
+    rekeyed = rekey(tables[root], key_map, touch_at)
+    return redirect_references({**tables, root: rekeyed}, root, key_map)
 
 
 class Restricted(NamedTuple):

@@ -47,15 +47,21 @@ def attach_counts(rows: DataFrame, key: str, counts: DataFrame) -> DataFrame:
 
 
 def sole_match(
-    rows: DataFrame, lookup: DataFrame, key: str, value: str, strict: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    value: str,
+    strict: bool = False,
+    key_is_unique: bool = False,
 ) -> DataFrame:
     """Add ``n_matches``, the lookup rows with the same ``key``, and ``value`` if there is one only.
 
     With ``strict``, an ambiguous match fails the query instead. Repeated keys that nobody looks up
-    do no harm.
+    do no harm. If no key repeats in ``rows``, none can be hot, and saying so saves a shuffle.
     """
     matches = lookup.groupBy(key).agg(F.count("*").alias("n_matches"), F.max(value).alias(value))
-    found = splittable_join(rows, matches, key, "left").fillna(0, ["n_matches"])
+    join = type(rows).join if key_is_unique else splittable_join
+    found = join(rows, matches, key, "left").fillna(0, ["n_matches"])
     n_matches = F.col("n_matches")
     if strict:
         # As a filter, the check runs even if the value is never read.

@@ -3,6 +3,10 @@
 A judged row carries ``error_code`` and ``error_message``, both null while it is valid. The
 ``reject_*`` functions can be chained: each looks only at rows that are still valid, so the first
 broken rule is the one reported.
+
+Whole rows are costly to shuffle, and few of them offend. So the offending keys are found first, by
+narrow aggregations, and written out. Spark then knows their true size, and broadcasts them if they
+are as few as usual.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,20 +16,29 @@ from typing import Literal, get_args
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.errors import BUSINESS_RULE, INTEGRITY_VIOLATION, TEXT_TOO_LONG, ConstraintError
+from clipyard.errors import (
+    BUSINESS_RULE,
+    INTEGRITY_VIOLATION,
+    ROLLED_BACK,
+    TEXT_TOO_LONG,
+    ConstraintError,
+)
 from clipyard.functions.logic import all_of, all_present, any_of
 from clipyard.functions.text import comparison_key, is_longer_than
 from clipyard.operators.changes import update_where
 from clipyard.operators.lookups import flag_known
 from clipyard.operators.numbering import Order
-from clipyard.operators.skew import flag_repeats
+from clipyard.operators.skew import flag_repeats, splittable_join, will_be_broadcast
+from clipyard.operators.violations import missing_parents
 from clipyard.schema.spec import Table
+from clipyard.sources.scratch import materialize
 from clipyard.sources.store import Step, TableStore, quarantine_of
 
 VERDICT_COLUMNS = ("error_code", "error_message")
 
 # What a bad row does to its batch. quarantine: only that row is refused. reject_batch: no row is
-# appended, and the bad ones are quarantined. fail: an error is raised before anything is written.
+# appended, and the good ones are quarantined too, as rolled_back. fail: an error is raised before
+# anything is written.
 OnViolation = Literal["quarantine", "reject_batch", "fail"]
 
 
@@ -75,34 +88,79 @@ def reject_where(rows: DataFrame, *rules: Rule) -> DataFrame:
     )
 
 
+def _unknown(column: str, broken: Column) -> Rule:
+    return Rule(INTEGRITY_VIOLATION, f"unknown_{column.removesuffix('_id')}", broken)
+
+
 def reject_unknown(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """Reject a non-null reference that is no parent's id, as ``unknown_user`` for ``user_id``."""
-    unknown = F.isnotnull(column) & ~F.col("_known")
-    rule = Rule(INTEGRITY_VIOLATION, f"unknown_{column.removesuffix('_id')}", unknown)
+    rule = _unknown(column, F.isnotnull(column) & ~F.col("_known"))
     return reject_where(flag_known(rows, column, parents, "_known"), rule).drop("_known")
 
 
+def reject_orphans(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Judge raw rows by a table's required columns, and then by each of its references."""
+    judged = reject_where(rows, not_null(*table.required_columns))
+    for column, parent in table.foreign_keys.items():
+        ids = parents[parent].select("id")
+        if will_be_broadcast(ids):
+            judged = reject_unknown(judged, column, ids)
+        else:
+            missing = materialize(missing_parents(rows, column, ids).selectExpr("missing_id AS id"))
+            flagged = flag_known(judged, column, missing, "_missing")
+            judged = reject_where(flagged, _unknown(column, F.col("_missing"))).drop("_missing")
+    return judged
+
+
+def contested_keys(rows: DataFrame, key: Sequence[Column]) -> DataFrame:
+    """The hashes of the keys that more than one row has, for ``reject_repeats``."""
+    complete = rows.where(all_of(part.isNotNull() for part in key))
+    counts = complete.groupBy(F.xxhash64(*key).alias("_key")).count()
+    return materialize(counts.where(F.col("count") > 1).select("_key"))
+
+
 def reject_repeats(
-    rows: DataFrame, key: Sequence[Column], order: Order, message: str = "duplicate"
+    rows: DataFrame,
+    key: Sequence[Column],
+    order: Order,
+    message: str = "duplicate",
+    contested: DataFrame | None = None,
 ) -> DataFrame:
-    """Among the valid rows of a key, reject all but the first. Keys with a null never collide."""
+    """Among the valid rows of a key, reject all but the first. Keys with a null never collide.
+
+    Given the ``contested_keys``, only their rows are shuffled, though all rows are read twice.
+    """
+    rows = reject_where(rows)
+    if contested is not None:
+        keyed = rows.withColumn("_key", F.xxhash64(*key))
+        alone, rivals = (splittable_join(keyed, contested, "_key", how) for how in ("anti", "semi"))
+        return alone.unionByName(reject_repeats(rivals, key, order, message)).drop("_key")
     competing = is_valid() & all_of(part.isNotNull() for part in key)
-    flagged = flag_repeats(reject_where(rows), key, order, "_repeat", among=competing)
+    flagged = flag_repeats(rows, key, order, "_repeat", among=competing)
     rule = Rule(INTEGRITY_VIOLATION, message, F.col("_repeat"))
     return reject_where(flagged, rule).drop("_repeat")
 
 
-def reject_stored(rows: DataFrame, key: Sequence[str], stored: DataFrame) -> DataFrame:
-    """Reject, as ``duplicate``, the rows whose key is already in ``stored``, where it is unique.
+def stored_keys(rows: DataFrame, key: Sequence[str], stored: DataFrame) -> DataFrame:
+    """The distinct keys of ``rows`` that ``stored`` has too.
 
-    The stored keys are first narrowed to those of the batch, so that a small batch is broadcast
-    and the large table is only scanned.
+    A small batch is broadcast for this, and the large table is only scanned.
     """
-    key = list(key)
-    taken = stored.select(key).join(rows.select(key).distinct(), key, "semi")
-    flagged = rows.join(taken.withColumn("_taken", F.lit(True)), key, "left")
+    return stored.select(*key).join(rows.select(*key).distinct(), list(key), "semi").distinct()
+
+
+def reject_taken(rows: DataFrame, taken: DataFrame) -> DataFrame:
+    """Reject, as ``duplicate``, the rows that have one of the distinct keys in ``taken``."""
+    key = F.struct(*taken.columns)
+    keyed = rows.withColumn("_key", key)
+    flagged = flag_known(keyed, "_key", taken.select(key.alias("id")), "_taken")
     rule = Rule(INTEGRITY_VIOLATION, "duplicate", F.col("_taken"))
-    return reject_where(flagged.select(*rows.columns, "_taken"), rule).drop("_taken")
+    return reject_where(flagged, rule).drop("_key", "_taken")
+
+
+def reject_stored(rows: DataFrame, key: Sequence[str], stored: DataFrame) -> DataFrame:
+    """Reject, as ``duplicate``, the rows whose key is already in ``stored``."""
+    return reject_taken(rows, stored_keys(rows, key, stored))
 
 
 def enforce_constraints(
@@ -113,18 +171,16 @@ def enforce_constraints(
     The lowest row id keeps a unique value. A table without row ids is checked for repeats of its
     primary key, of which the greatest row stays: the latest, if the next column is a time.
     """
-    judged = reject_where(rows, not_null(*table.required_columns))
-    for column, parent in table.foreign_keys.items():
-        judged = reject_unknown(judged, column, parents[parent])
     if table.row_id:
         order = [F.col(table.row_id)]
     else:
         order = [F.desc(name) for name in table.columns]
-    for column in table.unique_columns:
-        key = [comparison_key(F.col(column))]
-        judged = reject_repeats(judged, key, order, f"duplicate_{column}")
+    keys = {f"duplicate_{name}": [comparison_key(F.col(name))] for name in table.unique_columns}
     if table.primary_key and not table.row_id:
-        judged = reject_repeats(judged, [F.col(name) for name in table.primary_key], order)
+        keys["duplicate"] = [F.col(name) for name in table.primary_key]
+    judged = reject_orphans(rows, table, parents)
+    for message, key in keys.items():
+        judged = reject_repeats(judged, key, order, message, contested_keys(rows, key))
     return judged
 
 
@@ -150,7 +206,7 @@ def checked_append(
         if violation := invalid.select(*VERDICT_COLUMNS).first():
             if on_violation == "fail":
                 raise ConstraintError(*violation)
-            judged = invalid
+            judged = reject_where(judged, Rule(ROLLED_BACK, "rolled_back", F.lit(True)))
     return step.route(table, judged, rejected=~is_valid(), notes=VERDICT_COLUMNS)
 
 

@@ -22,5 +22,5 @@ def expected_sql(job: Job) -> str | None:
 
     It lies in the ``sql`` folder of the job's package, and reads the raw tables by their names.
     """
-    path = Path(inspect.getfile(job)).with_name("sql") / f"{job.__name__}.sql"
+    path = Path(inspect.getfile(inspect.unwrap(job))).with_name("sql") / f"{job.__name__}.sql"
     return path.read_text(encoding="utf-8") if path.exists() else None

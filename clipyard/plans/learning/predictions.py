@@ -16,6 +16,7 @@ from clipyard.plans.learning.propensity import predict_later_rows, prediction_qu
 from clipyard.plans.relations import first_calls
 from clipyard.schema.tables import CHANNEL_SUBSCRIPTIONS, LIKE_CALLS
 from clipyard.sources.raw import read_table
+from clipyard.sources.runs import resumable
 from clipyard.sources.store import TableStore
 
 PREDICTIONS = "predictions"
@@ -33,6 +34,7 @@ def _predict(
     return store.read(PREDICTIONS)
 
 
+@resumable
 def dislike_prediction(
     spark: SparkSession,
     data_dir: str,
@@ -54,6 +56,7 @@ def dislike_prediction(
     return predictions.withColumnsRenamed({"outcome": "is_dislike", "probability": "p_dislike"})
 
 
+@resumable
 def unsubscribe_prediction(
     spark: SparkSession,
     data_dir: str,

@@ -13,6 +13,7 @@ from clipyard.plans.learning.taste_groups import TasteGroups, fit_taste_groups
 from clipyard.plans.relations import first_calls, is_like
 from clipyard.schema.tables import LIKE_CALLS
 from clipyard.sources.raw import inline_rows, read_table
+from clipyard.sources.runs import resumable
 from clipyard.sources.scratch import materialize, materialize_and_measure
 from clipyard.sources.store import TableStore
 
@@ -68,6 +69,7 @@ def hit_share(recommendations: DataFrame, later_likes: DataFrame) -> DataFrame:
     )
 
 
+@resumable
 def video_recommendations(
     spark: SparkSession,
     data_dir: str,

@@ -1,5 +1,6 @@
-"""Jobs on reactions to videos: taking like calls in, and reporting on them."""
+"""Jobs on reactions to videos and comments: taking like calls in, and reporting on them."""
 
+from clipyard.plans.likes.comments import add_comment_likes, comment_reaction_tally
 from clipyard.plans.likes.counters import (
     add_likes_counters,
     likes_counter_reconcile,
@@ -15,9 +16,11 @@ from clipyard.plans.likes.reports import (
 )
 
 __all__ = [
+    "add_comment_likes",
     "add_likes",
     "add_likes_counters",
     "approx_frequent_videos",
+    "comment_reaction_tally",
     "daily_top_videos",
     "likes_by_gender",
     "likes_counter_reconcile",

@@ -12,6 +12,7 @@ from clipyard.plans.likes.intake import VIDEO_LIKES
 from clipyard.plans.relations import known_reactions
 from clipyard.schema.tables import LIKE_CALLS, USERS, VIDEOS
 from clipyard.sources.raw import read_table
+from clipyard.sources.runs import resumable
 from clipyard.sources.store import TableStore
 
 # The site's own counters are meant to cover the reactions before this time.
@@ -44,6 +45,7 @@ def update_video_counters(
         step.replace(VIDEOS.name, raise_counter(videos, "likes_count", new, "video_id", as_of))
 
 
+@resumable
 def add_likes_counters(
     spark: SparkSession,
     data_dir: str,
@@ -84,6 +86,7 @@ def likes_counter_reconcile(
     )
 
 
+@resumable
 def likes_counter_repair(
     spark: SparkSession,
     data_dir: str,

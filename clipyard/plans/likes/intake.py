@@ -5,14 +5,20 @@ video stands, so a later dislike never replaces a like. Every stored reaction ad
 video's counter, a dislike too.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipyard.errors import INTEGRITY_VIOLATION
 from clipyard.operators import rules
 from clipyard.operators.lookups import count_per
 from clipyard.operators.skew import splittable_join
+from clipyard.schema.spec import Table
 from clipyard.schema.tables import LIKE_CALLS, USERS, VIDEOS
 from clipyard.sources.raw import read_table
+from clipyard.sources.runs import resumable
+from clipyard.sources.scratch import materialize
 from clipyard.sources.store import Step, TableStore
 
 VIDEO_LIKES = "video_likes"
@@ -23,11 +29,33 @@ _SUCCESS = "ok"
 _FAILURE = "Error occured. Code: %s. Text: %s"
 
 
-def judge_references(calls: DataFrame, users: DataFrame, videos: DataFrame) -> DataFrame:
-    """Reject calls as ``not_null``, ``unknown_user`` or ``unknown_video``, in that order."""
-    judged = rules.reject_where(calls, rules.not_null(*LIKE_CALLS.required_columns))
-    judged = rules.reject_unknown(judged, "user_id", users)
-    return rules.reject_unknown(judged, "video_id", videos)
+def judge_calls(
+    calls: DataFrame, table: Table, parents: Mapping[str, DataFrame], stored: DataFrame | None
+) -> DataFrame:
+    """Each call once, rejected as ``not_null``, for an unknown id, or as ``duplicate``.
+
+    One narrow aggregation finds the pairs that occur more than once, with their first call. Only
+    their rows can be copies or come too late, so only those are shuffled.
+    """
+    pair = F.struct(*table.primary_key).alias("_pair")
+    pairs = calls.groupBy(pair).agg(F.min("call_id").alias("_first"), F.count("*").alias("_rows"))
+    contested = materialize(pairs.where("_rows > 1").drop("_rows"))
+    judged = rules.reject_orphans(calls, table, parents).select("*", pair)
+    alone = splittable_join(judged, contested, "_pair", "anti").drop("_pair")
+    rivals = splittable_join(judged, contested, "_pair").drop("_pair").distinct()
+    too_late = rules.Rule(INTEGRITY_VIOLATION, "duplicate", F.col("call_id") > F.col("_first"))
+    judged = alone.unionByName(rules.reject_where(rivals, too_late).drop("_first"))
+    if stored is None:
+        return judged
+    key = table.primary_key
+    return rules.reject_taken(judged, materialize(rules.stored_keys(calls, key, stored)))
+
+
+def replies(judged: DataFrame) -> DataFrame:
+    """Judged calls as their senders see them: the arguments, and the reply as ``tran_result``."""
+    failure = F.format_string(_FAILURE, *rules.VERDICT_COLUMNS)
+    reply = F.when(rules.is_valid(), _SUCCESS).otherwise(failure)
+    return judged.withColumn("tran_result", reply).drop("called_at", *rules.VERDICT_COLUMNS)
 
 
 def _sum_counters(counters: DataFrame) -> DataFrame:
@@ -58,10 +86,8 @@ def apply_like_calls(
     """
     if store.has_run(step_name):
         return
-    judged = judge_references(calls.dropDuplicates(["call_id"]), users, videos)
-    if VIDEO_LIKES in store:
-        judged = rules.reject_stored(judged, LIKE_CALLS.primary_key, store.read(VIDEO_LIKES))
-    judged = rules.reject_repeats(judged, [F.col("user_id"), F.col("video_id")], ["call_id"])
+    stored = store.read(VIDEO_LIKES) if VIDEO_LIKES in store else None
+    judged = judge_calls(calls, LIKE_CALLS, {USERS.name: users, VIDEOS.name: videos}, stored)
     with store.step(step_name) as step:
         accepted = rules.checked_append(step, VIDEO_LIKES, judged)
         raise_like_counters(step, reactions_per_video(accepted))
@@ -75,13 +101,10 @@ def likes_with_totals(store: TableStore) -> DataFrame:
     )
 
 
+@resumable
 def add_likes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all like calls to an empty likes table, and return each call with its reply."""
     store = TableStore(spark, out_dir)
     calls, users, videos = (read_table(spark, data_dir, t) for t in (LIKE_CALLS, USERS, VIDEOS))
     apply_like_calls(store, "add-likes", calls, users, videos)
-    failure = F.format_string(_FAILURE, *rules.VERDICT_COLUMNS)
-    reply = F.when(rules.is_valid(), _SUCCESS).otherwise(failure)
-    return rules.read_judged(store, VIDEO_LIKES).select(
-        "call_id", "user_id", "video_id", "is_dislike", reply.alias("tran_result")
-    )
+    return replies(rules.read_judged(store, VIDEO_LIKES))

@@ -30,15 +30,11 @@ def likes_received_under_ten(
     return first_calls(calls).agg(F.count_if(is_like()).alias("n_likes"))
 
 
-def likes_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the likes given by each gender, and mark who gave the most.
-
-    Givers whose profile has no gender form a row, but their likes are not counted.
-    """
-    likes = first_calls(read_table(spark, data_dir, LIKE_CALLS)).where(is_like())
+def likes_per_gender(likes: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each giver's ``gender`` with its ``n_likes``, and ``is_top`` if none has more."""
     totals = (
         count_per(likes, "user_id", "n_given")
-        .join(read_table(spark, data_dir, USER_DATA), "user_id")
+        .join(profiles, "user_id")
         .groupBy("gender")
         .agg(F.sum(F.nvl2("gender", "n_given", F.lit(0))).alias("n_likes"))
     )
@@ -46,6 +42,15 @@ def likes_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.withColumn("is_top", (F.col("n_likes") == most) & (F.col("n_likes") > 0))
 
 
+def likes_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the likes given by each gender, and mark who gave the most.
+
+    Givers whose profile has no gender form a row, but their likes are not counted.
+    """
+    likes = first_calls(read_table(spark, data_dir, LIKE_CALLS)).where(is_like())
+    return likes_per_gender(likes, read_table(spark, data_dir, USER_DATA))
+
+
 def video_reaction_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each video's reactions from known users into likes, dislikes and unflagged ones."""
     calls, users, videos = (read_table(spark, data_dir, t) for t in (LIKE_CALLS, USERS, VIDEOS))

@@ -20,6 +20,7 @@ from clipyard.schema.tables import (
 )
 from clipyard.sources.catalog import publish_table, reset_namespace
 from clipyard.sources.raw import read_table, read_tables
+from clipyard.sources.runs import resumable
 from clipyard.sources.store import TableStore
 
 # The tables with a user_id, and the name under which a user's rows in each are counted.
@@ -45,6 +46,7 @@ def move_users(
         store.save(step_name, {source: staying, destination: arrived})
 
 
+@resumable
 def users_move(
     spark: SparkSession,
     data_dir: str,
@@ -72,6 +74,7 @@ def users_move(
     )
 
 
+@resumable
 def rekey_users(
     spark: SparkSession, data_dir: str, key_map: DataFrame, out_dir: str | None = None
 ) -> DataFrame:
@@ -91,6 +94,7 @@ def rekey_users(
     return attach_counts(users, "user_id", counts).withColumnRenamed("user_id", "id")
 
 
+@resumable
 def merge_duplicate_accounts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

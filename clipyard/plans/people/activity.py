@@ -61,6 +61,5 @@ def sole_channel_lookup(spark: SparkSession, data_dir: str, strict: bool = False
     channels = read_table(spark, data_dir, CHANNELS)
     n_matches = F.col("n_matches")
     state = F.when(n_matches == 0, "none").when(n_matches == 1, "one").otherwise("ambiguous")
-    return sole_match(users, channels, "user_id", "channel_name", strict).select(
-        "user_id", "n_matches", state.alias("lookup_state"), "channel_name"
-    )
+    found = sole_match(users, channels, "user_id", "channel_name", strict, key_is_unique=True)
+    return found.select("user_id", "n_matches", state.alias("lookup_state"), "channel_name")

@@ -25,6 +25,7 @@ from clipyard.schema.tables import (
     VIDEO_COMMENTS,
 )
 from clipyard.sources.raw import read_tables
+from clipyard.sources.runs import resumable
 from clipyard.sources.store import TableStore
 
 _CONTENT = (CHANNELS, LOADED_VIDEOS, VIDEO_COMMENTS)
@@ -44,6 +45,7 @@ def _erase(store: TableStore, data_dir: str, purged: Sequence[Table]) -> DataFra
     )
 
 
+@resumable
 def users_cascade_delete(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -51,6 +53,7 @@ def users_cascade_delete(
     return _erase(TableStore(spark, out_dir), data_dir, [USERS])
 
 
+@resumable
 def soft_deleted_purge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Erase every soft-deleted user, channel, video, comment and category, with its dependents."""
     return _erase(TableStore(spark, out_dir), data_dir, [USERS, CATEGORIES, *_CONTENT])

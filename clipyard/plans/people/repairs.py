@@ -11,9 +11,11 @@ from clipyard.operators.columns import convert_column, fails_to_convert
 from clipyard.plans.people.birthdays import parse_birthday
 from clipyard.schema.tables import USERS
 from clipyard.sources.raw import read_table
+from clipyard.sources.runs import resumable
 from clipyard.sources.store import TableStore
 
 
+@resumable
 def users_backfill_timestamps(
     spark: SparkSession,
     data_dir: str,
@@ -31,6 +33,7 @@ def users_backfill_timestamps(
     return store.read(USERS.name).select("id", *times)
 
 
+@resumable
 def users_migrate_birthday(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -53,6 +56,7 @@ def users_migrate_birthday(
     return migrated.select("id", "username", "birthday_at", "unparsed")
 
 
+@resumable
 def users_update_touch(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:

@@ -39,7 +39,8 @@ def append_users(
 ) -> DataFrame:
     """Append a batch to the store's ``users``, quarantining each bad row with its violations.
 
-    Returns each row's ``id`` and ``violations``, and ``accepted`` if it has none.
+    Returns each row's ``id`` and ``violations``, and ``accepted`` if it was appended. A good row
+    of a batch that is rejected as a whole has the violation ``rolled_back``.
     """
     if not store.has_run(step_name):
         stored = store.read(USERS.name) if USERS.name in store else batch.limit(0)

@@ -1,8 +1,10 @@
 """Jobs on the shop: buyers, products and stock."""
 
-from clipyard.plans.shop.audit import insert_audit_log
+from clipyard.plans.shop.audit import audit_log_report, insert_audit_log
+from clipyard.plans.shop.build import shop_build
 from clipyard.plans.shop.categories import (
     categories_restrict_delete,
+    categories_restrict_rekey,
     products_in_listed_order,
     products_with_category,
 )
@@ -12,6 +14,7 @@ from clipyard.plans.shop.inserts import (
     products_validated_insert,
 )
 from clipyard.plans.shop.orders import (
+    buyers_restrict_delete,
     frequent_buyers,
     orders_checked_insert,
     orders_insert_select,
@@ -27,7 +30,10 @@ from clipyard.plans.shop.updates import products_alter_price, products_guarded_u
 from clipyard.plans.shop.upsert import products_upsert
 
 __all__ = [
+    "audit_log_report",
+    "buyers_restrict_delete",
     "categories_restrict_delete",
+    "categories_restrict_rekey",
     "frequent_buyers",
     "insert_audit_log",
     "orders_checked_insert",
@@ -40,6 +46,7 @@ __all__ = [
     "products_upsert",
     "products_validated_insert",
     "products_with_category",
+    "shop_build",
     "stock_above_mean",
     "stock_log_product",
     "stock_true_product",

@@ -1,6 +1,6 @@
 """An append-only log of the rows inserted into users, categories and products."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,11 +14,14 @@ from clipyard.operators.sets import union_all
 from clipyard.schema.spec import Table
 from clipyard.schema.tables import CATEGORIES, PRODUCTS, USERS
 from clipyard.session import side_by_side
+from clipyard.sources.catalog import publish_tables
 from clipyard.sources.raw import read_tables
+from clipyard.sources.runs import resumable
 from clipyard.sources.scratch import materialize
 from clipyard.sources.store import Step, TableStore, quarantine_of
 
 AUDIT_LOG = "audit_log"
+AUDIT_REPORT = "audit_report"
 
 _LOG_COLUMNS = ("id", "added_at", "tablename", "row_id", "name_field")
 
@@ -36,6 +39,15 @@ def log_entries(table: Table, rows: DataFrame, row_id: str, added_at: Column) ->
     )
 
 
+def arrival_entries(table: Table, rows: DataFrame, as_of: datetime) -> DataFrame:
+    """One log entry per raw row, dated by the row's own time or else ``as_of``. Works on a stream.
+
+    A product may have no id yet, so its entry points at its ``seq``.
+    """
+    own_time = "received_at" if table == PRODUCTS else "created_at"
+    return log_entries(table, rows, table.row_id, F.coalesce(own_time, moment(as_of)))
+
+
 def _insert_shop_rows(
     step: Step, categories: DataFrame, products: DataFrame
 ) -> dict[Table, DataFrame]:
@@ -83,6 +95,7 @@ def insert_and_log(
         step.append(AUDIT_LOG, numbered.select(*_LOG_COLUMNS))
 
 
+@resumable
 def insert_audit_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
@@ -93,3 +106,39 @@ def insert_audit_log(
     store = TableStore(spark, out_dir)
     insert_and_log(store, "insert-and-log", read_tables(spark, data_dir, NAME_COLUMNS), as_of)
     return store.read(AUDIT_LOG)
+
+
+def _entries_per_day(log: DataFrame) -> DataFrame:
+    return log.groupBy("tablename", F.col("added_at").cast("date").alias("added_date")).agg(
+        F.count("*").alias("n_entries"), F.count("name_field").alias("n_named")
+    )
+
+
+@resumable
+def audit_log_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: datetime = SNAPSHOT_TIME,
+    cut_offs: Sequence[datetime] = (datetime(2019, 9, 1), datetime(2019, 9, 16, 12)),
+    namespace: str = "audit",
+) -> DataFrame:
+    """Log all raw rows in batches by time, and count the entries per table and day after each.
+
+    The log stays readable as ``<namespace>.audit_log``, and no batch rewrites an earlier one.
+    """
+    raw = read_tables(spark, data_dir, NAME_COLUMNS)
+    entries = union_all(arrival_entries(table, rows, as_of) for table, rows in raw.items())
+    passed = ((F.col("added_at") >= moment(time)).cast("int") for time in cut_offs)
+    batch_number = sum(passed, F.lit(1))
+    store = TableStore(spark, out_dir)
+    for number in range(1, len(cut_offs) + 2):
+        if not store.has_run(f"log-{number}"):
+            with store.step(f"log-{number}") as step:
+                step.append(AUDIT_LOG, entries.where(batch_number == number))
+        publish_tables(store, namespace, [AUDIT_LOG])
+        if not store.has_run(f"report-{number}"):
+            reading = _entries_per_day(spark.table(f"{namespace}.{AUDIT_LOG}"))
+            with store.step(f"report-{number}") as step:
+                step.append(AUDIT_REPORT, reading.select(F.lit(number).alias("after_batch"), "*"))
+    return store.read(AUDIT_REPORT)

@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.operators.cascades import Restricted, restrict_delete, restrict_rekey
+from clipyard.operators.cascades import Restricted, remap, restrict_delete, restrict_rekey
 from clipyard.operators.changes import count_children
-from clipyard.operators.lookups import flag_known
+from clipyard.operators.lookups import count_per, flag_known, keep_known
 from clipyard.operators.numbering import number_rows
 from clipyard.operators.skew import splittable_join
-from clipyard.schema.tables import CATEGORIES, PRODUCTS
+from clipyard.schema.tables import CATEGORIES, CATEGORY_ID_CHANGES, PRODUCTS
 from clipyard.sources.catalog import create_session_view
 from clipyard.sources.raw import read_table
+from clipyard.sources.runs import resumable
+from clipyard.sources.scratch import materialize
 from clipyard.sources.store import TableStore
 
 # The products that kept the latest change to the categories from going through.
@@ -63,6 +65,7 @@ def rekey_categories(
     _save(store, step_name, restrict_rekey(categories, key_map, products, "category_id"))
 
 
+@resumable
 def categories_restrict_delete(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -84,3 +87,67 @@ def categories_restrict_delete(
         (F.col("n_products") > 0).alias("blocked"),
         (~F.col("kept")).alias("deleted"),
     )
+
+
+def judge_id_changes(changes: DataFrame, categories: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``n_products`` and the ``outcome`` of each change, which is the first that applies:
+
+    - ``skipped``: the old id is null, unknown or equal to the new one;
+    - ``not_null``: the new id is null;
+    - ``conflict``: the new id is in use, or an earlier change has the same old or new id;
+    - ``blocked``: a product is in the category;
+    - ``rolled_back``: another change of its statement has failed;
+    - ``changed``.
+    """
+    used = count_per(products.selectExpr("category_id AS old_id"), "old_id", "n_products")
+    judged = splittable_join(changes, used, "old_id", "left").fillna(0, ["n_products"])
+    judged = flag_known(judged, "new_id", categories, "taken")
+    judged = flag_known(judged, "old_id", categories, "known")
+    judged = materialize(judged.withColumn("skipped", F.expr("NOT known OR old_id <=> new_id")))
+    asking = judged.where(~F.col("skipped"))
+    for column in ("old_id", "new_id"):
+        firsts = asking.groupBy(column).agg(F.min("seq").alias(f"first_with_{column}"))
+        judged = splittable_join(judged, firsts, column, "left")
+    comes_late = F.col("seq") > F.least("first_with_old_id", "first_with_new_id")
+    on_its_own = (
+        F.when(F.col("skipped"), "skipped")
+        .when(F.isnull("new_id"), "not_null")
+        .when(F.col("taken") | comes_late, "conflict")
+        .when(F.col("n_products") > 0, "blocked")
+    )
+    judged = judged.withColumn("outcome", on_its_own)
+    failed = judged.where("outcome <> 'skipped'").select("statement_id").distinct()
+    failed = failed.withColumn("fate", F.lit("rolled_back"))
+    outcome = F.coalesce("outcome", "fate", F.lit("changed"))
+    return splittable_join(judged, failed, "statement_id", "left").select(
+        *changes.columns, "n_products", outcome.alias("outcome")
+    )
+
+
+@resumable
+def categories_restrict_rekey(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Change category ids by the requested key maps, each all or nothing and only if unused.
+
+    Writes the categories, the judged changes and ``blocking_products`` as one step. Returns each
+    change with its outcome and ``id_after``, the id that its category has in the written table.
+    """
+    changes, categories, products = (
+        read_table(spark, data_dir, table) for table in (CATEGORY_ID_CHANGES, CATEGORIES, PRODUCTS)
+    )
+    is_changed = F.col("outcome") == "changed"
+    store = TableStore(spark, out_dir)
+    if not store.has_run("rekey-categories"):
+        with store.step("rekey-categories") as step:
+            judged = judge_id_changes(changes, categories, products)
+            judged = step.replace(CATEGORY_ID_CHANGES.name, judged)
+            blocked = judged.where("outcome = 'blocked'").selectExpr("old_id AS id")
+            step.replace(BLOCKING_PRODUCTS, keep_known(products, "category_id", blocked))
+            step.replace(CATEGORIES.name, remap(categories, "id", judged.where(is_changed)))
+
+    judged = store.read(CATEGORY_ID_CHANGES.name)
+    ids = categories.selectExpr("id AS old_id", "id AS id_after")
+    ids = remap(ids, "id_after", judged.where(is_changed))
+    written = keep_known(ids, "id_after", store.read(CATEGORIES.name))
+    return splittable_join(judged, written, "old_id", "left")

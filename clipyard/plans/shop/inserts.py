@@ -10,6 +10,7 @@ from clipyard.operators.rules import Rule
 from clipyard.operators.skew import splittable_join
 from clipyard.schema.tables import CATEGORIES, PRODUCTS
 from clipyard.sources.raw import read_table
+from clipyard.sources.runs import resumable
 from clipyard.sources.store import TableStore
 
 
@@ -18,6 +19,7 @@ def name_or_description() -> Rule:
     return rules.not_all_null(["name", "description"], "Both name and desc can't be null")
 
 
+@resumable
 def products_validated_insert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -53,6 +55,7 @@ def judge_statements(products: DataFrame, categories: DataFrame) -> DataFrame:
     return rules.reject_where(marked, rolled_back).drop("_failed")
 
 
+@resumable
 def products_statement_rollback(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -1,19 +1,26 @@
 """Buyers and their orders."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clipyard.clock import moment
+from clipyard.errors import INTEGRITY_VIOLATION
 from clipyard.operators import rules
-from clipyard.operators.lookups import count_per
+from clipyard.operators.changes import delete_where
+from clipyard.operators.lookups import attach_counts, count_each_per, count_per
 from clipyard.schema.tables import BIGINT, CUSTOMERS, ORDERS, TIME
 from clipyard.sources.catalog import create_table, reset_namespace
 from clipyard.sources.raw import read_table, table_path
+from clipyard.sources.runs import resumable
 from clipyard.sources.scratch import fresh_path
 from clipyard.sources.store import TableStore
 
+REFUSED_DELETES = "refused_deletes"
+
 _ARCHIVED_ORDERS = StructType().add("id", BIGINT).add("user_id", BIGINT).add("created_at", TIME)
 
 
@@ -35,17 +42,23 @@ def frequent_buyers(spark: SparkSession, data_dir: str, more_than: int = 10) ->
     return _buyers(spark, data_dir, more_than)
 
 
+def judge_orders(orders: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Reject orders as ``not_null`` or ``unknown_buyer`` unless they name the ``id`` of a buyer."""
+    orders = orders.withColumnRenamed("o_custkey", "buyer_id")
+    judged = rules.reject_where(orders, rules.not_null("buyer_id"))
+    judged = rules.reject_unknown(judged, "buyer_id", buyers)
+    return judged.withColumnRenamed("buyer_id", "o_custkey")
+
+
+@resumable
 def orders_checked_insert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Insert orders, quarantining those without a buyer or with one who is no customer."""
     store = TableStore(spark, out_dir)
     if not store.has_run("insert-orders"):
-        orders = read_table(spark, data_dir, ORDERS).withColumnRenamed("o_custkey", "buyer_id")
         buyers = read_table(spark, data_dir, CUSTOMERS).withColumnRenamed("c_custkey", "id")
-        judged = rules.reject_where(orders, rules.not_null("buyer_id"))
-        judged = rules.reject_unknown(judged, "buyer_id", buyers)
-        judged = judged.withColumnRenamed("buyer_id", "o_custkey")
+        judged = judge_orders(read_table(spark, data_dir, ORDERS), buyers)
         with store.step("insert-orders") as step:
             rules.checked_append(step, ORDERS.name, judged)
     return rules.read_judged(store, ORDERS.name).select(
@@ -53,6 +66,44 @@ def orders_checked_insert(
     )
 
 
+@resumable
+def buyers_restrict_delete(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    ordered_before: datetime = datetime(2001, 1, 1),
+) -> DataFrame:
+    """Purge the old orders and then the buyers, refusing to delete any who still has an order.
+
+    An order without a date stays. Writes the remaining orders and buyers and ``refused_deletes``
+    as one step. Returns every buyer with their purged and remaining orders, and their fate.
+    """
+    buyers, orders = read_table(spark, data_dir, CUSTOMERS), read_table(spark, data_dir, ORDERS)
+    is_old, buyer = F.col("o_orderdate") < moment(ordered_before), "o_custkey AS c_custkey"
+    store = TableStore(spark, out_dir)
+    if not store.has_run("purge-buyers"):
+        with store.step("purge-buyers") as step:
+            remaining = step.replace(ORDERS.name, delete_where(orders, is_old))
+            blockers = count_per(remaining.selectExpr(buyer), "c_custkey", "n_orders")
+            blocked = blockers.join(buyers, "c_custkey", "semi")
+            refusal = rules.Rule(INTEGRITY_VIOLATION, "has_orders", F.lit(True))
+            refused = step.replace(REFUSED_DELETES, rules.reject_where(blocked, refusal))
+            step.replace(CUSTOMERS.name, buyers.join(refused, "c_custkey", "semi"))
+
+    counts = count_each_per(
+        "c_custkey",
+        n_purged=orders.where(is_old).selectExpr(buyer),
+        n_orders=store.read(ORDERS.name).selectExpr(buyer),
+        n_stored=store.read(CUSTOMERS.name),
+    )
+    codes = store.read(REFUSED_DELETES).select("c_custkey", "error_code")
+    return (
+        attach_counts(buyers.select("c_custkey"), "c_custkey", counts)
+        .join(codes, "c_custkey", "left")
+        .selectExpr("c_custkey", "n_purged", "n_orders", "n_stored = 0 AS deleted", "error_code")
+    )
+
+
 def orders_insert_select(
     spark: SparkSession,
     data_dir: str,

@@ -10,9 +10,11 @@ from clipyard.operators.columns import convert_column, fails_to_convert
 from clipyard.plans.shop.inserts import name_or_description
 from clipyard.schema.tables import PRODUCTS
 from clipyard.sources.raw import read_table
+from clipyard.sources.runs import resumable
 from clipyard.sources.store import TableStore
 
 
+@resumable
 def products_alter_price(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -35,6 +37,7 @@ def products_alter_price(
     return altered.select("seq", "name", "price", "category_id", "unparsed")
 
 
+@resumable
 def products_guarded_update(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

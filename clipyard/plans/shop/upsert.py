@@ -11,14 +11,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clipyard.errors import BUSINESS_RULE
+from clipyard.operators import rules
 from clipyard.operators.batches import split_by_range
 from clipyard.schema.tables import PRODUCTS
 from clipyard.session import side_by_side
 from clipyard.sources.raw import read_table
-from clipyard.sources.store import TableStore
+from clipyard.sources.runs import resumable
+from clipyard.sources.store import TableStore, quarantine_of
 
 CURRENT_PRODUCTS = "current_products"
 PRODUCTS_WITHOUT_ID = "products_without_id"
+APPLIED_VERSIONS = "applied_versions"
+REFUSED_VERSIONS = quarantine_of(CURRENT_PRODUCTS)
 
 _VALUES = ("name", "description", "price", "category_id", "stock_value")
 
@@ -61,28 +66,50 @@ def _sum_up(versions: DataFrame) -> DataFrame:
     return _join_runs(single_runs, ["id", "range"]).drop("range")
 
 
+def _each_once(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
+
+
+def _new_and_late(store: TableStore, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows above every applied ``seq``, and the others that are no replay of an applied row.
+
+    Parquet statistics spare reading the applied rows from before the batch.
+    """
+    if APPLIED_VERSIONS in store:
+        applied = store.read(APPLIED_VERSIONS)
+        applied = applied.where(F.col("seq") >= batch.agg(F.min("seq")).first()[0])
+        if (highest := applied.agg(F.max("seq")).first()[0]) is not None:
+            is_new = F.col("seq") > highest
+            return batch.where(is_new), batch.where(~is_new).join(applied, "seq", "anti")
+    return batch, batch.limit(0)
+
+
 def upsert_products(store: TableStore, step_name: str, batch: DataFrame) -> None:
     """Merge a batch of product versions into the store, setting aside the rows without an id.
 
-    Batches must come in ascending ranges of ``seq``. Rows at or below the highest ``seq`` already
-    applied are a replay and are skipped.
+    Batches must come in ascending ranges of ``seq``. A row that was applied before is skipped. One
+    that arrives for the first time after a higher ``seq`` is quarantined as ``out_of_order``.
     """
     if store.has_run(step_name):
         return
-    if CURRENT_PRODUCTS in store:
-        applied = store.read(PRODUCTS_WITHOUT_ID).select("seq")
-        applied = applied.union(store.read(CURRENT_PRODUCTS).select("last_seq"))
-        if (highest := applied.agg(F.max("seq")).first()[0]) is not None:
-            batch = batch.where(F.col("seq") > highest)
-    runs = _sum_up(batch.where(F.isnotnull("id")))
+    new, late = _new_and_late(store, batch)
+    runs = _sum_up(new.where(F.isnotnull("id")))
+    refused = rules.reject_where(late, rules.Rule(BUSINESS_RULE, "out_of_order", F.lit(True)))
     with store.step(step_name) as step:
         side_by_side(
             store.spark,
             lambda: step.merge(CURRENT_PRODUCTS, runs, _join_runs),
-            lambda: step.append(PRODUCTS_WITHOUT_ID, batch.where(F.isnull("id"))),
+            lambda: step.append(PRODUCTS_WITHOUT_ID, new.where(F.isnull("id"))),
+            lambda: step.merge(APPLIED_VERSIONS, new.select("seq")),
+            lambda: step.merge(REFUSED_VERSIONS, refused, _each_once),
         )
 
 
+def refused_versions(store: TableStore) -> DataFrame:
+    """The rows that came too late to be applied, each once."""
+    return store.read(REFUSED_VERSIONS, _each_once)
+
+
 def current_products(store: TableStore) -> DataFrame:
     """Each product's latest values, when it was created, and how often and when it last changed."""
     return store.read(CURRENT_PRODUCTS, _join_runs).select(
@@ -90,6 +117,7 @@ def current_products(store: TableStore) -> DataFrame:
     )
 
 
+@resumable
 def products_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2
 ) -> DataFrame:

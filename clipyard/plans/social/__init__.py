@@ -1,5 +1,6 @@
 """Jobs on friendships and messages."""
 
+from clipyard.plans.social.build import social_network_build
 from clipyard.plans.social.friends import (
     friend_circles,
     friend_distance,
@@ -21,5 +22,6 @@ __all__ = [
     "greeting_by_hour",
     "message_full_names",
     "mutual_friends",
+    "social_network_build",
     "top_correspondent",
 ]

@@ -6,31 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.clock import moment
-from clipyard.functions.logic import all_present
 from clipyard.operators.changes import count_children, delete_where
-from clipyard.operators.lookups import attach_counts, flag_known
+from clipyard.operators.lookups import flag_known
 from clipyard.operators.numbering import top_rows
 from clipyard.operators.trees import count_descendants, nearest_marked_ancestor
-from clipyard.plans.relations import is_like
-from clipyard.schema.tables import COMMENT_LIKES, VIDEO_COMMENTS
+from clipyard.plans.likes.comments import comment_reaction_tally
+from clipyard.schema.tables import VIDEO_COMMENTS
 from clipyard.sources.raw import read_table
+from clipyard.sources.runs import resumable
 from clipyard.sources.store import TableStore
 
 
 def top_comments_per_video(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
     """Pick each video's best comments, by the users who liked one less those who disliked it."""
-    tallies = (
-        read_table(spark, data_dir, COMMENT_LIKES)
-        .where(all_present(*COMMENT_LIKES.columns))
-        .distinct()
-        .groupBy("comment_id")
-        .agg(F.count_if(is_like()).alias("n_likes"), F.count_if("is_dislike").alias("n_dislikes"))
-    )
-    comments = read_table(spark, data_dir, VIDEO_COMMENTS).select(
-        "video_id", F.col("id").alias("comment_id")
+    tallies = comment_reaction_tally(spark, data_dir).select(
+        "video_id", "comment_id", "n_likes", "n_dislikes"
     )
     best_first = [F.col("n_dislikes") - F.col("n_likes"), "comment_id"]
-    return top_rows(attach_counts(comments, "comment_id", tallies), "video_id", best_first, limit)
+    return top_rows(tallies, "video_id", best_first, limit)
 
 
 def comment_threads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +50,7 @@ def comment_reply_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@resumable
 def comments_delete_where(
     spark: SparkSession,
     data_dir: str,
@@ -76,6 +70,7 @@ def comments_delete_where(
     )
 
 
+@resumable
 def comments_delete_subtrees(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

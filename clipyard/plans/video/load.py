@@ -20,8 +20,9 @@ from clipyard.schema.tables import (
     VIDEO_COMMENTS,
 )
 from clipyard.session import run_concurrently
-from clipyard.sources.catalog import publish_table, reset_namespace
+from clipyard.sources.catalog import publish_tables
 from clipyard.sources.raw import read_table
+from clipyard.sources.runs import resumable
 from clipyard.sources.store import Step, TableStore, quarantine_of
 
 SITE_TABLES = (
@@ -62,13 +63,7 @@ def load_tables(store: TableStore, data_dir: str, tables: Sequence[Table]) -> No
                 _load_side_by_side(step, data_dir, generation)
 
 
-def publish_tables(store: TableStore, namespace: str, names: Sequence[str]) -> None:
-    """Reset a namespace and create a table in it for each of these stored ones."""
-    reset_namespace(store.spark, namespace, f"{store.root}/{namespace}.db")
-    for name in names:
-        publish_table(store, name, f"{namespace}.{name}")
-
-
+@resumable
 def video_db_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str = "video_db"
 ) -> DataFrame:

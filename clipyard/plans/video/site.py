@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.clock import SNAPSHOT_TIME
-from clipyard.operators.changes import count_children, raise_counter
+from clipyard.operators.changes import count_children, update_all
+from clipyard.operators.lookups import attach_counts
 from clipyard.operators.skew import splittable_join
-from clipyard.plans.likes.intake import VIDEO_LIKES, apply_like_calls
+from clipyard.plans.likes.intake import VIDEO_LIKES, apply_like_calls, like_counters
 from clipyard.plans.people.profiles import publish_profile_views
 from clipyard.plans.video.feed import build_feeds
-from clipyard.plans.video.load import load_tables, publish_tables
+from clipyard.plans.video.load import load_tables
 from clipyard.schema.tables import (
     CHANNEL_SUBSCRIPTIONS,
     CHANNELS,
@@ -23,7 +24,9 @@ from clipyard.schema.tables import (
     VIDEO_COMMENTS,
     VIDEOS,
 )
+from clipyard.sources.catalog import publish_tables
 from clipyard.sources.raw import read_table
+from clipyard.sources.runs import resumable
 from clipyard.sources.store import TableStore
 
 FEEDS = "subscription_feed"
@@ -38,9 +41,10 @@ def _apply_likes(store: TableStore, calls: DataFrame, as_of: datetime) -> None:
     """Store the reactions, then count every video's ``likes_count`` up from 0."""
     videos = store.read(VIDEOS.name)
     apply_like_calls(store, "add-likes", calls, store.read(USERS.name), videos)
-    uncounted = videos.withColumn("likes_count", F.lit(0))
-    counted = raise_counter(uncounted, "likes_count", store.read(VIDEO_LIKES), "video_id", as_of)
-    store.save("count-likes", {VIDEOS.name: counted})
+    counters = like_counters(store).withColumnRenamed("video_id", "id")
+    uncounted = attach_counts(videos.withColumn("likes_count", F.lit(0)), "id", counters)
+    counted = update_all(uncounted, {"likes_count": F.col("n_reactions")}, touch_at=as_of)
+    store.save("count-likes", {VIDEOS.name: counted.drop("n_reactions")})
 
 
 def _write_reports(store: TableStore) -> None:
@@ -61,6 +65,7 @@ def _write_reports(store: TableStore) -> None:
     store.save("report", {VIDEO_REPORT: report, FEEDS: feeds})
 
 
+@resumable
 def video_site_build(
     spark: SparkSession,
     data_dir: str,

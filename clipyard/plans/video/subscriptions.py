@@ -16,6 +16,7 @@ from clipyard.plans.relations import live_subscriptions
 from clipyard.schema.tables import CHANNEL_SUBSCRIPTIONS, USER_DATA
 from clipyard.session import side_by_side
 from clipyard.sources.raw import read_table
+from clipyard.sources.runs import resumable
 from clipyard.sources.store import TableStore, quarantine_of
 
 CURRENT_SUBSCRIPTIONS = "current_subscriptions"
@@ -54,6 +55,7 @@ def current_subscriptions(store: TableStore) -> DataFrame:
     return store.read(CURRENT_SUBSCRIPTIONS, _latest_rows)
 
 
+@resumable
 def subscriptions_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2
 ) -> DataFrame:

@@ -142,6 +142,14 @@ COMMENT_LIKES = Table(
     row_id=None,
 )
 
+# Requests to add a reaction to a comment, which are not yet in comment_likes.
+COMMENT_LIKE_CALLS = Table(
+    "comment_like_calls",
+    (Field("call_id", BIGINT), Field("called_at", TIME), *COMMENT_LIKES.fields),
+    primary_key=COMMENT_LIKES.primary_key,
+    row_id="call_id",
+)
+
 CHANNEL_SUBSCRIPTIONS = Table(
     "channel_subscriptions",
     (
@@ -196,6 +204,19 @@ PRODUCTS = Table(
     row_id="seq",
 )
 
+# Requests to give categories new ids. The rows of one statement are one key map.
+CATEGORY_ID_CHANGES = Table(
+    "category_id_changes",
+    (
+        Field("seq", BIGINT),
+        Field("statement_id", BIGINT),
+        Field("old_id", BIGINT, references="categories"),
+        Field("new_id", BIGINT, required=True),
+    ),
+    primary_key=("seq",),
+    row_id="seq",
+)
+
 CUSTOMERS = Table(
     "customer",
     (
@@ -233,10 +254,12 @@ RAW_TABLES = (
     LIKE_CALLS,
     VIDEO_COMMENTS,
     COMMENT_LIKES,
+    COMMENT_LIKE_CALLS,
     CHANNEL_SUBSCRIPTIONS,
     FRIEND_REQUESTS,
     MESSAGES,
     PRODUCTS,
+    CATEGORY_ID_CHANGES,
     CUSTOMERS,
     ORDERS,
 )

@@ -5,6 +5,7 @@ it never deletes data.
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,6 +21,17 @@ def _checked(name: str) -> str:
     return name
 
 
+def _quoted(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def _drop_table_or_view(spark: SparkSession, name: str) -> None:
+    if spark.catalog.tableExists(name):
+        is_view = spark.catalog.getTable(name).tableType == "VIEW"
+        (drop_view if is_view else drop_table)(spark, name)
+
+
 def _refuse_managed(spark: SparkSession, name: str) -> None:
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
         raise ValueError(f"{name} is a managed table, and dropping it would delete its files")
@@ -30,17 +42,13 @@ def reset_namespace(spark: SparkSession, namespace: str, location: str) -> None:
 
     Fails, having dropped nothing, if the namespace holds a managed table.
     """
-    literal = location.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_checked(namespace)} LOCATION '{literal}'")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_checked(namespace)} LOCATION {_quoted(location)}")
     listed = spark.sql(f"SHOW TABLES IN {namespace}").collect()
     names = [f"{namespace}.{row.tableName}" for row in listed if not row.isTemporary]
     for name in names:
         _refuse_managed(spark, name)
     for name in names:
-        if spark.catalog.getTable(name).tableType == "VIEW":
-            drop_view(spark, name)
-        else:
-            drop_table(spark, name)
+        _drop_table_or_view(spark, name)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
@@ -51,16 +59,37 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 def create_table(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
     """Create or replace a typed table over the Parquet files at ``location``."""
-    drop_table(spark, name)
+    _drop_table_or_view(spark, _checked(name))
     spark.catalog.createTable(name, files.absolute(spark, location), "parquet", schema)
 
 
 def publish_table(store: TableStore, table: str, name: str) -> None:
-    """Make a stored table, as it is now, available to SQL under ``name``."""
-    folders = store.folders(table)
-    if len(folders) != 1:
-        raise ValueError(f"{table} lies in {len(folders)} folders; replace it with itself first")
-    create_table(store.spark, name, store.schema(table), folders[0])
+    """Make a stored table, as it is now, available to SQL under ``name``.
+
+    No file is copied. A table that lies in several folders becomes a view of ``<name>_parts``,
+    which has a partition for each.
+    """
+    spark, schema, folders = store.spark, store.schema(table), store.folders(table)
+    if len(folders) == 1:
+        create_table(spark, name, schema, folders[0])
+        return
+    parts = f"{_checked(name)}_parts"
+    for stale in (name, parts):
+        _drop_table_or_view(spark, stale)
+    spark.sql(
+        f"CREATE TABLE {parts} ({schema.toNullable().toDDL()}, _part int) USING parquet"
+        f" PARTITIONED BY (_part) LOCATION {_quoted(f'{store.root}/{table}')}"
+    )
+    added = (f"PARTITION (_part = {n}) LOCATION {_quoted(path)}" for n, path in enumerate(folders))
+    spark.sql(f"ALTER TABLE {parts} ADD {' '.join(added)}")
+    create_view(spark, name, f"SELECT * EXCEPT (_part) FROM {parts}")
+
+
+def publish_tables(store: TableStore, namespace: str, names: Sequence[str]) -> None:
+    """Reset a namespace and publish each of these stored tables in it."""
+    reset_namespace(store.spark, namespace, f"{store.root}/{namespace}.db")
+    for name in names:
+        publish_table(store, name, f"{namespace}.{name}")
 
 
 def create_view(spark: SparkSession, name: str, query: str) -> None:

@@ -26,6 +26,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, target = _locate(spark, path)
+    return file_system.exists(target)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, target = _locate(spark, path)
+    return file_system.getContentSummary(target).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, target = _locate(spark, folder)
     file_system.mkdirs(target)

@@ -93,7 +93,8 @@ class TableStore(_Tables):
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, files.absolute(spark, root or fresh_path(spark, "output")), {})
         self._records = f"{self.root}/_steps"
-        records = self._list_records()
+        names = files.list_names(spark, self._records)
+        records = [match for name in names if (match := _RECORD_NAME.fullmatch(name))]
         self._steps = {record.group(1) for record in records}
         if records:
             latest = f"{self._records}/{records[-1].string}"
@@ -102,6 +103,9 @@ class TableStore(_Tables):
     def has_run(self, step: str) -> bool:
         return step in self._steps
 
+    def has_steps(self) -> bool:
+        return bool(self._steps)
+
     def unused_folders(self) -> list[str]:
         """The earlier versions of the tables, and what stopped steps left beside them.
 
@@ -137,16 +141,16 @@ class TableStore(_Tables):
             with self.step(name) as step:
                 run_concurrently(self.spark, lambda item: step.replace(*item), tables.items())
 
-    def _list_records(self) -> list[re.Match]:
-        names = files.list_names(self.spark, self._records)
-        return [match for name in names if (match := _RECORD_NAME.fullmatch(name))]
-
     def _commit(self, name: str, contents: dict[str, _Contents]) -> None:
-        if len(self._list_records()) != len(self._steps):
+        # A marker by number alone shows another writer's step without listing all the records.
+        number = f"{len(self._steps) + 1:08d}"
+        marker = f"{self._records}/.taken-{number}"
+        if files.exists(self.spark, marker):
             raise RuntimeError(f"Another writer has changed {self.root}; open it again")
         draft = f"{self._records}/.draft-{uuid.uuid4().hex}"
         files.write_text(self.spark, draft, json.dumps(contents))
-        files.rename(self.spark, draft, f"{self._records}/{len(self._steps) + 1:08d}-{name}.json")
+        files.rename(self.spark, draft, f"{self._records}/{number}-{name}.json")
+        files.write_text(self.spark, marker, "")
         self._steps.add(name)
         self._contents = contents
         log.info("Completed step %s in %s", name, self.root)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clipyard.operators import rules
-from clipyard.plans.likes.intake import VIDEO_LIKES, judge_references
+from clipyard.plans.likes.intake import VIDEO_LIKES
 from clipyard.plans.relations import first_calls
 from clipyard.schema.tables import LIKE_CALLS
 from clipyard.session import side_by_side
@@ -15,6 +15,13 @@ from clipyard.streaming.sinks import apply_to_store
 REFUSED_CALLS = quarantine_of(VIDEO_LIKES)
 
 
+def _judge_references(calls: DataFrame, users: DataFrame, videos: DataFrame) -> DataFrame:
+    """Reject calls as ``not_null``, ``unknown_user`` or ``unknown_video``, in that order."""
+    judged = rules.reject_where(calls, rules.not_null(*LIKE_CALLS.required_columns))
+    judged = rules.reject_unknown(judged, "user_id", users)
+    return rules.reject_unknown(judged, "video_id", videos)
+
+
 def _each_once(calls: DataFrame) -> DataFrame:
     return calls.distinct()
 
@@ -28,7 +35,7 @@ def start_likes_table(
     """
 
     def merge(step: Step, batch: DataFrame) -> None:
-        with materialized_for(step.spark, judge_references(batch, users, videos)) as judged:
+        with materialized_for(step.spark, _judge_references(batch, users, videos)) as judged:
             accepted = judged.where(rules.is_valid()).select(LIKE_CALLS.columns)
             side_by_side(
                 step.spark,

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clipyard.clock import SNAPSHOT_TIME, moment
+from clipyard.clock import SNAPSHOT_TIME
 from clipyard.operators import rules
 from clipyard.operators.sets import union_all
-from clipyard.plans.shop.audit import AUDIT_LOG, log_entries
+from clipyard.plans.shop.audit import AUDIT_LOG, arrival_entries
 from clipyard.plans.shop.inserts import name_or_description
 from clipyard.schema.tables import CATEGORIES, PRODUCTS, TEXT, USERS
 from clipyard.streaming.sinks import append_to_files
@@ -27,15 +27,8 @@ def start_audit_log(
 
     Products are logged by ``seq``, as they may not have an id yet.
     """
-    sources = (
-        (USERS, users, "created_at"),
-        (CATEGORIES, categories, "created_at"),
-        (PRODUCTS, products, "received_at"),
-    )
-    entries = union_all(
-        log_entries(table, rows, table.row_id, F.coalesce(time, moment(as_of)))
-        for table, rows, time in sources
-    )
+    streams = {USERS: users, CATEGORIES: categories, PRODUCTS: products}
+    entries = union_all(arrival_entries(table, rows, as_of) for table, rows in streams.items())
     return append_to_files(entries, out_dir, AUDIT_LOG, every, partition_by="tablename")
 
 

@@ -251,6 +251,29 @@ def _shop(dice, category_ids):
     return {"products": products, "orders": orders, "customer": buyers}
 
 
+def _requests(dice, user_ids, category_ids):
+    calls = [
+        {
+            "call_id": call_id,
+            "called_at": dice.choice(TIMES),
+            "user_id": dice.reference(user_ids),
+            "comment_id": dice.reference(dice.ids(160)),
+            "is_dislike": dice.flag(),
+        }
+        for call_id in range(-10, 400)
+    ]
+    changes = [
+        {
+            "seq": seq,
+            "statement_id": dice.randrange(30),
+            "old_id": dice.reference(category_ids),
+            "new_id": dice.pick((*category_ids[:3], *range(100, 130))),
+        }
+        for seq in dice.sample(range(-5, 100), 40)
+    ]
+    return {"comment_like_calls": dice.with_copies(calls), "category_id_changes": changes}
+
+
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of every raw table, by table name."""
     dice = _Dice(seed)
@@ -260,4 +283,5 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         **_content(dice, user_ids, channel_ids, video_ids, category_ids),
         **_activity(dice, user_ids, channel_ids, video_ids),
         **_shop(dice, category_ids),
+        **_requests(dice, user_ids, category_ids),
     }

@@ -4,10 +4,11 @@ from datetime import date, datetime
 from clipyard.operators.batches import split_by_range
 from clipyard.plans import likes
 from clipyard.plans.index import expected_sql
+from clipyard.plans.likes.comments import apply_comment_calls
 from clipyard.plans.likes.counters import COUNTED_BEFORE, update_video_counters
 from clipyard.plans.likes.intake import apply_like_calls, like_counters, likes_with_totals
 from clipyard.plans.relations import known_reactions
-from clipyard.schema.tables import LIKE_CALLS, USERS, VIDEOS
+from clipyard.schema.tables import COMMENT_LIKE_CALLS, LIKE_CALLS, USERS, VIDEO_COMMENTS, VIDEOS
 from clipyard.sources.raw import read_table
 from clipyard.sources.store import TableStore
 from tests.support import connect, in_order, records, rows_of, stopping_at
@@ -67,3 +68,31 @@ def test_the_same_calls_never_raise_a_counter_twice(spark, odd_dir, out_dir):
     reactions = known_reactions(calls, users)
     update_video_counters(store, "again", reactions, videos, COUNTED_BEFORE, datetime(2020, 1, 1))
     assert rows_of(store.read("videos")) == rows_of(once)
+
+
+def test_the_first_reaction_to_a_comment_stands(spark, make_data, out_dir):
+    calls = {
+        (1, 1, 5, True): "duplicate",
+        (2, 2, 5, None): None,
+        (3, 2, 5, False): "duplicate",
+        (4, None, 9, False): "not_null",
+        (5, 9, 9, False): "unknown_user",
+        (6, 1, 9, False): "unknown_comment",
+    }
+    stored = [(None, 5, True), (1, 5, False), (1, 5, False)]
+    data = make_data(
+        users=records("id", (1,), (2,)),
+        video_comments=[{"id": 5}],
+        comment_likes=records("user_id comment_id is_dislike", *stored),
+        comment_like_calls=records("call_id user_id comment_id is_dislike", *calls, *calls),
+    )
+    with stopping_at("comment_likes", skip=1):
+        likes.add_comment_likes(spark, data, out_dir)
+    assert rows_of(likes.add_comment_likes(spark, data, out_dir)) == [
+        (*call, f"Error occured. Code: 23000. Text: {reason}" if reason else "ok")
+        for call, reason in calls.items()
+    ]
+    store = TableStore(spark, out_dir)
+    again = (read_table(spark, data, t) for t in (COMMENT_LIKE_CALLS, USERS, VIDEO_COMMENTS))
+    apply_comment_calls(store, "again", *again)
+    assert rows_of(store.read("comment_likes")) == [*stored, (2, 5, None)]

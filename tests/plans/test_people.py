@@ -93,10 +93,11 @@ def test_signups_are_judged_against_the_table_and_each_other(spark, make_data, s
     assert rows_of(verdicts) == [
         (2, "not_null,too_long,email_exists", False),
         (3, "not_null", False),
-        (4, "", True),
+        (4, "", True) if 4 in ids else (4, "rolled_back", False),
         (5, "email_repeated", False),
     ]
     assert rows_of(store.read("users"), "id") == list(zip(ids))
+    assert rows_of(store.read("users_quarantine"), "id") == sorted(zip({2, 3, 4, 5} - {*ids}))
 
 
 def test_rekeyed_users_keep_their_rows(spark, make_data, frame, out_dir):

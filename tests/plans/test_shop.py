@@ -1,4 +1,4 @@
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from clipyard.plans.index import expected_sql
 from clipyard.plans.shop.audit import NAME_COLUMNS, insert_and_log
 from clipyard.plans.shop.categories import rekey_categories
 from clipyard.plans.shop.flights import name_flight_cities
-from clipyard.plans.shop.upsert import current_products, upsert_products
+from clipyard.plans.shop.upsert import current_products, refused_versions, upsert_products
 from clipyard.schema.tables import PRODUCTS
 from clipyard.session import temporary_settings
 from clipyard.sources.raw import read_table, read_tables
@@ -118,6 +118,114 @@ def test_an_upsert_does_not_depend_on_batches_partitions_or_replays(
     assert rows_of(store.read("products_without_id")) == rows_of(products.where(F.isnull("id")))
 
 
+def test_an_upsert_quarantines_old_rows_that_were_never_applied(spark, make_data, store):
+    data = make_data(products=records("seq id", (1, 10), (2, 20), (3, None), (4, 40), (5, 50)))
+    products = read_table(spark, data, PRODUCTS)
+    for step, condition in enumerate(["seq IN (2, 4)", "seq <= 2", "true"]):
+        upsert_products(store, f"batch-{step}", products.where(condition))
+    assert rows_of(current_products(store), "id") == [(20,), (40,), (50,)]
+    refused = rows_of(refused_versions(store), "seq", "error_message")
+    assert refused == [(1, "out_of_order"), (3, "out_of_order")]
+
+
+def test_each_key_map_goes_through_whole_or_not_at_all(spark, make_data, out_dir):
+    changes = [
+        (1, 1, 1, 11, 0, "changed", 11),
+        (2, 1, 9, 12, 1, "skipped", None),
+        (3, 1, 2, 2, 0, "skipped", 2),
+        (4, 2, 2, 12, 0, "rolled_back", 2),
+        (5, 2, 3, 13, 2, "blocked", 3),
+        (6, 3, 4, None, 0, "not_null", 4),
+        (7, 4, 4, 14, 0, "conflict", 4),
+        (8, 5, 5, 12, 0, "conflict", 5),
+        (9, 6, 6, 1, 0, "conflict", 6),
+        (10, 7, 1, 17, 0, "conflict", 11),
+        (11, 8, None, None, 0, "skipped", None),
+    ]
+    data = make_data(
+        categories=[{"id": n, "category_name": f"was {n}"} for n in range(1, 7)],
+        products=records("seq category_id", (1, 3), (2, 3), (3, 9), (4, None)),
+        category_id_changes=records("seq statement_id old_id new_id", *(c[:4] for c in changes)),
+    )
+    outcomes = shop.categories_restrict_rekey(spark, data, out_dir)
+    assert rows_of(outcomes) == changes
+    assert_matches_sql(outcomes, expected_sql(shop.categories_restrict_rekey), data)
+    store = TableStore(spark, out_dir)
+    assert rows_of(store.read("categories"), "id", "category_name")[-1] == (11, "was 1")
+    assert rows_of(store.read("blocking_products"), "seq") == [(1,), (2,)]
+
+
+def test_only_buyers_without_a_remaining_order_are_deleted(spark, make_data, out_dir):
+    old, new = datetime(2000, 12, 31, 23, 59, 59), datetime(2001, 1, 1)
+    orders = [(1, 1, old), (2, 2, old), (3, 2, new), (4, 3, None), (5, None, new), (6, 9, new)]
+    data = make_data(
+        customer=records("c_custkey", (1,), (2,), (3,), (4,)),
+        orders=records("o_orderkey o_custkey o_orderdate", *orders),
+    )
+    assert rows_of(shop.buyers_restrict_delete(spark, data, out_dir)) == [
+        (1, 1, 0, True, None),
+        (2, 1, 1, False, "23000"),
+        (3, 0, 1, False, "23000"),
+        (4, 0, 0, True, None),
+    ]
+    store = TableStore(spark, out_dir)
+    assert rows_of(store.read("orders"), "o_orderkey") == [(3,), (4,), (5,), (6,)]
+    assert rows_of(store.read("customer"), "c_custkey") == [(2,), (3,)]
+
+
+def test_the_whole_log_is_read_by_name_after_every_batch(spark, make_data, out_dir):
+    noon = datetime(2019, 9, 16, 12)
+    data = make_data(
+        users=records("id username created_at", (1, "", datetime(2019, 8, 31)), (2, None, None)),
+        products=records("seq name received_at", (7, "fan", noon), (8, None, noon)),
+    )
+    with stopping_at("audit_report", skip=1):
+        shop.audit_log_report(spark, data, out_dir)
+    earlier_files = files_under(f"{out_dir}/audit_log")
+    assert rows_of(shop.audit_log_report(spark, data, out_dir)) == [
+        (1, "users", date(2019, 8, 31), 1, 1),
+        (2, "users", date(2019, 8, 31), 1, 1),
+        (3, "products", date(2019, 9, 16), 2, 1),
+        (3, "users", date(2019, 8, 31), 1, 1),
+        (3, "users", date(2019, 10, 1), 1, 0),
+    ]
+    assert rows_of(spark.sql("SELECT row_id FROM audit.audit_log")) == [(1,), (2,), (7,), (8,)]
+    assert earlier_files.items() < files_under(f"{out_dir}/audit_log").items()
+
+
+def test_a_stopped_shop_build_loads_and_logs_every_row_once(spark, make_data, out_dir):
+    products = [
+        (1, 5, "dear", "1,50", 1),
+        (2, 5, "fan", " -7 ", 1),
+        (3, 5, "again", None, 1),
+        (4, None, "", None, 1),
+        (5, 90, None, "1", 1),
+        (6, 91, "lost", "1", 9),
+    ]
+    data = make_data(
+        customer=records("c_custkey c_name", (1, "jack"), (2, None)),
+        orders=records("o_orderkey o_custkey", (1, 1), (2, 1), (3, 7), (4, None)),
+        categories=records("id category_name", (1, "parts"), (2, "unused")),
+        products=records("seq id name price category_id", *products),
+    )
+    for table in ("audit_log", "buyers_with_orders"):
+        with stopping_at(table):
+            shop.shop_build(spark, data, out_dir)
+    assert rows_of(shop.shop_build(spark, data, out_dir)) == [
+        ("buyers", 1, "jack", None, None, 2, 1),
+        ("buyers", 2, None, None, None, 0, 1),
+        ("categories", 1, "parts", None, None, 2, 1),
+        ("categories", 2, "unused", None, None, 0, 1),
+        ("products", 5, "fan", -7, "parts", 0, 1),
+        ("products", 6, "", None, "parts", 0, 1),
+    ]
+    store = TableStore(spark, out_dir)
+    refused = rows_of(store.read("products_quarantine"), "seq", "error_code")
+    assert refused == [(1, "22018"), (3, "23000"), (5, "45000"), (6, "23000")]
+    assert rows_of(store.read("orders_quarantine"), "o_orderkey") == [(3,), (4,)]
+    assert rows_of(spark.table("online_shop.buyers_with_orders")) == [(1, "jack")]
+
+
 def test_the_audit_log_grows_by_exactly_what_was_inserted(spark, store, tmp_path):
     def batch(name, **rows):
         return read_tables(spark, write_tables(tmp_path / name, **rows), NAME_COLUMNS)

@@ -9,12 +9,15 @@ from datetime import datetime
 
 import pytest
 
+from clipyard.clock import SNAPSHOT_TIME
+from clipyard.errors import ConstraintError
 from clipyard.operators import skew
 from clipyard.plans import people, video
 from clipyard.plans.index import expected_sql
+from clipyard.plans.video.rekey import rekey_content
 from clipyard.schema.tables import VIDEO_COMMENTS
 from clipyard.sources.store import TableStore
-from tests.support import assert_matches_sql, rows_of, stopping_at
+from tests.support import assert_matches_sql, files_under, records, rows_of, stopping_at
 
 
 def _regular_site():
@@ -131,3 +134,46 @@ def test_no_remaining_comment_has_a_removed_parent(spark, odd_dir, out_dir):
     links = rows_of(remaining, "id", "parent_comment")
     assert len(links) + len(removed) == 160
     assert removed.isdisjoint(comment for link in links for comment in link)
+
+
+@pytest.mark.parametrize(("follow_replies", "parent"), [(False, 1), (True, 2)])
+def test_new_content_ids_reach_every_reference(
+    spark, make_data, frame, out_dir, follow_replies, parent
+):
+    data = make_data(
+        channels=records("id channel_name", (1, "a"), (3, "still")),
+        videos=records("id video_name channel_id category_ids", (1, "b", 1, [1, 1, 2])),
+        video_comments=records("id video_id parent_comment", (1, 1, None), (2, 9, 1)),
+        categories=records("id category_name", (1, "c")),
+        channel_subscriptions=records("channel_id", (1,), (1,), (None,)),
+        like_calls=records("call_id video_id", (1, 1), (2, 9)),
+        comment_likes=records("comment_id", (2,)),
+    )
+    key_maps = {
+        name: frame("old_id bigint, new_id bigint", *pairs)
+        for name, *pairs in [
+            ("channels", (1, 10), (3, 3)),
+            ("videos", (1, 20), (9, 21)),
+            ("video_comments", (1, 2), (2, 1)),
+            ("categories", (1, 30)),
+        ]
+    }
+    written = rekey_content(spark, data, key_maps, out_dir, follow_replies=follow_replies)
+    assert rows_of(written) == [
+        ("categories", 30, "c", None, 2, 0),
+        ("channels", 3, "still", None, 0, 0),
+        ("channels", 10, "a", None, 0, 2),
+        ("video_comments", 1, None, 9, 0, 1),
+        ("video_comments", 2, None, 20, 0, 0),
+        ("videos", 20, "b", 10, 3, 1),
+    ]
+    store = TableStore(spark, out_dir)
+    assert rows_of(store.read("channels"), "id", "updated_at") == [(3, None), (10, SNAPSHOT_TIME)]
+    assert rows_of(store.read("video_comments"), "id", "parent_comment") == [(1, parent), (2, None)]
+
+
+def test_a_key_map_that_would_merge_two_videos_writes_nothing(spark, site, frame, out_dir):
+    free, taken = (frame("old_id bigint, new_id bigint", (1, new_id)) for new_id in (99, 2))
+    with pytest.raises(ConstraintError, match="Two rows would get id 2"):
+        rekey_content(spark, site, {"channels": free, "videos": taken}, out_dir)
+    assert files_under(out_dir) == {}

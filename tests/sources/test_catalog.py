@@ -1,6 +1,7 @@
 import pytest
 
 from clipyard.sources import catalog
+from clipyard.sources.store import TableStore
 from tests.support import files_under, rows_of
 
 
@@ -32,3 +33,14 @@ def test_a_managed_table_is_never_dropped(spark, frame, tmp_path):
 def test_a_name_cannot_carry_sql(spark):
     with pytest.raises(ValueError, match="name"):
         catalog.drop_view(spark, "a; SELECT 1")
+
+
+def test_a_table_keeps_its_name_while_folders_are_added_and_replaced(spark, frame, tmp_path):
+    store = TableStore(spark, str(tmp_path / "it's a store"))
+    catalog.reset_namespace(spark, "growing", str(tmp_path / "namespace"))
+    for number, expected in enumerate([[0], [0, 1], [0, 1, 2], [3]]):
+        with store.step(f"batch-{number}") as step:
+            write = step.append if number < 3 else step.replace
+            write("numbers", frame("n int", (number,)))
+        catalog.publish_table(store, "numbers", "growing.numbers")
+        assert rows_of(spark.table("growing.numbers")) == list(zip(expected))

@@ -1,8 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -12,7 +12,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from clipyard.schema.tables import RAW_TABLES
@@ -95,6 +96,29 @@ def files_under(folder: str) -> dict[str, bytes]:
     return {str(path): path.read_bytes() for path in root.rglob("*.parquet")}
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def watching_actions(see: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show every frame to ``see`` before it is written or collected, in any thread."""
+
+    def watched(action):
+        def see_and_act(target, *args, **kwargs):
+            see(target._df if isinstance(target, DataFrameWriter) else target)
+            return action(target, *args, **kwargs)
+
+        return see_and_act
+
+    actions = {DataFrameWriter: ("parquet", "insertInto"), ClassicDataFrame: ("collect", "count")}
+    with ExitStack() as patches:
+        for kind, names in actions.items():
+            for name in names:
+                patches.enter_context(patch.object(kind, name, watched(getattr(kind, name))))
+        yield
+
+
 class Stopped(Exception):
     """Stands for whatever ends a run halfway."""
 
