@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from clipyard.plans.index import batch_jobs, expected_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of, watching_actions
 
 JOBS = batch_jobs()
 
@@ -13,10 +13,13 @@ JOBS = batch_jobs()
 _FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def _assert_sound_plan(frame):
+    plan = plan_of(frame)
+    assert not [operator for operator in _FORBIDDEN if operator in plan]
+
+
 def _check(spark, job, data_dir):
     result = job(spark, data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in _FORBIDDEN if operator in plan]
     if sql := expected_sql(job):
         assert_matches_sql(result, sql, data_dir)
     else:
@@ -25,12 +28,15 @@ def _check(spark, job, data_dir):
 
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
 def checks(request, spark):
-    """The selected checks on one data folder. They run side by side, as each mostly waits."""
+    """The selected checks on one data folder. They run side by side, as each mostly waits.
+
+    Every plan is checked: that of the result, and those of all that a job writes on its way there.
+    """
     data_dir = request.getfixturevalue(request.param)
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
     names = [case["name"] for case in cases if case["checks"] == request.param]
-    with ThreadPoolExecutor(6) as pool:
+    with watching_actions(_assert_sound_plan), ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(_check, spark, JOBS[name], data_dir) for name in names}
 
 
