@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from clipyard.llm.text import utf8
 
-# Ids travel as binary values of little-endian unsigned 32-bit numbers.
-ID = np.dtype("<u4")
-
 # How the ByteLevel pre-tokenizer splits text. The branches without look-ahead are grouped, so that
 # they run as one automaton.
 _SPLIT = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
@@ -31,30 +28,32 @@ _LONG_RUN = 2**16
 _LONG_BLANK = re.compile(rf"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{{{_LONG_RUN},}}")
 
 
-def token_ids(text: Column, tokenizer_path: str, end_id: int) -> Column:
-    """The ids of a whole text and then ``end_id``, as binary. A null text counts as empty.
+def token_ids(text: Column, tokenizer_path: str, end_id: int) -> tuple[Column, np.dtype]:
+    """The ids of a whole text and then ``end_id`` as binary, in the narrowest type that fits.
 
-    As in ``tokenizers``, the spelling of a special token in a text becomes that token. The file is
-    read where the job is submitted.
+    A null text counts as empty. As in ``tokenizers``, the spelling of a special token in a text
+    becomes that token. The file is read where the job is submitted.
     """
     ranks, special = _read_vocabulary(tokenizer_path)
-    end = np.array([end_id], ID).tobytes()
+    id_type = np.min_scalar_type(max(end_id, *ranks.values(), *special.values())).newbyteorder("<")
+    end = np.array([end_id], id_type).tobytes()
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(ranks, special)
+        encoder = _Encoder(ranks, special, id_type)
         for batch in batches:
             for at in range(0, len(batch), _TEXTS_AT_A_TIME):
                 texts = batch[at : at + _TEXTS_AT_A_TIME].to_pylist()
                 yield pa.array([encoder.encode(t.decode(errors="replace")) + end for t in texts])
 
-    return encode(utf8(text))
+    return encode(utf8(text)), id_type
 
 
 class _Encoder:
     """tiktoken, spared the very long runs of white space on which its matcher runs out of stack."""
 
-    def __init__(self, ranks: dict[bytes, int], special: dict[str, int]):
+    def __init__(self, ranks: dict[bytes, int], special: dict[str, int], id_type: np.dtype):
+        self._id_type = id_type
         self._vocabulary = {"mergeable_ranks": ranks, "special_tokens": special}
         self._special = tuple(special)
         self._splitting = tiktoken.Encoding("splitting", pat_str=_SPLIT, **self._vocabulary)
@@ -70,7 +69,7 @@ class _Encoder:
             done = end
         parts.append((self._splitting, text[done:]))
         ids = (encoding.encode_to_numpy(part, allowed_special="all") for encoding, part in parts)
-        return b"".join(some.astype(ID, copy=False).tobytes() for some in ids)
+        return b"".join(some.astype(self._id_type).tobytes() for some in ids)
 
 
 def _read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:

@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clipyard.llm.arrays import spread
-from clipyard.llm.byte_pairs import ID, token_ids
+from clipyard.llm.byte_pairs import token_ids
 from clipyard.llm.frames import with_total_before
 from clipyard.sources.raw import inline_rows
 from clipyard.sources.scratch import materialize
 
+# Pieces hold their ids as binary values of little-endian unsigned 32-bit numbers.
+ID = np.dtype("<u4")
+
 # Credit is counted in whole units, of which a packet takes this many. That leaves 46 bits for the
 # tokens of one queue.
 CREDIT_PER_PACKET = 2**16
@@ -107,13 +110,11 @@ def pack_documents(
     any other. Rows with a null or repeated id are each packed, and ``queue_offset`` tells them
     apart. Queues are in the order of a hash, so reruns agree. Other columns are ignored.
     """
-    tokenized = docs.select(
-        "doc_id", "source", token_ids(F.col("text"), tokenizer_path, end_id).alias("ids")
-    )
+    ids, id_type = token_ids(F.col("text"), tokenizer_path, end_id)
     tokenized = materialize(
-        tokenized.withColumns(
+        docs.select("doc_id", "source", ids.alias("ids")).withColumns(
             {
-                "doc_tokens": F.expr(f"length(ids) DIV {ID.itemsize}"),
+                "doc_tokens": F.expr(f"length(ids) DIV {id_type.itemsize}"),
                 "turn": F.xxhash64("doc_id", "source", "ids"),
                 "row_id": F.monotonically_increasing_id(),
             }
@@ -133,7 +134,8 @@ def pack_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), _DOCUMENTS_AT_A_TIME):
-                yield _pieces(batch[at : at + _DOCUMENTS_AT_A_TIME], queues, sequence_tokens)
+                some = batch[at : at + _DOCUMENTS_AT_A_TIME]
+                yield _pieces(some, id_type, queues, sequence_tokens)
 
     schema = StructType([*tokenized.select("doc_id", "source").schema, *StructType.fromDDL(_PIECE)])
     lined_up = tokenized.join(in_line.select("row_id", "queue", "queue_offset"), "row_id")
@@ -165,7 +167,9 @@ def _queues(
     return sources, lengths + [others] if others else lengths
 
 
-def _pieces(docs: pa.RecordBatch, queues: RoundRobin, sequence_tokens: int) -> pa.RecordBatch:
+def _pieces(
+    docs: pa.RecordBatch, id_type: np.dtype, queues: RoundRobin, sequence_tokens: int
+) -> pa.RecordBatch:
     """Cut documents where their queue's turn ends, and where a sequence does."""
     queue, sizes = docs["queue"].to_numpy(), docs["doc_tokens"].to_numpy()
     firsts = docs["queue_offset"].to_numpy() - (np.cumsum(queues.lengths) - queues.lengths)[queue]
@@ -175,8 +179,8 @@ def _pieces(docs: pa.RecordBatch, queues: RoundRobin, sequence_tokens: int) -> p
     turn, at, length = _cut_at_multiples(place, length, sequence_tokens)
     doc, start = doc[turn], at + (token - place - firsts[doc])[turn]
 
-    ids, size = docs["ids"].to_pylist(), ID.itemsize
-    spans = zip(doc.tolist(), (start * size).tolist(), ((start + length) * size).tolist())
+    ids = [np.frombuffer(own, id_type).astype(ID).tobytes() for own in docs["ids"].to_pylist()]
+    spans = zip(doc.tolist(), *((edge * ID.itemsize).tolist() for edge in (start, start + length)))
     carried = ("doc_id", "source", "doc_tokens", "queue_offset")
     return pa.record_batch(
         {

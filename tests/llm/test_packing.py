@@ -7,8 +7,14 @@ import pytest
 from tokenizers import Tokenizer
 
 from clipyard.llm import jobs
-from clipyard.llm.byte_pairs import ID, token_ids
-from clipyard.llm.packing import CREDIT_PER_PACKET, RoundRobin, assemble_sequences, pack_documents
+from clipyard.llm.byte_pairs import token_ids
+from clipyard.llm.packing import (
+    CREDIT_PER_PACKET,
+    ID,
+    RoundRobin,
+    assemble_sequences,
+    pack_documents,
+)
 from clipyard.llm.tables import read_documents
 from tests.llm.support import (
     ODD_DOCUMENTS,
@@ -59,7 +65,8 @@ def test_ids_are_those_of_tokenizers(spark, path, encode):
     alphabet = [*"aZé1٣'st .,\n\t\r 　\x1c😀", "  ", "'ll", "<|endoftext|>"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(alphabet, k=40)) for _ in range(500))]
     texts += [f"a{' ' * 1_200_000}b", "a" + "\n" * 70_001, " \n" * 35_000 + "<|endoftext|>"]
-    found = evaluate(spark, lambda text: token_ids(text, path, 0), texts)
+    narrow = evaluate(spark, lambda text: token_ids(text, path, 0)[0], texts)
+    found = [np.frombuffer(ids, "<u2").astype(ID).tobytes() for ids in narrow]
     assert [ids == encode(text) for ids, text in zip(found, texts)] == [True] * len(texts)
 
 
