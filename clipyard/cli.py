@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
@@ -46,10 +46,10 @@ def parse_options(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
     return options
 
 
-def _list_jobs(_: argparse.Namespace) -> None:
+def _list_jobs(arguments: argparse.Namespace) -> None:
     commands = {
         " ".join(["run", name, *(f"[{option}=]" for option in _option_names(job))]): job
-        for name, job in batch_jobs().items()
+        for name, job in arguments.jobs.items()
     }
     commands.update({f"stream {name}": job.start for name, job in STREAMING_JOBS.items()})
     summaries = {command: inspect.getdoc(job).splitlines()[0] for command, job in commands.items()}
@@ -64,7 +64,7 @@ def _show_or_save(result: DataFrame, path: str | None) -> None:
 
 
 def _run_batch_job(arguments: argparse.Namespace) -> None:
-    job = batch_jobs()[arguments.job]
+    job = arguments.jobs[arguments.job]
     try:
         options = parse_options(job, arguments.options)
     except ValueError as error:
@@ -86,7 +86,7 @@ def _run_streaming_job(arguments: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data", required=True, help="folder of the raw <table>.parquet tables")
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -94,11 +94,12 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--save", help="new folder for the result; without it, a few rows are shown")
 
     parser = argparse.ArgumentParser(prog="clipyard", description=__doc__)
+    parser.set_defaults(jobs=jobs)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(action=_list_jobs)
 
     run = commands.add_parser("run", parents=[batch], help="run a batch job")
-    run.add_argument("job", choices=batch_jobs(), metavar="JOB")
+    run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("options", nargs="*", metavar="NAME=VALUE", help="options of the job")
     run.set_defaults(action=_run_batch_job)
 
@@ -115,8 +116,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, more_jobs: Sequence[Job] = ()) -> None:
+    """Run a command. A package that builds on this one can offer ``more_jobs`` of its own."""
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("clipyard").setLevel(logging.INFO)
-    arguments = _parser().parse_args(argv)
+    arguments = _parser(batch_jobs() | {job.__name__: job for job in more_jobs}).parse_args(argv)
     arguments.action(arguments)
