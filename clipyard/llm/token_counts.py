@@ -24,6 +24,11 @@ from clipyard.llm.text import utf8
 _SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
 
+# The shift of the Zipf-Mandelbrot law. Its scores are multiples of a power of two, so that their
+# sums, and with them the ties, are the same in single and in double precision.
+_FIRST_RANK = 10
+_STEP = 2**-4
+
 _WORD = re.compile(f"{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+")
 _REMEMBERED_WORDS = 2**19
 _REMEMBERED_LENGTH = 64
@@ -88,21 +93,31 @@ class UnigramCounter:
 
 
 def piece_scores(model: sentencepiece.SentencePieceProcessor) -> dict[str, float]:
-    """The pieces of a SentencePiece model that can match text, with their scores."""
+    """The pieces of a SentencePiece model that can match text, with their log probabilities.
+
+    A BPE model stores the ranks of its merges instead, which are whole numbers. Its pieces get the
+    probabilities that the Zipf-Mandelbrot law gives their ranks.
+    """
     reserved = (model.is_unknown, model.is_control, model.is_unused, model.is_byte)
-    return {
+    scores = {
         model.id_to_piece(number): model.get_score(number)
         for number in range(model.get_piece_size())
         if not any(is_reserved(number) for is_reserved in reserved)
     }
+    if not all(score.is_integer() for score in scores.values()):
+        return scores
+    ranked = list(enumerate(sorted(scores, key=scores.get, reverse=True), start=_FIRST_RANK))
+    total = sum(1 / rank for rank, _ in ranked)
+    return {piece: -round(math.log(rank * total) / _STEP) * _STEP for rank, piece in ranked}
 
 
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """Add ``n_tokens``, the number of unigram pieces in each whole ``text``.
 
     ``model_path`` is a SentencePiece model, which gives the normalization, the pieces and their
-    scores. It is read where the job is submitted. If it was trained by another algorithm, the
-    counts are those of the unigram tokenizer with its vocabulary, not of that algorithm.
+    scores. It is read where the job is submitted. For a unigram model the counts are its own. For a
+    BPE model they are those of the unigram tokenizer with its ``piece_scores``, which come within a
+    few percent of the BPE counts.
 
     A null or empty text has no tokens, and no start or end mark is counted. Each row is counted on
     its own, whatever its other columns hold, and nothing is shuffled.

@@ -1,7 +1,7 @@
 import random
 from itertools import product
 from pathlib import Path
-from struct import pack
+from struct import pack_into
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -14,12 +14,9 @@ from tests.llm.support import (
     ODD_DOCUMENTS,
     assert_clashing_columns_survive,
     documents,
-    plan_of,
     with_clashing_columns,
 )
-
-# Appended to a serialized SentencePiece model, this sets its type to unigram.
-AS_UNIGRAM = b"\x12\x02\x18\x01"
+from tests.support import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +24,21 @@ def model_path():
     return jobs.tokenizer_file("piece_bpe_32k.model")
 
 
+@pytest.fixture
+def unigram_path(model_path, tmp_path):
+    """The same model as a unigram model, with the scores that its pieces are counted by."""
+    model = SentencePieceProcessor(model_file=model_path)
+    scores, serialized, at = piece_scores(model), bytearray(Path(model_path).read_bytes()), 0
+    for piece in sorted(scores, key=model.piece_to_id):
+        # In the protocol buffer a piece is its spelling, field 1, and then its score, field 2.
+        spelling = bytes([0x0A, len(piece.encode()), *piece.encode(), 0x15])
+        at = serialized.index(spelling, at) + len(spelling)
+        pack_into("<f", serialized, at, scores[piece])
+    type_is_unigram = b"\x12\x02\x18\x01"
+    (tmp_path / "unigram.model").write_bytes(serialized + type_is_unigram)
+    return str(tmp_path / "unigram.model")
+
+
 def unigram_tokenizer(scores: dict[str, float], byte_fallback: bool) -> Unigram:
     as_bytes = [(f"<0x{byte:02X}>", 0.0) for byte in range(256)] if byte_fallback else []
     return Unigram([("<unk>", 0.0), *as_bytes, *scores.items()], 0, byte_fallback)
@@ -42,15 +54,17 @@ def test_the_job_counts_as_a_unigram_tokenizer_does(spark, sample_dir, model_pat
     assert "Exchange" not in plan_of(counts)
 
 
-def test_the_counts_are_those_of_sentencepiece_in_unigram_mode(spark, sample_dir, model_path):
-    # SentencePiece adds scores in single precision. That is exact for these whole numbers only once
-    # the score of -10^9, which the model gives to runs of spaces, is brought into range.
-    serialized = Path(model_path).read_bytes().replace(pack("<f", -1e9), pack("<f", -32_000))
-    model = SentencePieceProcessor(model_proto=serialized + AS_UNIGRAM)
-    counter = UnigramCounter(piece_scores(model), byte_fallback=True)
-    for row in read_documents(spark, sample_dir).collect():
-        for line in row.text.split("\n"):
-            assert counter.count(model.normalize(line)) == len(model.encode(line))
+def test_a_unigram_model_gets_the_counts_of_sentencepiece(spark, sample_dir, unigram_path):
+    model = SentencePieceProcessor(model_file=unigram_path)
+    for row in count_tokens(read_documents(spark, sample_dir), unigram_path).collect():
+        assert row.n_tokens == len(model.encode(row.text))
+
+
+def test_a_bpe_model_gets_nearly_its_own_counts(spark, sample_dir, model_path):
+    model = SentencePieceProcessor(model_file=model_path)
+    rows = count_tokens(read_documents(spark, sample_dir), model_path).collect()
+    own = sum(len(model.encode(row.text)) for row in rows)
+    assert sum(row.n_tokens for row in rows) == pytest.approx(own, rel=0.05)
 
 
 def test_odd_rows_count_as_a_unigram_tokenizer_cuts_them(spark, model_path):
