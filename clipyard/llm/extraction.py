@@ -3,7 +3,8 @@
 The wrapper knows, for each place in the host's template, how much text its pages have there, how
 much of it is links, and whether it ever changes. The article is the element in which varying prose
 gathers across the host, so a short article is found even beside long comments. Within it, text
-that never changes, lists of links and elements named like furniture are left out.
+that never changes, lists of links, boxes built like adverts or comments, and elements named like
+furniture are left out.
 """
 
 import math
@@ -25,7 +26,7 @@ _WRAPPERS = "host string, wrapper string"
 _HOSTS_AT_A_TIME = 256
 _PAGES_BETWEEN_PRUNING = 16
 
-# Text in a nested element counts this much for the element round it.
+# Text in a nested element counts this much for the element around it.
 _NESTED_WEIGHT = 0.3
 # Text that never changes can be the article only if the host has next to nothing else.
 _CONSTANT_WEIGHT = 0.001
@@ -34,6 +35,10 @@ _ARTICLE_WEIGHT = 2.0
 _MAX_LINKED_SHARE = 0.7
 # Constant text belongs to the template if at least this share of the host's pages have it.
 _TEMPLATE_SHARE = 0.2
+# Bare text in a box of its own is no part of the prose if it is less than this share of it.
+_ASIDE_SHARE = 0.15
+# The name or date that heads a comment is shorter than this, on average.
+_BYLINE_CHARS = 40
 
 
 def infer_wrappers(pages: DataFrame, max_terms: int = 2000) -> DataFrame:
@@ -223,15 +228,36 @@ class _Reading:
                     yield from self._content(heading, lineage)
 
     def _is_insert(self, term: Term) -> bool:
-        """Whether it is a box under a fixed caption, such as "Advertisement" or "Your replies"."""
-        slots = (inner for inner in term.walk() if inner.label == SLOT)
-        first = next(slots, None) if self._is_box(term) else None
-        return first is not None and self._is_template(self._usual[first])
+        """Whether a box in the article is built as adverts and readers' comments are.
+
+        That is an article within the article, or a named box that has a fixed caption, or holds a
+        little bare text amid paragraphs, or recurs with a byline before its text.
+        """
+        if term.tag not in ("div", "section") or term.label == term.tag:
+            return term.tag == "article"
+        usual, around = self._usual[term], self._usual[self._parents[term]]
+        inside = list(usual.walk())
+        slots = [inner for inner in inside if inner.label == SLOT]
+        if not slots or self._is_template(slots[0]):
+            return bool(slots)
+        if usual.children == slots:
+            paragraphs = sum(self._prose_in(child) for child in around.children if child.tag == "p")
+            return slots[0].chars < _ASIDE_SHARE * paragraphs
+        leading = inside[: inside.index(slots[0])]
+        is_headed = any(inner.tag in HEADINGS or inner.tag == "table" for inner in leading)
+        has_byline = len(slots) > 1 and slots[0].chars < _BYLINE_CHARS * slots[0].count
+        return usual.count > around.count and has_byline and not is_headed
 
     def _title(self, region: Term, first_block: int) -> list[int]:
-        """The last title before an article that has none inside."""
-        if region.tag == "article" or any(term.tag == "h1" for term in region.walk()):
+        """The last title before an article that has none inside. In furniture, it has to vary."""
+        if any(term.tag == "h1" for term in region.walk()):
             return []
-        titles = (term for term in self._outside_furniture(self._page) if term.tag == "h1")
-        blocks = (at for title in titles for at in self._content(title, set()))
+        in_the_open = set(self._outside_furniture(self._page))
+        titles = (term for term in self._page.walk() if term.tag == "h1")
+        blocks = [
+            at
+            for title in titles
+            if title in in_the_open or all(self._usual[t].constant is None for t in title.walk())
+            for at in self._content(title, set())
+        ]
         return sorted(at for at in blocks if at < first_block)[-1:]

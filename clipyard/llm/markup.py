@@ -10,7 +10,7 @@ from html import unescape
 
 OPEN, CLOSE, TEXT = "open", "close", "text"
 
-# What an element is, by its tag and attributes: ordinary, named like the furniture round an
+# What an element is, by its tag and attributes: ordinary, named like the furniture around an
 # article, or declared to be such.
 PLAIN, SUSPECT, FURNITURE = range(3)
 

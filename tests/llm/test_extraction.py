@@ -27,6 +27,8 @@ TEMPLATES = {
         <div class="r">Tell your friends about this story.</div>
         <div class="t"><h4>From our partners</h4><p>{other}</p></div><div class="y">{menu}</div>
         </div></div><div class="u">{comments}</div><div class="i"><p>{notice}</p></div>""",
+    "crowded": """<header><h1>{title}</h1>{menu}</header><article><div class="z">{byline}</div>
+        {body}<div class="x">{comments}{comments}</div><article>{other}</article></article>""",
     "nameless": """<div>{menu}</div><div><p>{notice}</p></div><div><h1>{title}</h1>{body}</div>
         <div>{other}</div>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{other}</table><p>{notice}""",
@@ -51,6 +53,7 @@ def site_page(template: str, seed: int) -> tuple[str, str]:
         menu="<ul>" + "".join(f'<li><a href="/">{words(2)}</a>' for _ in range(seed % 4)) + "</ul>",
         comments="".join(comment.format(words(1), words(30)) for _ in range(draw.randrange(4))),
         other=words(15),
+        byline=words(3),
         notice=prose(0, 400),
     )
     return page, "\n".join([title, *blocks])
@@ -105,6 +108,22 @@ def test_articles_are_found_in_every_kind_of_template(frame):
         assert text == article, url
 
 
+def test_sections_tables_and_paragraphs_that_are_boxes_stay_in_the_article(frame):
+    layouts = [
+        "<div class=a><h1>{}</h1><div class=b>{}</div><div class=b>{}</div><p>{}</div>",
+        "<article><section class=s><h2>{}</h2><p>{}</section><section class=s><h2>{}</h2><p>{}",
+        "<main><p>{}<div class=t><table><tr><th>{}<tr><td>{}</table></div><ul><li>{}</ul></main>",
+        "<div class=a>{}<br><br>{}<br>{}<figure><img><figcaption>{}</figure></div>",
+    ]
+    made = []
+    for seed, (host, layout) in enumerate(5 * list(enumerate(layouts))):
+        blocks = [prose(10 * seed + n, count) for n, count in enumerate((3, 12, 3, 12))]
+        made.append((f"http://{host}.example.com", layout.format(*blocks), "\n".join(blocks)))
+    pages = frame("url string, html string, article string", *made)
+    for url, text, article in rows_of(extract_main_text(pages), "url", "text", "article"):
+        assert text == article, url
+
+
 def test_a_wrapper_that_is_missing_or_has_forgotten_terms_loses_no_text(frame):
     made = [
         ("http://example.com", *site_page(TEMPLATES[name], seed))
