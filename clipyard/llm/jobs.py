@@ -162,3 +162,17 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("copies") * F.col("size")).alias("taken"),
         *("source", "copies"),
     )
+
+
+JOBS = (
+    nearest_embeddings,
+    document_quality,
+    document_scores,
+    near_duplicates,
+    text_languages,
+    page_texts,
+    document_token_counts,
+    packed_pieces,
+    document_shards,
+    source_mixture,
+)

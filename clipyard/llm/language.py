@@ -124,7 +124,7 @@ def identify_languages(
         rows,
         vote=_text_posterior(model, utf8(F.col("text"))),
         host=F.coalesce(host, F.lit("")),
-        # A code that the model lacks has the position 0, which wraps round to UNDETERMINED.
+        # A code that the model lacks has the position 0, which wraps around to UNDETERMINED.
         declared=F.pmod(F.array_position(codes, declared) - 1, F.lit(len(languages))),
     )
     total = F.array(*(F.sum(F.col("vote")[at]) for at in range(len(languages)))).alias("vote")

@@ -78,7 +78,3 @@ def split_words(text: str | None, lower: bool = False) -> list[str]:
 
 def sql(name: str) -> str:
     return (Path(llm.__file__).with_name("sql") / f"{name}.sql").read_text(encoding="utf-8")
-
-
-def plan_of(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()

@@ -1,7 +1,6 @@
 import math
 from collections import Counter, defaultdict
 from itertools import cycle
-from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,17 +9,15 @@ from clipyard.llm import jobs
 from clipyard.llm.mixing import cycling_weights, listed_weights, plan_mixture, take_copies
 from clipyard.llm.tables import read_documents
 from clipyard.llm.text import word_count
-from clipyard.sources import scratch
 from tests.llm.support import (
     ODD_DOCUMENTS,
     assert_clashing_columns_survive,
     document,
     documents,
-    plan_of,
     split_words,
     with_clashing_columns,
 )
-from tests.support import in_order, rows_of
+from tests.support import in_order, plan_of, rows_of, watching_actions
 
 
 def targets_by_resharing(sizes: Counter) -> dict:
@@ -51,9 +48,10 @@ def assert_near_targets(rows) -> None:
 
 
 def test_the_job_reaches_every_target_without_python_on_executors(spark, larger_sample_dir):
-    with patch.object(scratch, "_write_and_read", wraps=scratch._write_and_read) as writes:
+    steps = []
+    with watching_actions(steps.append):
         mixed = jobs.source_mixture(spark, larger_sample_dir)
-    plans = plan_of(mixed) + "".join(plan_of(call.args[1]) for call in writes.call_args_list)
+    plans = "".join(map(plan_of, [*steps, mixed]))
     assert not [node for node in ("Python", "Arrow", "Pandas", "RDD") if node in plans]
 
     rows = mixed.collect()

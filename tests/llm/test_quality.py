@@ -11,13 +11,12 @@ from tests.llm.support import (
     assert_clashing_columns_survive,
     document,
     documents,
-    plan_of,
     prose,
     split_words,
     sql,
     with_clashing_columns,
 )
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, plan_of, rows_of
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 

@@ -47,7 +47,7 @@ def smallest_reachable(prints: dict[int, int]) -> dict[int, int]:
 
 
 def clustered_fingerprints() -> list[int]:
-    """Some spread at random, a dense cloud round one value, and many that share 44 bits."""
+    """Some spread at random, a dense cloud around one value, and many that share 44 bits."""
     draw = random.Random(0)
     centre = draw.getrandbits(64)
     values = {draw.getrandbits(64) for _ in range(200)} | {0, 1 << 63, ALL_BITS}
