@@ -74,8 +74,8 @@ def top_matches(
 
     Queries are rows of ``query_id`` and ``vector``, read as ``build_index`` reads its rows. A query
     never matches the vector with its own id, and ties go to the smaller ``vec_id``. Both sides are
-    cut into blocks by id, so a task's size depends neither on the tables nor on how many vectors
-    are equal.
+    cut into blocks by hash, so a task's size depends neither on the tables nor on how many vectors
+    or ids are equal.
     """
     queries, n_queries, _, longest = _usable(queries, "query_id")
     radius, pivots = index.radius, index.pivots
@@ -86,7 +86,7 @@ def top_matches(
 
     def in_cells(side: DataFrame, key: str, own: str, n_own: int, other: str, n_other: int):
         return (
-            side.withColumn(own, F.pmod(F.xxhash64(key), F.lit(n_own)).cast("int"))
+            side.withColumn(own, F.pmod(F.xxhash64(key, "vector"), F.lit(n_own)).cast("int"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
             .groupBy("block", "query_block")
         )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.llm.jobs import SOURCE_WEIGHTS, tokenizer_file, with_checksums
-from clipyard.llm.language import identify_languages, train_text_model
+from clipyard.llm.language import UNDETERMINED, identify_languages, train_text_model
 from clipyard.llm.mixing import cycling_weights, plan_mixture, take_copies
 from clipyard.llm.packing import pack_documents
 from clipyard.llm.quality import apply_quality_rules
@@ -25,13 +25,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that are clearly in one of the corpus's languages, with ``lang`` set to it.
+    """The documents that are clearly in one of the corpus's languages; it fills a null ``lang``.
 
-    The languages are learnt from the labelled documents in ``sf_dir``.
+    The languages are learnt from the labelled documents in ``sf_dir``. If there are none, nothing
+    can be judged and every document stays.
     """
     model = train_text_model(read_documents(spark, sf_dir))
-    identified = identify_languages(docs, model, host=F.col("source")).where("kept")
-    return identified.withColumn("lang", F.col("language")).select(*DOCUMENT_COLUMNS)
+    if model.languages != (UNDETERMINED,):
+        identified = identify_languages(docs, model, host=F.col("source")).where("kept")
+        docs = identified.withColumn("lang", F.coalesce("lang", "language"))
+    return docs.select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -52,6 +52,14 @@ def test_every_stage_takes_odd_rows(spark, corpus_dir, stage):
     assert {20, None} <= ids <= {row[0] for row in ODD_DOCUMENTS}
 
 
+def test_a_missing_language_is_filled_in_if_the_corpus_has_any_labels(spark, corpus_dir, tmp_path):
+    docs = documents(spark, [document(1, prose(1), lang=None)])
+    docs.write.parquet(str(tmp_path / "unlabelled" / "documents.parquet"))
+    for folder, lang in [(corpus_dir, "en"), (str(tmp_path / "unlabelled"), None)]:
+        (kept,) = corpus_pipeline.keep_known_languages(spark, docs, folder).collect()
+        assert kept.lang == lang
+
+
 def test_no_documents_give_no_sequences(spark, corpus_dir):
     assert outputs_of_stages(spark, documents(spark, []), corpus_dir) == [[]] * 5
 
