@@ -16,6 +16,9 @@ from clipyard.sources.scratch import materialize, materialize_and_measure
 # Levels of a breadth-first search that run as one Spark query before the lineage is cut.
 _LEVELS_PER_PASS = 4
 
+# Rewriting the arcs of a search pays once this share of their nodes is done with.
+_SHRINK_SHARE = 0.25
+
 # How many steps away a node looks for one to merge into.
 _CONTRACTION_RADIUS = 4
 
@@ -119,9 +122,11 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``via`` is the lowest neighbour that is one step nearer, and null for a source. The search is
     breadth-first. Neighbours of a level can only be new or lie in that level or the one before, so
-    a pass carries just the last two levels along and not all that has been visited.
+    a pass carries just the last two levels along and not all that has been visited. Once a pass has
+    left much of the graph behind, those arcs are dropped, so the long tail joins only the rest.
     """
-    arcs = materialize(_with_loops(edges).distinct())
+    n_nodes = F.count_if(F.col("node") == F.col("neighbour"))
+    arcs, left = materialize_and_measure(_with_loops(edges).distinct(), nodes=n_nodes)
     recent = sources.select(
         "node", F.lit(0).alias("distance"), F.lit(None).cast("bigint").alias("via")
     )
@@ -130,13 +135,17 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
         end = start + _LEVELS_PER_PASS
         for level in range(start, end):
             recent = _visit_neighbours(recent, arcs, level)
+        is_behind = F.col("distance") < end - 1
         recent, counts = materialize_and_measure(
-            recent, frontier=F.count_if(F.col("distance") == end)
+            recent, frontier=F.count_if(F.col("distance") == end), behind=F.count_if(is_behind)
         )
         found.append(recent.where(F.col("distance") > start))
         if counts["frontier"] == 0:
             return union_all(found)
-        recent = recent.where(F.col("distance") >= end - 1)
+        if counts["behind"] >= _SHRINK_SHARE * left["nodes"]:
+            ahead = splittable_join(arcs, recent.where(is_behind).select("node"), "node", "anti")
+            arcs, left = materialize_and_measure(ahead, nodes=n_nodes)
+        recent = recent.where(~is_behind)
 
 
 def _visit_neighbours(recent: DataFrame, arcs: DataFrame, level: int) -> DataFrame:
