@@ -32,6 +32,8 @@ _NESTED_WEIGHT = 0.3
 _CONSTANT_WEIGHT = 0.001
 # An element that calls itself an article, or has a title, counts this many times.
 _ARTICLE_WEIGHT = 2.0
+# A sibling of the same name goes on with the article if it has this share of as much prose.
+_PART_SHARE = 0.3
 _MAX_LINKED_SHARE = 0.7
 # Constant text belongs to the template if at least this share of the host's pages have it.
 _TEMPLATE_SHARE = 0.2
@@ -173,7 +175,9 @@ class _Reading:
 
     def _recurs(self, term: Term) -> bool:
         """Whether it is one of several like it, as a section or a row is."""
-        return term.count > self._parents[term].count
+        parent, least = self._parents[term], _PART_SHARE * self._score(term)
+        parts = [t for t in parent.children if t.label == term.label and self._score(t) > least]
+        return term.count > parent.count or (len(parts) > 1 and term.label not in ("div", "td"))
 
     def _is_template(self, slot: Term) -> bool:
         return len(slot.witnesses) >= N_WITNESSES and slot.count >= self._template_count

@@ -113,6 +113,7 @@ def test_sections_tables_and_paragraphs_that_are_boxes_stay_in_the_article(frame
         "<div class=a><h1>{}</h1><div class=b>{}</div><div class=b>{}</div><p>{}</div>",
         "<article><section class=s><h2>{}</h2><p>{}</section><section class=s><h2>{}</h2><p>{}",
         "<main><p>{}<div class=t><table><tr><th>{}<tr><td>{}</table></div><ul><li>{}</ul></main>",
+        "<div class=a><div class=b><h2>{}</h2><p>{}</div><div class=b><p>{}<p>{}</div></div>",
         "<div class=a>{}<br><br>{}<br>{}<figure><img><figcaption>{}</figure></div>",
     ]
     made = []
