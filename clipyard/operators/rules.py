@@ -180,7 +180,9 @@ def enforce_constraints(
         keys["duplicate"] = [F.col(name) for name in table.primary_key]
     judged = reject_orphans(rows, table, parents)
     for message, key in keys.items():
-        judged = reject_repeats(judged, key, order, message, contested_keys(rows, key))
+        # For a table that is small itself, the extra pass would cost more than it saves.
+        contested = None if will_be_broadcast(rows) else contested_keys(rows, key)
+        judged = reject_repeats(judged, key, order, message, contested)
     return judged
 
 

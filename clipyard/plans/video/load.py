@@ -19,7 +19,7 @@ from clipyard.schema.tables import (
     VIDEO_CATEGORY_LINKS,
     VIDEO_COMMENTS,
 )
-from clipyard.session import run_concurrently
+from clipyard.session import run_concurrently, side_by_side
 from clipyard.sources.catalog import publish_tables
 from clipyard.sources.raw import read_table
 from clipyard.sources.runs import resumable
@@ -63,30 +63,41 @@ def load_tables(store: TableStore, data_dir: str, tables: Sequence[Table]) -> No
                 _load_side_by_side(step, data_dir, generation)
 
 
-@resumable
-def video_db_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str = "video_db"
-) -> DataFrame:
-    """Load the site's nine tables into a fresh namespace, quarantining the rows that break a rule.
-
-    Required columns, keys and references are enforced. Values beyond their limits are loaded, but
-    listed in ``value_warnings``. Returns the rows read, loaded and rejected per table.
-    """
-    store = TableStore(spark, out_dir)
-    load_tables(store, data_dir, SITE_TABLES)
-    warnings = union_all(
+def _value_warnings(store: TableStore) -> DataFrame:
+    return union_all(
         bad_values(store.read(table.name), table, check_json=True)
         for table in SITE_TABLES
         if table.length_limits
     )
-    store.save("check-values", {VALUE_WARNINGS: warnings})
-    publish_tables(store, namespace, [table.name for table in SITE_TABLES])
+
+
+def _row_counts(store: TableStore, data_dir: str) -> DataFrame:
     return count_by_table(
         (table.name, measure, rows)
         for table in SITE_TABLES
         for measure, rows in (
-            ("n_read", read_table(spark, data_dir, table)),
+            ("n_read", read_table(store.spark, data_dir, table)),
             ("n_loaded", store.read(table.name)),
             ("n_rejected", store.read(quarantine_of(table.name))),
         )
     )
+
+
+@resumable
+def video_db_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str = "video_db"
+) -> DataFrame:
+    """Load the site's nine tables into a fresh namespace, quarantining the rows that break a rule.
+
+    Required columns, keys and references are enforced. Values beyond their limits are loaded, but
+    listed in ``value_warnings``. Returns the rows read, loaded and rejected per table.
+    """
+    store = TableStore(spark, out_dir)
+    load_tables(store, data_dir, SITE_TABLES)
+    *_, counts = side_by_side(
+        spark,
+        lambda: store.save("check-values", {VALUE_WARNINGS: _value_warnings(store)}),
+        lambda: publish_tables(store, namespace, [table.name for table in SITE_TABLES]),
+        lambda: _row_counts(store, data_dir),
+    )
+    return counts
