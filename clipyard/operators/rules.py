@@ -26,7 +26,7 @@ from clipyard.errors import (
 from clipyard.functions.logic import all_of, all_present, any_of
 from clipyard.functions.text import comparison_key, is_longer_than
 from clipyard.operators.changes import update_where
-from clipyard.operators.lookups import flag_known
+from clipyard.operators.lookups import flag_known, keep_known
 from clipyard.operators.numbering import Order
 from clipyard.operators.skew import flag_repeats, splittable_join, will_be_broadcast
 from clipyard.operators.violations import missing_parents
@@ -146,7 +146,9 @@ def stored_keys(rows: DataFrame, key: Sequence[str], stored: DataFrame) -> DataF
 
     A small batch is broadcast for this, and the large table is only scanned.
     """
-    return stored.select(*key).join(rows.select(*key).distinct(), list(key), "semi").distinct()
+    packed = F.struct(*key).alias("id")
+    held, asked = (side.where(all_present(*key)).select(packed) for side in (stored, rows))
+    return keep_known(held, "id", asked.distinct()).select("id.*").distinct()
 
 
 def reject_taken(rows: DataFrame, taken: DataFrame) -> DataFrame:
