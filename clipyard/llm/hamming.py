@@ -76,12 +76,16 @@ def _verify(probes: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def _split_buckets(entries: DataFrame, masks: Sequence[int], distance: int) -> DataFrame:
-    """Copy each entry to ``distance + 1`` finer buckets, of which a close pair shares one."""
+    """Copy each entry to ``distance + 1`` finer buckets, of which a close pair shares one.
+
+    The masks are few, so a shuffle by them would fill few tasks. Their number is bounded by the
+    distance and the depth of splitting, whatever the number of rows, so they are broadcast.
+    """
     slices = []
     for mask in masks:
         free = [bit for bit in range(64) if not mask >> bit & 1]
         slices += [(mask, _mask(free[first :: distance + 1])) for first in range(distance + 1)]
-    slices = inline_rows(entries.sparkSession, slices, "mask bigint, slice bigint")
+    slices = F.broadcast(inline_rows(entries.sparkSession, slices, "mask bigint, slice bigint"))
     finer = {"mask": F.expr("mask | slice"), "value": F.expr("value | (fingerprint & slice)")}
     return materialize(entries.join(slices, "mask").withColumns(finer).drop("slice").distinct())
 
