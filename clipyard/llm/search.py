@@ -15,15 +15,23 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clipyard.llm.arrays import as_lists, spread
 from clipyard.operators.numbering import top_rows
+from clipyard.operators.skew import splittable_join
+from clipyard.session import shuffle_partitions
 from clipyard.sources.scratch import materialize, materialize_and_measure
 
-# Bounds are loosened by this distance, which is well above the rounding error of the table.
-_SLACK = 1e-5
+# The table counts distances, which are at most 2, in steps that fit 16 bits. Rounding changes the
+# difference of two by up to one step, and bounds are loosened by twice that.
+_STEPS = 16_000
+_SLACK = 2 / _STEPS
+
+# A block holds at most about this many numbers, and is not cut below this many rows for more tasks.
+_BLOCK_VALUES = 2**21
+_MIN_BLOCK_ROWS = 8192
 
 _MATCHES = "query_id bigint, vec_id bigint, score bigint"
 
@@ -55,7 +63,7 @@ def build_index(vectors: DataFrame, n_pivots: int = 32, sample_rows: int = 1024)
     sample = rows.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()["vector"]
     pivots = _far_apart(_on_sphere(_matrix(sample, width), radius), n_pivots)
 
-    @F.arrow_udf("array<float>")
+    @F.arrow_udf("array<smallint>")
     def to_pivots(vector: pa.Array) -> pa.Array:
         return as_lists(_distances(_on_sphere(_matrix(vector, width), radius), pivots))
 
@@ -67,41 +75,67 @@ def top_matches(
     index: PivotIndex,
     queries: DataFrame,
     k: int = 10,
-    block_rows: int = 8192,
-    query_block_rows: int = 4096,
+    block_rows: int | None = None,
+    query_block_rows: int | None = None,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best matches of each query.
 
     Queries are rows of ``query_id`` and ``vector``, read as ``build_index`` reads its rows. A query
     never matches the vector with its own id, and ties go to the smaller ``vec_id``. Both sides are
-    cut into blocks by hash, so a task's size depends neither on the tables nor on how many vectors
-    or ids are equal.
+    cut into blocks by hash, by default of a bounded number of components. So a task's size depends
+    neither on the tables nor on how many vectors or ids are equal.
+
+    Of many blocks, the square root are searched first. The k-th score found there is a floor for
+    all the others, which neither score what cannot reach it nor return what does not.
     """
+    if k < 1:
+        raise ValueError("At least one match must be asked for")
     queries, n_queries, _, longest = _usable(queries, "query_id")
     radius, pivots = index.radius, index.pivots
     if radius * longest >= 2**63:
         raise ValueError("These vectors are too long for their scores to fit in 64 bits")
-    n_blocks = max(1, math.ceil(index.n_rows / block_rows))
-    n_query_blocks = max(1, math.ceil(n_queries / query_block_rows))
-
-    def in_cells(side: DataFrame, key: str, own: str, n_own: int, other: str, n_other: int):
-        return (
-            side.withColumn(own, F.pmod(F.xxhash64(key, "vector"), F.lit(n_own)).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-            .groupBy("block", "query_block")
-        )
+    n_tasks, width = shuffle_partitions(queries.sparkSession), pivots.shape[1]
+    task_share = max(_MIN_BLOCK_ROWS, math.ceil(index.n_rows / n_tasks))
+    n_blocks = _n_blocks(index.n_rows, block_rows or min(task_share, _BLOCK_VALUES / width))
+    n_query_blocks = _n_blocks(n_queries, query_block_rows or _BLOCK_VALUES / (width + k))
 
     def search_cell(candidates: pa.Table, asked: pa.Table) -> pa.Table:
         return _search_block(candidates, asked, pivots, radius, k)
 
-    found = (
-        in_cells(index.rows, "vec_id", "block", n_blocks, "query_block", n_query_blocks)
-        .cogroup(in_cells(queries, "query_id", "query_block", n_query_blocks, "block", n_blocks))
-        .applyInArrow(search_cell, _MATCHES)
-    )
-    return top_rows(found, "query_id", [F.desc("score"), "vec_id"], k).select(
-        "query_id", F.col("position").cast("int").alias("rank"), "vec_id", "score"
-    )
+    def search(blocks: range, asked: DataFrame) -> DataFrame:
+        candidates = index.rows.withColumn("block", _block_of("vec_id", n_blocks))
+        candidates = candidates.where(F.col("block").between(blocks[0], blocks[-1]))
+        asked = asked.withColumn("query_block", _block_of("query_id", n_query_blocks))
+        cells = _copied_to(candidates, "query_block", range(n_query_blocks))
+        return cells.cogroup(_copied_to(asked, "block", blocks)).applyInArrow(search_cell, _MATCHES)
+
+    def best(found: DataFrame) -> DataFrame:
+        return top_rows(found, "query_id", [F.desc("score"), "vec_id"], k).select(
+            "query_id", F.col("position").cast("int").alias("rank"), "vec_id", "score"
+        )
+
+    n_first = min(n_blocks, max(math.isqrt(n_blocks), math.ceil(n_tasks / n_query_blocks)))
+    first = best(search(range(n_first), queries.withColumn("floor", F.lit(None).cast("bigint"))))
+    if n_first == n_blocks:
+        return first
+    first = materialize(first)
+    floors = first.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
+    rest = search(range(n_first, n_blocks), splittable_join(queries, floors, "query_id", "left"))
+    return best(rest.unionByName(first.drop("rank")))
+
+
+def _n_blocks(n_rows: int, block_rows: float) -> int:
+    return max(1, math.ceil(n_rows / block_rows))
+
+
+def _block_of(key: str, n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key, "vector"), F.lit(n_blocks)).cast("int")
+
+
+def _copied_to(side: DataFrame, name: str, blocks: range) -> GroupedData:
+    """One side of the search in cells, with a copy for each of the other side's ``blocks``."""
+    numbers = F.sequence(F.lit(blocks[0]), F.lit(blocks[-1]))
+    return side.withColumn(name, F.explode(numbers)).groupBy("block", "query_block")
 
 
 def _usable(rows: DataFrame, key: str) -> tuple[DataFrame, int, int, float]:
@@ -133,7 +167,7 @@ def _on_sphere(vectors: np.ndarray, radius: float | np.ndarray) -> np.ndarray:
 
 
 def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(0, 2 - 2 * points @ pivots.T)).astype(np.float32)
+    return np.rint(_STEPS * np.sqrt(np.maximum(0, 2 - 2 * points @ pivots.T))).astype(np.int16)
 
 
 def _far_apart(points: np.ndarray, count: int) -> np.ndarray:
@@ -148,36 +182,50 @@ def _far_apart(points: np.ndarray, count: int) -> np.ndarray:
 def _search_block(
     candidates: pa.Table, queries: pa.Table, pivots: np.ndarray, radius: float, k: int
 ) -> pa.Table:
-    """The ``k`` best of one block of candidates for each query."""
+    """The ``k`` best of one block of candidates for each query, if they reach its ``floor``."""
     width = pivots.shape[1] - 1
     ids, vectors = candidates["vec_id"].to_numpy(), _matrix(candidates["vector"], width)
     distances = pc.list_flatten(candidates["distances"]).to_numpy()
     by_pivot = np.ascontiguousarray(distances.reshape(len(ids), len(pivots)).T)
-    asked = _matrix(queries["vector"], width)
+    query_ids, asked = queries["query_id"].to_numpy(), _matrix(queries["vector"], width)
+    floors = queries["floor"].fill_null(np.iinfo(np.int64).min).to_numpy()
     norms = np.linalg.norm(asked, axis=1)
     to_pivots = _distances(_on_sphere(asked, np.maximum(norms, 1)[:, None]), pivots)
-
-    found = [np.empty((3, 0), np.int64)]
-    for query_id, query, norm, own in zip(queries["query_id"].to_numpy(), asked, norms, to_pivots):
-        at_least = np.abs(by_pivot - own[:, None]).max(axis=0, initial=0).astype(np.float64)
-        ceilings = radius * norm * (1 + _SLACK - np.square(np.maximum(at_least - _SLACK, 0)) / 2)
-        order = np.argsort(at_least)
-        order = order[ids[order] != query_id]
-        scores = score_until_settled(vectors, query, order, ceilings, k)
+    exact = _exact_type(radius * norms.max(initial=1))
+    vectors, asked = vectors.astype(exact), asked.astype(exact)
+    # The highest cosine that each lower bound on the distance leaves possible.
+    cosines = 1 + _SLACK - np.square(np.maximum(np.arange(2**15) / _STEPS - _SLACK, 0)) / 2
+
+    found, gaps = [np.empty((3, 0), np.int64)], np.empty_like(by_pivot)
+    for query_id, query, norm, own, floor in zip(query_ids, asked, norms, to_pivots, floors):
+        np.subtract(by_pivot, own[:, None], out=gaps)
+        at_least = np.abs(gaps, out=gaps).max(axis=0, initial=0)
+        ceilings = radius * norm * cosines.take(at_least)
+        order = np.flatnonzero((ceilings >= floor) & (ids != query_id))
+        order = order[np.argsort(at_least[order], kind="stable")]
+        scores = score_until_settled(vectors, query, order, ceilings, k).astype(np.int64)
         best = _best(scores, ids[order[: len(scores)]], k)
+        best = best[scores[best] >= floor]
         found.append(np.stack([np.full(len(best), query_id), ids[order[best]], scores[best]]))
     return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
 
 
+def _exact_type(norm_product: float) -> type:
+    """The fastest type that adds up an inner product exactly. No partial sum exceeds the norms'."""
+    if norm_product < 2**23:
+        return np.float32
+    return np.float64 if norm_product < 2**52 else np.int64
+
+
 def score_until_settled(
     vectors: np.ndarray, query: np.ndarray, order: np.ndarray, ceilings: np.ndarray, k: int
 ) -> np.ndarray:
     """Scores of the first candidates in ``order``, until the next cannot even tie with the k-th."""
-    scores = vectors[order[: 4 * k]] @ query
+    scores = vectors.take(order[: 4 * k], axis=0) @ query
     while (done := len(scores)) < len(order):
         if ceilings[order[done]] < np.partition(scores, -k)[-k]:
             break
-        scores = np.concatenate([scores, vectors[order[done : 2 * done]] @ query])
+        scores = np.concatenate([scores, vectors.take(order[done : 2 * done], axis=0) @ query])
     return scores
 
 

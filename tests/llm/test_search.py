@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +53,7 @@ def test_the_bounds_spare_most_candidates_of_clustered_vectors(frame, monkeypatc
     index = build_index(frame(VECTORS, *vectors.items()))
     candidates = index.rows.orderBy("vec_id").toArrow()
     queries = candidates[:20].rename_columns({"vec_id": "query_id"})
+    queries = queries.append_column("floor", pa.nulls(20, pa.int64()))
 
     scored, score = [], search.score_until_settled
     monkeypatch.setattr(
@@ -62,6 +64,30 @@ def test_the_bounds_spare_most_candidates_of_clustered_vectors(frame, monkeypatc
     assert found["vec_id"].to_pylist() == [row[2] for row in brute_force(vectors, range(20), 10)]
 
 
+@pytest.mark.parametrize("k", [2, 150])
+def test_the_floor_from_the_first_blocks_loses_no_match_and_no_tie(frame, k):
+    vectors = dict(enumerate(np.random.default_rng(2).integers(-2, 3, (240, 3)).tolist()))
+    index = build_index(frame(VECTORS, *vectors.items()), 6)
+    queries = index.rows.where("vec_id % 20 = 0").withColumnRenamed("vec_id", "query_id")
+    found = top_matches(index, queries, k, block_rows=6)
+    assert rows_of(found) == brute_force(vectors, range(0, 240, 20), k)
+
+
+def test_a_block_returns_only_what_reaches_the_floor(frame):
+    index = build_index(frame(VECTORS, *((number, [number, 1]) for number in range(1, 50))))
+    query = pa.table({"query_id": [0], "vector": [[1, 0]], "floor": [47]})
+    found = search._search_block(index.rows.toArrow(), query, index.pivots, index.radius, 10)
+    assert sorted(found["score"].to_pylist()) == [47, 48, 49]
+
+
+@pytest.mark.parametrize("magnitude", [2**10, 2**13, 2**25, 2**29])
+def test_scores_that_differ_in_their_last_digit_are_told_apart(frame, magnitude):
+    vectors = {number: [magnitude + 1, magnitude - 1, number] for number in range(1, 60)}
+    index = build_index(frame(VECTORS, *vectors.items()))
+    found = top_matches(index, frame("query_id bigint, vector array<bigint>", (1, vectors[1])))
+    assert rows_of(found) == brute_force(vectors, [1], 10)
+
+
 @pytest.mark.parametrize("n_rows", [0, 1, 3])
 def test_fewer_candidates_than_asked_for_are_all_returned(frame, n_rows):
     index = build_index(frame(VECTORS, *((number, [number, 1]) for number in range(n_rows))))
