@@ -8,14 +8,16 @@ furniture are left out.
 """
 
 import math
+import re
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.llm.frames import carry, unpack
-from clipyard.llm.markup import FURNITURE, HEADINGS, PROSE, SUSPECT, Tokenizer
+from clipyard.llm.markup import FURNITURE, HEADINGS, MAIN_TAGS, PLAIN, PROSE, SUSPECT, Tokenizer
 from clipyard.llm.text import host_of, utf8
 from clipyard.llm.wrappers import N_WITNESSES, SLOT, Term, align, generalize, prune, wrap_page
 from clipyard.operators.skew import splittable_join
@@ -42,6 +44,12 @@ _ASIDE_SHARE = 0.15
 # The name or date that heads a comment is shorter than this, on average.
 _BYLINE_CHARS = 40
 
+# Labels of elements that may wrap a page's content, and of small boxes that belong to an article.
+_SHELL_LABEL = re.compile("^form|article|content|entry|layout|main|page|post|story", re.IGNORECASE)
+_PART_LABEL = re.compile(
+    r"[._-](abstract|caption|intro|lead|lede|paragraph|quote|standfirst|subtitle|summary)$"
+)
+
 
 def infer_wrappers(pages: DataFrame, max_terms: int = 2000) -> DataFrame:
     """Each ``host`` with the ``wrapper``, as JSON, that all its pages were aligned into.
@@ -137,6 +145,23 @@ def _merge(terms: Iterable[tuple[str, Term]], max_terms: int) -> Iterator[pa.Rec
         yield drain()
 
 
+def _plain_within(term: Term) -> Iterator[Term]:
+    """All inside an element that is neither furniture nor named like it, nor lies in such."""
+    for child in term.children:
+        if child.role == PLAIN:
+            yield child
+            yield from _plain_within(child)
+
+
+def _is_link(slot: Term) -> bool:
+    return slot.linked_chars > _MAX_LINKED_SHARE * slot.chars
+
+
+def _is_headed_prose(term: Term) -> bool:
+    paragraphs = sum(child.count for child in term.children if child.tag == "p")
+    return paragraphs > term.count and any(child.tag in HEADINGS for child in term.children)
+
+
 class _Reading:
     """One page, seen through the wrapper of its host."""
 
@@ -161,7 +186,19 @@ class _Reading:
                 region = outer
         region = next((term for term in lineage if term.tag == "article"), region)
         blocks = set(self._content(region, set(lineage)))
-        return sorted(blocks | set(self._title(region, min(blocks, default=0))))
+        first_block = min(blocks, default=0)
+        for title in self._title(region, first_block):
+            blocks |= {title, *(at for at in self._lead(region) if title < at < first_block)}
+        return sorted(blocks)
+
+    @cached_property
+    def _page_chars(self) -> int:
+        return sum(term.chars for term in self._page.walk())
+
+    @cached_property
+    def _has_plain_content(self) -> bool:
+        plain = _plain_within(self._page)
+        return any(t.tag in MAIN_TAGS or (t.label == SLOT and not _is_link(t)) for t in plain)
 
     def _match(self, term: Term, usual: Term) -> None:
         self._usual[term] = usual
@@ -186,12 +223,20 @@ class _Reading:
         """A name alone does not condemn an element that has the page's main content inside."""
         if term.role != SUSPECT:
             return term.role == FURNITURE
+        if self._is_shell(term):
+            return False
         inside = list(term.walk())
         tags = {inner.tag for inner in inside}
         if "main" in tags or "h1" not in tags:
             return "main" not in tags
-        own, total = (sum(t.chars for t in terms) for terms in (inside, self._page.walk()))
-        return term.tag == "header" or ("article" not in tags and 2 * own < total)
+        is_minor = 2 * sum(inner.chars for inner in inside) < self._page_chars
+        return term.tag == "header" or ("article" not in tags and is_minor)
+
+    def _is_shell(self, term: Term) -> bool:
+        """Whether it wraps the article of a page that would otherwise have no text at all."""
+        if self._has_plain_content or not _SHELL_LABEL.search(term.label):
+            return False
+        return any(map(_is_headed_prose, [term] if term.tag == "article" else _plain_within(term)))
 
     def _outside_furniture(self, term: Term) -> Iterator[Term]:
         if not self._is_furniture(term):
@@ -222,8 +267,7 @@ class _Reading:
         for child in term.children:
             if child.label == SLOT:
                 usual = self._usual[child]
-                is_link = usual.linked_chars > _MAX_LINKED_SHARE * usual.chars
-                if not self._is_template(usual) and (term.tag in HEADINGS or not is_link):
+                if not self._is_template(usual) and (term.tag in HEADINGS or not _is_link(usual)):
                     yield from child.blocks
             elif child in lineage or not (self._is_furniture(child) or self._is_insert(child)):
                 yield from self._content(child, lineage)
@@ -244,6 +288,8 @@ class _Reading:
         slots = [inner for inner in inside if inner.label == SLOT]
         if not slots or self._is_template(slots[0]):
             return bool(slots)
+        if _PART_LABEL.search(term.label):
+            return False
         if usual.children == slots:
             paragraphs = sum(self._prose_in(child) for child in around.children if child.tag == "p")
             return slots[0].chars < _ASIDE_SHARE * paragraphs
@@ -252,6 +298,15 @@ class _Reading:
         has_byline = len(slots) > 1 and slots[0].chars < _BYLINE_CHARS * slots[0].count
         return usual.count > around.count and has_byline and not is_headed
 
+    def _lead(self, region: Term) -> Iterator[int]:
+        """The paragraphs beside the article's body, in a box that holds both it and its title."""
+        around = self._parents.get(region, self._page)
+        is_titled = any(child.tag == "h1" for child in around.children)
+        if is_titled and around is not self._page and region.tag not in MAIN_TAGS:
+            for child in around.children:
+                if child.tag == "p" and child.role == PLAIN:
+                    yield from self._content(child, set())
+
     def _title(self, region: Term, first_block: int) -> list[int]:
         """The last title before an article that has none inside. In furniture, it has to vary."""
         if any(term.tag == "h1" for term in region.walk()):

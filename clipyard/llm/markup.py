@@ -5,6 +5,7 @@ read, in time proportional to its length.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -38,15 +39,20 @@ _ENDS = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
 }
+# Where a page forgets to end one of these, the start of its main content does.
+_PREAMBLES = frozenset("nav header menu".split())
+MAIN_TAGS = frozenset("article main".split())
 
 # Words in a class, id or role that name adverts, and other furniture.
-_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
+_ADVERT_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising promo promotion sponsor sponsored".split()
+)
 _FURNITURE_WORDS = _ADVERT_WORDS | set(
     """
     nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar search
     header masthead banner footer contentinfo copyright legal
     sidebar side aside complementary widget related recommended trending popular tags
-    cookie cookies consent gdpr notice alert popup modal paywall
+    cookie cookies consent gdpr notice disclaimer alert alertdialog dialog popup modal paywall
     newsletter subscribe signup login share sharing social
     comment comments reply replies respond discussion
     """.split()
@@ -68,6 +74,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A final slash that is not the end of an unquoted value.
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])[^\s="']*/$""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DIGITS = re.compile(r"\d+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -88,7 +96,9 @@ class Tokenizer:
         parts = _MARKUP.split(html)
         texts, linked = [parts[0]], 0
         open_tags: list[str] = []
-        in_link, muted_tag, muted_depth = False, None, 0
+        unclosed = _unclosed(parts[2::5], parts[3::5])
+        # Inline furniture mutes the text in it. It began within so many block-level elements.
+        in_link, muted_tag, muted_depth, muted_within = False, None, 0, 0
         for closing, tag, attributes, text in zip(*(parts[at::5] for at in range(2, 6))):
             tag = tag and tag.lower()
             if tag in _BLOCKS or tag in _BREAKS:
@@ -96,17 +106,21 @@ class Tokenizer:
                     yield TEXT, block, min(linked, len(block))
                 texts, linked = [], 0
                 if tag in _BLOCKS:
-                    n_ended = _n_ended(open_tags, tag, bool(closing))
+                    n_ended = _n_ended(open_tags, tag, bool(closing), unclosed)
                     for _ in range(n_ended):
                         yield CLOSE, open_tags.pop(), None
+                    if muted_tag in unclosed or (closing and len(open_tags) < muted_within):
+                        muted_depth = 0
+                    muted_within = min(muted_within, len(open_tags))
                     if not closing and len(open_tags) < _MAX_DEPTH:
                         open_tags.append(tag)
                         yield OPEN, *self._describe(tag, attributes)
-                    in_link, muted_tag, muted_depth = in_link and not n_ended, None, 0
+                    in_link = in_link and not n_ended
             elif muted_depth:
                 muted_depth += (tag == muted_tag) * (-1 if closing else 1)
             elif tag and not closing and self._describe(tag, attributes)[1] == FURNITURE:
-                muted_tag, muted_depth = tag, int(tag not in _VOID and attributes[-1:] != "/")
+                if tag not in _VOID and not _SELF_CLOSING.search(attributes):
+                    muted_tag, muted_depth, muted_within = tag, 1, len(open_tags)
             elif tag == "a":
                 in_link = not closing and "href" in attributes.lower()
             if text and not muted_depth:
@@ -132,8 +146,19 @@ def _block(text: str) -> str:
     return " ".join(text.split())
 
 
-def _n_ended(open_tags: list[str], tag: str, closing: bool) -> int:
+def _unclosed(slashes: list[str | None], tags: list[str | None]) -> set[str]:
+    """The kinds of element that a page starts more often than it ends."""
+    surplus: dict[str, int] = {}
+    for (closing, tag), n in Counter(zip(slashes, tags)).items():
+        if tag:
+            surplus[tag.lower()] = surplus.get(tag.lower(), 0) + (-n if closing else n)
+    return {tag for tag, n in surplus.items() if n > 0}
+
+
+def _n_ended(open_tags: list[str], tag: str, closing: bool, unclosed: set[str]) -> int:
     """How many of the innermost open elements a block-level tag ends."""
+    if tag in MAIN_TAGS and not closing and (forgotten := _PREAMBLES & unclosed & {*open_tags}):
+        return len(open_tags) - min(map(open_tags.index, forgotten))
     if closing or tag in _ENDS:
         ended, scope = ((tag,), ()) if closing else _ENDS[tag]
         for depth, inner in enumerate(reversed(open_tags), start=1):
@@ -146,6 +171,9 @@ def _n_ended(open_tags: list[str], tag: str, closing: bool) -> int:
 
 def _label_and_role(tag: str, attributes: str) -> tuple[str, int]:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    if tag in HEADINGS and not values.get("id", "").isalpha():
+        # Such an id is an anchor that spells the heading, and does not say what the element is.
+        values.pop("id", None)
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     names = [name for name in names if not name.startswith(_MODIFIERS)]
     label = f"{tag}.{_DIGITS.sub('', names[0])}" if names else tag

@@ -125,6 +125,35 @@ def test_sections_tables_and_paragraphs_that_are_boxes_stay_in_the_article(frame
         assert text == article, url
 
 
+@pytest.mark.parametrize("n_pages", [1, 6])
+def test_misleading_names_and_nesting_neither_lose_the_article_nor_add_to_it(frame, n_pages):
+    layouts = [
+        "<form id=all><div><a href=/>{x}</a></div><div class=a><h2>{}</h2><p>{}<p>{}<p>{}</form>",
+        "<div class=content-sidebar-wrap><div><h2>{}</h2><p>{}<p>{}<p>{}</div><div id=side>{x}",
+        "<article class='post comments-open'><h2>{}</h2><p>{}<p>{}<p>{}</article><footer>{x}",
+        "<article><h1>{}</h1><p>{}<h2 id=legal-history>{}</h2><p>{}<h2 id=comments>{x}",
+        "<article><h1>{}</h1><p>{}<div class=summary>{}</div><p>{}</article>",
+        "<div id=a><h1>{0}</h1><p>{2}<div class=b><p>{1}<p>{3}</div><p>{x}</div>",
+        "<article><h1>{}</h1><p>{}<p>{}<button><div>{x}</div></button><p>{}</article>",
+        "<article><h1>{}</h1><p>{}</p><video><p>{x}</p></video><p>{}<p>{}</article>",
+        "<article><h1>{}</h1><p>{}</p><a class=ad href=/><div>{x}</div></a><p>{}<p>{}</article>",
+        "<article><h1>{}</h1><label>{x}<p>{}<p>{}<p>{}</article>",
+        "<div role=dialog><p>" + "{x} " * 30 + "</div><div><h2>{}</h2><p>{}<p>{}<p>{}</div>",
+        "<nav><ul><li><a href=/>{x}</a></ul><article><h1>{}</h1><p>{}<p>{}<p>{}</article>",
+        "<header>{x}<article><h1>{}</h1><p>{}<p>{}<p>{}</article>",
+        "<nav><article>{x}</article></nav><article><h1>{}</h1><p>{}<p>{}<p>{}</article>",
+    ]
+    made = []
+    for seed, (host, layout) in enumerate(n_pages * list(enumerate(layouts))):
+        lengths = enumerate((5, 60, 8, 50, 9), start=10 * seed)
+        *blocks, other = (prose(*length).replace("\n", " ") for length in lengths)
+        page = layout.format(*blocks, x=other)
+        made.append((f"http://{host}.example.com", page, "\n".join(sorted(blocks, key=page.index))))
+    pages = frame("url string, html string, article string", *made)
+    for url, text, article in rows_of(extract_main_text(pages), "url", "text", "article"):
+        assert text == article, url
+
+
 def test_a_wrapper_that_is_missing_or_has_forgotten_terms_loses_no_text(frame):
     made = [
         ("http://example.com", *site_page(TEMPLATES[name], seed))
@@ -155,6 +184,9 @@ def test_odd_pages_have_a_defined_text(frame):
         "": "",
         "plain 1 < 2": "plain 1 < 2",
         "<nav>menu</nav><article> </article><footer>end</footer>": "",
+        "<div class=sidebar><div><h3>About</h3><p>one<p>two</div></div>": "",
+        "<form><h2>Sign in</h2><p>Name<p>Password</form>": "",
+        "<article></article><div class=post-comments><div><h4>Ann</h4><p>one<p>two": "",
         "<P>A&amp;amp;B &lt;i&gt; &#x1F600;&nbsp;\n\tC<i>d</i>": "A&amp;B <i> 😀 Cd",
         '<title>t</title><script>a="</p>"</script><!-- <p>x --><p title="a>b">one': "one",
         "<p>one<br>two": "one\ntwo",
