@@ -173,6 +173,7 @@ class _Reading:
         self._match(page, wrapper or page)
         self._template_count = _TEMPLATE_SHARE * self._usual[page].count
         self._prose: dict[Term, float] = {}
+        self._paragraphs: dict[Term, float] = {}
 
     def article(self) -> list[int]:
         """The numbers of the article's blocks, in page order."""
@@ -257,6 +258,12 @@ class _Reading:
             )
         return self._prose[usual]
 
+    def _paragraphs_in(self, usual: Term) -> float:
+        """The part of an element's prose that is in its own paragraphs."""
+        if usual not in self._paragraphs:
+            self._paragraphs[usual] = sum(self._prose_in(t) for t in usual.children if t.tag == "p")
+        return self._paragraphs[usual]
+
     def _score(self, term: Term) -> float:
         usual = self._usual[term]
         titled = term.tag == "article" or any(child.tag == "h1" for child in usual.children)
@@ -291,8 +298,7 @@ class _Reading:
         if _PART_LABEL.search(term.label):
             return False
         if usual.children == slots:
-            paragraphs = sum(self._prose_in(child) for child in around.children if child.tag == "p")
-            return slots[0].chars < _ASIDE_SHARE * paragraphs
+            return slots[0].chars < _ASIDE_SHARE * self._paragraphs_in(around)
         leading = inside[: inside.index(slots[0])]
         is_headed = any(inner.tag in HEADINGS or inner.tag == "table" for inner in leading)
         has_byline = len(slots) > 1 and slots[0].chars < _BYLINE_CHARS * slots[0].count
