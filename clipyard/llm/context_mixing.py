@@ -37,8 +37,10 @@ _RUN_WINDOWS = 2**19
 _COUNTED_WINDOWS = 2**21
 _MEMO_BITS = 22
 
-# The hash table is filled in blocks of this many bits of address, one block per group.
+# The hash table is filled in blocks of this many bits of address, one block per group. A large
+# corpus gives a block up to 256 rows for each of its slots.
 _BLOCK_BITS = 14
+_BLOCK_ROWS_AT_A_TIME = 2**15
 
 # A mixer learns from about this many windows, this many at a step.
 _LANE_WINDOWS = 2**19
@@ -141,8 +143,21 @@ def _bit_paths(byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (byte + 256) >> (8 - _BIT_POSITIONS), (byte >> (7 - _BIT_POSITIONS)) & 1
 
 
+def _fill_block(block: pa.Table) -> pa.Table:
+    """Count the 0s and 1s of a block's slots. A pair too large for two bytes keeps its ratio."""
+    block_size = 2**_BLOCK_BITS
+    counts = np.zeros(2 * block_size)
+    for rows in block.to_batches(_BLOCK_ROWS_AT_A_TIME):
+        nodes, bit = _bit_paths(rows["byte"].to_numpy())
+        cells = 2 * ((rows["home"].to_numpy() % block_size) ^ nodes) + bit
+        counts += np.bincount(cells.ravel(), np.tile(rows["n"].to_numpy(), 8), len(counts))
+    counts = counts.reshape(block_size, 2)
+    counts = np.ceil(counts * 255 / np.maximum(counts.max(axis=1, keepdims=True), 255))
+    return pa.table({"block": block["block"][:1], "slots": [counts.astype(np.uint8).tobytes()]})
+
+
 def _fill_table(windows: DataFrame, bits: int) -> np.ndarray:
-    """Count the 0s and 1s of every slot. A pair too large for two bytes keeps its ratio."""
+    """The hash table with ``2**bits`` slots, of which each task counts whole blocks."""
     block_size = 2**_BLOCK_BITS
 
     def per_predictor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,21 +166,13 @@ def _fill_table(windows: DataFrame, bits: int) -> np.ndarray:
             for home in _homes(seen.view(np.uint64), bits):
                 yield pa.record_batch({"home": home, "byte": seen & 255, "n": batch["n"]})
 
-    def fill_block(block: pa.Table) -> pa.Table:
-        nodes, bit = _bit_paths(block["byte"].to_numpy())
-        cells = 2 * ((block["home"].to_numpy() % block_size) ^ nodes) + bit
-        counts = np.bincount(cells.ravel(), np.tile(block["n"].to_numpy(), 8), 2 * block_size)
-        counts = counts.reshape(block_size, 2)
-        counts = np.ceil(counts * 255 / np.maximum(counts.max(axis=1, keepdims=True), 255))
-        return pa.table({"block": block["block"][:1], "slots": [counts.astype(np.uint8).tobytes()]})
-
     blocks = (
         windows.mapInArrow(per_predictor, "home bigint, byte bigint, n bigint")
         .groupBy("home", "byte")
         .agg(F.sum("n").alias("n"))
         .withColumn("block", F.shiftright("home", _BLOCK_BITS))
         .groupBy("block")
-        .applyInArrow(fill_block, "block bigint, slots binary")
+        .applyInArrow(_fill_block, "block bigint, slots binary")
     )
     table = np.zeros((2**bits // block_size, block_size), "<u2")
     for block, slots in blocks.collect():
