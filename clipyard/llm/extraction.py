@@ -49,6 +49,8 @@ _SHELL_LABEL = re.compile("^form|article|content|entry|layout|main|page|post|sto
 _PART_LABEL = re.compile(
     r"[._-](abstract|caption|intro|lead|lede|paragraph|quote|standfirst|subtitle|summary)$"
 )
+# Labels of an article's title on sites that keep h1 for their own name.
+_TITLE_LABEL = re.compile(r"h[23]\.((article|entry|post|story)[_-]*)?(title|headline)")
 
 
 def infer_wrappers(pages: DataFrame, max_terms: int = 2000) -> DataFrame:
@@ -279,8 +281,9 @@ class _Reading:
             elif child in lineage or not (self._is_furniture(child) or self._is_insert(child)):
                 yield from self._content(child, lineage)
             elif child.role == SUSPECT and "head" in child.label:
-                for heading in (inner for inner in child.walk() if inner.tag in HEADINGS):
-                    yield from self._content(heading, lineage)
+                for inner in child.walk():
+                    if inner.tag in HEADINGS or _PART_LABEL.search(inner.label):
+                        yield from self._content(inner, lineage)
 
     def _is_insert(self, term: Term) -> bool:
         """Whether a box in the article is built as adverts and readers' comments are.
@@ -318,7 +321,9 @@ class _Reading:
         if any(term.tag == "h1" for term in region.walk()):
             return []
         in_the_open = set(self._outside_furniture(self._page))
-        titles = (term for term in self._page.walk() if term.tag == "h1")
+        beside = self._parents.get(region, region).children
+        titles = [term for term in self._page.walk() if term.tag == "h1"]
+        titles += [term for term in beside if _TITLE_LABEL.fullmatch(term.label)]
         blocks = [
             at
             for title in titles

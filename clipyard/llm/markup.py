@@ -6,7 +6,8 @@ read, in time proportional to its length.
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache
 from html import unescape
 
 OPEN, CLOSE, TEXT = "open", "close", "text"
@@ -25,6 +26,7 @@ _LAYOUT_TAGS = frozenset(
     "div section article main center hgroup address details summary"
     " table thead tbody tfoot tr td th".split()
 )
+_TABLE_HEADS = frozenset("thead tr th".split())
 _BLOCKS = PROSE | _FURNITURE_TAGS | _SUSPECT_TAGS | _LAYOUT_TAGS
 _BREAKS = frozenset("br hr".split())
 _VOID = frozenset("area base col embed img input link meta source track wbr".split())
@@ -45,7 +47,10 @@ MAIN_TAGS = frozenset("article main".split())
 
 # Words in a class, id or role that name adverts, and other furniture.
 _ADVERT_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising promo promotion sponsor sponsored".split()
+    """
+    ad ads adsbygoogle advert adverts advertisement advertising promo promotion sponsor sponsored
+    werbung publicite publicidad
+    """.split()
 )
 _FURNITURE_WORDS = _ADVERT_WORDS | set(
     """
@@ -54,9 +59,27 @@ _FURNITURE_WORDS = _ADVERT_WORDS | set(
     sidebar side aside complementary widget related recommended trending popular tags
     cookie cookies consent gdpr notice disclaimer alert alertdialog dialog popup modal paywall
     newsletter subscribe signup login share sharing social
-    comment comments reply replies respond discussion
+    comment comments reply replies respond discussion kommentare commentaires comentarios
     """.split()
 )
+# Such a word may be run together with its place, its shape or another, as in "mainmenu".
+_FURNITURE_NAME = re.compile(
+    "(?:main|site|page|top|bottom|left|right|sub)?(?:{0}){{1,2}}"
+    "(?:area|bar|block|box|form|links|list|section|slot|wrapper)?".format(
+        "|".join(sorted(_FURNITURE_WORDS))
+    )
+)
+# Headings that announce readers' comments, and the beginnings of those over other furniture.
+_COMMENTS_HEADING = re.compile(
+    r"""(?:\d+\ )?(?:(?:reader|user)s?['’]?\ )?
+        (?:comments|kommentare|commentaires|comentarios)(?:\ ?\(\d+\))?:?
+      | \d+\ (?:comment|reply|replies|responses?)
+      | (?:add|leave|post)\ a\ (?:comment|reply)""",
+    re.IGNORECASE | re.VERBOSE,
+)
+_TEASER_HEADINGS = ("related", "recommended", "share this", "subscribe", "sponsored", "trending")
+# Before a paragraph of this length, such a heading is a counter under the title.
+_PARAGRAPH_CHARS = 100
 # Beginnings of class names that describe an element's state or topic instead of naming it.
 _MODIFIERS = ("has-", "with-", "no-", "is-", "tag-", "category-")
 
@@ -66,14 +89,17 @@ _REMEMBERED_TAGS = 4096
 
 _MARKUP = re.compile(
     r"""<(?:
-        (script|style|title|textarea|noscript|template|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+        (script|style|title|textarea|noscript|template|iframe)(?=[\s/>])(?![^<>]*/>)
+        .*?(?:</\1\s*>|\Z)
       | (/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)
-      | !--.*?(?:-->|\Z)
+      | !(?=--).*?(?:--!?>|\Z)
       | [!?][^>]*(?:>|\Z)
     )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_ID = re.compile(r"""\sid\s*=\s*(["']?)([^\s"']+)\1""", re.IGNORECASE)
+_LETTERS = re.compile(r"[^\W\d_]+")
 # A final slash that is not the end of an unquoted value.
 _SELF_CLOSING = re.compile(r"""(?:^|[\s"'])[^\s="']*/$""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -86,14 +112,19 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 class Tokenizer:
     """Turns pages into ``(OPEN, label, role)``, ``(TEXT, text, linked chars)`` and ``CLOSE``.
 
-    A label is an element's tag with its first class or its id, without digits.
+    A label is an element's tag with its first class or its id, without digits. The text of
+    controls, of inline adverts and under a heading such as "3 comments" is left out.
     """
 
     def __init__(self) -> None:
         self._described: dict[tuple[str, str], tuple[str, int]] = {}
 
     def tokens(self, html: str) -> Iterator[tuple]:
+        return _without_comments(self._all_tokens(html))
+
+    def _all_tokens(self, html: str) -> Iterator[tuple]:
         parts = _MARKUP.split(html)
+        topics = cache(lambda: _topics(parts[2::5], parts[3::5], parts[5::5]))
         texts, linked = [parts[0]], 0
         open_tags: list[str] = []
         unclosed = _unclosed(parts[2::5], parts[3::5])
@@ -114,7 +145,11 @@ class Tokenizer:
                     muted_within = min(muted_within, len(open_tags))
                     if not closing and len(open_tags) < _MAX_DEPTH:
                         open_tags.append(tag)
-                        yield OPEN, *self._describe(tag, attributes)
+                        label, role = self._describe(tag, attributes)
+                        anchor = role == SUSPECT and _ID.search(attributes)
+                        if anchor and _spelling(anchor[2]) in topics():
+                            label, role = self._describe(tag, attributes.replace(anchor[0], ""))
+                        yield OPEN, label, role
                     in_link = in_link and not n_ended
             elif muted_depth:
                 muted_depth += (tag == muted_tag) * (-1 if closing else 1)
@@ -146,6 +181,55 @@ def _block(text: str) -> str:
     return " ".join(text.split())
 
 
+def _spelling(text: str) -> tuple[str, ...]:
+    return tuple(_LETTERS.findall(text.lower()))
+
+
+def _topics(slashes: list[str | None], tags: list[str | None], texts: list[str]) -> set[tuple]:
+    """The words of each heading that announces no furniture. An id that spells one is an anchor."""
+    headings = (
+        _block(text).lower()
+        for closing, tag, text in zip(slashes, tags, texts)
+        if tag and not closing and tag.lower() in HEADINGS
+    )
+    return {
+        _spelling(heading)
+        for heading in headings
+        if not (_COMMENTS_HEADING.fullmatch(heading) or heading.startswith(_TEASER_HEADINGS))
+        and not _FURNITURE_NAME.fullmatch("".join(_spelling(heading)))
+    }
+
+
+def _without_comments(tokens: Iterable[tuple]) -> Iterator[tuple]:
+    """Drop the text from a heading that announces readers' comments, whatever their markup.
+
+    They end with the element around that heading, or at the next heading that ranks as high.
+    """
+    open_tags: list[str] = []
+    after_prose, heading, depth = False, None, 0
+    for token in tokens:
+        kind, value, linked = token
+        if kind == OPEN:
+            open_tags.append(tag := value.partition(".")[0])
+            if heading and tag in HEADINGS and tag <= heading:
+                heading = None
+            after_prose = after_prose and tag != "h1"
+        elif kind == CLOSE:
+            open_tags.pop()
+            if len(open_tags) < depth:
+                heading = None
+        elif heading:
+            continue
+        elif not open_tags or open_tags[-1] not in HEADINGS:
+            after_prose = after_prose or len(value) - linked >= _PARAGRAPH_CHARS
+        elif after_prose and _COMMENTS_HEADING.fullmatch(value):
+            heading, depth = open_tags[-1], len(open_tags) - 1
+            continue
+        else:
+            after_prose = False
+        yield token
+
+
 def _unclosed(slashes: list[str | None], tags: list[str | None]) -> set[str]:
     """The kinds of element that a page starts more often than it ends."""
     surplus: dict[str, int] = {}
@@ -178,6 +262,11 @@ def _label_and_role(tag: str, attributes: str) -> tuple[str, int]:
     names = [name for name in names if not name.startswith(_MODIFIERS)]
     label = f"{tag}.{_DIGITS.sub('', names[0])}" if names else tag
     name_words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
+    name_words.add("".join(_spelling(values.get("aria-label", ""))))
+    if "data-ad-slot" in values or "data-ad-unit" in values:
+        name_words.add("ad")
+    if tag in _TABLE_HEADS:
+        name_words.discard("header")
 
     if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
         return label, FURNITURE
@@ -185,4 +274,6 @@ def _label_and_role(tag: str, attributes: str) -> tuple[str, int]:
         return label, FURNITURE if tag in _CONTROLS or name_words & _ADVERT_WORDS else PLAIN
     if tag in _FURNITURE_TAGS:
         return label, FURNITURE
-    return label, SUSPECT if tag in _SUSPECT_TAGS or name_words & _FURNITURE_WORDS else PLAIN
+    if tag in _SUSPECT_TAGS or values.get("aria-hidden") == "true":
+        return label, SUSPECT
+    return label, SUSPECT if any(map(_FURNITURE_NAME.fullmatch, name_words)) else PLAIN

@@ -142,6 +142,17 @@ def test_misleading_names_and_nesting_neither_lose_the_article_nor_add_to_it(fra
         "<nav><ul><li><a href=/>{x}</a></ul><article><h1>{}</h1><p>{}<p>{}<p>{}</article>",
         "<header>{x}<article><h1>{}</h1><p>{}<p>{}<p>{}</article>",
         "<nav><article>{x}</article></nav><article><h1>{}</h1><p>{}<p>{}<p>{}</article>",
+        "<article><header><h1>{}</h1><p class=lead>{}<p>{x}</header><p>{}<p>{}</article>",
+        "<div class=post><h2 class=post-title>{}</h2><div class=body><p>{}<p>{}<p>{}</div></div>",
+        "<article><h1>{}</h1><p>{}<table><tr class=header><th>{}<tr class=odd><td>{}</table>",
+        "<article><h1>{}</h1><p>{}<ins class=adsbygoogle>{x}</ins><p>{}<p>{}</article>",
+        "<article><h1>{}</h1><p>{}<div aria-label=Advertisement><p>{x}</div><p>{}<p>{}</article>",
+        "<article><h1>{}</h1><p>{}<div aria-label='Search for life'><p>{}<p>{}</div></article>",
+        "<article><h1>{}</h1><p>{}<div data-ad-slot=7><p>{x}</div><p>{}<p>{}</article>",
+        "<div aria-hidden=true><main><h1>{}</h1><p>{}<p aria-hidden=true>{x}<p>{}<p>{}</main>",
+        "<div class=a><h1>{}</h1><p>{}<p>{}<p>{}<div class=commentlist><p>{x}</div></div>",
+        "<div class=a><h1>{}</h1><p>{}<div class=cookiebanner><p>{x}</div><p>{}<p>{}</div>",
+        "<div class=a><h1>{}</h1><p>{}<div class=werbung><p>{x}</div><p>{}<p>{}</div>",
     ]
     made = []
     for seed, (host, layout) in enumerate(n_pages * list(enumerate(layouts))):
@@ -154,6 +165,30 @@ def test_misleading_names_and_nesting_neither_lose_the_article_nor_add_to_it(fra
         assert text == article, url
 
 
+def test_headings_tell_sections_from_furniture_and_comments(frame):
+    story = prose(1, 60).replace("\n", " ")
+    start = f"<article><h1>Title</h1><p>{story}</p>"
+    endings = {
+        "<section id=side-effects><h2>Side effects</h2><p>Few</section>": ["Side effects", "Few"],
+        "<div id='social_life'><h2>2. Social life</h2><p>Rich</div>": ["2. Social life", "Rich"],
+        "<div id=side-effects class=ad><h2>Side effects</h2><p>Buy</div>": [],
+        "<section id=side-panel><h2>Weather</h2><p>Rain</section>": [],
+        "<section id=related-posts><h2>Related posts</h2><p>More</section>": [],
+        "<section id=cookie-notice><h2>Cookie notice</h2><p>Agree</section>": [],
+        "<section><h2>3 Comments</h2><h4>Ann</h4><p>Nice</section><p>End": ["End"],
+        "<h3>Leave a reply</h3><ol><li>Nice<li>No</ol><h2>Notes</h2><p>End": ["Notes", "End"],
+        "<h2>Responses</h2><p>Mixed": ["Responses", "Mixed"],
+        "<h2>Comments on style</h2><p>Terse": ["Comments on style", "Terse"],
+    }
+    cases = {start + ending: ["Title", story, *kept] for ending, kept in endings.items()}
+    for title in ("h1", "h2"):
+        counted = f"<nav>{story}</nav><div><{title}>Title</{title}><h4>3 comments</h4><p>{story}"
+        cases[counted] = ["Title", "3 comments", story]
+    rows = [(n, f"http://{n}.example.com", page) for n, page in enumerate(cases)]
+    found = dict(rows_of(extract_main_text(frame(PAGES, *rows)), "html", "text"))
+    assert found == {page: "\n".join(blocks) for page, blocks in cases.items()}
+
+
 def test_a_wrapper_that_is_missing_or_has_forgotten_terms_loses_no_text(frame):
     made = [
         ("http://example.com", *site_page(TEMPLATES[name], seed))
@@ -193,6 +228,7 @@ def test_odd_pages_have_a_defined_text(frame):
         "<p>a<span hidden>b<span>c</span>d</span> e<button>f</button><img class=ad> g": "a e g",
         "</div></p><p>kept<style>p{}": "kept",
         "<p>kept<a href='": "kept",
+        "<svg><title/></svg><p>one<iframe src='x' /><!--><p>two<!-- x --!>": "one\ntwo",
         f"<p>&#{'9' * 5000};": "�",
         "<div>" * 5000 + "deep": "deep",
         "<article>" + "<p>long" * 50_000: "\n".join(["long"] * 50_000),
