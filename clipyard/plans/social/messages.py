@@ -14,7 +14,7 @@ from clipyard.sources.raw import read_table
 
 
 def messages_per_sender(messages: DataFrame) -> DataFrame:
-    """``n_messages`` per recipient, ``user_id``, and sender, ``friend_id``. Works on a stream."""
+    """``n_messages`` per recipient, ``user_id``, and sender, ``friend_id``."""
     return (
         messages.where(all_present("to_user_id", "from_user_id"))
         .groupBy(F.col("to_user_id").alias("user_id"), F.col("from_user_id").alias("friend_id"))

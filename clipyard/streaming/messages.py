@@ -1,32 +1,45 @@
 """Keeping each user's most active friend current from a stream of messages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clipyard.plans.relations import friend_lists
 from clipyard.plans.social.messages import messages_per_sender, most_active_senders
-from clipyard.sources.scratch import materialize
+from clipyard.sources.scratch import materialize, materialized_for
 from clipyard.sources.store import Step, TableStore
 from clipyard.streaming.sinks import apply_to_store
 
+FRIEND_COUNTS = "friend_counts"
 TOP_CORRESPONDENTS = "top_correspondents"
 
+_PAIR = ["user_id", "friend_id"]
+
+
+def _sum_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(_PAIR).agg(F.sum("n_messages").alias("n_messages"))
+
 
 def start_top_correspondents(
     messages: DataFrame, requests: DataFrame, out_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Track the friend who has sent each user the most messages.
 
-    Spark's state holds the count of every pair and hands on those that changed. Counts only grow,
-    so the new leader is always either the stored one or one of those.
+    A micro-batch is counted per pair before it meets the friendships, so no pair is hot in that
+    join. Only friends' counts are stored, so the state is bounded by the friendships however many
+    strangers write. Counts only grow, so a new leader is always among the pairs that changed.
     """
     friends = materialize(friend_lists(requests))
 
-    def update_leaders(step: Step, changed: DataFrame) -> None:
-        from_friends = changed.join(friends, ["user_id", "friend_id"], "semi")
-        step.merge(TOP_CORRESPONDENTS, from_friends, most_active_senders)
+    def update_leaders(step: Step, batch: DataFrame) -> None:
+        from_friends = messages_per_sender(batch).join(friends, _PAIR, "semi")
+        with materialized_for(step.spark, from_friends) as added:
+            step.merge(FRIEND_COUNTS, added, _sum_counts)
+            changed = _sum_counts(step.read(FRIEND_COUNTS).join(added, _PAIR, "semi"))
+            step.merge(TOP_CORRESPONDENTS, changed, most_active_senders)
 
-    return apply_to_store(messages_per_sender(messages), out_dir, update_leaders, every, "update")
+    ends = messages.select("from_user_id", "to_user_id")
+    return apply_to_store(ends, out_dir, update_leaders, every)
 
 
 def read_top_correspondents(spark: SparkSession, out_dir: str) -> DataFrame:

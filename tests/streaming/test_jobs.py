@@ -150,7 +150,12 @@ def test_top_correspondent(harness):
     counts = Counter((row["to_user_id"], row["from_user_id"]) for row in ROWS["messages"])
     ranked = sorted((-n, b, a) for (a, b), n in counts.items() if a != b and {a, b} in friends)
     leaders = {user: (user, friend, -n) for n, friend, user in reversed(ranked)}
-    assert rows_of(harness("top_correspondent").replay_odd_tables()) == sorted(leaders.values())
+    stream = harness("top_correspondent")
+    assert rows_of(stream.replay_odd_tables()) == sorted(leaders.values())
+
+    stored = TableStore(stream.spark, stream.out_dir).read("friend_counts")
+    between_friends = {(user, friend) for _, friend, user in ranked}
+    assert set(rows_of(stored, "user_id", "friend_id")) == between_friends < set(counts)
 
 
 def _calls_on(*days):
