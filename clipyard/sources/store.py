@@ -142,15 +142,16 @@ class TableStore(_Tables):
                 run_concurrently(self.spark, lambda item: step.replace(*item), tables.items())
 
     def _commit(self, name: str, contents: dict[str, _Contents]) -> None:
-        # A marker by number alone shows another writer's step without listing all the records.
+        # The names tried under a number show another writer's step without listing all records.
         number = f"{len(self._steps) + 1:08d}"
-        marker = f"{self._records}/.taken-{number}"
-        if files.exists(self.spark, marker):
-            raise RuntimeError(f"Another writer has changed {self.root}; open it again")
+        record, tried = f"{number}-{name}.json", f"{self._records}/.tried-{number}"
+        files.make_folder(self.spark, f"{tried}/{record}")
+        for other in files.list_names(self.spark, tried):
+            if files.exists(self.spark, f"{self._records}/{other}"):
+                raise RuntimeError(f"Another writer has changed {self.root}; open it again")
         draft = f"{self._records}/.draft-{uuid.uuid4().hex}"
         files.write_text(self.spark, draft, json.dumps(contents))
-        files.rename(self.spark, draft, f"{self._records}/{number}-{name}.json")
-        files.write_text(self.spark, marker, "")
+        files.rename(self.spark, draft, f"{self._records}/{record}")
         self._steps.add(name)
         self._contents = contents
         log.info("Completed step %s in %s", name, self.root)

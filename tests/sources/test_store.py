@@ -1,6 +1,9 @@
+from contextlib import nullcontext
+
 import pytest
 from pyspark.sql import functions as F
 
+from clipyard.sources import files
 from clipyard.sources.store import TableStore
 from tests.support import files_under, rows_of, stopping_at
 
@@ -36,6 +39,26 @@ def test_a_stale_writer_cannot_undo_the_step_of_another(spark, store, frame):
     assert "a" in TableStore(spark, store.root)
 
 
+@pytest.mark.parametrize("completed", [False, True])
+def test_a_writer_that_stops_while_committing_counts_only_if_its_record_is_there(
+    spark, store, frame, monkeypatch, completed
+):
+    rename, rows = files.rename, frame("n int", (1,))
+
+    def stop(*arguments):
+        if completed:
+            rename(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(files, "rename", stop)
+        TableStore(spark, store.root).save("theirs", {"a": rows})
+    with pytest.raises(RuntimeError, match="Another writer") if completed else nullcontext():
+        store.save("ours", {"b": rows})
+    reopened = TableStore(spark, store.root)
+    assert ("a" in reopened, "b" in reopened) == (completed, not completed)
+
+
 def test_earlier_files_are_never_touched(store, frame):
     store.save("open", {"a": frame("n int", (1,))})
     before = files_under(store.root)
