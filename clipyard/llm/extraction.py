@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.llm.frames import carry, unpack
+from clipyard.llm.frames import carried, carry, unpack
 from clipyard.llm.markup import FURNITURE, HEADINGS, MAIN_TAGS, PLAIN, PROSE, SUSPECT, Tokenizer
 from clipyard.llm.text import host_of, utf8
 from clipyard.llm.wrappers import N_WITNESSES, SLOT, Term, align, generalize, prune, wrap_page
@@ -114,7 +114,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     wrapped = splittable_join(carry(pages, host=host_of(F.col("url"))), wrappers, "host", "left")
-    return unpack(wrapped, extract(utf8(F.col("row.html")), "wrapper").alias("text"))
+    return unpack(wrapped, extract(utf8(carried("html")), "wrapper").alias("text"))
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -10,18 +10,29 @@ from clipyard.sources.scratch import materialize
 # monotonically_increasing_id holds the row's index in its low bits and the partition above them.
 _INDEX_BITS = 33
 
+_CARRIED = "row:"
+
 
 def carry(rows: DataFrame, /, **working: Column) -> DataFrame:
-    """Working columns beside the struct ``row``, which keeps the input's names out of reach."""
+    """Working columns beside those of the input, whose names a prefix keeps out of reach.
+
+    Unlike the fields of a struct, carried columns that nobody reads are pruned before a shuffle.
+    """
     named = [column.alias(name) for name, column in working.items()]
-    return rows.select(F.struct("*").alias("row"), *named)
+    return rows.select("*", *named).toDF(*(_CARRIED + name for name in rows.columns), *working)
+
+
+def carried(name: str) -> Column:
+    """A column of the input that ``carry`` has put away."""
+    return F.col(f"`{_CARRIED}{name.replace('`', '``')}`")
 
 
-def unpack(carried: DataFrame, *results: Column | str) -> DataFrame:
+def unpack(rows: DataFrame, *results: Column | str) -> DataFrame:
     """The columns that ``carry`` put away and then the results, which replace their namesakes."""
-    replaced = {name.lower() for name in carried.select(*results).columns}
-    names = [name for name in carried.schema["row"].dataType.names if name.lower() not in replaced]
-    return carried.select(*(F.col("row")[name].alias(name) for name in names), *results)
+    replaced = {name.lower() for name in rows.select(*results).columns}
+    names = (name.removeprefix(_CARRIED) for name in rows.columns if name.startswith(_CARRIED))
+    own = [carried(name).alias(name) for name in names if name.lower() not in replaced]
+    return rows.select(*own, *results)
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -55,8 +66,8 @@ def with_total_before(
         F.count("*").alias("_rows"), F.sum(weight or F.lit(1)).alias("_weight")
     )
     starts = ranges.select("_range", earlier("_rows"), earlier("_weight"))
-    return placed.join(F.broadcast(starts), "_range").select(
-        *rows.columns,
-        (F.col("_rows") + index).alias("position"),
-        (F.col("_weight") + within).alias(name),
+    return (
+        placed.join(F.broadcast(starts), "_range")
+        .withColumns({"position": F.col("_rows") + index, name: F.col("_weight") + within})
+        .drop("_range", "_place", "_rows", "_weight")
     )

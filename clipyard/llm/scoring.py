@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from clipyard.llm.context_mixing import Coder, MixingModel, spelling, train_mixing_model
-from clipyard.llm.frames import carry, unpack
+from clipyard.llm.frames import carried, carry, unpack
 from clipyard.llm.text import lowered_words, utf8
 from clipyard.operators.skew import splittable_join
 from clipyard.sources.scratch import materialize, materialize_and_measure
@@ -92,13 +92,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     its other columns hold, so repeated rows score alike. Only rare words are shuffled.
     """
     measured = carry(docs, measures=_measure(model, utf8(F.col("text"))))
-    measured = materialize(
-        measured.select(
-            F.col("row").withField("text", F.lit("")).alias("row"),
-            F.monotonically_increasing_id().alias("row_id"),
-            "measures.*",
-        )
-    )
+    measured = measured.select("*", "measures.*").drop("measures", carried("text"))
+    measured = materialize(measured.withColumn("row_id", F.monotonically_increasing_id()))
     rare_tokens = measured.select("row_id", F.explode("rare").alias("token"))
     rare = (
         splittable_join(rare_tokens, model.rare, "token")
@@ -116,7 +111,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         (logs + n_unknown * math.log10(0.5) - F.col("n_tokens") * log_total).alias("base_score"),
         (F.col("bits") * -math.log10(2)).alias("score"),
         (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
-    ).drop("text")
+    )
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

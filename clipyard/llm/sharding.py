@@ -64,7 +64,7 @@ def assign_shards(
     weight = F.lit(1) if size is None else F.greatest(size, F.lit(1))
     located = carry(rows, curve_index=on_curve(*cells), key=F.col(key), weight=weight.cast("long"))
     # Only rows that are equal throughout are left to the order in which they are read.
-    content = F.xxhash64(F.col("row").cast("string"))
+    content = F.xxhash64(F.struct("*").cast("string"))
     located = located.withColumns({"content": content, "copy": F.monotonically_increasing_id()})
     order = ["curve_index", "key", "content", "copy"]
     placed = with_total_before(located, order, "before", None if size is None else "weight")

@@ -76,7 +76,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int
     staying = splittable_join(carry(docs, identity=_identity()), kept, "identity", "semi")
     if stats["repeated"]:
         first = F.min_by("row", F.xxhash64(F.to_json("row")))
-        staying = staying.groupBy("identity").agg(first.alias("row"))
+        copies = staying.select("identity", F.struct("*").alias("row")).groupBy("identity")
+        staying = copies.agg(first.alias("row")).select("row.*")
     return unpack(staying)
 
 

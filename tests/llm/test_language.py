@@ -5,6 +5,7 @@ from clipyard.llm import jobs
 from clipyard.llm.language import declared_language, identify_languages, train_text_model
 from clipyard.llm.tables import read_documents
 from clipyard.llm.text import host_of
+from clipyard.session import temporary_settings
 from tests.llm.support import (
     ODD_DOCUMENTS,
     VOCABULARY,
@@ -112,6 +113,22 @@ def test_odd_rows_all_get_a_verdict(spark, model):
     assert {row.language for row in rows if row.text and row.source is None} == {"en", "fr"}
 
 
+def test_texts_are_not_shuffled_for_a_report_even_if_the_hosts_cannot_be_broadcast(
+    spark, sample_dir
+):
+    def shuffled(node) -> list[str]:
+        children = node.children()
+        below = [own for at in range(children.size()) for own in shuffled(children.apply(at))]
+        return [node.schema().catalogString()] * (node.nodeName() == "Exchange") + below
+
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        report = jobs.text_languages(spark, sample_dir)
+        schemas = shuffled(report._jdf.queryExecution().executedPlan().initialPlan())
+    assert schemas and not [schema for schema in schemas if "text" in schema], schemas
+    # The origin, the declared language and the host.
+    assert max(schema.count("string") for schema in schemas) == 3
+
+
 def test_without_labels_every_language_is_undetermined(spark):
     nothing = documents(spark, [])
     untrained = train_text_model(nothing)
