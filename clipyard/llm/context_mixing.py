@@ -10,11 +10,14 @@ All this depends only on a byte and the five before it, its *window*. So Spark f
 windows of the whole corpus, and training then visits each distinct window once, with its count as
 its weight. A trained model no longer changes, so a score does not depend on which other texts
 share its task.
+
+The hash table grows with the corpus, as a Spark table of blocks. While it is small, every task gets
+all of it. Otherwise windows are dealt to lanes, and each lane fetches just the slots that it reads.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 
 from clipyard.llm.arrays import CELLS, as_cells, hashed, sum_cells
 from clipyard.llm.text import lowered_words
-from clipyard.sources.scratch import materialize_and_measure
+from clipyard.sources.scratch import materialize, materialize_and_measure
 
 # The bytes of context that each predictor sees.
 ORDERS = (1, 2, 3, 4, 5)
@@ -60,10 +63,48 @@ _BIT_POSITIONS = np.arange(8)[:, None]
 
 @dataclass(frozen=True)
 class MixingModel:
-    """A hash table whose slots count 0s and 1s in a byte each, and what the mixer learnt."""
+    """A hash table whose slots count 0s and 1s in a byte each, and what the mixer learnt.
+
+    The ``2**bits`` slots are in ``blocks``. Either the whole ``table`` is broadcast, or else the
+    costs of the ``frequent`` windows are.
+    """
 
-    table: Broadcast
+    blocks: DataFrame | None
+    bits: int
     parameters: np.ndarray
+    table: Broadcast | None = None
+    frequent: Broadcast | None = None
+
+    def for_tasks(self) -> "MixingModel":
+        """The part that a ``Coder`` needs, which can be sent to executors."""
+        return replace(self, blocks=None)
+
+
+@dataclass(frozen=True)
+class _Excerpt:
+    """Of a table of ``2**bits`` slots, the eight that each of the sorted ``probes`` reads."""
+
+    bits: int
+    probes: np.ndarray
+    slots: np.ndarray
+
+    def slots_of(self, windows: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.probes, _probes(windows, self.bits))
+        return self.slots[at].transpose(0, 2, 1).astype(np.intp, order="C")
+
+
+@dataclass(frozen=True)
+class _KnownCosts:
+    """The ``bits`` of some sorted ``windows``. Any other window costs NaN."""
+
+    windows: np.ndarray
+    bits: np.ndarray
+
+    def costs(self, windows: np.ndarray) -> np.ndarray:
+        if not len(self.windows):
+            return np.full(len(windows), np.nan, np.float32)
+        at = np.searchsorted(self.windows[:-1], windows)
+        return np.where(self.windows[at] == windows, self.bits[at], np.nan)
 
 
 def spelling(words: list[bytes]) -> bytes:
@@ -71,33 +112,124 @@ def spelling(words: list[bytes]) -> bytes:
     return b" ".join(words) + _END
 
 
-def train_mixing_model(texts: DataFrame, max_table_bits: int = 24) -> MixingModel:
+def train_mixing_model(texts: DataFrame, max_broadcast_bits: int = 24) -> MixingModel:
     """Learn from every byte of the binary column ``text``.
 
-    The hash table grows with the number of distinct windows, up to ``2**max_table_bits`` slots of
-    two bytes, which bounds what is collected and broadcast. The windows are dealt by their hash to
-    lanes of bounded size, each lane trains a mixer, and the mixers are averaged.
+    The hash table has at least 16 slots of two bytes for each distinct window. No more than the
+    size of ``2**max_broadcast_bits`` slots is collected and broadcast, which changes only the plan.
+    The windows are dealt by their hash to lanes of bounded size, each lane trains a mixer, and the
+    mixers are averaged.
     """
     counted = texts.mapInArrow(_count_windows, "window bigint, n bigint")
     windows, stats = materialize_and_measure(
         counted.groupBy("window").agg(F.sum("n").alias("n")), distinct=F.count("*")
     )
-    bits = max(_BLOCK_BITS, min(max_table_bits, (16 * stats["distinct"]).bit_length()))
-    table = texts.sparkSession.sparkContext.broadcast(_fill_table(windows, bits))
-    n_lanes = max(1, math.ceil(stats["distinct"] / _LANE_WINDOWS))
+    broadcast, n_windows = texts.sparkSession.sparkContext.broadcast, stats["distinct"]
+    bits = max(_BLOCK_BITS, (16 * n_windows).bit_length())
+    model = MixingModel(materialize(_fill_blocks(windows, bits)), bits, np.zeros(_N_PARAMETERS))
+    if bits <= max_broadcast_bits:
+        model = replace(model, table=broadcast(_whole_table(model)))
 
-    def train_lane(lane: pa.Table) -> pa.Table:
+    def train_lane(lane: pa.Table, mixer: Mixer) -> pa.Table:
         lane = lane.sort_by("turn")
-        seen, weights = lane["window"].to_numpy().view(np.uint64), lane["n"].to_numpy()
-        mixer = Mixer(table.value, np.zeros(_N_PARAMETERS))
+        seen, weights = _windows_of(lane), lane["n"].to_numpy()
         for at in range(0, len(seen), _STEP_WINDOWS):
             mixer.learn(seen[at : at + _STEP_WINDOWS], weights[at : at + _STEP_WINDOWS])
         return pa.table(as_cells(mixer.parameters))
 
+    learnt = sum_cells(_in_lanes(windows, n_windows, model, train_lane, CELLS), (_N_PARAMETERS,))
+    model = replace(model, parameters=learnt / _n_lanes(n_windows))
+    if model.table is None:
+        # A window and its cost take less room than eight slots.
+        frequent = _frequent_costs(windows, model, 2**max_broadcast_bits // 8)
+        model = replace(model, frequent=broadcast(frequent))
+    return model
+
+
+def window_costs(windows: DataFrame, model: MixingModel) -> DataFrame:
+    """Each distinct ``window`` with the ``cost`` in bits of its last byte, seen before or not."""
+
+    def cost_lane(lane: pa.Table, mixer: Mixer) -> pa.Table:
+        return pa.table({"window": lane["window"], "cost": _in_steps(mixer, _windows_of(lane))})
+
+    distinct, stats = materialize_and_measure(windows.select("window").distinct(), n=F.count("*"))
+    return _in_lanes(distinct, stats["n"], model, cost_lane, "window bigint, cost float")
+
+
+def _frequent_costs(windows: DataFrame, model: MixingModel, limit: int) -> _KnownCosts:
+    """The costs of the windows that occur most often, of which there are at most ``limit``."""
+    for n, n_windows in sorted(windows.groupBy("n").count().collect(), reverse=True):
+        limit -= n_windows
+        if limit < 0:
+            windows = windows.where(F.col("n") > n)
+            break
+    known = window_costs(windows, model).toArrow().sort_by("window")
+    return _KnownCosts(_windows_of(known), known["cost"].to_numpy())
+
+
+def _n_lanes(n_windows: int) -> int:
+    return max(1, math.ceil(n_windows / _LANE_WINDOWS))
+
+
+def _windows_of(rows: pa.Table) -> np.ndarray:
+    return rows["window"].to_numpy().view(np.uint64)
+
+
+def _in_steps(source: "Mixer | _KnownCosts", windows: np.ndarray) -> np.ndarray:
+    steps = np.array_split(windows, len(windows) // (2 * _STEP_WINDOWS) + 1)
+    return np.concatenate([source.costs(step) for step in steps])
+
+
+def _in_lanes(
+    windows: DataFrame,
+    n_windows: int,
+    model: MixingModel,
+    work: Callable[[pa.Table, "Mixer"], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Deal the windows to lanes, and ``work`` on each with a mixer that has all their slots.
+
+    A lane asks a block once for all that it needs of it, so a common context is no hot key.
+    """
+    table, bits, parameters = model.table, model.bits, model.parameters
     lanes = windows.withColumn("turn", F.xxhash64("window"))
-    lanes = lanes.withColumn("lane", F.pmod("turn", F.lit(n_lanes))).groupBy("lane")
-    learnt = sum_cells(lanes.applyInArrow(train_lane, CELLS), (_N_PARAMETERS,))
-    return MixingModel(table, learnt / n_lanes)
+    lanes = lanes.withColumn("lane", F.pmod("turn", F.lit(_n_lanes(n_windows)))).groupBy("lane")
+    if table is not None:
+        return lanes.applyInArrow(lambda lane: work(lane, Mixer(table.value, parameters)), schema)
+
+    def probes_of(lane: pa.Table) -> np.ndarray:
+        probes = np.sort(_probes(_windows_of(lane), bits), axis=None)
+        return probes[np.diff(probes, prepend=-1) > 0]
+
+    def ask(lane: pa.Table) -> pa.Table:
+        blocks, within = np.divmod(probes_of(lane), 256 << _BLOCK_BITS)
+        blocks, starts = np.unique(blocks, return_index=True)
+        probes = [part.tobytes() for part in np.split(within.astype("<u4"), starts[1:])]
+        asker = pa.repeat(lane["lane"][0], len(blocks))
+        return pa.table({"asker": asker, "asked": blocks, "probes": probes})
+
+    def work_on_excerpt(lane: pa.Table, answers: pa.Table) -> pa.Table:
+        slots = np.frombuffer(b"".join(answers.sort_by("asked")["slots"].to_pylist()), "<u2")
+        return work(lane, Mixer(_Excerpt(bits, probes_of(lane), slots.reshape(-1, 8)), parameters))
+
+    answers = materialize(
+        lanes.applyInArrow(ask, "asker bigint, asked bigint, probes binary")
+        .groupBy("asked")
+        .cogroup(model.blocks.groupBy("block"))
+        .applyInArrow(_answer, "asker bigint, asked bigint, slots binary")
+    )
+    return lanes.cogroup(answers.groupBy("asker")).applyInArrow(work_on_excerpt, schema)
+
+
+def _answer(questions: pa.Table, block: pa.Table) -> pa.Table:
+    """The slots that lanes ask of a block. A block in which nothing was counted has no row."""
+    stored = block["slots"][0].as_py() if len(block) else bytes(2 << _BLOCK_BITS)
+    asked = questions["probes"].to_pylist()
+    home, byte = np.divmod(np.frombuffer(b"".join(asked), "<u4").astype(np.int64), 256)
+    slots = np.frombuffer(stored, "<u2").take(home ^ _bit_paths(byte)[0]).T
+    edges = np.cumsum([0, *map(len, asked)]) // 4
+    answers = [slots[start:end].tobytes() for start, end in zip(edges, edges[1:])]
+    return questions.drop_columns("probes").append_column("slots", pa.array(answers, pa.binary()))
 
 
 def _window_runs(spellings: Iterable[bytes]) -> Iterator[list[tuple[int, np.ndarray]]]:
@@ -138,6 +270,11 @@ def _homes(windows: np.ndarray, table_bits: int) -> np.ndarray:
     return hashed(np.stack(contexts), table_bits)
 
 
+def _probes(windows: np.ndarray, table_bits: int) -> np.ndarray:
+    """For each predictor and window, its home and last byte, which say what slots it reads."""
+    return _homes(windows, table_bits) << 8 | windows.view(np.int64) & 255
+
+
 def _bit_paths(byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each bit position and byte, the bits before it under a leading 1, and the bit itself."""
     return (byte + 256) >> (8 - _BIT_POSITIONS), (byte >> (7 - _BIT_POSITIONS)) & 1
@@ -156,9 +293,8 @@ def _fill_block(block: pa.Table) -> pa.Table:
     return pa.table({"block": block["block"][:1], "slots": [counts.astype(np.uint8).tobytes()]})
 
 
-def _fill_table(windows: DataFrame, bits: int) -> np.ndarray:
+def _fill_blocks(windows: DataFrame, bits: int) -> DataFrame:
     """The hash table with ``2**bits`` slots, of which each task counts whole blocks."""
-    block_size = 2**_BLOCK_BITS
 
     def per_predictor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,7 +302,7 @@ def _fill_table(windows: DataFrame, bits: int) -> np.ndarray:
             for home in _homes(seen.view(np.uint64), bits):
                 yield pa.record_batch({"home": home, "byte": seen & 255, "n": batch["n"]})
 
-    blocks = (
+    return (
         windows.mapInArrow(per_predictor, "home bigint, byte bigint, n bigint")
         .groupBy("home", "byte")
         .agg(F.sum("n").alias("n"))
@@ -174,8 +310,11 @@ def _fill_table(windows: DataFrame, bits: int) -> np.ndarray:
         .groupBy("block")
         .applyInArrow(_fill_block, "block bigint, slots binary")
     )
-    table = np.zeros((2**bits // block_size, block_size), "<u2")
-    for block, slots in blocks.collect():
+
+
+def _whole_table(model: MixingModel) -> np.ndarray:
+    table = np.zeros((2 ** (model.bits - _BLOCK_BITS), 2**_BLOCK_BITS), "<u2")
+    for block, slots in model.blocks.collect():
         table[block] = np.frombuffer(slots, "<u2")
     return table.ravel()
 
@@ -183,7 +322,7 @@ def _fill_table(windows: DataFrame, bits: int) -> np.ndarray:
 class Mixer:
     """The arithmetic of the model, on arrays by predictor, bit position and window."""
 
-    def __init__(self, table: np.ndarray, parameters: np.ndarray):
+    def __init__(self, table: np.ndarray | _Excerpt, parameters: np.ndarray):
         self.table = table
         self.parameters = parameters.astype(np.float32)
         self._squared_gradients = np.ones(_N_PARAMETERS)
@@ -218,6 +357,8 @@ class Mixer:
 
     def _look_up(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         nodes, bit = _bit_paths(windows.view(np.int64) & 255)
+        if isinstance(self.table, _Excerpt):
+            return nodes, bit, self.table.slots_of(windows)
         homes = _homes(windows, len(self.table).bit_length() - 1)
         return nodes, bit, self.table.take(homes[:, None, :] ^ nodes).astype(np.intp)
 
@@ -241,26 +382,41 @@ class Coder:
     """Measures texts in one task, remembering the cost of a bounded number of windows."""
 
     def __init__(self, model: MixingModel):
-        self._mixer = Mixer(model.table.value, model.parameters)
+        if model.table is None:
+            self._source = model.frequent.value
+        else:
+            self._source = Mixer(model.table.value, model.parameters)
         self._windows = np.full(2**_MEMO_BITS, ~np.uint64(0))
         self._costs = np.zeros(2**_MEMO_BITS, np.float32)
 
     def bits(self, spellings: list[bytes]) -> np.ndarray:
-        """The total bits of each text."""
-        totals = np.zeros(len(spellings))
+        """The total bits of each text, if what is broadcast of the model is enough to tell."""
+        totals, rare = self.measure(spellings)
+        if any(map(len, rare)):
+            raise ValueError("Some windows need the model's blocks; use measure and window_costs")
+        return totals
+
+    def measure(self, spellings: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """For each text, the bits that are known here and the windows left for ``window_costs``."""
+        totals, rare = np.zeros(len(spellings)), [[np.empty(0, np.int64)] for _ in spellings]
         for run in _window_runs(spellings):
             numbers, parts = zip(*run)
             starts = np.cumsum([0, *map(len, parts[:-1])])
-            costs = self._costs_of(np.concatenate(parts)).astype(np.float64)
+            windows = np.concatenate(parts)
+            costs = self._costs_of(windows).astype(np.float64)
+            if len(unknown := np.flatnonzero(np.isnan(costs))):
+                costs[unknown] = 0
+                left = np.split(windows[unknown].view(np.int64), unknown.searchsorted(starts[1:]))
+                for number, own in zip(numbers, left):
+                    rare[number].append(own)
             np.add.at(totals, list(numbers), np.add.reduceat(costs, starts))
-        return totals
+        return totals, list(map(np.concatenate, rare))
 
     def _costs_of(self, windows: np.ndarray) -> np.ndarray:
         at = hashed(windows, _MEMO_BITS)
         costs, missing = self._costs.take(at), self._windows.take(at) != windows
         new, which = np.unique(windows[missing], return_inverse=True)
-        steps = np.array_split(new, len(new) // (2 * _STEP_WINDOWS) + 1)
-        new_costs = np.concatenate([self._mixer.costs(step) for step in steps])
+        new_costs = _in_steps(self._source, new)
         costs[missing] = new_costs[which]
         at = hashed(new, _MEMO_BITS)
         self._windows[at], self._costs[at] = new, new_costs

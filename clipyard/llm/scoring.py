@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from clipyard.llm.context_mixing import Coder, MixingModel, spelling, train_mixing_model
+from clipyard.llm.context_mixing import (
+    Coder,
+    MixingModel,
+    spelling,
+    train_mixing_model,
+    window_costs,
+)
 from clipyard.llm.frames import carried, carry, unpack
 from clipyard.llm.text import lowered_words, utf8
 from clipyard.operators.skew import splittable_join
@@ -34,6 +40,7 @@ _MEASURES = pa.struct(
         "rare": pa.list_(pa.binary()),
         "n_bytes": pa.int64(),
         "bits": pa.float64(),
+        "rare_windows": pa.list_(pa.int64()),
     }
 )
 
@@ -50,12 +57,13 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, max_table_bits: int = 24, max_common_words: int = 2**21
+    docs: DataFrame, max_broadcast_bits: int = 24, max_common_words: int = 2**21
 ) -> LanguageModel:
     """Learn from the whole ``text`` of every row, repeated rows included; null counts as empty.
 
     The vocabulary stays a table. Only short words that make up a ``max_common_words``-th of all
-    tokens are broadcast, and there cannot be more than that many of them.
+    tokens are broadcast, and there cannot be more than that many of them. Likewise,
+    ``max_broadcast_bits`` bounds what is broadcast of the mixing model, and not the model itself.
     """
     texts = docs.select(utf8(F.col("text")).alias("text"))
     counted = texts.mapInArrow(_count_tokens, "token binary, n bigint")
@@ -70,7 +78,7 @@ def train_language_model(
     common = vocabulary.where(is_common).toArrow().to_pydict()
     logs = {token: math.log10(n + 0.5) for token, n in zip(common["token"], common["n"])}
     return LanguageModel(
-        mixing=train_mixing_model(texts, max_table_bits),
+        mixing=train_mixing_model(texts, max_broadcast_bits),
         common=docs.sparkSession.sparkContext.broadcast(logs),
         rare=vocabulary.where(~is_common),
         n_tokens=stats["tokens"],
@@ -89,7 +97,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
       for a token seen c times among N training tokens, V of them distinct. ``n_known`` have c > 0.
 
     A null or empty text is just the end token. Each row is scored on its own whole text, whatever
-    its other columns hold, so repeated rows score alike. Only rare words are shuffled.
+    its other columns hold, so repeated rows score alike. Only rare words are shuffled, and rare
+    windows if the mixing model is too large to broadcast.
     """
     measured = carry(docs, measures=_measure(model, utf8(F.col("text"))))
     measured = measured.select("*", "measures.*").drop("measures", carried("text"))
@@ -100,6 +109,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         .groupBy("row_id")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 0.5)).alias("rare_logs"))
     )
+    if model.mixing.table is None:
+        measured = _with_rare_windows_paid(measured, model.mixing)
     log_total = math.log10(model.n_tokens + 0.5 * (model.n_distinct + 1))
     logs = F.col("common_logs") + F.zeroifnull("rare_logs")
     n_known = F.col("n_common") + F.zeroifnull("n_rare")
@@ -114,6 +125,18 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _with_rare_windows_paid(measured: DataFrame, mixing: MixingModel) -> DataFrame:
+    """Add to each row's ``bits`` the costs of its ``rare_windows``."""
+    windows = measured.select("row_id", F.explode("rare_windows").alias("window"))
+    rare = (
+        splittable_join(windows, materialize(window_costs(windows, mixing)), "window")
+        .groupBy("row_id")
+        .agg(F.sum("cost").alias("rare_bits"))
+    )
+    bits = F.col("bits") + F.zeroifnull("rare_bits")
+    return measured.join(rare, "row_id", "left").withColumn("bits", bits)
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = Counter()
 
@@ -133,8 +156,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _measure(model: LanguageModel, text: Column) -> Column:
-    """All that can be said of a text without the table of rare words."""
-    mixing, common = model.mixing, model.common
+    """All that can be said of a text without the tables of rare words and windows."""
+    mixing, common = model.mixing.for_tasks(), model.common
 
     def measure_texts(texts: pa.Array, coder: Coder) -> pa.Array:
         rows, spellings = [], []
@@ -144,7 +167,7 @@ def _measure(model: LanguageModel, text: Column) -> Column:
             logs = np.fromiter(map(common.value.get, tokens, repeat(0.0)), float, len(tokens))
             rare = list(compress(tokens, (logs == 0).tolist()))
             rows.append((len(tokens), len(tokens) - len(rare), logs.sum(), rare))
-        sizes = zip(map(len, spellings), coder.bits(spellings))
+        sizes = zip(map(len, spellings), *coder.measure(spellings))
         return pa.array([row + size for row, size in zip(rows, sizes)], _MEASURES)
 
     @F.arrow_udf(from_arrow_type(_MEASURES))
