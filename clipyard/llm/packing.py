@@ -7,11 +7,13 @@ all but the last are full.
 
 No task has to wait for the deficits of another. After c cycles a queue has sent exactly
 ``floor(c * quantum)`` packets or run dry, so a document's place in its queue is enough to say where
-each of its tokens lands.
+each of its tokens lands. That takes a look at every queue, so where there are many, it only gives
+the cycle, and the places come from a running total over all turns by cycle and queue.
 """
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ from pyspark.sql.types import StructType
 from clipyard.llm.arrays import spread
 from clipyard.llm.byte_pairs import token_ids
 from clipyard.llm.frames import with_total_before
+from clipyard.session import shuffle_partitions
 from clipyard.sources.raw import inline_rows
 from clipyard.sources.scratch import materialize
 
@@ -31,11 +34,16 @@ ID = np.dtype("<u4")
 # Credit is counted in whole units, of which a packet takes this many. That leaves 46 bits for the
 # tokens of one queue.
 CREDIT_PER_PACKET = 2**16
+# A queue that would gain fewer units in a cycle counts in finer ones, as quanta are rounded up.
+_MIN_QUANTUM = 2**10
 
 # Parts of ranges: which range each belongs to, where it starts, and its length.
 _Parts = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Parts of documents, and where in the stream each lands.
+_Turns = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 _DOCUMENTS_AT_A_TIME = 256
+_TURN = "queue_offset bigint, cycle bigint, start bigint, length bigint"
 _PIECE = (
     "doc_tokens bigint, queue_offset bigint, start bigint, length bigint,"
     " sequence_id bigint, offset bigint, ids binary"
@@ -44,46 +52,61 @@ _PIECE = (
 
 @dataclass(frozen=True)
 class RoundRobin:
-    """Queues of ``lengths`` tokens, in ``packets`` of so many, that gain ``quanta`` every cycle."""
+    """Queues of ``lengths`` tokens, gaining ``quanta`` a cycle for ``packets`` at ``prices``."""
 
     lengths: np.ndarray
     packets: np.ndarray
     quanta: np.ndarray
+    prices: np.ndarray
 
     @classmethod
-    def weighted(cls, lengths, weights, cycle_tokens: int, min_turn_tokens: int) -> "RoundRobin":
-        """A packet is one token, unless a queue's share is so small that it has to save up."""
-        shares = cycle_tokens * np.array(weights, float) / sum(weights)
+    def weighted(
+        cls, lengths, weights, cycle_tokens: int, min_turn_tokens: int, total: float | None = None
+    ) -> "RoundRobin":
+        """A packet is one token, unless a queue's share is so small that it has to save up.
+
+        If these are only some of the queues, ``total`` is the weight of all.
+        """
+        lengths = np.array(lengths, np.int64)
+        shares = cycle_tokens * np.array(weights, float) / (total or sum(weights))
         packets = np.where(shares < min_turn_tokens, min_turn_tokens, 1)
-        quanta = np.ceil(CREDIT_PER_PACKET * shares / packets).astype(np.int64)
-        return cls(np.array(lengths, np.int64), packets, quanta)
+        finer = np.ceil(_MIN_QUANTUM * packets / (CREDIT_PER_PACKET * shares))
+        room = np.maximum(2**46 // (lengths + 1), 1)
+        prices = CREDIT_PER_PACKET * np.minimum(finer, room).astype(np.int64)
+        return cls(lengths, packets, np.ceil(prices * shares / packets).astype(np.int64), prices)
 
     def turns(self, queues: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> _Parts:
         """Cut ranges of the queues' tokens into the parts that are sent in one go."""
         # A queue that earns less than a packet per cycle still sends one whenever it sends any.
-        packet, quantum = self.packets[queues], np.maximum(self.quanta[queues], CREDIT_PER_PACKET)
-        first, last = (_cycle_of(at, packet, quantum) for at in (starts, starts + lengths - 1))
+        price = self.prices[queues]
+        pace = np.stack([self.packets[queues], np.maximum(self.quanta[queues], price), price])
+        first, last = (_cycle_of(at, *pace) for at in (starts, starts + lengths - 1))
         owners, nth = spread(last - first + 1)
-        edges = (_sent(first[owners] + nth + n, packet[owners], quantum[owners]) for n in (0, 1))
+        edges = (_sent(first[owners] + nth + n, *pace[:, owners]) for n in (0, 1))
         return _clipped(owners, *edges, starts, lengths)
 
+    def cycle_of(self, queues: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The cycle in which the given token of each queue is sent."""
+        return _cycle_of(tokens, self.packets[queues], self.quanta[queues], self.prices[queues])
+
     def place_of(self, queues: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Where in the stream the given token of each queue lands."""
-        cycles, places = _cycle_of(tokens, self.packets[queues], self.quanta[queues]), tokens.copy()
-        for other, (length, *pace) in enumerate(zip(self.lengths, self.packets, self.quanta)):
+        cycles, places = self.cycle_of(queues, tokens), tokens.copy()
+        every_queue = zip(self.lengths, self.packets, self.quanta, self.prices)
+        for other, (length, *pace) in enumerate(every_queue):
             visits = np.minimum(cycles + (other < queues), _cycle_of(length - 1, *pace) + 1)
             places += np.where(queues == other, 0, np.minimum(_sent(visits, *pace), length))
         return places
 
 
-def _sent(n_cycles, packet, quantum):
+def _sent(n_cycles, packet, quantum, price):
     """The tokens that an endless queue has sent after so many cycles."""
-    return n_cycles * quantum // CREDIT_PER_PACKET * packet
+    return n_cycles * quantum // price * packet
 
 
-def _cycle_of(token, packet, quantum):
+def _cycle_of(token, packet, quantum, price):
     """The cycle, from 0, in which a queue sends a token."""
-    return ((token // packet + 1) * CREDIT_PER_PACKET - 1) // quantum
+    return ((token // packet + 1) * price - 1) // quantum
 
 
 def pack_documents(
@@ -103,8 +126,8 @@ def pack_documents(
     ``weights`` gives each source's target share of the tokens, by default its share of the corpus.
     A sequence keeps to the shares but for the deficits, which are below one token per queue. Only a
     source whose share is below ``min_turn_tokens`` saves up for that many. When a queue runs dry
-    the others take its room. Without ``weights``, the sources beyond the ``max_queues`` largest
-    wait in one common queue, which bounds what is collected.
+    the others take its room. Every source has a queue of its own. Without ``weights``, no more than
+    ``max_queues`` are collected: beyond that they stay a table, which gives the same pieces.
 
     Every id lies in exactly one piece. A null text is only ``end_id``, and null is a source like
     any other. Rows with a null or repeated id are each packed, and ``queue_offset`` tells them
@@ -120,26 +143,21 @@ def pack_documents(
             }
         )
     )
-    sources, lengths = _queues(tokenized, weights, max_queues)
-    shares = lengths if weights is None else [weights[source] for source in sources]
-    queues = RoundRobin.weighted(lengths, shares, sequence_tokens, min_turn_tokens)
-
-    named = StructType().add("queue", "integer").add("name", docs.schema["source"].dataType)
-    named = F.broadcast(inline_rows(docs.sparkSession, enumerate(sources), named))
-    waiting = tokenized.join(named, F.col("source").eqNullSafe(F.col("name")), "left").select(
-        "row_id", "turn", "doc_tokens", F.coalesce("queue", F.lit(len(sources))).alias("queue")
-    )
-    in_line = with_total_before(waiting, ["queue", "turn", "row_id"], "queue_offset", "doc_tokens")
+    sources, lengths, total = _queues(tokenized, weights, max_queues)
+    if sum(lengths) == total:
+        shares = lengths if weights is None else [weights[source] for source in sources]
+        queues = RoundRobin.weighted(lengths, shares, sequence_tokens, min_turn_tokens)
+        in_line, turns_of = _line_up(tokenized, sources), partial(_computed_turns, queues)
+    else:
+        in_line = _line_up_with_turns(tokenized, total, sequence_tokens, min_turn_tokens)
+        turns_of = _listed_turns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), _DOCUMENTS_AT_A_TIME):
-                some = batch[at : at + _DOCUMENTS_AT_A_TIME]
-                yield _pieces(some, id_type, queues, sequence_tokens)
+        for some in _few_at_a_time(batches):
+            yield _pieces(some, id_type, turns_of(some), sequence_tokens)
 
     schema = StructType([*tokenized.select("doc_id", "source").schema, *StructType.fromDDL(_PIECE)])
-    lined_up = tokenized.join(in_line.select("row_id", "queue", "queue_offset"), "row_id")
-    return lined_up.drop("row_id", "turn").mapInArrow(cut, schema)
+    return tokenized.join(in_line, "row_id").drop("row_id", "turn").mapInArrow(cut, schema)
 
 
 def assemble_sequences(pieces: DataFrame, sequence_tokens: int = 1024) -> DataFrame:
@@ -154,8 +172,8 @@ def assemble_sequences(pieces: DataFrame, sequence_tokens: int = 1024) -> DataFr
 
 def _queues(
     tokenized: DataFrame, weights: Mapping[str | None, float] | None, max_queues: int
-) -> tuple[list, list[int]]:
-    """The sources that have a queue of their own, and the tokens in those and in the common one."""
+) -> tuple[list, list[int], int]:
+    """The largest sources, the tokens of each, and those of the whole corpus."""
     totals = tokenized.rollup("source").agg(F.sum("doc_tokens").alias("n"), F.grouping_id())
     limit = max_queues if weights is None else len(weights) + 1
     largest = totals.toDF("source", "n", "all").orderBy(F.desc("all"), F.desc("n"), "source")
@@ -163,21 +181,84 @@ def _queues(
     sources, lengths = [row.source for row in rows[1:]], [row.n for row in rows[1:]]
     if weights is not None and (lacking := [s for s in sources if weights.get(s, 0) <= 0]):
         raise ValueError(f"Every source needs a positive weight, and these have none: {lacking}")
-    others = rows[0].n - sum(lengths) if lengths else 0
-    return sources, lengths + [others] if others else lengths
+    return sources, lengths, rows[0].n if lengths else 0
 
 
-def _pieces(
-    docs: pa.RecordBatch, id_type: np.dtype, queues: RoundRobin, sequence_tokens: int
-) -> pa.RecordBatch:
-    """Cut documents where their queue's turn ends, and where a sequence does."""
+def _line_up(tokenized: DataFrame, sources: list) -> DataFrame:
+    """The ``queue`` and ``queue_offset`` of each ``row_id``, given all sources in order."""
+    named = StructType().add("queue", "integer").add("name", tokenized.schema["source"].dataType)
+    named = F.broadcast(inline_rows(tokenized.sparkSession, enumerate(sources), named))
+    return _in_queues(tokenized, named).select("row_id", "queue", "queue_offset")
+
+
+def _in_queues(tokenized: DataFrame, queues: DataFrame) -> DataFrame:
+    waiting = tokenized.join(queues, F.col("source").eqNullSafe(F.col("name")))
+    waiting = waiting.select("row_id", "turn", "doc_tokens", *queues.drop("name").columns)
+    return with_total_before(waiting, ["queue", "turn", "row_id"], "queue_offset", "doc_tokens")
+
+
+def _line_up_with_turns(
+    tokenized: DataFrame, total: int, cycle_tokens: int, min_turn_tokens: int
+) -> DataFrame:
+    """The ``queue_offset`` and the ``turns`` of each ``row_id``, for any number of sources."""
+
+    def list_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs in _few_at_a_time(batches):
+            lengths, firsts, sizes = (docs[name].to_numpy() for name in ("n", "first", "size"))
+            own = RoundRobin.weighted(lengths, lengths, cycle_tokens, min_turn_tokens, total)
+            doc, token, length = own.turns(np.arange(len(docs)), firsts, sizes)
+            yield pa.record_batch(
+                {
+                    "queue_offset": docs["queue_offset"].take(doc),
+                    "cycle": own.cycle_of(doc, token),
+                    "start": token - firsts[doc],
+                    "length": length,
+                }
+            )
+
+    totals = tokenized.groupBy(F.col("source").alias("name")).agg(F.sum("doc_tokens").alias("n"))
+    queues = with_total_before(totals, [F.desc("n"), "name"], "queue_start", "n")
+    in_line = materialize(
+        _in_queues(tokenized, queues.withColumnRenamed("position", "queue")).selectExpr(
+            "row_id", "queue_offset", "n", "queue_offset - queue_start first", "doc_tokens size"
+        )
+    )
+    # A row here becomes many turns, so the size of the files is no guide to the number of tasks.
+    dealt = in_line.repartition(shuffle_partitions(tokenized.sparkSession), "queue_offset")
+    turns = dealt.mapInArrow(list_turns, _TURN)
+    listed = (
+        with_total_before(turns, ["cycle", "queue_offset"], "place", "length")
+        .groupBy("queue_offset")
+        .agg(F.collect_list(F.struct("start", "length", "place")).alias("turns"))
+    )
+    return in_line.select("row_id", "queue_offset").join(listed, "queue_offset")
+
+
+def _few_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), _DOCUMENTS_AT_A_TIME):
+            yield batch[at : at + _DOCUMENTS_AT_A_TIME]
+
+
+def _computed_turns(queues: RoundRobin, docs: pa.RecordBatch) -> _Turns:
     queue, sizes = docs["queue"].to_numpy(), docs["doc_tokens"].to_numpy()
     firsts = docs["queue_offset"].to_numpy() - (np.cumsum(queues.lengths) - queues.lengths)[queue]
-
     doc, token, length = queues.turns(queue, firsts, sizes)
-    place = queues.place_of(queue[doc], token)
+    return doc, token - firsts[doc], length, queues.place_of(queue[doc], token)
+
+
+def _listed_turns(docs: pa.RecordBatch) -> _Turns:
+    doc, _ = spread(docs["turns"].value_lengths().to_numpy())
+    return doc, *(field.to_numpy() for field in docs["turns"].flatten().flatten())
+
+
+def _pieces(
+    docs: pa.RecordBatch, id_type: np.dtype, turns: _Turns, sequence_tokens: int
+) -> pa.RecordBatch:
+    """Cut documents where their queue's turn ends, and where a sequence does."""
+    doc, start, length, place = turns
     turn, at, length = _cut_at_multiples(place, length, sequence_tokens)
-    doc, start = doc[turn], at + (token - place - firsts[doc])[turn]
+    doc, start = doc[turn], at + (start - place)[turn]
 
     ids = [np.frombuffer(own, id_type).astype(ID).tobytes() for own in docs["ids"].to_pylist()]
     spans = zip(doc.tolist(), *((edge * ID.itemsize).tolist() for edge in (start, start + length)))

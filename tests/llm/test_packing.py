@@ -141,5 +141,31 @@ def test_odd_rows_come_back_whole_from_the_sequences(spark, path, encode):
     assert rows_of(pack(5)) == in_order(pieces)
 
 
+def test_each_of_hundreds_of_sources_keeps_to_its_share(spark, path):
+    sizes = [200 - n % 40 for n in range(400)]
+    rows = [document(n, " a" * (size - 1), source=f"s{n}") for n, size in enumerate(sizes)]
+    sequences = assert_full_sequences(pack_documents(documents(spark, rows), path).collect(), 1024)
+    sent = np.zeros(len(sizes))
+    for number in range(len(sequences)):
+        for piece in sequences[number]:
+            sent[piece.doc_id] += piece.length
+        assert np.abs(sent - np.array(sizes) * sent.sum() / sum(sizes)).max() <= 17
+    assert sent.tolist() == sizes
+
+
+def test_the_pieces_do_not_depend_on_how_many_queues_are_collected(spark, path):
+    rows = [document(n, prose(n, 5 * n), source=[None, *"aabcde"][n % 7]) for n in range(40)]
+    docs = documents(spark, [*ODD_DOCUMENTS, *rows])
+    collected, in_table = (pack_documents(docs, path, 500, max_queues=n) for n in (256, 2))
+    assert rows_of(in_table) == rows_of(collected)
+
+
+def test_a_tiny_share_is_not_rounded_up_to_a_larger_one():
+    lengths = np.array([10**10, 10**5, 100, 1])
+    queues = RoundRobin.weighted(lengths, lengths, 1024, 16)
+    per_cycle = queues.quanta / queues.prices * queues.packets
+    assert per_cycle == pytest.approx(1024 * lengths / lengths.sum(), rel=1e-3)
+
+
 def test_an_empty_table_has_no_pieces(spark, path):
     assert pack_documents(documents(spark, []), path).collect() == []
