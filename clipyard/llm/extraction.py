@@ -9,24 +9,36 @@ furniture are left out.
 
 import math
 import re
-from collections.abc import Iterable, Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.llm.frames import carried, carry, unpack
 from clipyard.llm.markup import FURNITURE, HEADINGS, MAIN_TAGS, PLAIN, PROSE, SUSPECT, Tokenizer
 from clipyard.llm.text import host_of, utf8
-from clipyard.llm.wrappers import N_WITNESSES, SLOT, Term, align, generalize, prune, wrap_page
+from clipyard.llm.wrappers import (
+    N_WITNESSES,
+    SLOT,
+    Term,
+    generalize,
+    match,
+    match_parts,
+    split,
+    wrap_page,
+)
 from clipyard.operators.skew import splittable_join
 from clipyard.session import shuffle_partitions
-from clipyard.sources.scratch import materialize
+from clipyard.sources.scratch import materialize, materialize_and_measure
 
 _WRAPPERS = "host string, wrapper string"
 _HOSTS_AT_A_TIME = 256
-_PAGES_BETWEEN_PRUNING = 16
+_PAGES_BETWEEN_SIZINGS = 16
+
+# The label of the lone term that stands in for a wrapper which is kept in parts.
+_IN_PARTS = "in parts"
 
 # Text in a nested element counts this much for the element around it.
 _NESTED_WEIGHT = 0.3
@@ -37,7 +49,7 @@ _ARTICLE_WEIGHT = 2.0
 # A sibling of the same name goes on with the article if it has this share of as much prose.
 _PART_SHARE = 0.3
 _MAX_LINKED_SHARE = 0.7
-# Constant text belongs to the template if at least this share of the host's pages have it.
+# Constant text belongs to the template if at least this share of a layout's pages have it.
 _TEMPLATE_SHARE = 0.2
 # Bare text in a box of its own is no part of the prose if it is less than this share of it.
 _ASIDE_SHARE = 0.15
@@ -57,32 +69,31 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 2000) -> DataFrame:
     """Each ``host`` with the ``wrapper``, as JSON, that all its pages were aligned into.
 
     Every task infers wrappers from its own pages, and only those are shuffled and merged, in two
-    steps. So a host may hold any share of the pages. A wrapper keeps its ``max_terms`` commonest
-    terms; whatever part of a page it has forgotten is later judged from that page alone.
+    steps. So a host may hold any share of the pages. No term is forgotten: a wrapper that outgrows
+    ``max_terms`` is inferred again in parts, each in a row of its own under ``<host>/<path>``.
     """
 
-    def from_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Term]]:
         tokenizer = Tokenizer()
-
-        def wrap(html: bytes) -> Term:
+        for host, html in _rows(batches):
             page, _ = wrap_page(tokenizer.tokens(html.decode(errors="replace")))
             for term in page.walk():
                 term.blocks = ()
-            return page
+            yield host, page
 
-        return _merge(((host, wrap(html)) for host, html in _rows(batches)), max_terms)
-
-    def from_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _merge(((host, Term.from_json(text)) for host, text in _rows(batches)), max_terms)
+    def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Term]]:
+        for host, page in wrapped(batches):
+            for path, part in split(page)[0].items():
+                yield f"{host}/{path}", part
 
     by_host = pages.select(host_of(F.col("url")), utf8(F.col("html"))).toDF("host", "html")
-    wrappers = by_host.mapInArrow(from_pages, _WRAPPERS)
-    n_branches = math.isqrt(shuffle_partitions(pages.sparkSession))
-    branch = F.pmod(F.xxhash64("wrapper"), F.lit(n_branches))
-    for keys in (["host", branch], ["host"]):
-        wrappers = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
-        wrappers = wrappers.mapInArrow(from_wrappers, _WRAPPERS)
-    return materialize(wrappers)
+    wrappers, stats = materialize_and_measure(
+        _merge_in_steps(by_host, wrapped, max_terms), large=F.count_if(_is_in_parts())
+    )
+    if not stats["large"]:
+        return wrappers
+    large = splittable_join(by_host, wrappers.where(_is_in_parts()), "host", "semi")
+    return wrappers.unionByName(materialize(_merge_in_steps(large, in_parts, None)))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -98,23 +109,59 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
 
     @F.arrow_udf("string")
-    def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        tokenizer, parsed = Tokenizer(), {}
-
-        def text_of(html: pa.Scalar, wrapper: pa.Scalar) -> str:
-            if (stored := wrapper.as_py()) and stored not in parsed:
-                if len(parsed) >= _HOSTS_AT_A_TIME:
-                    parsed.clear()
-                parsed[stored] = Term.from_json(stored)
+    def extract(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        tokenizer, parse = Tokenizer(), lru_cache(_HOSTS_AT_A_TIME)(Term.from_json)
+
+        def text_of(html: pa.Scalar, wrapper: pa.Scalar, parts: pa.Scalar) -> str:
             page, blocks = wrap_page(tokenizer.tokens(html.as_py().decode(errors="replace")))
-            return "\n".join(blocks[at] for at in _Reading(page, parsed.get(stored)).article())
+            if parts.is_valid:
+                usual = match_parts(page, {path: parse(part) for path, part in parts.as_py()})
+            else:
+                usual = dict(match(page, parse(wrapper.as_py()) if wrapper.is_valid else page))
+            return "\n".join(blocks[at] for at in _Reading(page, usual).article())
 
-        for htmls, host_wrappers in batches:
-            yield pa.array(map(text_of, htmls, host_wrappers), pa.string())
+        for columns in batches:
+            yield pa.array(map(text_of, *columns), pa.string())
 
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
-    wrapped = splittable_join(carry(pages, host=host_of(F.col("url"))), wrappers, "host", "left")
-    return unpack(wrapped, extract(utf8(carried("html")), "wrapper").alias("text"))
+    by_host = carry(pages, host=host_of(F.col("url")))
+    wrapped = splittable_join(_with_parts(by_host, wrappers), wrappers, "host", "left")
+    return unpack(wrapped, extract(utf8(carried("html")), "wrapper", "parts").alias("text"))
+
+
+def _is_in_parts() -> Column:
+    return F.col("wrapper").startswith(f'["{_IN_PARTS}"')
+
+
+def _with_parts(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Add the ``parts`` of its host's wrapper that a page needs, or null if that is in one row."""
+    large = wrappers.where(_is_in_parts())
+    if large.isEmpty():
+        return pages.withColumn("parts", F.lit(None).cast("map<string, string>"))
+
+    def list_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = Tokenizer()
+        for batch in batches:
+            htmls = (html.as_py().decode(errors="replace") for html in batch["html"])
+            paths = [list(split(wrap_page(tokenizer.tokens(html))[0])[0]) for html in htmls]
+            paths = pa.array(paths, pa.list_(pa.string()))
+            yield batch.drop_columns("html").append_column("paths", paths)
+
+    html = utf8(carried("html"))
+    pages = pages.withColumn("page", F.concat("host", F.sha2(html, 256)))
+    needed = (
+        splittable_join(pages.select("page", "host", html.alias("html")), large, "host", "semi")
+        .mapInArrow(list_paths, "page string, host string, paths array<string>")
+        .select("page", "host", F.explode("paths").alias("path"))
+        .distinct()
+        .withColumn("host", F.concat_ws("/", "host", "path"))
+    )
+    parts = (
+        splittable_join(needed, wrappers, "host")
+        .groupBy("page")
+        .agg(F.map_from_entries(F.collect_list(F.struct("path", "wrapper"))).alias("parts"))
+    )
+    return splittable_join(pages, parts, "page", "left")
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -123,26 +170,48 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield key.as_py(), value.as_py()
 
 
-def _merge(terms: Iterable[tuple[str, Term]], max_terms: int) -> Iterator[pa.RecordBatch]:
-    """Merge wrappers by host in bounded memory. Hosts that arrive in order come out once."""
+def _merge_in_steps(pages: DataFrame, read: Callable, max_terms: int | None) -> DataFrame:
+    """Merge by key the terms that ``read`` makes of batches: in each task, then in two shuffles."""
+
+    def from_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _merge(((host, Term.from_json(text)) for host, text in _rows(batches)), max_terms)
+
+    wrappers = pages.mapInArrow(lambda batches: _merge(read(batches), max_terms), _WRAPPERS)
+    n_branches = math.isqrt(shuffle_partitions(pages.sparkSession))
+    branch = F.pmod(F.xxhash64("wrapper"), F.lit(n_branches))
+    for keys in (["host", branch], ["host"]):
+        wrappers = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
+        wrappers = wrappers.mapInArrow(from_wrappers, _WRAPPERS)
+    return wrappers
+
+
+def _merge(terms: Iterable[tuple[str, Term]], max_terms: int | None) -> Iterator[pa.RecordBatch]:
+    """Merge wrappers by host, a few hosts at a time. Hosts that arrive in order come out once.
+
+    Of a wrapper with more than ``max_terms``, all that comes out is that it has to be in parts.
+    """
     merged: dict[str, Term] = {}
 
+    def sized(wrapper: Term) -> Term:
+        is_large = max_terms is not None and sum(1 for _ in wrapper.walk()) > max_terms
+        return Term(_IN_PARTS, count=wrapper.count) if is_large else wrapper
+
     def drain() -> pa.RecordBatch:
-        for wrapper in merged.values():
-            prune(wrapper, max_terms)
-        stored = {"host": list(merged), "wrapper": [term.to_json() for term in merged.values()]}
+        stored = {"host": list(merged), "wrapper": [sized(t).to_json() for t in merged.values()]}
         merged.clear()
         return pa.record_batch(stored)
 
     for host, term in terms:
-        if host in merged:
-            generalize(merged[host], term)
-            if term.count > 1 or merged[host].count % _PAGES_BETWEEN_PRUNING == 0:
-                prune(merged[host], max_terms)
-        else:
+        if host not in merged:
             if len(merged) >= _HOSTS_AT_A_TIME:
                 yield drain()
             merged[host] = term
+        elif _IN_PARTS in (merged[host].label, term.label):
+            merged[host] = Term(_IN_PARTS, count=merged[host].count + term.count)
+        else:
+            generalize(merged[host], term)
+            if term.count > 1 or merged[host].count % _PAGES_BETWEEN_SIZINGS == 0:
+                merged[host] = sized(merged[host])
     if merged:
         yield drain()
 
@@ -167,12 +236,11 @@ def _is_headed_prose(term: Term) -> bool:
 class _Reading:
     """One page, seen through the wrapper of its host."""
 
-    def __init__(self, page: Term, wrapper: Term | None):
+    def __init__(self, page: Term, usual: dict[Term, Term]):
         self._page = page
-        self._parents: dict[Term, Term] = {}
+        self._parents = {child: term for term in usual for child in term.children}
         # The term of the wrapper that stands for each term of the page, or else that term itself.
-        self._usual: dict[Term, Term] = {}
-        self._match(page, wrapper or page)
+        self._usual = usual
         self._template_count = _TEMPLATE_SHARE * self._usual[page].count
         self._prose: dict[Term, float] = {}
         self._paragraphs: dict[Term, float] = {}
@@ -188,6 +256,9 @@ class _Reading:
             if inner is region and self._recurs(inner):
                 region = outer
         region = next((term for term in lineage if term.tag == "article"), region)
+        # The pages of this layout are those that have the boxes which lead to the article.
+        n_alike = min(self._usual[term].count for term in lineage[lineage.index(region) :])
+        self._template_count = _TEMPLATE_SHARE * n_alike
         blocks = set(self._content(region, set(lineage)))
         first_block = min(blocks, default=0)
         for title in self._title(region, first_block):
@@ -203,13 +274,6 @@ class _Reading:
         plain = _plain_within(self._page)
         return any(t.tag in MAIN_TAGS or (t.label == SLOT and not _is_link(t)) for t in plain)
 
-    def _match(self, term: Term, usual: Term) -> None:
-        self._usual[term] = usual
-        for known, child in align(usual.children, term.children):
-            if child:
-                self._parents[child] = term
-                self._match(child, known or child)
-
     def _is_box(self, term: Term) -> bool:
         return term.label != SLOT and term.tag not in PROSE
 

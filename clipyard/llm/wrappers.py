@@ -8,6 +8,9 @@ matches only itself, and aligning two wrappers gives one that matches what eithe
 - whatever else only one has becomes *optional*.
 
 Since wrappers merge with wrappers, those of different tasks can be combined in a tree.
+
+Two terms align only if the same names lead to them from the root. So a large wrapper can be kept in
+*parts*, one for each such path to a named element, and a page needs only the parts on its paths.
 """
 
 import heapq
@@ -15,13 +18,15 @@ import json
 import zlib
 from collections import Counter
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from itertools import chain
 
 from clipyard.llm.markup import CLOSE, OPEN, PLAIN, PROSE
 
 SLOT = "#text"
+_PART = "part"
 
 # On so many different articles a text must be the same before it counts as part of the template.
 N_WITNESSES = 3
@@ -153,14 +158,60 @@ def generalize(wrapper: Term, other: Term) -> None:
             if present:
                 latest[side] = len(merged) - 1
     wrapper.children = merged
+    if wrapper.label == _PART:
+        _sort_by_name(wrapper)
+
+
+def _sort_by_name(part: Term) -> None:
+    """Without this, layouts that two tasks met in different orders would not be aligned."""
+    for term in part.walk():
+        term.children.sort(key=_name)
 
 
-def prune(wrapper: Term, max_terms: int) -> None:
-    """Forget the rarest terms of a wrapper that has more than ``max_terms``."""
-    counts = sorted((term.count for term in wrapper.walk()), reverse=True)
-    if len(counts) > max_terms:
-        for term in wrapper.walk():
-            term.children = [child for child in term.children if child.count > counts[max_terms]]
+def split(page: Term) -> tuple[dict[str, Term], dict[Term, Term]]:
+    """The parts of a page by their paths, and the copy that each of its terms has in one of them.
+
+    A part holds the elements at its path with all inside them, short of other named elements.
+    """
+    parts, copies = {}, {}
+
+    def place(term: Term, path: str, parent: Term | None) -> None:
+        path = blake2b(f"{path} {term.role} {term.label}".encode(), digest_size=16).hexdigest()
+        if parent is None or "." in term.label:
+            parent = parts.setdefault(path, Term(_PART))
+        copies[term] = replace(term, children=[], blocks=())
+        parent.children.append(copies[term])
+        for child in term.children:
+            place(child, path, copies[term])
+
+    place(page, "", None)
+    for part in parts.values():
+        _sort_by_name(part)
+    return parts, copies
+
+
+def match(term: Term, usual: Term) -> Iterator[tuple[Term, Term]]:
+    """Each term of a page with the term of a wrapper that stands for it, or else with itself."""
+    waiting = [(term, usual)]
+    while waiting:
+        term, usual = waiting.pop()
+        yield term, usual
+        pairs = align(usual.children, term.children)
+        waiting += [(child, known or child) for known, child in pairs if child]
+
+
+def match_parts(page: Term, known: dict[str, Term]) -> dict[Term, Term]:
+    """Like ``match``, with a wrapper that is put together from the ``known`` parts by path."""
+    parts, copies = split(page)
+    matched, usual = {}, {}
+    for path, part in parts.items():
+        matched.update(match(part, known.get(path, part)))
+    present = set(matched.values())
+    for term in reversed(list(page.walk())):
+        found = matched[copies[term]]
+        absent = [child for child in found.children if child not in present]
+        usual[term] = replace(found, children=[*map(usual.get, term.children), *absent])
+    return usual
 
 
 def _name(term: Term) -> Hashable:

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from itertools import product
 
 import pytest
 
@@ -189,7 +190,7 @@ def test_headings_tell_sections_from_furniture_and_comments(frame):
     assert found == {page: "\n".join(blocks) for page, blocks in cases.items()}
 
 
-def test_a_wrapper_that_is_missing_or_has_forgotten_terms_loses_no_text(frame):
+def test_a_wrapper_that_is_missing_or_in_parts_loses_no_text(frame):
     made = [
         ("http://example.com", *site_page(TEMPLATES[name], seed))
         for name in ("semantic", "named")
@@ -202,6 +203,36 @@ def test_a_wrapper_that_is_missing_or_has_forgotten_terms_loses_no_text(frame):
         assert all(row.text == row.article for row in extract_main_text(pages, wrappers).collect())
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_rare_layouts_keep_their_template_on_a_host_with_thousands_of_terms(frame, partitions):
+    names = ["x" + "".join(letters) for letters in product("bcdfghjklmn", repeat=3)]
+    boxes = [f"<div class={name}>Index</div>" for name in names]
+    common = [TEMPLATES["semantic"] + f"<nav>{''.join(boxes[n::10])}</nav>" for n in range(10)]
+    rare = [TEMPLATES[name] for name in ("obscure", "nameless", "table")]
+    made = [
+        (f"http://example.com/{seed}", *site_page(f"<nav id={names[seed]}></nav>{layout}", seed))
+        for seed, layout in enumerate(8 * common + 6 * rare)
+    ]
+    pages = frame("url string, html string, article string", *made, made[-1])
+    pages = pages.repartition(partitions)
+    wrappers = infer_wrappers(pages)
+    for url, text, article in rows_of(extract_main_text(pages, wrappers), "url", "text", "article"):
+        assert text == article, url
+    kept = [term.label for row in wrappers.collect() for term in Term.from_json(row.wrapper).walk()]
+    assert len(kept) > 2000 and {f"div.{name}" for name in names} <= set(kept)
+
+
+def test_a_wrapper_in_parts_finds_the_articles_of_every_kind_of_template(frame):
+    made = [
+        (f"https://{name}.example.com/{seed}", *site_page(template, seed))
+        for name, template in TEMPLATES.items()
+        for seed in range(30)
+    ]
+    pages = frame("url string, html string, article string", *made, (None, None, "")).repartition(5)
+    found = extract_main_text(pages, infer_wrappers(pages, max_terms=0))
+    assert rows_of(found, "url", "text") == rows_of(pages, "url", "article")
+
+
 def test_the_job_gives_the_article_of_every_sample_page(spark, larger_sample_dir):
     def article(page: str) -> str:
         inside = page.partition("<article>")[2].partition("</article>")[0].replace("<b>", "")
