@@ -5,7 +5,7 @@ read, in time proportional to its length.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cache
 from html import unescape
@@ -83,8 +83,9 @@ _PARAGRAPH_CHARS = 100
 # Beginnings of class names that describe an element's state or topic instead of naming it.
 _MODIFIERS = ("has-", "with-", "no-", "is-", "tag-", "category-")
 
-# Elements nested more deeply are read as part of their ancestor at this depth, as browsers do.
-_MAX_DEPTH = 96
+# Of a very deep tree, so many levels from the root and from the leaves are emitted as they are.
+_OUTER_LEVELS = 96
+_INNER_LEVELS = 32
 _REMEMBERED_TAGS = 4096
 
 _MARKUP = re.compile(
@@ -109,6 +110,26 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
+class _OpenTags:
+    """The stack of open elements, in which a tag is found without a search through all of it."""
+
+    def __init__(self) -> None:
+        self.tags: list[str] = []
+        self._depths: dict[str, list[int]] = defaultdict(list)
+
+    def push(self, tag: str) -> None:
+        self._depths[tag].append(len(self.tags))
+        self.tags.append(tag)
+
+    def pop(self) -> str:
+        self._depths[self.tags[-1]].pop()
+        return self.tags.pop()
+
+    def depths(self, tags: Iterable[str], nth: int) -> list[int]:
+        """For each of the tags that is open, how many elements are around its ``nth``."""
+        return [found[nth] for tag in tags if (found := self._depths[tag])]
+
+
 class Tokenizer:
     """Turns pages into ``(OPEN, label, role)``, ``(TEXT, text, linked chars)`` and ``CLOSE``.
 
@@ -120,13 +141,14 @@ class Tokenizer:
         self._described: dict[tuple[str, str], tuple[str, int]] = {}
 
     def tokens(self, html: str) -> Iterator[tuple]:
-        return _without_comments(self._all_tokens(html))
+        return _flattened(_without_comments(self._all_tokens(html)))
 
     def _all_tokens(self, html: str) -> Iterator[tuple]:
         parts = _MARKUP.split(html)
         topics = cache(lambda: _topics(parts[2::5], parts[3::5], parts[5::5]))
         texts, linked = [parts[0]], 0
-        open_tags: list[str] = []
+        stack = _OpenTags()
+        open_tags = stack.tags
         unclosed = _unclosed(parts[2::5], parts[3::5])
         # Inline furniture mutes the text in it. It began within so many block-level elements.
         in_link, muted_tag, muted_depth, muted_within = False, None, 0, 0
@@ -137,14 +159,14 @@ class Tokenizer:
                     yield TEXT, block, min(linked, len(block))
                 texts, linked = [], 0
                 if tag in _BLOCKS:
-                    n_ended = _n_ended(open_tags, tag, bool(closing), unclosed)
+                    n_ended = _n_ended(stack, tag, bool(closing), unclosed)
                     for _ in range(n_ended):
-                        yield CLOSE, open_tags.pop(), None
+                        yield CLOSE, stack.pop(), None
                     if muted_tag in unclosed or (closing and len(open_tags) < muted_within):
                         muted_depth = 0
                     muted_within = min(muted_within, len(open_tags))
-                    if not closing and len(open_tags) < _MAX_DEPTH:
-                        open_tags.append(tag)
+                    if not closing:
+                        stack.push(tag)
                         label, role = self._describe(tag, attributes)
                         anchor = role == SUSPECT and _ID.search(attributes)
                         if anchor and _spelling(anchor[2]) in topics():
@@ -164,7 +186,7 @@ class Tokenizer:
         if block := _block("".join(texts)):
             yield TEXT, block, min(linked, len(block))
         while open_tags:
-            yield CLOSE, open_tags.pop(), None
+            yield CLOSE, stack.pop(), None
 
     def _describe(self, tag: str, attributes: str) -> tuple[str, int]:
         known = self._described.get((tag, attributes))
@@ -230,6 +252,37 @@ def _without_comments(tokens: Iterable[tuple]) -> Iterator[tuple]:
         yield token
 
 
+def _flattened(tokens: Iterable[tuple]) -> Iterator[tuple]:
+    """The same texts in a tree that is shallow enough to be walked by recursion."""
+    depth, deep = 0, []
+    for token in tokens:
+        depth += (token[0] == OPEN) - (token[0] == CLOSE)
+        if depth > _OUTER_LEVELS:
+            deep.append(token)
+        elif deep:
+            yield from _without_repeated_levels([*deep, token])
+            deep = []
+        else:
+            yield token
+
+
+def _without_repeated_levels(tokens: list[tuple]) -> Iterator[tuple]:
+    """Unwrap the elements far above the leaves that lie in another of the same tag and role."""
+    path, heights, open_kinds, unwrapped = [], [0], Counter(), set()
+    for at, (kind, label, role) in enumerate(tokens):
+        if kind == OPEN:
+            path.append((at, own := (label.partition(".")[0], role)))
+            heights.append(0)
+            open_kinds[own] += 1
+        elif kind == CLOSE:
+            (start, own), height = path.pop(), heights.pop() + 1
+            heights[-1] = max(heights[-1], height)
+            open_kinds[own] -= 1
+            if height > _INNER_LEVELS and open_kinds[own]:
+                unwrapped |= {start, at}
+    return (token for at, token in enumerate(tokens) if at not in unwrapped)
+
+
 def _unclosed(slashes: list[str | None], tags: list[str | None]) -> set[str]:
     """The kinds of element that a page starts more often than it ends."""
     surplus: dict[str, int] = {}
@@ -239,18 +292,16 @@ def _unclosed(slashes: list[str | None], tags: list[str | None]) -> set[str]:
     return {tag for tag, n in surplus.items() if n > 0}
 
 
-def _n_ended(open_tags: list[str], tag: str, closing: bool, unclosed: set[str]) -> int:
+def _n_ended(stack: _OpenTags, tag: str, closing: bool, unclosed: set[str]) -> int:
     """How many of the innermost open elements a block-level tag ends."""
-    if tag in MAIN_TAGS and not closing and (forgotten := _PREAMBLES & unclosed & {*open_tags}):
-        return len(open_tags) - min(map(open_tags.index, forgotten))
+    if tag in MAIN_TAGS and not closing and (forgotten := stack.depths(_PREAMBLES & unclosed, 0)):
+        return len(stack.tags) - min(forgotten)
     if closing or tag in _ENDS:
         ended, scope = ((tag,), ()) if closing else _ENDS[tag]
-        for depth, inner in enumerate(reversed(open_tags), start=1):
-            if inner in ended:
-                return depth
-            if inner in scope:
-                break
-    return int(not closing and open_tags[-1:] == ["p"])
+        depths = stack.depths(ended, -1)
+        if depths and max(depths) > max(stack.depths(scope, -1), default=-1):
+            return len(stack.tags) - max(depths)
+    return int(not closing and stack.tags[-1:] == ["p"])
 
 
 def _label_and_role(tag: str, attributes: str) -> tuple[str, int]:

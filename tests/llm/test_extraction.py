@@ -244,6 +244,23 @@ def test_the_job_gives_the_article_of_every_sample_page(spark, larger_sample_dir
     assert rows_of(jobs.page_texts(spark, larger_sample_dir)) == expected
 
 
+def test_deeply_nested_elements_keep_their_roles_and_their_end_tags(frame):
+    story = prose(1, 60).replace("\n", " ")
+    furniture = "<nav>Menu</nav><div class=ad>Buy</div><div class=comments><p>Nice</div>"
+    every_tag = "<section><blockquote><figure><center><details><table><tr><td><ul><li><dl><dd>"
+    cases = {every_tag * 500 + "deep": "deep"}
+    for depth in (95, 120, 3000):
+        down, up = "<div>" * depth, "</div>" * depth
+        for page in (
+            f"{down}<div class=a><h1>Title</h1><p>{story}</p>{furniture}<p>End</div><div>Other",
+            f"<div class=a><h1>Title</h1><p>{story}</p>{down}{furniture}{up}<p>End</div>",
+            f"{down}<article><h1>Title</h1><p>{story}<footer>{down}Menu{up}</footer><p>End",
+        ):
+            cases[page] = f"Title\n{story}\nEnd"
+    rows = [(n, f"http://{n}.example.com", page) for n, page in enumerate(cases)]
+    assert dict(rows_of(extract_main_text(frame(PAGES, *rows)), "html", "text")) == cases
+
+
 def test_odd_pages_have_a_defined_text(frame):
     cases = {
         None: "",
