@@ -7,6 +7,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 PAGES = "page_id bigint, url string, html string"
 EMBEDDINGS = "vec_id bigint, embedding array<double>"
+CONVERSATIONS = "conv_id bigint, turn bigint, role string, text string"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +21,7 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vectors as doubles, in whichever precision they are stored."""
     return spark.read.schema(EMBEDDINGS).parquet(f"{data_dir}/embeddings.parquet")
+
+
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(CONVERSATIONS).parquet(f"{data_dir}/conversations.parquet")
