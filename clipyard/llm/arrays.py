@@ -18,6 +18,25 @@ def hashed(keys: np.ndarray, bits: int) -> np.ndarray:
     return ((keys * _GOLDEN) >> np.uint64(64 - bits)).view(np.int64)
 
 
+def scrambled(keys: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit keys through SplitMix64: one to one, and every bit depends on all."""
+    keys = keys + _GOLDEN
+    keys = (keys ^ (keys >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    keys = (keys ^ (keys >> 27)) * np.uint64(0x94D049BB133111EB)
+    return keys ^ (keys >> 31)
+
+
+def ragged(rows: list[np.ndarray]) -> pa.Array:
+    """Rows of 64-bit integers, of any lengths, as an Arrow array of lists."""
+    offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int64), *rows]))
+
+
+def unragged(lists: pa.Array) -> list[np.ndarray]:
+    """The rows of an Arrow array of lists."""
+    return np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy()))[:-1]
+
+
 def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each index as often as its count says, and beside it the numbers 0 to count - 1."""
     owners = np.repeat(np.arange(len(counts)), counts)

@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.llm.extraction import extract_main_text
+from clipyard.llm.jaccard import jaccard_join
 from clipyard.llm.language import declared_language, identify_languages, train_text_model
 from clipyard.llm.mixing import cycling_weights, plan_mixture
 from clipyard.llm.packing import pack_documents
 from clipyard.llm.quality import apply_quality_rules
+from clipyard.llm.repair import plan_repairs, repaired_turns
 from clipyard.llm.scoring import score_texts, train_language_model
 from clipyard.llm.search import build_index, quantize, top_matches
 from clipyard.llm.sharding import assign_shards
 from clipyard.llm.simhash import near_duplicate_groups
-from clipyard.llm.tables import read_documents, read_embeddings, read_pages
+from clipyard.llm.tables import read_conversations, read_documents, read_embeddings, read_pages
 from clipyard.llm.text import host_of, utf8, word_count
 from clipyard.llm.token_counts import count_tokens
+from clipyard.llm.trie import build_trie
 from clipyard.sources.scratch import materialize
 
 # The weights of the training mixture, dealt out in turn to the sources in the order of their names.
@@ -164,6 +167,23 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(
+    spark: SparkSession, data_dir: str, shingle_words: int = 4, percent: int = 85
+) -> DataFrame:
+    """Every document's number of shingles, and the first document that Jaccard links lead to."""
+    return jaccard_join(read_documents(spark, data_dir), shingle_words, percent).documents
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct start of a conversation, with the words that sharing it would save."""
+    return build_trie(read_conversations(spark, data_dir)).nodes.drop("node", "parent")
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations after the cheapest edits that make their roles alternate."""
+    return repaired_turns(plan_repairs(read_conversations(spark, data_dir)))
+
+
 JOBS = (
     nearest_embeddings,
     document_quality,
@@ -175,4 +195,7 @@ JOBS = (
     packed_pieces,
     document_shards,
     source_mixture,
+    similar_documents,
+    conversation_prefixes,
+    repaired_conversations,
 )

@@ -64,7 +64,8 @@ def documents(spark, rows, partitions: int = 3):
 
 
 def with_clashing_columns(frame):
-    return frame.selectExpr("*", *(f"'mine' AS `{name}`" for name in CLASHING))
+    added = [name for name in CLASHING if name not in frame.columns]
+    return frame.selectExpr("*", *(f"'mine' AS `{name}`" for name in added))
 
 
 def assert_clashing_columns_survive(rows) -> None:

@@ -6,9 +6,10 @@ import sys
 import pytest
 
 from clipyard.llm import jobs
-from clipyard.llm.tables import DOCUMENTS, PAGES
+from clipyard.llm.tables import CONVERSATIONS, DOCUMENTS, PAGES
 from clipyard.session import run_concurrently
 from clipyard.sources.raw import inline_rows
+from tests.llm.plain_conversations import ODD_TURNS
 from tests.llm.support import ODD_DOCUMENTS, with_clashing_columns
 from tests.support import plan_of, watching_actions
 
@@ -19,6 +20,7 @@ TABLES = {
     "documents": (DOCUMENTS, ODD_DOCUMENTS),
     "pages": (PAGES, ODD_PAGES),
     "embeddings": ("vec_id bigint, embedding array<float>", ODD_VECTORS),
+    "conversations": (CONVERSATIONS, ODD_TURNS),
 }
 
 
@@ -42,6 +44,8 @@ def test_odd_rows_are_all_reported_on(spark, tmp_path):
     assert counts.pop(jobs.page_texts) == len(ODD_PAGES)
     assert counts.pop(jobs.text_languages) == len(ODD_DOCUMENTS) + len(ODD_PAGES)
     assert counts.pop(jobs.packed_pieces) > len(ODD_DOCUMENTS)
+    assert counts.pop(jobs.conversation_prefixes) == len(ODD_TURNS) + 1
+    assert counts.pop(jobs.repaired_conversations) > 0
     assert set(counts.values()) == {len(ODD_DOCUMENTS)}
 
 
