@@ -6,6 +6,13 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType
+
+# Beside Spark's own collations, the library knows one that ignores only the case of A to Z.
+IGNORE_ASCII_CASE = "ASCII_LCASE"
+
+# The first level of the default Unicode collation. Spaces, punctuation and emoji count.
+IGNORE_CASE_AND_ACCENTS = "UNICODE_CI_AI"
 
 
 def ascii_lower(text: Column) -> Column:
@@ -13,12 +20,21 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def comparison_key(text: Column, collation: str | None = None) -> Column:
-    """What uniqueness is judged by: the Unicode lower case, or the text under a Spark collation.
+def collated(text: Column, collation: str | None) -> Column:
+    """The text as it compares under a collation; without one, as it is."""
+    if collation == IGNORE_ASCII_CASE:
+        return ascii_lower(text)
+    return F.collate(text, collation) if collation else text
+
 
-    ``UNICODE_CI_AI``, for one, also ignores accents.
-    """
-    return F.collate(text, collation) if collation else F.lower(text)
+def is_collated(data_type: DataType) -> bool:
+    """Whether values of a type can be equal with different bytes, and so with different hashes."""
+    return isinstance(data_type, StringType) and data_type != StringType()
+
+
+def comparison_key(text: Column, collation: str | None = None) -> Column:
+    """What uniqueness is judged by: the text under a collation, or else its Unicode lower case."""
+    return collated(text, collation) if collation else F.lower(text)
 
 
 def is_longer_than(text: Column | str, limit: int) -> Column:

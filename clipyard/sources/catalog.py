@@ -4,24 +4,31 @@ Every table made here is external: the catalog only points at its files, so drop
 it never deletes data.
 """
 
+from __future__ import annotations
+
 import re
 from collections.abc import Sequence
+from itertools import count
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clipyard.sources import files
-from clipyard.sources.store import TableStore
+from clipyard.sources.days import Days, day_of
+
+if TYPE_CHECKING:
+    from clipyard.sources.store import TableStore
 
 
-def _checked(name: str) -> str:
+def checked(name: str) -> str:
     """The name of a catalog object, if it is safe to place in SQL text."""
     if not re.fullmatch(r"\w+(\.\w+)*", name, re.ASCII):
         raise ValueError(f"Not a plain or dotted name: {name!r}")
     return name
 
 
-def _quoted(text: str) -> str:
+def quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"
 
@@ -42,7 +49,7 @@ def reset_namespace(spark: SparkSession, namespace: str, location: str) -> None:
 
     Fails, having dropped nothing, if the namespace holds a managed table.
     """
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_checked(namespace)} LOCATION {_quoted(location)}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {checked(namespace)} LOCATION {quoted(location)}")
     listed = spark.sql(f"SHOW TABLES IN {namespace}").collect()
     names = [f"{namespace}.{row.tableName}" for row in listed if not row.isTemporary]
     for name in names:
@@ -54,34 +61,59 @@ def reset_namespace(spark: SparkSession, namespace: str, location: str) -> None:
 def drop_table(spark: SparkSession, name: str) -> None:
     """Forget an external table, if there is one. Its files stay."""
     _refuse_managed(spark, name)
-    spark.sql(f"DROP TABLE IF EXISTS {_checked(name)}")
+    spark.sql(f"DROP TABLE IF EXISTS {checked(name)}")
+
+
+def create_table(spark: SparkSession, name: str, schema: StructType | str, location: str) -> None:
+    """Create or replace a table over the Parquet files at ``location``, from a schema or SQL."""
+    _drop_table_or_view(spark, checked(name))
+    columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
+    location = files.absolute(spark, location)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {quoted(location)}")
 
 
-def create_table(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
-    """Create or replace a typed table over the Parquet files at ``location``."""
-    _drop_table_or_view(spark, _checked(name))
-    spark.catalog.createTable(name, files.absolute(spark, location), "parquet", schema)
+def create_table_of_folders(
+    spark: SparkSession,
+    name: str,
+    schema: StructType,
+    folders: Sequence[str],
+    days: Days | None = None,
+    clustering: str = "",
+    location: str | None = None,
+) -> None:
+    """Create a table with a partition per folder: its day, if any, and its number ``_part``."""
+    by_day = [f"{checked(days.name)} date"] if days else []
+    spark.sql(
+        f"CREATE TABLE {checked(name)} ({schema.toNullable().toDDL()}) USING parquet"
+        f" PARTITIONED BY ({', '.join([*by_day, '_part int'])}) {clustering}"
+        f" LOCATION {quoted(location or folders[0])}"
+    )
+
+    def partition(number: int, folder: str) -> str:
+        day = days and day_of(folder)
+        dated = f"{days.name} = {quoted(day) if day else 'null'}, " if days else ""
+        return f"PARTITION ({dated}_part = {number}) LOCATION {quoted(folder)}"
+
+    if folders:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(partition, count(), folders))}")
 
 
 def publish_table(store: TableStore, table: str, name: str) -> None:
     """Make a stored table, as it is now, available to SQL under ``name``.
 
     No file is copied. A table that lies in several folders becomes a view of ``<name>_parts``,
-    which has a partition for each.
+    which has a partition for each. One that is stored by day gets its date as a last column, and a
+    filter on that reads only those days.
     """
     spark, schema, folders = store.spark, store.schema(table), store.folders(table)
-    if len(folders) == 1:
+    days = store.days(table)
+    if len(folders) == 1 and not days:
         create_table(spark, name, schema, folders[0])
         return
-    parts = f"{_checked(name)}_parts"
+    parts = f"{checked(name)}_parts"
     for stale in (name, parts):
         _drop_table_or_view(spark, stale)
-    spark.sql(
-        f"CREATE TABLE {parts} ({schema.toNullable().toDDL()}, _part int) USING parquet"
-        f" PARTITIONED BY (_part) LOCATION {_quoted(f'{store.root}/{table}')}"
-    )
-    added = (f"PARTITION (_part = {n}) LOCATION {_quoted(path)}" for n, path in enumerate(folders))
-    spark.sql(f"ALTER TABLE {parts} ADD {' '.join(added)}")
+    create_table_of_folders(spark, parts, schema, folders, days, location=f"{store.root}/{table}")
     create_view(spark, name, f"SELECT * EXCEPT (_part) FROM {parts}")
 
 
@@ -94,7 +126,7 @@ def publish_tables(store: TableStore, namespace: str, names: Sequence[str]) -> N
 
 def create_view(spark: SparkSession, name: str, query: str) -> None:
     """Create or replace a lasting view over catalog tables."""
-    spark.sql(f"CREATE OR REPLACE VIEW {_checked(name)} AS {query}")
+    spark.sql(f"CREATE OR REPLACE VIEW {checked(name)} AS {query}")
 
 
 def create_session_view(name: str, rows: DataFrame) -> DataFrame:
@@ -104,18 +136,25 @@ def create_session_view(name: str, rows: DataFrame) -> DataFrame:
 
 
 def drop_view(spark: SparkSession, name: str) -> None:
-    spark.sql(f"DROP VIEW IF EXISTS {_checked(name)}")
+    spark.sql(f"DROP VIEW IF EXISTS {checked(name)}")
+
+
+def _function(name: str) -> str:
+    return "FUNCTION" if "." in checked(name) else "TEMPORARY FUNCTION"
 
 
 def create_function(
     spark: SparkSession, name: str, parameters: str, returns: str, body: str
 ) -> None:
-    """Create or replace a SQL function for this session. Spark inlines its body where called."""
+    """Create or replace a SQL function. Spark inlines its body where it is called.
+
+    A function named with its namespace is stored in the catalog, so lasting views and later
+    sessions can call it. One with a plain name ends with this session.
+    """
     spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {_checked(name)}({parameters}) "
-        f"RETURNS {returns} RETURN {body}"
+        f"CREATE OR REPLACE {_function(name)} {name}({parameters}) RETURNS {returns} RETURN {body}"
     )
 
 
 def drop_function(spark: SparkSession, name: str) -> None:
-    spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {_checked(name)}")
+    spark.sql(f"DROP {_function(name)} IF EXISTS {name}")

@@ -12,7 +12,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from clipyard.sources.files import OwnFolder
+from clipyard.sources.files import OwnFolder, absolute
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,12 +36,16 @@ def _write_and_read(spark: SparkSession, rows: DataFrame, folder: OwnFolder) ->
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A new folder that lasts until the application ends."""
+    folder = OwnFolder(spark, absolute(spark, fresh_path(spark, "scratch")))
+    folder.remove_on_exit()
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return a scan of the result, valid until the application ends."""
-    spark = rows.sparkSession
-    folder = OwnFolder(spark, fresh_path(spark, "scratch"))
-    folder.remove_on_exit()
-    return _write_and_read(spark, rows, folder)
+    return _write_and_read(rows.sparkSession, rows, scratch_folder(rows.sparkSession))
 
 
 def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

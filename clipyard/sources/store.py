@@ -10,15 +10,18 @@ its rows to new folders and then adds one small record that lists the folders of
 Readers go by the latest record. A run that stops inside a step has therefore changed nothing, and
 a rerun skips the steps that have a record. Nothing is overwritten or deleted. A store takes one
 writer at a time.
+
+A table's first write fixes its layout: plain, in ``Buckets`` by a key, or in a folder per day.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import math
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import TypedDict
 
@@ -26,8 +29,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clipyard.session import run_concurrently
+from clipyard.functions.logic import all_present
+from clipyard.session import fixed_partitions, run_concurrently
 from clipyard.sources import files
+from clipyard.sources.buckets import BucketedRows, Buckets
+from clipyard.sources.days import Days, day_of
 from clipyard.sources.scratch import fresh_path
 
 log = logging.getLogger(__name__)
@@ -38,12 +44,30 @@ Fold = Callable[[DataFrame], DataFrame]
 _STEP_NAME = r"[\w.-]+"
 _RECORD_NAME = re.compile(rf"\d+-({_STEP_NAME})\.json")
 
+# A folder up to this size is cheap to rewrite, and worth merging with its neighbours.
+SMALL_FOLDER_BYTES = 64 * 2**20
+
+# A table in buckets gets more of them when a rewrite finds them larger than this.
+BUCKET_BYTES = 128 * 2**20
+
 
-class _Contents(TypedDict):
-    """A table in a step record: its schema, and the number of batches each folder holds."""
+class _Contents(TypedDict, total=False):
+    """A table in a step record: its schema, and the number of batches each folder holds.
+
+    The rest is optional: the sizes of merged folders, the layout, and for a table of keys the
+    folders whose keys it has.
+    """
 
     schema: dict
     folders: dict[str, int]
+    sizes: dict[str, int]
+    buckets: Sequence
+    days: Sequence
+    covers: list[str]
+
+
+def _keys_of(table: str, key: Sequence[str]) -> str:
+    return "_".join([table, "by", *key])
 
 
 def quarantine_of(table: str) -> str:
@@ -80,6 +104,35 @@ class _Tables:
         folders = self._contents[table]["folders"]
         return self._scan(self.schema(table), [f for f in folders if f.split("/")[1] == step_name])
 
+    def days(self, table: str) -> Days | None:
+        """How a table is stored by day, if it is."""
+        days = self._contents[table].get("days")
+        return days and Days(*days)
+
+    def stored_days(self, table: str) -> set[str | None]:
+        """The dates that have rows in a table that is stored by day."""
+        return {day_of(folder) for folder in self._day_folders(table)}
+
+    def read_days(self, table: str, days: Collection[str | None]) -> DataFrame:
+        """The rows of some of those dates. No other day's folder is even listed."""
+        days = set(days)
+        folders = [folder for folder in self._day_folders(table) if day_of(folder) in days]
+        return self._scan(self.schema(table), folders)
+
+    def by_key(self, table: str) -> BucketedRows:
+        """A table that is merged by a key, for looking up the rows of a batch."""
+        buckets = Buckets(*self._contents[table]["buckets"])
+        return BucketedRows(self.spark, self.schema(table), buckets, self.folders(table))
+
+    def _day_folders(self, table: str) -> list[str]:
+        if not self.days(table):
+            raise ValueError(f"Table {table} is not stored by day")
+        return list(self._contents[table]["folders"])
+
+    def _parts_of(self, folder: str) -> list[str]:
+        names = files.list_names(self.spark, f"{self.root}/{folder}")
+        return [f"{folder}/{name}" for name in names if "=" in name]
+
     def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{f}" for f in folders))
 
@@ -107,22 +160,21 @@ class TableStore(_Tables):
         return bool(self._steps)
 
     def unused_folders(self) -> list[str]:
-        """The earlier versions of the tables, and what stopped steps left beside them.
+        """The earlier versions of tables and of days, and what stopped steps left beside them.
 
         They can be deleted while no step is open, once nothing reads an earlier version any more.
         """
-        in_use = {
-            "/".join(folder.split("/")[:3])
-            for contents in self._contents.values()
-            for folder in contents["folders"]
-        }
+        current = {folder for contents in self._contents.values() for folder in contents["folders"]}
+        in_use = {"/".join(folder.split("/")[:3]) for folder in current}
         written = (
             f"{table}/{step}/{attempt}"
             for table in self._contents
             for step in files.list_names(self.spark, f"{self.root}/{table}")
             for attempt in files.list_names(self.spark, f"{self.root}/{table}/{step}")
         )
-        return [f"{self.root}/{folder}" for folder in written if folder not in in_use]
+        parts = (part for folder in sorted(in_use - current) for part in self._parts_of(folder))
+        unused = [*(f for f in written if f not in in_use), *(f for f in parts if f not in current)]
+        return [f"{self.root}/{folder}" for folder in unused]
 
     @contextmanager
     def step(self, name: str) -> Iterator[Step]:
@@ -195,37 +247,118 @@ class Step(_Tables):
             self._record(target, schema, {**self._folders_so_far(target, schema), part: 1})
         return self._scan(accepted_schema, [f"{folder}/verdict=accepted"])
 
-    def merge(self, table: str, rows: DataFrame, fold: Fold = lambda rows: rows) -> None:
+    def append_by_day(self, table: str, rows: DataFrame, days: Days) -> None:
+        """Add ``rows`` in a new folder per day. Rows of many days should be clustered first."""
+        earlier = self._folders_so_far(table, rows.schema, days=days)
+        added = dict.fromkeys(self._parts_of(self._write(table, rows, layout=days)), 1)
+        self._record(table, rows.schema, earlier | added, days=days)
+
+    def drop_days(self, table: str, days: Collection[str | None]) -> None:
+        """Take whole days out of a table without reading or writing a row."""
+        days = set(days)
+        kept = {folder: 1 for folder in self._day_folders(table) if day_of(folder) not in days}
+        self._contents[table] = {**self._contents[table], "folders": kept}
+
+    def merge(
+        self, table: str, rows: DataFrame, fold: Fold | None = None, key: Sequence[str] = ()
+    ) -> None:
         """Merge a batch into a table that takes many; ``fold`` settles rows that share a key.
 
-        Rewriting the whole table for every batch would not scale. The batch is folded only into
-        the newest folders that hold no more batches than it does, so after n batches a row has
-        been rewritten at most log2(n) times and a reader has about that many folders to fold.
+        With a ``key``, the table lies in buckets and ``by_key`` can look rows up in it.
+
+        Rewriting the whole table for every batch would not scale, so the batch takes only the
+        newest folders with it. After n batches a row has been rewritten about log2(n) times, and a
+        reader has about that many folders to fold or to look in.
         """
-        folders = self._folders_so_far(table, rows.schema)
-        batches, absorbed = 1, []
-        for folder in reversed(list(folders)):
-            if folders[folder] > batches:
-                break
-            batches += folders.pop(folder)
-            absorbed.append(folder)
+        folders = self._folders_so_far(table, rows.schema, key=key)
+        stored = self._contents.get(table, {})
+        sizes = {
+            name: stored.get("sizes", {}).get(name) or files.size(self.spark, f"{self.root}/{name}")
+            for name in folders
+        }
+        absorbed = _due_for_merging(folders, sizes, large_too=bool(fold or key))
+        n_batches = 1 + sum(map(folders.pop, absorbed))
+        n_bytes = sum(map(sizes.pop, absorbed))
         if absorbed:
             rows = rows.unionByName(self._scan(rows.schema, absorbed))
-        self._record(table, rows.schema, {**folders, self._write(table, fold(rows)): batches})
-
-    def _write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
+        buckets = None
+        if key:
+            _, n_buckets = stored.get("buckets", (key, fixed_partitions(self.spark)))
+            needed = 0 if folders else math.ceil(n_bytes / BUCKET_BYTES)
+            buckets = Buckets(list(key), max(n_buckets, needed))
+        folders[self._write(table, fold(rows) if fold else rows, layout=buckets)] = n_batches
+        self._record(table, rows.schema, folders, sizes=sizes, buckets=buckets)
+
+    def keys(self, table: str, key: Sequence[str]) -> BucketedRows:
+        """The keys without a null that a table has by now, for a batch to be checked against.
+
+        They are a narrow table in buckets of its own. Each call adds the keys of what was appended
+        since the last one, and starts over if rows were replaced, so it is never out of date.
+        """
+        name, folders = _keys_of(table, key), list(self._contents[table]["folders"])
+        covered = set(self._contents.get(name, {}).get("covers", ()))
+        if not covered.issubset(folders):
+            del self._contents[name]
+            covered = set()
+        added = [folder for folder in folders if folder not in covered]
+        if added or name not in self:
+            rows = self._scan(self.schema(table), added).where(all_present(*key))
+            self.merge(name, rows.select(*key).distinct(), key=key)
+            self._contents[name] = {**self._contents[name], "covers": folders}
+        return self.by_key(name)
+
+    def _write(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        layout: Buckets | Days | None = None,
+    ) -> str:
         folder = f"{table}/{self._name}/{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by, compression="zstd")
+        path = f"{self.root}/{folder}"
+        if layout:
+            layout.write(rows, path)
+        else:
+            rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
         return folder
 
-    def _record(self, table: str, schema: StructType, folders: dict[str, int]) -> None:
-        self._contents[table] = {"schema": schema.jsonValue(), "folders": folders}
+    def _record(self, table: str, schema: StructType, folders: dict[str, int], **more) -> None:
+        given = {name: value for name, value in more.items() if value}
+        self._contents[table] = {"schema": schema.jsonValue(), "folders": folders, **given}
 
-    def _folders_so_far(self, table: str, incoming: StructType) -> dict[str, int]:
-        """The folders that a table has, provided rows of this schema may join them."""
+    def _folders_so_far(
+        self, table: str, incoming: StructType, key: Sequence[str] = (), days: Days | None = None
+    ) -> dict[str, int]:
+        """The folders that a table has, provided rows of this schema and layout may join them."""
         if table not in self:
             return {}
         stored = self.schema(table).simpleString()
         if stored != incoming.simpleString():
             raise ValueError(f"Table {table} is {stored}, but got {incoming.simpleString()}")
+        stored_key, _ = self._contents[table].get("buckets", ([], 0))
+        if (stored_key, self.days(table)) != (list(key), days):
+            raise ValueError(f"Table {table} was first written in another layout")
         return dict(self._contents[table]["folders"])
+
+
+def _due_for_merging(
+    folders: Mapping[str, int], sizes: Mapping[str, int], large_too: bool
+) -> list[str]:
+    """The newest folders, from the oldest one on that those after it have caught up with.
+
+    A small folder is caught up with in batches, and a large one in bytes. So a large folder is
+    never rewritten for the sake of a few rows, and not at all if that would fold nothing.
+    """
+    names = list(folders)
+    first, later_batches, later_bytes = len(names), 1, 0
+    for index, name in reversed(list(enumerate(names))):
+        is_large = sizes[name] > SMALL_FOLDER_BYTES
+        if is_large and not large_too:
+            break
+        if is_large and sizes[name] <= later_bytes:
+            first = index
+        elif not is_large and first == index + 1 and folders[name] <= later_batches:
+            first = index
+        later_batches += folders[name]
+        later_bytes += sizes[name]
+    return names[first:]

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clipyard.session import temporary_settings
+from clipyard.session import fixed_partitions, temporary_settings
 from clipyard.sources.store import Step, TableStore
 
 # What a query runs with unless the session says otherwise. State is kept in RocksDB, where it can
@@ -22,22 +22,13 @@ _STREAM_SETTINGS = {
 _STARTING = threading.Lock()
 
 
-def stream_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partitions if they are set, or else one per core.
-
-    A stream pays for each partition in every micro-batch, and its state is bound to their number.
-    """
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(chosen or spark.sparkContext.defaultParallelism)
-
-
 def _start(
     spark: SparkSession, writer: DataStreamWriter, out_dir: str, every: str | None
 ) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _STARTING:
         settings = {key: spark.conf.get(key, value) for key, value in _STREAM_SETTINGS.items()}
-        settings["spark.sql.shuffle.partitions"] = str(stream_partitions(spark))
+        settings["spark.sql.shuffle.partitions"] = str(fixed_partitions(spark))
         with temporary_settings(spark, settings):
             return writer.option("checkpointLocation", f"{out_dir}/_checkpoint").start()
 

@@ -110,3 +110,24 @@ def test_merging_keeps_few_folders_and_the_same_totals(store, frame):
             step.merge("totals", frame("key int, n bigint", (0, 1), (number, 1)), _sum_by_key)
         assert len(store.folders("totals")) == number.bit_count()
     assert rows_of(store.read("totals", _sum_by_key)) == [(0, 7), *((n, 1) for n in range(1, 8))]
+
+
+def _merge_range(store, name, start, size, fold):
+    rows = store.spark.range(start, start + size, 1, 1).selectExpr("xxhash64(id) AS key", "1L AS n")
+    with store.step(name) as step:
+        step.merge("totals", rows, fold)
+
+
+@pytest.mark.parametrize("fold", [None, _sum_by_key])
+def test_a_large_folder_is_rewritten_only_to_fold_it_with_as_much(store, monkeypatch, fold):
+    monkeypatch.setattr("clipyard.sources.store.SMALL_FOLDER_BYTES", 20_000)
+    _merge_range(store, "load", 0, 10_000, fold)
+    (large,) = store.folders("totals")
+    for number in range(4):
+        _merge_range(store, f"small-{number}", number, 5, fold)
+    assert large in store.folders("totals") and len(store.folders("totals")) == 2
+
+    _merge_range(store, "as-much", 5_000, 12_000, fold)
+    _merge_range(store, "last", 0, 5, fold)
+    assert (large in store.folders("totals")) == (fold is None)
+    assert store.read("totals", fold).agg(F.sum("n")).first()[0] == 22_025

@@ -100,6 +100,22 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def scans_of(frame: DataFrame) -> list[tuple[list[str], bool]]:
+    """The files that each scan of a plan reads, and whether they are shuffled before any join."""
+
+    def below(node, shuffled: bool) -> Iterator[tuple[list[str], bool]]:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            splits = [file for task in node.inputRDD().partitions() for file in task.files()]
+            yield sorted({split.urlEncodedPath() for split in splits}), shuffled
+        shuffled = kind == "ShuffleExchangeExec" or (shuffled and "Join" not in kind)
+        for index in range(node.children().size()):
+            yield from below(node.children().apply(index), shuffled)
+
+    plan = frame._jdf.queryExecution().executedPlan()
+    return list(below(plan.initialPlan() if "Adaptive" in plan.nodeName() else plan, False))
+
+
 @contextmanager
 def watching_actions(see: Callable[[DataFrame], None]) -> Iterator[None]:
     """Show every frame to ``see`` before it is written or collected, in any thread."""
