@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from clipyard.errors import INTEGRITY_VIOLATION, ConstraintError
 from clipyard.functions.logic import all_present
 from clipyard.operators.changes import delete_where, update_all
-from clipyard.operators.lookups import drop_known, keep_known
+from clipyard.operators.lookups import child_key, drop_known, keep_known, parent_key
 from clipyard.operators.sets import union_all
 from clipyard.operators.skew import splittable_join
-from clipyard.schema.spec import Table, parents_first
+from clipyard.schema.spec import Field, OnDelete, Table, parents_first
 from clipyard.sources.scratch import materialize
 
 Tables = Mapping[Table, DataFrame]
@@ -27,25 +27,39 @@ def cascade_delete(tables: Tables, where: Mapping[Table, Column]) -> dict[Table,
 
     Each table is visited once, after its parents. The deleted ids of a parent are materialized, so
     a table that is reached along several paths does not compute them again for each. References
-    that were dangling before stay as they are.
+    that were dangling before stay as they are. Raises ``ConstraintError`` if a row that would
+    remain refers to a deleted one by a restricting key.
     """
-    parent_names = {parent for table in tables for parent in table.foreign_keys.values()}
-    deleted_ids: dict[str, DataFrame] = {}
+    references = [table.field(column) for table in tables for column in table.foreign_keys]
+    deleted: dict[str, DataFrame] = {}
     remaining = dict(tables)
     for table in parents_first(tables):
         hits = []
         if table in where:
             hits.append(tables[table].where(where[table]))
             remaining[table] = delete_where(remaining[table], where[table])
-        for column, parent in table.foreign_keys.items():
-            if parent in deleted_ids:
-                hits.append(keep_known(tables[table], column, deleted_ids[parent]))
-                remaining[table] = drop_known(remaining[table], column, deleted_ids[parent])
-        if hits and table.name in parent_names:
-            deleted_ids[table.name] = materialize(union_all(hits).select("id"))
+        affected = [field for field in table.fields if field.references in deleted]
+        for field in affected:
+            if field.on_delete is OnDelete.CASCADE:
+                gone = deleted[field.references]
+                hits.append(keep_known(tables[table], field.name, gone))
+                remaining[table] = drop_known(remaining[table], field.name, gone)
+        for field in affected:
+            if field.on_delete is OnDelete.RESTRICT:
+                _refuse_if_referenced(deleted[field.references], table, field, remaining[table])
+        referenced = {field.parent_column for field in references if field.references == table.name}
+        if hits and referenced:
+            deleted[table.name] = materialize(union_all(hits).select(*referenced))
     return remaining
 
 
+def _refuse_if_referenced(parents: DataFrame, table: Table, field: Field, rows: DataFrame) -> None:
+    values = rows.select(child_key(field).alias("value"))
+    if found := keep_known(values, "value", parents.select(parent_key(field).alias("id"))).first():
+        message = f"{table.name}.{field.name} still refers to {found.value} in {field.references}"
+        raise ConstraintError(INTEGRITY_VIOLATION, message)
+
+
 def inherit_soft_deletes(tables: Tables) -> dict[Table, DataFrame]:
     """The rows of each table whose ``is_deleted`` is false, as is that of all their ancestors.
 
@@ -55,9 +69,11 @@ def inherit_soft_deletes(tables: Tables) -> dict[Table, DataFrame]:
     visible: dict[str, DataFrame] = {}
     for table in parents_first(tables):
         rows = tables[table].where(~F.col("is_deleted"))
-        for column, parent in table.foreign_keys.items():
-            if parent in visible:
-                rows = keep_known(rows, column, visible[parent])
+        for field in table.fields:
+            if field.references in visible:
+                ids = visible[field.references].select(parent_key(field).alias("id"))
+                keyed = rows.withColumn("_value", child_key(field))
+                rows = keep_known(keyed, "_value", ids).drop("_value")
         visible[table.name] = rows
     return {table: visible[table.name] for table in tables}
 
@@ -81,7 +97,7 @@ def redirect_references(
     redirected = dict(tables)
     for table in tables:
         for column, target in table.foreign_keys.items():
-            if target == parent.name:
+            if target == parent.name and table.field(column).parent_column == "id":
                 redirected[table] = remap(redirected[table], column, key_map)
     return redirected
 

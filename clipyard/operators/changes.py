@@ -1,6 +1,6 @@
 """UPDATE, DELETE and INSERT as transformations: each returns the table as it is afterwards."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -69,12 +69,14 @@ def move_rows(
     return staying, destination.unionByName(moving)
 
 
-def with_defaults(batch: DataFrame, table: Table, as_of: datetime) -> DataFrame:
+def with_defaults(
+    batch: DataFrame, table: Table, as_of: datetime, keep: Sequence[str] = ()
+) -> DataFrame:
     """Give a batch the table's columns, by name. Omitted ones take their default, or null.
 
-    A null that the batch supplies stays null.
+    A null that the batch supplies stays null. Any other column must be one to ``keep``.
     """
-    if unknown := [name for name in batch.columns if name not in table.columns]:
+    if unknown := [name for name in batch.columns if name not in (*table.columns, *keep)]:
         raise ValueError(f"Table {table.name} has no column {', '.join(unknown)}")
 
     def value(field: Field) -> Column:
@@ -82,7 +84,7 @@ def with_defaults(batch: DataFrame, table: Table, as_of: datetime) -> DataFrame:
             return F.col(field.name)
         return moment(as_of) if field.default is Default.NOW else F.lit(field.default)
 
-    return batch.select([value(f).cast(f.type).alias(f.name) for f in table.fields])
+    return batch.select(*(value(f).cast(f.type).alias(f.name) for f in table.fields), *keep)
 
 
 def assign_ids(batch: DataFrame, order: Order, stored: DataFrame | None = None) -> DataFrame:

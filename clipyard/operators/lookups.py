@@ -2,11 +2,23 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clipyard.functions.text import collated
 from clipyard.operators.sets import union_all
 from clipyard.operators.skew import splittable_join
+from clipyard.schema.spec import Field
+
+
+def child_key(reference: Field) -> Column:
+    """A foreign key's value in the child, as it is matched."""
+    return collated(F.col(reference.name), reference.collation)
+
+
+def parent_key(reference: Field) -> Column:
+    """The value in the parent that a foreign key is matched with."""
+    return collated(F.col(reference.parent_column), reference.collation)
 
 
 def keep_known(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
@@ -19,9 +31,15 @@ def drop_known(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     return splittable_join(rows, parents.select("id").toDF(column), column, "anti")
 
 
-def flag_known(rows: DataFrame, column: str, parents: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether ``column`` is the ``id`` of a parent. Those ids must be unique."""
-    ids = parents.select("id", F.lit(True)).toDF(column, flag)
+def flag_known(
+    rows: DataFrame, column: str, parents: DataFrame, flag: str, unique: bool = False
+) -> DataFrame:
+    """Add ``flag``: whether ``column`` is the ``id`` of a parent.
+
+    Ids may repeat. If they are known to be ``unique``, saying so saves an aggregation.
+    """
+    ids = parents.select("id") if unique else parents.select("id").distinct()
+    ids = ids.select("id", F.lit(True)).toDF(column, flag)
     return splittable_join(rows, ids, column, "left").withColumn(flag, F.isnotnull(flag))
 
 

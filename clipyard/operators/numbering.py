@@ -30,18 +30,17 @@ def number_rows(rows: DataFrame, order: Order, name: str = "position", start: in
     first_numbers = zip(sizes, accumulate(sizes.values(), initial=start))
     firsts = inline_rows(rows.sparkSession, first_numbers, "_partition bigint, _first bigint")
     index = F.col("_place").bitwiseAND(2**_INDEX_BITS - 1)
-    return placed.join(F.broadcast(firsts), "_partition").select(
-        *rows.columns, (F.col("_first") + index).alias(name)
-    )
+    numbered = placed.join(F.broadcast(firsts), "_partition")
+    return numbered.withColumn(name, F.col("_first") + index).drop("_partition", "_place", "_first")
 
 
 def number_large_groups(rows: DataFrame, key: str, order: Order) -> DataFrame:
     """Add ``position``, from 1 within each non-null key, for groups of any size."""
     numbered = number_rows(rows, [key, *order], "_number")
     starts = numbered.groupBy(key).agg(F.min("_number").alias("_start"))
-    return splittable_join(numbered, starts, key).select(
-        *rows.columns, (F.col("_number") - F.col("_start") + 1).alias("position")
-    )
+    position = F.col("_number") - F.col("_start") + 1
+    numbered = splittable_join(numbered, starts, key).withColumn("position", position)
+    return numbered.drop("_number", "_start")
 
 
 def number_groups(rows: DataFrame, key: str, order: Order, hot: Collection[Hashable]) -> DataFrame:

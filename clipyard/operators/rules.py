@@ -9,7 +9,8 @@ narrow aggregations, and written out. Spark then knows their true size, and broa
 are as few as usual.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Literal, get_args
 
@@ -24,14 +25,14 @@ from clipyard.errors import (
     ConstraintError,
 )
 from clipyard.functions.logic import all_of, all_present, any_of
-from clipyard.functions.text import comparison_key, is_longer_than
+from clipyard.functions.text import comparison_key, is_collated, is_longer_than
 from clipyard.operators.changes import update_where
-from clipyard.operators.lookups import flag_known, keep_known
+from clipyard.operators.lookups import child_key, flag_known, keep_known, parent_key
 from clipyard.operators.numbering import Order
 from clipyard.operators.skew import flag_repeats, splittable_join, will_be_broadcast
 from clipyard.operators.violations import missing_parents
 from clipyard.schema.spec import Table
-from clipyard.sources.scratch import materialize
+from clipyard.sources.scratch import materialize, materialized_for
 from clipyard.sources.store import Step, TableStore, quarantine_of
 
 VERDICT_COLUMNS = ("error_code", "error_message")
@@ -88,8 +89,8 @@ def reject_where(rows: DataFrame, *rules: Rule) -> DataFrame:
     )
 
 
-def _unknown(column: str, broken: Column) -> Rule:
-    return Rule(INTEGRITY_VIOLATION, f"unknown_{column.removesuffix('_id')}", broken)
+def _unknown(column: str, broken: Column, parent_column: str = "id") -> Rule:
+    return Rule(INTEGRITY_VIOLATION, f"unknown_{column.removesuffix(f'_{parent_column}')}", broken)
 
 
 def reject_unknown(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
@@ -99,23 +100,39 @@ def reject_unknown(rows: DataFrame, column: str, parents: DataFrame) -> DataFram
 
 
 def reject_orphans(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Judge raw rows by a table's required columns, and then by each of its references."""
+    """Judge raw rows by a table's required columns, and then by each of its references.
+
+    A parent's value may repeat. The size of the parents decides only the plan: small ones are
+    joined to the rows, and of large ones the missing values are found first.
+    """
     judged = reject_where(rows, not_null(*table.required_columns))
-    for column, parent in table.foreign_keys.items():
-        ids = parents[parent].select("id")
+    for field in map(table.field, table.foreign_keys):
+        ids = parents[field.references].select(parent_key(field).alias("id"))
+        judged = judged.withColumn("_value", child_key(field))
         if will_be_broadcast(ids):
-            judged = reject_unknown(judged, column, ids)
+            judged = flag_known(judged, "_value", ids, "_found")
+            is_orphan = F.isnotnull("_value") & ~F.col("_found")
         else:
-            missing = materialize(missing_parents(rows, column, ids).selectExpr("missing_id AS id"))
-            flagged = flag_known(judged, column, missing, "_missing")
-            judged = reject_where(flagged, _unknown(column, F.col("_missing"))).drop("_missing")
+            missing = missing_parents(rows.select(child_key(field).alias("id")), "id", ids)
+            missing = materialize(missing.selectExpr("missing_id AS id"))
+            judged = flag_known(judged, "_value", missing, "_found", unique=True)
+            is_orphan = F.col("_found")
+        rule = _unknown(field.name, is_orphan, field.parent_column)
+        judged = reject_where(judged, rule).drop("_value", "_found")
     return judged
 
 
+def _narrow_key(rows: DataFrame, key: Sequence[Column]) -> Column:
+    """A value that equal keys share: their hash, unless a collation lets their bytes differ."""
+    if any(is_collated(part.dataType) for part in rows.select(*key).schema):
+        return key[0] if len(key) == 1 else F.struct(*key)
+    return F.xxhash64(*key)
+
+
 def contested_keys(rows: DataFrame, key: Sequence[Column]) -> DataFrame:
-    """The hashes of the keys that more than one row has, for ``reject_repeats``."""
+    """The keys that more than one row has, in short form, for ``reject_repeats``."""
     complete = rows.where(all_of(part.isNotNull() for part in key))
-    counts = complete.groupBy(F.xxhash64(*key).alias("_key")).count()
+    counts = complete.groupBy(_narrow_key(rows, key).alias("_key")).count()
     return materialize(counts.where(F.col("count") > 1).select("_key"))
 
 
@@ -132,7 +149,7 @@ def reject_repeats(
     """
     rows = reject_where(rows)
     if contested is not None:
-        keyed = rows.withColumn("_key", F.xxhash64(*key))
+        keyed = rows.withColumn("_key", _narrow_key(rows, key))
         alone, rivals = (splittable_join(keyed, contested, "_key", how) for how in ("anti", "semi"))
         return alone.unionByName(reject_repeats(rivals, key, order, message)).drop("_key")
     competing = is_valid() & all_of(part.isNotNull() for part in key)
@@ -155,7 +172,7 @@ def reject_taken(rows: DataFrame, taken: DataFrame) -> DataFrame:
     """Reject, as ``duplicate``, the rows that have one of the distinct keys in ``taken``."""
     key = F.struct(*taken.columns)
     keyed = rows.withColumn("_key", key)
-    flagged = flag_known(keyed, "_key", taken.select(key.alias("id")), "_taken")
+    flagged = flag_known(keyed, "_key", taken.select(key.alias("id")), "_taken", unique=True)
     rule = Rule(INTEGRITY_VIOLATION, "duplicate", F.col("_taken"))
     return reject_where(flagged, rule).drop("_key", "_taken")
 
@@ -165,19 +182,42 @@ def reject_stored(rows: DataFrame, key: Sequence[str], stored: DataFrame) -> Dat
     return reject_taken(rows, stored_keys(rows, key, stored))
 
 
+@contextmanager
+def rejecting_stored(
+    step: Step, table: str, key: Sequence[str], batch: DataFrame, judged: DataFrame
+) -> Iterator[DataFrame]:
+    """``reject_stored`` for the ``judged`` rows of a batch, against a table that takes many.
+
+    The batch is looked up in the table's bucketed keys, so the table itself is not read. The result
+    can be used within the block.
+    """
+    if table not in step:
+        yield judged
+        return
+    with (
+        step.keys(table, key).matching(batch) as found,
+        materialized_for(step.spark, found.distinct()) as taken,
+    ):
+        yield reject_taken(judged, taken)
+
+
 def enforce_constraints(
     rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Judge raw rows by a table's required columns, references, unique columns and key.
 
-    The lowest row id keeps a unique value. A table without row ids is checked for repeats of its
-    primary key, of which the greatest row stays: the latest, if the next column is a time.
+    The lowest row id keeps a unique value, which is compared under its field's collation. A table
+    without row ids is checked for repeats of its primary key, of which the greatest row stays: the
+    latest, if the next column is a time.
     """
     if table.row_id:
         order = [F.col(table.row_id)]
     else:
         order = [F.desc(name) for name in table.columns]
-    keys = {f"duplicate_{name}": [comparison_key(F.col(name))] for name in table.unique_columns}
+    keys = {
+        f"duplicate_{name}": [comparison_key(F.col(name), table.field(name).collation)]
+        for name in table.unique_columns
+    }
     if table.primary_key and not table.row_id:
         keys["duplicate"] = [F.col(name) for name in table.primary_key]
     judged = reject_orphans(rows, table, parents)
@@ -199,10 +239,8 @@ def checked_update(
     return update_where(reject_where(updated, *on_matched), ~is_valid(), old_values).drop("_before")
 
 
-def checked_append(
-    step: Step, table: str, judged: DataFrame, on_violation: OnViolation = "quarantine"
-) -> DataFrame:
-    """Append the valid rows to a stored table and quarantine the others; returns those appended."""
+def settle_batch(judged: DataFrame, on_violation: OnViolation) -> DataFrame:
+    """The verdicts once the bad rows have done to their batch what ``on_violation`` says."""
     if on_violation not in get_args(OnViolation):
         raise ValueError(f"on_violation must be one of {get_args(OnViolation)}")
     if on_violation != "quarantine":
@@ -210,8 +248,16 @@ def checked_append(
         if violation := invalid.select(*VERDICT_COLUMNS).first():
             if on_violation == "fail":
                 raise ConstraintError(*violation)
-            judged = reject_where(judged, Rule(ROLLED_BACK, "rolled_back", F.lit(True)))
-    return step.route(table, judged, rejected=~is_valid(), notes=VERDICT_COLUMNS)
+            return reject_where(judged, Rule(ROLLED_BACK, "rolled_back", F.lit(True)))
+    return judged
+
+
+def checked_append(
+    step: Step, table: str, judged: DataFrame, on_violation: OnViolation = "quarantine"
+) -> DataFrame:
+    """Append the valid rows to a stored table and quarantine the others; returns those appended."""
+    settled = settle_batch(judged, on_violation)
+    return step.route(table, settled, rejected=~is_valid(), notes=VERDICT_COLUMNS)
 
 
 def read_judged(store: TableStore, table: str) -> DataFrame:

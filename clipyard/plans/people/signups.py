@@ -1,29 +1,41 @@
 """Adding new accounts to the stored users under all their constraints."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipyard.clock import SNAPSHOT_TIME
 from clipyard.errors import INTEGRITY_VIOLATION
-from clipyard.functions.text import comparison_key
+from clipyard.functions.text import IGNORE_CASE_AND_ACCENTS, comparison_key
 from clipyard.operators import rules
 from clipyard.operators.lookups import flag_known
 from clipyard.operators.rules import OnViolation, Rule
-from clipyard.schema.tables import USERS
+from clipyard.operators.serials import insert_in_order
+from clipyard.schema.spec import Table
+from clipyard.schema.tables import CHANNELS, USERS
 from clipyard.sources.store import TableStore, quarantine_of
 
+SIGNUPS = "signups"
+
+# People choose these names themselves, so a look-alike of a taken one must not get through.
+COLLATED_USERS = USERS.unique_under(IGNORE_CASE_AND_ACCENTS)
+COLLATED_CHANNELS = CHANNELS.unique_under(IGNORE_CASE_AND_ACCENTS)
+
 
-def judge_signups(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def judge_signups(batch: DataFrame, stored: DataFrame, table: Table = USERS) -> DataFrame:
     """Judge new users against the stored ones; ``error_message`` lists every rule a row breaks.
 
     The rules are ``not_null``, ``too_long`` and ``email_exists``. Of the rows that pass those and
-    share an email, all but the lowest id are ``email_repeated``. Emails compare without case.
+    share an email, all but the lowest id are ``email_repeated``. Emails compare without case, or
+    under the collation that ``table`` declares for them.
     """
-    email_key = comparison_key(F.col("email"))
-    taken = stored.select(email_key.alias("id")).distinct()
+    email_key = comparison_key(F.col("email"), table.field("email").collation)
+    taken = stored.select(email_key.alias("id"))
     batch = flag_known(batch.withColumn("_email", email_key), "_email", taken, "_taken")
     row_rules = (
-        rules.not_null(*USERS.required_columns),
-        rules.within_lengths(USERS.length_limits),
+        rules.not_null(*table.required_columns),
+        rules.within_lengths(table.length_limits),
         Rule(INTEGRITY_VIOLATION, "email_exists", F.col("_taken")),
     )
     every_message = F.array_join(rules.broken_rules(*row_rules), ",")
@@ -35,7 +47,11 @@ def judge_signups(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def append_users(
-    store: TableStore, step_name: str, batch: DataFrame, on_violation: OnViolation = "quarantine"
+    store: TableStore,
+    step_name: str,
+    batch: DataFrame,
+    on_violation: OnViolation = "quarantine",
+    table: Table = USERS,
 ) -> DataFrame:
     """Append a batch to the store's ``users``, quarantining each bad row with its violations.
 
@@ -44,11 +60,45 @@ def append_users(
     """
     if not store.has_run(step_name):
         stored = store.read(USERS.name) if USERS.name in store else batch.limit(0)
+        judged = judge_signups(batch, stored, table)
         with store.step(step_name) as step:
-            rules.checked_append(step, USERS.name, judge_signups(batch, stored), on_violation)
+            rules.checked_append(step, USERS.name, judged, on_violation)
     refused = store.read_appended(quarantine_of(USERS.name), step_name)
     return batch.join(refused, "id", "left").select(
         "id",
         F.coalesce("error_message", F.lit("")).alias("violations"),
         rules.is_valid().alias("accepted"),
     )
+
+
+def open_accounts(
+    store: TableStore, step_name: str, signups: DataFrame, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Open an account for each sign-up in ``seq`` order, and its first channel if it names one.
+
+    A sign-up has ``seq``, any columns of users but ``id``, and ``channel_name``. An email or name
+    that is taken, whatever its case or accents, is refused; an account outlives its refused
+    channel. Both tables, their quarantines and the outcomes change in one step, so a batch can be
+    given again. Batches must come in ascending ranges of ``seq``.
+
+    Returns the batch's rows of the stored table ``signups``: ``account_outcome`` and
+    ``channel_outcome``, which are ``ok``, ``not_null``, ``duplicate`` or null if untried, and as
+    ``user_id`` and ``channel_id`` the new id or the lowest one that was in the way.
+    """
+    if not store.has_run(step_name):
+        outcome = F.coalesce("error_message", F.lit("ok"))
+        with store.step(step_name) as step:
+            accounts = signups.drop("channel_name")
+            accounts = insert_in_order(step, COLLATED_USERS, accounts, "seq", as_of)
+            accounts = accounts.withColumnRenamed("id", "user_id")
+            accounts = accounts.select("seq", outcome.alias("account_outcome"), "user_id")
+            wishes = signups.where(F.isnotnull("channel_name")).select("seq", "channel_name")
+            owners = accounts.where("account_outcome = 'ok'").select("seq", "user_id")
+            channels = owners.join(wishes, "seq")
+            channels = insert_in_order(step, COLLATED_CHANNELS, channels, "seq", as_of)
+            channels = channels.select("seq", outcome.alias("channel_outcome"), "id")
+            outcomes = accounts.join(channels, "seq", "left").selectExpr(
+                "seq", "account_outcome", "channel_outcome", "user_id", "id AS channel_id"
+            )
+            step.append(SIGNUPS, outcomes)
+    return store.read_appended(SIGNUPS, step_name)

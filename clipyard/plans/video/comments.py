@@ -32,7 +32,7 @@ def comment_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     A comment without an existing parent is a top comment. Those in or below a ring get nulls.
     """
     comments = read_table(spark, data_dir, VIDEO_COMMENTS).select("id", "parent_comment")
-    flagged = flag_known(comments, "parent_comment", comments, "has_parent")
+    flagged = flag_known(comments, "parent_comment", comments, "has_parent", unique=True)
     roots = nearest_marked_ancestor(flagged, "parent_comment", marked=~F.col("has_parent"))
     return comments.join(roots, "id", "left").select(
         "id", F.col("ancestor_id").alias("root_id"), F.col("hops").cast("int").alias("depth")

@@ -85,15 +85,22 @@ def _row_counts(store: TableStore, data_dir: str) -> DataFrame:
 
 @resumable
 def video_db_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str = "video_db"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    namespace: str = "video_db",
+    collation: str | None = None,
 ) -> DataFrame:
     """Load the site's nine tables into a fresh namespace, quarantining the rows that break a rule.
 
     Required columns, keys and references are enforced. Values beyond their limits are loaded, but
     listed in ``value_warnings``. Returns the rows read, loaded and rejected per table.
+
+    Emails and channel names must be unique in any case, or under a ``collation``: with
+    ``UNICODE_CI_AI``, accents don't tell them apart either.
     """
     store = TableStore(spark, out_dir)
-    load_tables(store, data_dir, SITE_TABLES)
+    load_tables(store, data_dir, [table.unique_under(collation) for table in SITE_TABLES])
     *_, counts = side_by_side(
         spark,
         lambda: store.save("check-values", {VALUE_WARNINGS: _value_warnings(store)}),

@@ -20,12 +20,20 @@ class Default(Enum):
     NOW = "the as-of time of the job"
 
 
+class OnDelete(Enum):
+    """What a foreign key does when a parent that it refers to is deleted."""
+
+    CASCADE = "the child is deleted too"
+    RESTRICT = "the delete is refused"
+
+
 @dataclass(frozen=True)
 class Field:
     """A column and the rules on its values.
 
-    ``references`` names the table whose ``id`` the value must match; on an array it applies to
-    each element. ``unique`` text is compared without regard to case.
+    ``references`` names the table whose ``parent_column`` the value must match, which need not be
+    unique there; on an array it applies to each element. Both that match and ``unique`` go by the
+    ``collation``. Without one, references match exactly and ``unique`` text ignores case.
     """
 
     name: str
@@ -38,6 +46,14 @@ class Field:
     maximum: int | None = None
     holds_json: bool = False
     default: bool | int | str | Default | None = None
+    collation: str | None = None
+    parent_column: str = "id"
+    on_delete: OnDelete = OnDelete.CASCADE
+
+    def __post_init__(self) -> None:
+        is_plain_id = self.parent_column == "id" and not self.collation
+        if self.references and self.on_delete is OnDelete.CASCADE and not is_plain_id:
+            raise ValueError(f"{self.name} cannot cascade, as it does not refer to a plain id")
 
 
 @dataclass(frozen=True)
@@ -79,6 +95,14 @@ class Table:
         """Each referring column, with the name of its parent table."""
         return {field.name: field.references for field in self.fields if field.references}
 
+    def field(self, name: str) -> Field:
+        return self.fields[self.columns.index(name)]
+
+    def unique_under(self, collation: str | None) -> Table:
+        """The same table with this collation on its unique columns, if one is given."""
+        fields = (replace(f, collation=collation) if f.unique else f for f in self.fields)
+        return replace(self, fields=tuple(fields)) if collation else self
+
     def without(self, *columns: str) -> Table:
         """The same table less some columns."""
         return replace(self, fields=tuple(f for f in self.fields if f.name not in columns))

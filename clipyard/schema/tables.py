@@ -1,4 +1,6 @@
-"""The tables of the video site, its social network and its shop."""
+"""The tables of the video site, its social network, its shop and a flight list."""
+
+from dataclasses import replace
 
 from pyspark.sql.types import (
     ArrayType,
@@ -11,7 +13,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from clipyard.schema.spec import Default, Field, Table
+from clipyard.functions.text import IGNORE_ASCII_CASE
+from clipyard.schema.spec import Default, Field, OnDelete, Table
 
 BIGINT = LongType()
 FLAG = BooleanType()
@@ -197,7 +200,7 @@ PRODUCTS = Table(
         Field("name", TEXT, max_length=255),
         Field("description", TEXT, max_length=1023),
         Field("price", TEXT),
-        _CATEGORY_ID,
+        replace(_CATEGORY_ID, on_delete=OnDelete.RESTRICT),
         Field("stock_value", BIGINT),
         Field("value_for_multiplication", BIGINT),
     ),
@@ -244,6 +247,31 @@ ORDERS = Table(
     row_id="o_orderkey",
 )
 
+# A label is the name that flights use for a city. Several cities may have the same one.
+CITIES = Table(
+    "cities",
+    (
+        Field("seq", BIGINT),
+        Field("label", TEXT, max_length=100),
+        Field("name", TEXT, max_length=100),
+        _IS_DELETED,
+    ),
+    primary_key=("seq",),
+    row_id="seq",
+)
+
+_FROM_LABEL = Field(
+    "from_label",
+    TEXT,
+    max_length=100,
+    references="cities",
+    parent_column="label",
+    collation=IGNORE_ASCII_CASE,
+    on_delete=OnDelete.RESTRICT,
+)
+
+FLIGHTS = Table("flights", (_ID, _FROM_LABEL, replace(_FROM_LABEL, name="to_label")))
+
 # The tables that a data folder holds.
 RAW_TABLES = (
     USERS,
@@ -262,4 +290,6 @@ RAW_TABLES = (
     CATEGORY_ID_CHANGES,
     CUSTOMERS,
     ORDERS,
+    CITIES,
+    FLIGHTS,
 )

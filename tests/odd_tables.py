@@ -274,6 +274,21 @@ def _requests(dice, user_ids, category_ids):
     return {"comment_like_calls": dice.with_copies(calls), "category_id_changes": changes}
 
 
+def _flights(dice):
+    labels = ("omsk", "OMSK", "omsk ", "kazan", "\u212aazan", "орёл", "ОРЁЛ", "", "x" * 100 + " ")
+    labels += tuple(f"Town {number}" for number in range(30))
+    cities = [
+        {"seq": seq, "label": dice.pick(labels), "name": dice.pick(TEXTS[:16]), "is_deleted": flag}
+        for seq, flag in zip(dice.ids(45), (True, False, True, None, True) * 9)
+    ]
+    ends = (*labels[:12], *(label.upper() for label in labels[:24]), "nowhere")
+    flights = [
+        {"id": number, "from_label": dice.pick(ends + ends[:1] * 18), "to_label": dice.pick(ends)}
+        for number in dice.ids(200)
+    ]
+    return {"cities": cities, "flights": flights}
+
+
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of every raw table, by table name."""
     dice = _Dice(seed)
@@ -284,4 +299,5 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         **_activity(dice, user_ids, channel_ids, video_ids),
         **_shop(dice, category_ids),
         **_requests(dice, user_ids, category_ids),
+        **_flights(dice),
     }
