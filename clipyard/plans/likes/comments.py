@@ -24,11 +24,13 @@ def apply_comment_calls(
     if store.has_run(step_name):
         return
     parents = {USERS.name: users, VIDEO_COMMENTS.name: comments}
-    stored = store.read(COMMENT_LIKES.name) if COMMENT_LIKES.name in store else None
-    judged = judge_calls(calls, COMMENT_LIKE_CALLS, parents, stored)
+    table, pair = COMMENT_LIKES.name, COMMENT_LIKES.primary_key
+    judged = judge_calls(calls, COMMENT_LIKE_CALLS, parents)
     with store.step(step_name) as step:
-        accepted = rules.checked_append(step, COMMENT_LIKE_CALLS.name, judged)
-        step.append(COMMENT_LIKES.name, accepted.select(COMMENT_LIKES.columns))
+        with rules.rejecting_stored(step, table, pair, calls, judged) as judged:
+            accepted = rules.checked_append(step, COMMENT_LIKE_CALLS.name, judged)
+        step.append(table, accepted.select(COMMENT_LIKES.columns))
+        step.keys(table, pair)
 
 
 @resumable

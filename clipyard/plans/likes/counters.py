@@ -1,5 +1,6 @@
 """Keeping ``videos.likes_count`` in line with the reactions that it counts, dislikes included."""
 
+from contextlib import ExitStack
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from clipyard.plans.relations import known_reactions
 from clipyard.schema.tables import LIKE_CALLS, USERS, VIDEOS
 from clipyard.sources.raw import read_table
 from clipyard.sources.runs import resumable
+from clipyard.sources.scratch import materialized_for
 from clipyard.sources.store import TableStore
 
 # The site's own counters are meant to cover the reactions before this time.
@@ -36,11 +38,14 @@ def update_video_counters(
         return
     if VIDEOS.name in store:
         videos = store.read(VIDEOS.name)
-    if VIDEO_LIKES in store:
-        reactions = reactions.join(store.read(VIDEO_LIKES), ["user_id", "video_id"], "anti")
-    reactions = keep_known(reactions, "video_id", videos).select(LIKE_CALLS.columns)
-    with store.step(step_name) as step:
-        remembered = step.append(VIDEO_LIKES, reactions)
+    pair = list(LIKE_CALLS.primary_key)
+    reactions = keep_known(reactions, "video_id", videos)
+    with store.step(step_name) as step, ExitStack() as lookup:
+        if VIDEO_LIKES in step:
+            reactions = lookup.enter_context(materialized_for(store.spark, reactions))
+            seen = lookup.enter_context(step.keys(VIDEO_LIKES, pair).matching(reactions))
+            reactions = reactions.join(seen, pair, "anti")
+        remembered = step.append(VIDEO_LIKES, reactions.select(LIKE_CALLS.columns))
         new = remembered.where(F.col("called_at") >= moment(counted_before))
         step.replace(VIDEOS.name, raise_counter(videos, "likes_count", new, "video_id", as_of))
 

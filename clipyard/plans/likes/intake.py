@@ -16,6 +16,7 @@ from clipyard.operators.lookups import count_per
 from clipyard.operators.skew import splittable_join
 from clipyard.schema.spec import Table
 from clipyard.schema.tables import LIKE_CALLS, USERS, VIDEOS
+from clipyard.session import side_by_side
 from clipyard.sources.raw import read_table
 from clipyard.sources.runs import resumable
 from clipyard.sources.scratch import materialize
@@ -29,9 +30,7 @@ _SUCCESS = "ok"
 _FAILURE = "Error occured. Code: %s. Text: %s"
 
 
-def judge_calls(
-    calls: DataFrame, table: Table, parents: Mapping[str, DataFrame], stored: DataFrame | None
-) -> DataFrame:
+def judge_calls(calls: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Each call once, rejected as ``not_null``, for an unknown id, or as ``duplicate``.
 
     One narrow aggregation finds the pairs that occur more than once, with their first call. Only
@@ -44,11 +43,7 @@ def judge_calls(
     alone = splittable_join(judged, contested, "_pair", "anti").drop("_pair")
     rivals = splittable_join(judged, contested, "_pair").drop("_pair").distinct()
     too_late = rules.Rule(INTEGRITY_VIOLATION, "duplicate", F.col("call_id") > F.col("_first"))
-    judged = alone.unionByName(rules.reject_where(rivals, too_late).drop("_first"))
-    if stored is None:
-        return judged
-    key = table.primary_key
-    return rules.reject_taken(judged, materialize(rules.stored_keys(calls, key, stored)))
+    return alone.unionByName(rules.reject_where(rivals, too_late).drop("_first"))
 
 
 def replies(judged: DataFrame) -> DataFrame:
@@ -83,14 +78,22 @@ def apply_like_calls(
 
     The writes are one step, so a stop between them leaves likes and counters in agreement, and
     the batch can be given again. Batches must come in ascending ranges of ``call_id``.
+
+    The stored pairs are kept in buckets beside the likes. A small batch reads only the buckets of
+    its own pairs, and no batch shuffles the stored ones.
     """
     if store.has_run(step_name):
         return
-    stored = store.read(VIDEO_LIKES) if VIDEO_LIKES in store else None
-    judged = judge_calls(calls, LIKE_CALLS, {USERS.name: users, VIDEOS.name: videos}, stored)
+    pair = LIKE_CALLS.primary_key
+    judged = judge_calls(calls, LIKE_CALLS, {USERS.name: users, VIDEOS.name: videos})
     with store.step(step_name) as step:
-        accepted = rules.checked_append(step, VIDEO_LIKES, judged)
-        raise_like_counters(step, reactions_per_video(accepted))
+        with rules.rejecting_stored(step, VIDEO_LIKES, pair, calls, judged) as judged:
+            accepted = rules.checked_append(step, VIDEO_LIKES, judged)
+        side_by_side(
+            store.spark,
+            lambda: raise_like_counters(step, reactions_per_video(accepted)),
+            lambda: step.keys(VIDEO_LIKES, pair),
+        )
 
 
 def likes_with_totals(store: TableStore) -> DataFrame:

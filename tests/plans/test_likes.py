@@ -1,6 +1,8 @@
 from collections import Counter
 from datetime import date, datetime
 
+import pytest
+
 from clipyard.operators.batches import split_by_range
 from clipyard.plans import likes
 from clipyard.plans.index import expected_sql
@@ -9,9 +11,18 @@ from clipyard.plans.likes.counters import COUNTED_BEFORE, update_video_counters
 from clipyard.plans.likes.intake import apply_like_calls, like_counters, likes_with_totals
 from clipyard.plans.relations import known_reactions
 from clipyard.schema.tables import COMMENT_LIKE_CALLS, LIKE_CALLS, USERS, VIDEO_COMMENTS, VIDEOS
+from clipyard.session import temporary_settings
 from clipyard.sources.raw import read_table
 from clipyard.sources.store import TableStore
-from tests.support import connect, in_order, records, rows_of, stopping_at
+from tests.support import (
+    connect,
+    in_order,
+    records,
+    rows_of,
+    scans_of,
+    stopping_at,
+    watching_actions,
+)
 
 
 def test_reports_on_a_worked_example(spark, make_data):
@@ -96,3 +107,33 @@ def test_the_first_reaction_to_a_comment_stands(spark, make_data, out_dir):
     again = (read_table(spark, data, t) for t in (COMMENT_LIKE_CALLS, USERS, VIDEO_COMMENTS))
     apply_comment_calls(store, "again", *again)
     assert rows_of(store.read("comment_likes")) == [*stored, (2, 5, None)]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_repeated_parent_id_stores_one_like(spark, frame, store, broadcast_limit):
+    calls = frame(LIKE_CALLS.schema, (1, None, 1, 1, False), (2, None, 2, 1, False))
+    twice = frame("id bigint", (1,), (1,), (None,))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        apply_like_calls(store, "batch", calls, twice, twice)
+    assert rows_of(likes_with_totals(store)) == [(1, 1, 1, False, 1)]
+    assert rows_of(store.read("video_likes_quarantine"), "error_message") == [("unknown_user",)]
+
+
+def test_a_batch_meets_the_stored_likes_only_in_its_own_buckets(spark, store):
+    def apply(name, start, stop):
+        """For each scan of the stored keys, its number of files and whether it is shuffled."""
+        calls = spark.range(start, stop).selectExpr(
+            *("id AS call_id", "timestamp_ntz '2019-01-01' AS called_at"),
+            *("id AS user_id", "id % 2 AS video_id", "false AS is_dislike"),
+        )
+        scans = []
+        with watching_actions(lambda frame: scans.extend(scans_of(frame))):
+            apply_like_calls(store, name, calls, spark.range(9000), spark.range(2))
+        tables = [(paths[0], len(paths), is_shuffled) for paths, is_shuffled in scans if paths]
+        assert not [p for p, *_ in tables if "/video_likes/" in p and f"/{name}/" not in p]
+        return [scan[1:] for scan in tables if "/video_likes_by_" in scan[0]]
+
+    apply("load", 0, 5000)
+    assert apply("one-call", 17, 18) == [(1, False)]
+    assert apply("many-calls", 4000, 9000) == [(8, False)]
+    assert rows_of(like_counters(store)) == [(0, 4500), (1, 4500)]

@@ -37,7 +37,7 @@ def test_only_rows_that_share_a_key_are_shuffled(spark, data, table, n_shuffles,
     parents = dict.fromkeys(table.foreign_keys.values(), ids)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
         if table == LIKE_CALLS:
-            judged = judge_calls(rows, table, parents, stored=None)
+            judged = judge_calls(rows, table, parents)
         else:
             judged = enforce_constraints(rows, table, parents)
         plan = plan_of(judged)
