@@ -63,18 +63,21 @@ def _grid(n_left: int, n_right: int, n_tasks: int) -> tuple[int, int]:
     return left_slices, math.ceil(cells / left_slices)
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def fan_out_join(
+    left: DataFrame, right: DataFrame, key: str, left_sizes: DataFrame | None = None
+) -> DataFrame:
     """A many-to-many inner join of distinct rows that spreads the output of hot keys over tasks.
 
     Adaptive execution only sees how much goes into a join, so it misses a key whose two sides are
     modest but whose product is huge. Here both sides are counted first. The output of such a key
     is then cut into a grid: each row is salted into one slice of its own side, and copied to every
-    slice of the other.
+    slice of the other. ``left_sizes`` may give each key with its count on the left, if known.
     """
     spark = left.sparkSession
     partitions = shuffle_partitions(spark)
     left, right = (side.where(F.isnotnull(key)) for side in (left, right))
-    left_sizes, right_sizes = (side.groupBy(key).count() for side in (left, right))
+    left_sizes = left.groupBy(key).count() if left_sizes is None else left_sizes
+    right_sizes = right.groupBy(key).count()
     # A key that one side lacks gives no output, but its rows still have to be shuffled.
     sizes = left_sizes.join(right_sizes, key, "full").toDF(key, "n_left", "n_right")
     hot = _heaviest(sizes.fillna(1, ["n_left", "n_right"]), F.expr("double(n_left) * n_right"))

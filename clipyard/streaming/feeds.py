@@ -1,19 +1,45 @@
 """Delivering new videos to the feeds of subscribers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clipyard.operators.skew import fan_out_join
+from clipyard.operators.lookups import count_per
+from clipyard.operators.skew import ROWS_PER_TASK, fan_out_join, splittable_join
 from clipyard.plans.relations import live_subscriptions
 from clipyard.plans.video.feed import feed_entries
-from clipyard.sources.scratch import materialize, materialized_for
+from clipyard.session import side_by_side
+from clipyard.sources.buckets import BucketedRows, bucketed
+from clipyard.sources.scratch import materialized_for
 from clipyard.sources.store import Step, TableStore
 from clipyard.streaming.sinks import apply_to_store
 
 DELIVERED_VIDEOS = "delivered_videos"
 
 
+def _n_slices() -> Column:
+    return F.ceil(F.col("n_followers") / ROWS_PER_TASK)
+
+
+def _lay_out_audiences(channels: DataFrame, subscriptions: DataFrame) -> list[BucketedRows]:
+    """Each followed channel with its name and ``n_followers``, and the followers themselves.
+
+    A channel's followers are cut into slices of bounded size, so that none makes a bucket hot.
+    """
+    spark = channels.sparkSession
+    with materialized_for(spark, live_subscriptions(subscriptions)) as followers:
+        sizes = count_per(followers, "channel_id", "n_followers")
+        named = sizes.join(channels.selectExpr("id AS channel_id", "channel_name"), "channel_id")
+        sliced = splittable_join(followers, sizes, "channel_id").select(
+            *followers.columns, F.pmod(F.xxhash64("user_id"), _n_slices()).alias("slice")
+        )
+        return side_by_side(
+            spark,
+            lambda: bucketed(named, ["channel_id"]),
+            lambda: bucketed(sliced, ["channel_id", "slice"]),
+        )
+
+
 def start_feed_delivery(
     videos: DataFrame,
     channels: DataFrame,
@@ -23,20 +49,33 @@ def start_feed_delivery(
 ) -> StreamingQuery:
     """Deliver each arriving video to the live subscribers who were there when it came out.
 
-    The subscribers are worked out once, at the start. In each micro-batch, a channel whose
-    subscribers times new videos are too many for one task is spread over several.
+    The subscribers are worked out and counted once, at the start, and a micro-batch looks up those
+    of its own channels. A channel whose subscribers times new videos are too many for one task is
+    spread over several. Of the delivered rows, only small folders are ever merged.
     """
-    followers = materialize(live_subscriptions(subscriptions))
+    audiences, slices = _lay_out_audiences(channels, subscriptions)
 
-    def deliver(step: Step, batch: DataFrame) -> None:
-        with materialized_for(step.spark, feed_entries(batch, channels)) as entries:
+    def deliver_to(step: Step, batch: DataFrame, followed: DataFrame) -> None:
+        entries = feed_entries(batch, followed.withColumnRenamed("channel_id", "id"))
+        sizes = followed.select("channel_id", "n_followers")
+        wanted = sizes.withColumn("slice", F.explode(F.sequence(F.lit(0), _n_slices() - 1)))
+        with slices.matching(wanted) as followers:
             deliveries = (
-                fan_out_join(followers, entries, "channel_id")
+                fan_out_join(followers, entries, "channel_id", left_sizes=sizes)
                 .where(F.col("since") <= F.col("created_at"))
                 .select("user_id", "video_id", "video_name", "channel_name", "created_at")
             )
             step.merge(DELIVERED_VIDEOS, deliveries)
 
+    def deliver(step: Step, batch: DataFrame) -> None:
+        shown = batch.select("id", "channel_id", "video_name", "created_at")
+        with (
+            materialized_for(step.spark, shown) as arrived,
+            audiences.matching(arrived) as found,
+            materialized_for(step.spark, found) as followed,
+        ):
+            deliver_to(step, arrived, followed)
+
     return apply_to_store(videos, out_dir, deliver, every)
 
 

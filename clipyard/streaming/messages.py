@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clipyard.plans.relations import friend_lists
 from clipyard.plans.social.messages import messages_per_sender, most_active_senders
-from clipyard.sources.scratch import materialize, materialized_for
+from clipyard.sources.buckets import bucketed
+from clipyard.sources.scratch import materialized_for
 from clipyard.sources.store import Step, TableStore
 from clipyard.streaming.sinks import apply_to_store
 
@@ -28,15 +29,18 @@ def start_top_correspondents(
     A micro-batch is counted per pair before it meets the friendships, so no pair is hot in that
     join. Only friends' counts are stored, so the state is bounded by the friendships however many
     strangers write. Counts only grow, so a new leader is always among the pairs that changed.
+
+    Friendships and counts lie in buckets by pair, as a recipient may be hot. A small micro-batch
+    reads only its own buckets of both, and a large one shuffles neither.
     """
-    friends = materialize(friend_lists(requests))
+    friends = bucketed(friend_lists(requests), _PAIR)
 
     def update_leaders(step: Step, batch: DataFrame) -> None:
-        from_friends = messages_per_sender(batch).join(friends, _PAIR, "semi")
-        with materialized_for(step.spark, from_friends) as added:
-            step.merge(FRIEND_COUNTS, added, _sum_counts)
-            changed = _sum_counts(step.read(FRIEND_COUNTS).join(added, _PAIR, "semi"))
-            step.merge(TOP_CORRESPONDENTS, changed, most_active_senders)
+        with materialized_for(step.spark, messages_per_sender(batch)) as counts:
+            with friends.matching(counts) as writing:
+                step.merge(FRIEND_COUNTS, counts.join(writing, _PAIR), _sum_counts, key=_PAIR)
+            with step.by_key(FRIEND_COUNTS).matching(counts) as changed:
+                step.merge(TOP_CORRESPONDENTS, _sum_counts(changed), most_active_senders)
 
     ends = messages.select("from_user_id", "to_user_id")
     return apply_to_store(ends, out_dir, update_leaders, every)

@@ -5,6 +5,7 @@ repeat a micro-batch whose output was written but whose commit was lost.
 """
 
 import random
+import re
 import shutil
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
@@ -14,13 +15,22 @@ import pyarrow.parquet as pq
 import pytest
 
 from clipyard.clock import SNAPSHOT_TIME
-from clipyard.schema.tables import LIKE_CALLS, PRODUCTS, VIDEOS
+from clipyard.schema.tables import LIKE_CALLS, MESSAGES, PRODUCTS, VIDEOS
 from clipyard.session import temporary_settings
 from clipyard.sources.store import TableStore
 from clipyard.streaming import likes
 from clipyard.streaming.index import STREAMING_JOBS
 from tests.odd_tables import odd_tables
-from tests.support import in_order, records, rows_of, stopping_at, write_rows
+from tests.support import (
+    in_order,
+    plan_of,
+    records,
+    rows_of,
+    scans_of,
+    stopping_at,
+    watching_actions,
+    write_rows,
+)
 
 ROWS = odd_tables(seed=1)
 USER_IDS = {user["id"] for user in ROWS["users"]}
@@ -199,3 +209,50 @@ def test_a_failure_while_writing_loses_no_pair(harness):
     stream.run()
     assert rows_of(stream.output()) == [(1, 3)]
     assert stream.spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def _buckets_read(stream) -> list[int]:
+    """Run a job, and give for each lookup in buckets the most files that it read of one folder."""
+    scans = []
+
+    def see(frame):
+        if not frame.isStreaming and "clipyard_buckets" in plan_of(frame):
+            scans.extend(scans_of(frame))
+
+    with watching_actions(see):
+        stream.run()
+    lookups = [scan for scan in scans if scan[0] and re.search(r"_\d{5}\.c", scan[0][0])]
+    assert not any(is_shuffled for _, is_shuffled in lookups)
+    return [max(Counter(Path(path).parent for path in paths).values()) for paths, _ in lookups]
+
+
+def test_one_message_reads_one_bucket_of_friends_and_of_counts(spark, make_data, tmp_path):
+    requests = [(1, number, "approved") for number in range(2, 200)]
+    data = make_data(friend_requests=records("initiator_user_id target_user_id status", *requests))
+    stream = Harness(spark, "top_correspondent", data, tmp_path)
+    stream.deliver(MESSAGES, records("to_user_id from_user_id", *((1, n) for n in range(300))))
+    assert set(_buckets_read(stream)) == {8}
+    stream.deliver(MESSAGES, records("to_user_id from_user_id", (1, 77)))
+    assert set(_buckets_read(stream)) == {1}
+    assert rows_of(stream.output()) == [(1, 77, 2)]
+
+
+def test_one_video_reads_its_own_followers_and_rewrites_no_large_folder(
+    spark, make_data, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("clipyard.sources.store.SMALL_FOLDER_BYTES", 100)
+    monkeypatch.setattr("clipyard.streaming.feeds.ROWS_PER_TASK", 10)
+    rows = [
+        {"id": n, "user_id": n, "channel_id": min(n, 99), "created_at": SNAPSHOT_TIME}
+        for n in range(150)
+    ]
+    followers = [{**row, "is_unsubbed": False} for row in rows]
+    data = make_data(channels=rows, channel_subscriptions=followers)
+    stream = Harness(spark, "feed_delivery", data, tmp_path)
+    stream.deliver(VIDEOS, rows[:100])
+    stream.run()
+    delivered = TableStore(spark, stream.out_dir).folders("delivered_videos")
+    stream.deliver(VIDEOS, [{**rows[5], "id": 1000}])
+    assert set(_buckets_read(stream)) == {1}
+    assert TableStore(spark, stream.out_dir).folders("delivered_videos")[:-1] == delivered
+    assert stream.output().count() == 151
