@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clipyard.schema.tables import USERS
 from clipyard.sources.catalog import create_function
 
 GREETING = "greeting"
@@ -23,22 +24,33 @@ FULL_NAME_SQL = """
 """
 
 
-def register_greeting(spark: SparkSession) -> None:
+def register_greeting(spark: SparkSession, name: str = GREETING) -> None:
     """Define ``greeting(time)``. It takes the time as an argument, so it never reads the clock."""
     branches = " ".join(
         f"WHEN hour(moment) BETWEEN {first} AND {last} THEN '{text}'"
         for first, last, text in _GREETINGS
     )
-    create_function(spark, GREETING, "moment TIMESTAMP_NTZ", "STRING", f"CASE {branches} END")
+    create_function(spark, name, "moment TIMESTAMP_NTZ", "STRING", f"CASE {branches} END")
 
 
-def register_full_name(users: DataFrame) -> None:
-    """Define ``full_name_of(user id)`` over these users; an unknown id gives null.
+def _define_full_name(spark: SparkSession, name: str, users: str) -> None:
+    """Define a function from a user id to the full name in a table or view; null if unknown.
 
     The aggregate and the null-safe comparison make Spark plan each call as an outer equi-join that
     it can split on a hot id. A bare lookup would be planned as a nested loop over all users.
     """
+    body = f"(SELECT max({FULL_NAME_SQL}) FROM {users} WHERE id IS NOT NULL AND id <=> wanted_id)"
+    create_function(spark, name, "wanted_id BIGINT", "STRING", body)
+
+
+def register_full_name(users: DataFrame) -> None:
+    """Define ``full_name_of(user id)`` over these users, for this session."""
     view = f"{FULL_NAME_OF}_users"
-    users.where("id IS NOT NULL").createOrReplaceTempView(view)
-    body = f"(SELECT max({FULL_NAME_SQL}) FROM {view} WHERE id <=> wanted_id)"
-    create_function(users.sparkSession, FULL_NAME_OF, "wanted_id BIGINT", "STRING", body)
+    users.createOrReplaceTempView(view)
+    _define_full_name(users.sparkSession, FULL_NAME_OF, view)
+
+
+def store_routines(spark: SparkSession, namespace: str) -> None:
+    """Store both functions in a namespace that has a ``users`` table, replacing older ones."""
+    register_greeting(spark, f"{namespace}.{GREETING}")
+    _define_full_name(spark, f"{namespace}.{FULL_NAME_OF}", f"{namespace}.{USERS.name}")

@@ -15,6 +15,7 @@ from clipyard.plans.video.comments import (
 from clipyard.plans.video.feed import subscription_feed
 from clipyard.plans.video.influence import channel_influence
 from clipyard.plans.video.load import video_db_load
+from clipyard.plans.video.owners import channel_owners
 from clipyard.plans.video.reports import (
     approx_view_quantiles,
     video_stats,
@@ -36,6 +37,7 @@ __all__ = [
     "channel_audience_profile",
     "channel_influence",
     "channel_overview",
+    "channel_owners",
     "channel_subscriber_history",
     "channels_language_names",
     "comment_reply_totals",

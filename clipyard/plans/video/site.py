@@ -12,6 +12,7 @@ from clipyard.operators.lookups import attach_counts
 from clipyard.operators.skew import splittable_join
 from clipyard.plans.likes.intake import VIDEO_LIKES, apply_like_calls, like_counters
 from clipyard.plans.people.profiles import publish_profile_views
+from clipyard.plans.routines import store_routines
 from clipyard.plans.video.feed import build_feeds
 from clipyard.plans.video.load import load_tables
 from clipyard.schema.tables import (
@@ -75,13 +76,15 @@ def video_site_build(
 ) -> DataFrame:
     """Build the site: load it, apply the like calls, write both reports and publish the views.
 
-    Everything ends up in ``namespace``. Returns the report of each video's views, likes and
-    comments. After a stop, a run with the same ``out_dir`` goes on from the last complete step.
+    Everything ends up in ``namespace``, the stored functions too. Returns the report of each
+    video's views, likes and comments. After a stop, a run with the same ``out_dir`` goes on from
+    the last complete step.
     """
     store = TableStore(spark, out_dir)
     load_tables(store, data_dir, _TABLES)
     _apply_likes(store, read_table(spark, data_dir, LIKE_CALLS), as_of)
     _write_reports(store)
     publish_tables(store, namespace, [*(t.name for t in _TABLES), VIDEO_LIKES, FEEDS, VIDEO_REPORT])
+    store_routines(spark, namespace)
     publish_profile_views(spark, namespace)
     return store.read(VIDEO_REPORT)

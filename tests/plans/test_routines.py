@@ -4,9 +4,9 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from clipyard.plans import routines
+from clipyard.plans import routines, video
 from clipyard.sources.catalog import drop_function
-from tests.support import evaluate
+from tests.support import evaluate, records, rows_of
 
 
 def test_the_greeting_changes_every_six_hours(spark):
@@ -35,3 +35,24 @@ def test_full_names_can_be_looked_up_from_a_view_until_the_function_is_dropped(s
     drop_function(spark, routines.FULL_NAME_OF)
     with pytest.raises(AnalysisException):
         spark.sql("SELECT full_name_of(1)")
+
+
+def test_a_later_session_calls_the_stored_functions_and_sees_current_users(spark, make_data):
+    names = "id firstname username lastname"
+    data = make_data(
+        users=records(names, (1, "Ida", "ida1", None), (2, "", "two", "Roe"), (3, "A", None, "B")),
+        channels=records("id user_id", *((10 + n, n or None) for n in range(5))),
+    )
+    for _ in range(2):
+        video.channel_owners(spark, data, namespace="lasting")
+    later = spark.newSession()
+    owners = [(10, None), (11, 'Ida "ida1"'), (12, ' "two" Roe'), (13, None), (14, None)]
+    assert rows_of(later.table("lasting.channel_owners").drop("channel_name")) == owners
+    later.sql("INSERT INTO lasting.users (id, username) VALUES (4, 'new'), (NULL, 'nobody')")
+    owners[-1] = (14, '"new"')
+    assert rows_of(later.table("lasting.channel_owners").drop("channel_name")) == owners
+
+    calls = "SELECT lasting.full_name_of(4), lasting.greeting(TIMESTAMP_NTZ '2019-01-01 06:00')"
+    assert rows_of(later.sql(calls)) == [('"new"', "Доброе утро")]
+    drop_function(spark, "lasting.greeting")
+    assert not spark.newSession().catalog.functionExists("lasting.greeting")
