@@ -6,14 +6,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from clipyard.plans import learning, likes, people, quality, shop, social, video
+from clipyard.plans import flights, learning, likes, people, quality, shop, social, video
 
 Job = Callable[..., DataFrame]
 
 
 def batch_jobs() -> dict[str, Job]:
     """Every batch job by its name."""
-    subjects = (video, likes, people, social, shop, quality, learning)
+    subjects = (video, likes, people, social, shop, flights, quality, learning)
     return {name: getattr(subject, name) for subject in subjects for name in subject.__all__}
 
 

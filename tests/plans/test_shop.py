@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from clipyard.clock import SNAPSHOT_TIME
 from clipyard.errors import ConstraintError
 from clipyard.plans import shop
+from clipyard.plans.flights.names import name_flight_cities
 from clipyard.plans.index import expected_sql
 from clipyard.plans.shop.audit import NAME_COLUMNS, insert_and_log
 from clipyard.plans.shop.categories import rekey_categories
-from clipyard.plans.shop.flights import name_flight_cities
 from clipyard.plans.shop.upsert import current_products, refused_versions, upsert_products
 from clipyard.schema.tables import PRODUCTS
 from clipyard.session import temporary_settings
