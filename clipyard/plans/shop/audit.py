@@ -1,4 +1,4 @@
-"""An append-only log of the rows inserted into users, categories and products."""
+"""An append-only log of the rows inserted into users, categories and products, stored by day."""
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
@@ -15,6 +15,7 @@ from clipyard.schema.spec import Table
 from clipyard.schema.tables import CATEGORIES, PRODUCTS, USERS
 from clipyard.session import side_by_side
 from clipyard.sources.catalog import publish_tables
+from clipyard.sources.days import Days
 from clipyard.sources.raw import read_tables
 from clipyard.sources.runs import resumable
 from clipyard.sources.scratch import materialize
@@ -23,6 +24,8 @@ from clipyard.sources.store import Step, TableStore, quarantine_of
 AUDIT_LOG = "audit_log"
 AUDIT_REPORT = "audit_report"
 
+LOG_DAYS = Days("added_at", "added_date")
+
 _LOG_COLUMNS = ("id", "added_at", "tablename", "row_id", "name_field")
 
 # The audited tables in the order in which they are logged, and the column that names a row of each.
@@ -55,8 +58,7 @@ def _insert_shop_rows(
     inserted = {CATEGORIES: step.append(CATEGORIES.name, categories)}
     stored = step.read(PRODUCTS.name) if PRODUCTS.name in step else None
     judged = rules.reject_where(products, rules.not_null(*PRODUCTS.required_columns))
-    category_ids = step.read(CATEGORIES.name).select("id").distinct()
-    judged = rules.reject_unknown(judged, "category_id", category_ids)
+    judged = rules.reject_unknown(judged, "category_id", step.read(CATEGORIES.name))
     if stored is not None:
         judged = rules.reject_stored(judged, ["id"], stored)
     judged = materialize(rules.reject_repeats(judged, [F.col("id")], ["seq"]))
@@ -92,7 +94,7 @@ def insert_and_log(
             for turn, table in enumerate(NAME_COLUMNS)
         )
         numbered = number_rows(entries, ["turn", "row_id"], "id", start=n_logged + 1)
-        step.append(AUDIT_LOG, numbered.select(*_LOG_COLUMNS))
+        step.append_by_day(AUDIT_LOG, numbered.select(*_LOG_COLUMNS), LOG_DAYS)
 
 
 @resumable
@@ -109,7 +111,7 @@ def insert_audit_log(
 
 
 def _entries_per_day(log: DataFrame) -> DataFrame:
-    return log.groupBy("tablename", F.col("added_at").cast("date").alias("added_date")).agg(
+    return log.groupBy("tablename", LOG_DAYS.name).agg(
         F.count("*").alias("n_entries"), F.count("name_field").alias("n_named")
     )
 
@@ -125,7 +127,8 @@ def audit_log_report(
 ) -> DataFrame:
     """Log all raw rows in batches by time, and count the entries per table and day after each.
 
-    The log stays readable as ``<namespace>.audit_log``, and no batch rewrites an earlier one.
+    The log stays readable as ``<namespace>.audit_log``, and no batch rewrites an earlier one. A
+    filter on its ``added_date`` reads only those days.
     """
     raw = read_tables(spark, data_dir, NAME_COLUMNS)
     entries = union_all(arrival_entries(table, rows, as_of) for table, rows in raw.items())
@@ -135,7 +138,8 @@ def audit_log_report(
     for number in range(1, len(cut_offs) + 2):
         if not store.has_run(f"log-{number}"):
             with store.step(f"log-{number}") as step:
-                step.append(AUDIT_LOG, entries.where(batch_number == number))
+                batch = LOG_DAYS.cluster(entries.where(batch_number == number))
+                step.append_by_day(AUDIT_LOG, batch, LOG_DAYS)
         publish_tables(store, namespace, [AUDIT_LOG])
         if not store.has_run(f"report-{number}"):
             reading = _entries_per_day(spark.table(f"{namespace}.{AUDIT_LOG}"))

@@ -13,7 +13,7 @@ from clipyard.operators.changes import assign_ids
 from clipyard.operators.columns import convert_column, fails_to_convert
 from clipyard.operators.lookups import attach_counts, count_each_per
 from clipyard.operators.sets import union_all
-from clipyard.plans.shop.audit import AUDIT_LOG
+from clipyard.plans.shop.audit import AUDIT_LOG, LOG_DAYS
 from clipyard.plans.shop.inserts import name_or_description
 from clipyard.plans.shop.orders import judge_orders
 from clipyard.schema.tables import CATEGORIES, CUSTOMERS, ORDERS, PRODUCTS
@@ -74,7 +74,7 @@ def _load(step: Step, data_dir: str, as_of: datetime) -> None:
         .toDF("added_at", "tablename", "row_id", "name_field")
         for table, name in _NAME_COLUMNS.items()
     )
-    step.append(AUDIT_LOG, entries)
+    step.append_by_day(AUDIT_LOG, entries, LOG_DAYS)
 
 
 def _publish(store: TableStore, namespace: str) -> None:

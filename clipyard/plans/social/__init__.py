@@ -13,6 +13,7 @@ from clipyard.plans.social.messages import (
     message_full_names,
     top_correspondent,
 )
+from clipyard.plans.social.retention import messages_day_rewrite
 
 __all__ = [
     "busiest_senders",
@@ -21,6 +22,7 @@ __all__ = [
     "friend_pairs",
     "greeting_by_hour",
     "message_full_names",
+    "messages_day_rewrite",
     "mutual_friends",
     "social_network_build",
     "top_correspondent",
