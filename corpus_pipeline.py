@@ -5,6 +5,8 @@ the documents table and drop any other. Nulls, empty texts and repeated rows are
 stage's operator documents, and a stage that is given no rows returns none.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from clipyard.llm.quality import apply_quality_rules
 from clipyard.llm.simhash import drop_near_duplicates
 from clipyard.llm.tables import DOCUMENT_COLUMNS, read_documents
 from clipyard.llm.text import word_count
-from clipyard.sources.scratch import materialize
+from clipyard.sources.scratch import materialize, materialized_for
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +65,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir``, with a Parquet table after each."""
+    """Apply the stages to the documents in ``sf_dir``, with a Parquet table after each.
+
+    A stage's table is removed as soon as the next one is written.
+    """
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as latest_table:
+        for stage in earlier:
+            with latest_table.pop_all():
+                kept = materialized_for(spark, stage(spark, docs, sf_dir))
+                docs = latest_table.enter_context(kept)
+        return materialize(last(spark, docs, sf_dir))
