@@ -1,107 +1,79 @@
 """Extracting the main text of web pages with a wrapper inferred for each host.
 
-The wrapper knows, for each place in the host's template, how much text its pages have there, how
-much of it is links, and whether it ever changes. The article is the element in which varying prose
-gathers across the host, so a short article is found even beside long comments. Within it, text
-that never changes, lists of links, boxes built like adverts or comments, and elements named like
-furniture are left out.
+A wrapper is a row per host and path, each of bounded size, so a host may have any number of pages
+and layouts. ``wrappers`` says how a row is inferred, and ``articles`` how a page is read by them.
 """
 
 import math
-import re
-from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property, lru_cache
+from collections.abc import Callable, Iterator
+from functools import cache, lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from clipyard.llm.articles import Place, Reading
 from clipyard.llm.frames import carried, carry, unpack
-from clipyard.llm.markup import FURNITURE, HEADINGS, MAIN_TAGS, PLAIN, PROSE, SUSPECT, Tokenizer
+from clipyard.llm.markup import Tokenizer
+from clipyard.llm.page_tree import Node, open_texts, read_page, witness_of
 from clipyard.llm.text import host_of, utf8
-from clipyard.llm.wrappers import (
-    N_WITNESSES,
-    SLOT,
-    Term,
-    generalize,
-    match,
-    match_parts,
-    split,
-    wrap_page,
-)
+from clipyard.llm.wrappers import Term, generalize, part_of
 from clipyard.operators.skew import splittable_join
 from clipyard.session import shuffle_partitions
-from clipyard.sources.scratch import materialize, materialize_and_measure
-
-_WRAPPERS = "host string, wrapper string"
-_HOSTS_AT_A_TIME = 256
-_PAGES_BETWEEN_SIZINGS = 16
-
-# The label of the lone term that stands in for a wrapper which is kept in parts.
-_IN_PARTS = "in parts"
-
-# Text in a nested element counts this much for the element around it.
-_NESTED_WEIGHT = 0.3
-# Text that never changes can be the article only if the host has next to nothing else.
-_CONSTANT_WEIGHT = 0.001
-# An element that calls itself an article, or has a title, counts this many times.
-_ARTICLE_WEIGHT = 2.0
-# A sibling of the same name goes on with the article if it has this share of as much prose.
-_PART_SHARE = 0.3
-_MAX_LINKED_SHARE = 0.7
-# Constant text belongs to the template if at least this share of a layout's pages have it.
-_TEMPLATE_SHARE = 0.2
-# Bare text in a box of its own is no part of the prose if it is less than this share of it.
-_ASIDE_SHARE = 0.15
-# The name or date that heads a comment is shorter than this, on average.
-_BYLINE_CHARS = 40
-
-# Labels of elements that may wrap a page's content, and of small boxes that belong to an article.
-_SHELL_LABEL = re.compile("^form|article|content|entry|layout|main|page|post|story", re.IGNORECASE)
-_PART_LABEL = re.compile(
-    r"[._-](abstract|caption|intro|lead|lede|paragraph|quote|standfirst|subtitle|summary)$"
+from clipyard.sources.scratch import materialize, materialize_and_measure, materialized_for
+
+# A row is either a part of a wrapper, or one article's text on a path. With a null checksum it
+# only says that the article has some text there.
+_FINDINGS = pa.schema(
+    {
+        "host": pa.string(),
+        "path": pa.int64(),
+        "part": pa.string(),
+        "checksum": pa.int64(),
+        "witness": pa.int32(),
+    }
 )
-# Labels of an article's title on sites that keep h1 for their own name.
-_TITLE_LABEL = re.compile(r"h[23]\.((article|entry|post|story)[_-]*)?(title|headline)")
-
 
-def infer_wrappers(pages: DataFrame, max_terms: int = 2000) -> DataFrame:
-    """Each ``host`` with the ``wrapper``, as JSON, that all its pages were aligned into.
+# Articles quote each other and share passages. Among texts that vary, one is the template's only
+# if so many different articles have it, and this share of all that have any text in its place.
+_RECURRING_ARTICLES = 5
+_RECURRING_SHARE = 0.75
 
-    Every task infers wrappers from its own pages, and only those are shuffled and merged, in two
-    steps. So a host may hold any share of the pages. No term is forgotten: a wrapper that outgrows
-    ``max_terms`` is inferred again in parts, each in a row of its own under ``<host>/<path>``.
-    """
+_PARTS_AT_A_TIME = 2**15
+_CACHED_WRAPPERS = 256
 
-    def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Term]]:
-        tokenizer = Tokenizer()
-        for host, html in _rows(batches):
-            page, _ = wrap_page(tokenizer.tokens(html.decode(errors="replace")))
-            for term in page.walk():
-                term.blocks = ()
-            yield host, page
 
-    def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Term]]:
-        for host, page in wrapped(batches):
-            for path, part in split(page)[0].items():
-                yield f"{host}/{path}", part
+def infer_wrappers(pages: DataFrame) -> DataFrame:
+    """Per ``host`` and ``path``, the ``part`` that all elements there were aligned into, as JSON.
 
+    ``recurring`` has the checksums of the texts that most articles have there, also amid others.
+    Every task aligns its own pages, and only the parts are shuffled and merged, in two steps. So a
+    host may hold any share of the pages. Nothing is pruned, and every text is counted.
+    """
+    spark = pages.sparkSession
+    schema = from_arrow_schema(_FINDINGS)
     by_host = pages.select(host_of(F.col("url")), utf8(F.col("html"))).toDF("host", "html")
-    wrappers, stats = materialize_and_measure(
-        _merge_in_steps(by_host, wrapped, max_terms), large=F.count_if(_is_in_parts())
-    )
-    if not stats["large"]:
-        return wrappers
-    large = splittable_join(by_host, wrappers.where(_is_in_parts()), "host", "semi")
-    return wrappers.unionByName(materialize(_merge_in_steps(large, in_parts, None)))
-
-
-def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
+    with materialized_for(spark, by_host.mapInArrow(_observe, schema)) as findings:
+        parts = findings.where(F.isnotnull("part"))
+        branch = F.pmod(F.xxhash64("part"), F.lit(math.isqrt(shuffle_partitions(spark))))
+        for keys in (["host", "path", branch], ["host", "path"]):
+            parts = parts.repartition(*keys).sortWithinPartitions("host", "path", "part")
+            parts = parts.mapInArrow(_merge, schema)
+        recurring = _recurring_texts(findings.where(F.isnull("part")))
+        parts = parts.select("host", "path", "part")
+        return materialize(parts.join(recurring, ["host", "path"], "left"))
+
+
+def extract_main_text(
+    pages: DataFrame, wrappers: DataFrame | None = None, max_wrapper_bytes: int = 2**17
+) -> DataFrame:
     """Add ``text``, the article in each page's whole ``html``, with one block on each line.
 
     Character references are decoded, and white space within a block becomes one space. The
     ``wrappers`` are by default inferred from these pages. A page whose host has none is judged on
-    its own, and pages with a null ``url`` count as one host.
+    its own, and pages with a null ``url`` count as one host. A page is joined to all of a wrapper
+    of up to ``max_wrapper_bytes``, and else to the rows on its own paths, which are all it reads.
 
     A null page, or one without an article, gives an empty text. Broken markup is read as a browser
     would roughly read it. Repeated rows get the same text, and do not make it look like a template.
@@ -109,289 +81,131 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
 
     @F.arrow_udf("string")
-    def extract(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        tokenizer, parse = Tokenizer(), lru_cache(_HOSTS_AT_A_TIME)(Term.from_json)
+    def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        read, unpacked = _page_reader(), lru_cache(_CACHED_WRAPPERS)(_unpack_places)
 
-        def text_of(html: pa.Scalar, wrapper: pa.Scalar, parts: pa.Scalar) -> str:
-            page, blocks = wrap_page(tokenizer.tokens(html.as_py().decode(errors="replace")))
-            if parts.is_valid:
-                usual = match_parts(page, {path: parse(part) for path, part in parts.as_py()})
-            else:
-                usual = dict(match(page, parse(wrapper.as_py()) if wrapper.is_valid else page))
-            return "\n".join(blocks[at] for at in _Reading(page, usual).article())
+        def text_of(html: pa.Scalar, places: pa.Scalar) -> str:
+            return "\n".join(Reading(read(html), unpacked(places.as_py() or "")).article())
 
         for columns in batches:
             yield pa.array(map(text_of, *columns), pa.string())
 
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
-    by_host = carry(pages, host=host_of(F.col("url")))
-    wrapped = splittable_join(_with_parts(by_host, wrappers), wrappers, "host", "left")
-    return unpack(wrapped, extract(utf8(carried("html")), "wrapper", "parts").alias("text"))
+    line = F.concat_ws("|", "path", "part", F.col("recurring").cast("array<string>"))
+    lines = wrappers.select("host", "path", line.alias("line"))
+    wrapped = _with_places(carry(pages, host=host_of(F.col("url"))), lines, max_wrapper_bytes)
+    return unpack(wrapped, extract(utf8(carried("html")), "places").alias("text"))
 
 
-def _is_in_parts() -> Column:
-    return F.col("wrapper").startswith(f'["{_IN_PARTS}"')
+def _page_reader() -> Callable[[pa.Scalar], list[Node]]:
+    tokenizer = Tokenizer()
+    return lambda html: read_page(tokenizer.tokens(html.as_py().decode(errors="replace")))
 
 
-def _with_parts(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
-    """Add the ``parts`` of its host's wrapper that a page needs, or null if that is in one row."""
-    large = wrappers.where(_is_in_parts())
-    if large.isEmpty():
-        return pages.withColumn("parts", F.lit(None).cast("map<string, string>"))
+def _as_findings(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_FINDINGS)))
 
-    def list_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer()
-        for batch in batches:
-            htmls = (html.as_py().decode(errors="replace") for html in batch["html"])
-            paths = [list(split(wrap_page(tokenizer.tokens(html))[0])[0]) for html in htmls]
-            paths = pa.array(paths, pa.list_(pa.string()))
-            yield batch.drop_columns("html").append_column("paths", paths)
 
-    html = utf8(carried("html"))
-    pages = pages.withColumn("page", F.concat("host", F.sha2(html, 256)))
-    needed = (
-        splittable_join(pages.select("page", "host", html.alias("html")), large, "host", "semi")
-        .mapInArrow(list_paths, "page string, host string, paths array<string>")
-        .select("page", "host", F.explode("paths").alias("path"))
-        .distinct()
-        .withColumn("host", F.concat_ws("/", "host", "path"))
+class _Parts(dict):
+    """The parts that a task is aligning, by host and path."""
+
+    def add(self, key: tuple[str, int], part: Term) -> None:
+        if self.setdefault(key, part) is not part:
+            generalize(self[key], part)
+
+    def drain(self) -> pa.RecordBatch:
+        rows = [(*key, part.to_json(), None, None) for key, part in self.items()]
+        self.clear()
+        return _as_findings(rows)
+
+
+def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Align a task's pages host by host, and list their texts."""
+    read, parts = _page_reader(), _Parts()
+    for batch in batches:
+        sightings = []
+        for host, html in zip(batch["host"].to_pylist(), batch["html"]):
+            nodes = read(html)
+            texts = open_texts(nodes[0])
+            witnesses = [witness_of(texts)]
+            for node in nodes:
+                if not node.text:
+                    parts.add((host, node.path), part_of(node, witnesses))
+            seen = {(text.path, checksum) for text in texts for checksum in (text.checksum, None)}
+            sightings += [(host, path, None, checksum, *witnesses) for path, checksum in seen]
+            if len(parts) >= _PARTS_AT_A_TIME:
+                yield parts.drain()
+        yield _as_findings(sightings)
+    yield parts.drain()
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Align the parts of each host and path. Those that arrive together come out as one."""
+    parts = _Parts()
+    for batch in batches:
+        for *key, part in zip(*(batch[name].to_pylist() for name in ("host", "path", "part"))):
+            if len(parts) >= _PARTS_AT_A_TIME and tuple(key) not in parts:
+                yield parts.drain()
+            parts.add(tuple(key), Term.from_json(part))
+    yield parts.drain()
+
+
+def _recurring_texts(sightings: DataFrame) -> DataFrame:
+    counts = (
+        sightings.groupBy("host", "path", "checksum")
+        .agg(F.count_distinct("witness").alias("n_articles"))
+        .where(F.col("n_articles") >= _RECURRING_ARTICLES)
+        .withColumn("place", F.struct("host", "path"))
     )
-    parts = (
-        splittable_join(needed, wrappers, "host")
-        .groupBy("page")
-        .agg(F.map_from_entries(F.collect_list(F.struct("path", "wrapper"))).alias("parts"))
+    totals = counts.where(F.isnull("checksum")).selectExpr("place", "n_articles AS n_all")
+    return (
+        splittable_join(counts.where(F.isnotnull("checksum")), totals, "place")
+        .where(F.col("n_articles") >= _RECURRING_SHARE * F.col("n_all"))
+        .groupBy("host", "path")
+        .agg(F.collect_list("checksum").alias("recurring"))
     )
-    return splittable_join(pages, parts, "page", "left")
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for key, value in zip(*batch.columns):
-            yield key.as_py(), value.as_py()
+def _packed(name: str) -> Column:
+    return F.array_join(F.collect_list("line"), "\n").alias(name)
 
 
-def _merge_in_steps(pages: DataFrame, read: Callable, max_terms: int | None) -> DataFrame:
-    """Merge by key the terms that ``read`` makes of batches: in each task, then in two shuffles."""
+def _unpack_places(packed: str) -> Callable[[int], Place | None]:
+    """A lookup by path in packed rows of a wrapper, which parses each when first asked for it."""
+    lines = dict(line.split("|", 1) for line in packed.splitlines())
 
-    def from_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _merge(((host, Term.from_json(text)) for host, text in _rows(batches)), max_terms)
+    @cache
+    def place_at(path: int) -> Place | None:
+        if str(path) not in lines:
+            return None
+        part, *recurring = lines[str(path)].split("|")
+        return Place(Term.from_json(part), set(map(int, recurring)))
 
-    wrappers = pages.mapInArrow(lambda batches: _merge(read(batches), max_terms), _WRAPPERS)
-    n_branches = math.isqrt(shuffle_partitions(pages.sparkSession))
-    branch = F.pmod(F.xxhash64("wrapper"), F.lit(n_branches))
-    for keys in (["host", branch], ["host"]):
-        wrappers = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
-        wrappers = wrappers.mapInArrow(from_wrappers, _WRAPPERS)
-    return wrappers
+    return place_at
 
 
-def _merge(terms: Iterable[tuple[str, Term]], max_terms: int | None) -> Iterator[pa.RecordBatch]:
-    """Merge wrappers by host, a few hosts at a time. Hosts that arrive in order come out once.
+def _with_places(pages: DataFrame, lines: DataFrame, max_bytes: int) -> DataFrame:
+    """Add ``places``: packed rows of the host's wrapper, among them all on the page's paths."""
+    sizes = lines.groupBy("host").agg(F.sum(F.length("line")).alias("n_bytes"))
+    large, found = materialize_and_measure(
+        sizes.where(F.col("n_bytes") > max_bytes).select("host"), n_large=F.count("*")
+    )
+    whole = splittable_join(lines, large, "host", "anti").groupBy("host").agg(_packed("places"))
+    whole = materialize(whole)
+    if not found["n_large"]:
+        return splittable_join(pages, whole, "host", "left")
 
-    Of a wrapper with more than ``max_terms``, all that comes out is that it has to be in parts.
-    """
-    merged: dict[str, Term] = {}
-
-    def sized(wrapper: Term) -> Term:
-        is_large = max_terms is not None and sum(1 for _ in wrapper.walk()) > max_terms
-        return Term(_IN_PARTS, count=wrapper.count) if is_large else wrapper
-
-    def drain() -> pa.RecordBatch:
-        stored = {"host": list(merged), "wrapper": [sized(t).to_json() for t in merged.values()]}
-        merged.clear()
-        return pa.record_batch(stored)
-
-    for host, term in terms:
-        if host not in merged:
-            if len(merged) >= _HOSTS_AT_A_TIME:
-                yield drain()
-            merged[host] = term
-        elif _IN_PARTS in (merged[host].label, term.label):
-            merged[host] = Term(_IN_PARTS, count=merged[host].count + term.count)
-        else:
-            generalize(merged[host], term)
-            if term.count > 1 or merged[host].count % _PAGES_BETWEEN_SIZINGS == 0:
-                merged[host] = sized(merged[host])
-    if merged:
-        yield drain()
-
-
-def _plain_within(term: Term) -> Iterator[Term]:
-    """All inside an element that is neither furniture nor named like it, nor lies in such."""
-    for child in term.children:
-        if child.role == PLAIN:
-            yield child
-            yield from _plain_within(child)
-
-
-def _is_link(slot: Term) -> bool:
-    return slot.linked_chars > _MAX_LINKED_SHARE * slot.chars
-
-
-def _is_headed_prose(term: Term) -> bool:
-    paragraphs = sum(child.count for child in term.children if child.tag == "p")
-    return paragraphs > term.count and any(child.tag in HEADINGS for child in term.children)
-
-
-class _Reading:
-    """One page, seen through the wrapper of its host."""
-
-    def __init__(self, page: Term, usual: dict[Term, Term]):
-        self._page = page
-        self._parents = {child: term for term in usual for child in term.children}
-        # The term of the wrapper that stands for each term of the page, or else that term itself.
-        self._usual = usual
-        self._template_count = _TEMPLATE_SHARE * self._usual[page].count
-        self._prose: dict[Term, float] = {}
-        self._paragraphs: dict[Term, float] = {}
-
-    def article(self) -> list[int]:
-        """The numbers of the article's blocks, in page order."""
-        candidates = [term for term in self._outside_furniture(self._page) if self._is_box(term)]
-        region = body = max(candidates, key=self._score)
-        lineage = [body]
-        while lineage[-1] in self._parents:
-            lineage.append(self._parents[lineage[-1]])
-        for inner, outer in zip(lineage, lineage[1:]):
-            if inner is region and self._recurs(inner):
-                region = outer
-        region = next((term for term in lineage if term.tag == "article"), region)
-        # The pages of this layout are those that have the boxes which lead to the article.
-        n_alike = min(self._usual[term].count for term in lineage[lineage.index(region) :])
-        self._template_count = _TEMPLATE_SHARE * n_alike
-        blocks = set(self._content(region, set(lineage)))
-        first_block = min(blocks, default=0)
-        for title in self._title(region, first_block):
-            blocks |= {title, *(at for at in self._lead(region) if title < at < first_block)}
-        return sorted(blocks)
-
-    @cached_property
-    def _page_chars(self) -> int:
-        return sum(term.chars for term in self._page.walk())
-
-    @cached_property
-    def _has_plain_content(self) -> bool:
-        plain = _plain_within(self._page)
-        return any(t.tag in MAIN_TAGS or (t.label == SLOT and not _is_link(t)) for t in plain)
-
-    def _is_box(self, term: Term) -> bool:
-        return term.label != SLOT and term.tag not in PROSE
-
-    def _recurs(self, term: Term) -> bool:
-        """Whether it is one of several like it, as a section or a row is."""
-        parent, least = self._parents[term], _PART_SHARE * self._score(term)
-        parts = [t for t in parent.children if t.label == term.label and self._score(t) > least]
-        return term.count > parent.count or (len(parts) > 1 and term.label not in ("div", "td"))
-
-    def _is_template(self, slot: Term) -> bool:
-        return len(slot.witnesses) >= N_WITNESSES and slot.count >= self._template_count
-
-    def _is_furniture(self, term: Term) -> bool:
-        """A name alone does not condemn an element that has the page's main content inside."""
-        if term.role != SUSPECT:
-            return term.role == FURNITURE
-        if self._is_shell(term):
-            return False
-        inside = list(term.walk())
-        tags = {inner.tag for inner in inside}
-        if "main" in tags or "h1" not in tags:
-            return "main" not in tags
-        is_minor = 2 * sum(inner.chars for inner in inside) < self._page_chars
-        return term.tag == "header" or ("article" not in tags and is_minor)
-
-    def _is_shell(self, term: Term) -> bool:
-        """Whether it wraps the article of a page that would otherwise have no text at all."""
-        if self._has_plain_content or not _SHELL_LABEL.search(term.label):
-            return False
-        return any(map(_is_headed_prose, [term] if term.tag == "article" else _plain_within(term)))
-
-    def _outside_furniture(self, term: Term) -> Iterator[Term]:
-        if not self._is_furniture(term):
-            yield term
-            for child in term.children:
-                yield from self._outside_furniture(child)
-
-    def _prose_in(self, usual: Term) -> float:
-        """The varying, unlinked text that the host has in an element. Nested text counts less."""
-        if usual.label == SLOT:
-            is_constant = usual.constant is not None and usual.count > 1
-            return (usual.chars - usual.linked_chars) * (_CONSTANT_WEIGHT if is_constant else 1)
-        if usual not in self._prose:
-            self._prose[usual] = sum(
-                self._prose_in(child) * (_NESTED_WEIGHT if self._is_box(child) else 1)
-                for child in usual.children
-                if child.role not in (SUSPECT, FURNITURE)
-            )
-        return self._prose[usual]
-
-    def _paragraphs_in(self, usual: Term) -> float:
-        """The part of an element's prose that is in its own paragraphs."""
-        if usual not in self._paragraphs:
-            self._paragraphs[usual] = sum(self._prose_in(t) for t in usual.children if t.tag == "p")
-        return self._paragraphs[usual]
-
-    def _score(self, term: Term) -> float:
-        usual = self._usual[term]
-        titled = term.tag == "article" or any(child.tag == "h1" for child in usual.children)
-        return self._prose_in(usual) / usual.count * (_ARTICLE_WEIGHT if titled else 1)
-
-    def _content(self, term: Term, lineage: set[Term]) -> Iterator[int]:
-        """The blocks of an element within the article. The ``lineage`` of its body always stays."""
-        for child in term.children:
-            if child.label == SLOT:
-                usual = self._usual[child]
-                if not self._is_template(usual) and (term.tag in HEADINGS or not _is_link(usual)):
-                    yield from child.blocks
-            elif child in lineage or not (self._is_furniture(child) or self._is_insert(child)):
-                yield from self._content(child, lineage)
-            elif child.role == SUSPECT and "head" in child.label:
-                for inner in child.walk():
-                    if inner.tag in HEADINGS or _PART_LABEL.search(inner.label):
-                        yield from self._content(inner, lineage)
-
-    def _is_insert(self, term: Term) -> bool:
-        """Whether a box in the article is built as adverts and readers' comments are.
-
-        That is an article within the article, or a named box that has a fixed caption, or holds a
-        little bare text amid paragraphs, or recurs with a byline before its text.
-        """
-        if term.tag not in ("div", "section") or term.label == term.tag:
-            return term.tag == "article"
-        usual, around = self._usual[term], self._usual[self._parents[term]]
-        inside = list(usual.walk())
-        slots = [inner for inner in inside if inner.label == SLOT]
-        if not slots or self._is_template(slots[0]):
-            return bool(slots)
-        if _PART_LABEL.search(term.label):
-            return False
-        if usual.children == slots:
-            return slots[0].chars < _ASIDE_SHARE * self._paragraphs_in(around)
-        leading = inside[: inside.index(slots[0])]
-        is_headed = any(inner.tag in HEADINGS or inner.tag == "table" for inner in leading)
-        has_byline = len(slots) > 1 and slots[0].chars < _BYLINE_CHARS * slots[0].count
-        return usual.count > around.count and has_byline and not is_headed
-
-    def _lead(self, region: Term) -> Iterator[int]:
-        """The paragraphs beside the article's body, in a box that holds both it and its title."""
-        around = self._parents.get(region, self._page)
-        is_titled = any(child.tag == "h1" for child in around.children)
-        if is_titled and around is not self._page and region.tag not in MAIN_TAGS:
-            for child in around.children:
-                if child.tag == "p" and child.role == PLAIN:
-                    yield from self._content(child, set())
-
-    def _title(self, region: Term, first_block: int) -> list[int]:
-        """The last title before an article that has none inside. In furniture, it has to vary."""
-        if any(term.tag == "h1" for term in region.walk()):
-            return []
-        in_the_open = set(self._outside_furniture(self._page))
-        beside = self._parents.get(region, region).children
-        titles = [term for term in self._page.walk() if term.tag == "h1"]
-        titles += [term for term in beside if _TITLE_LABEL.fullmatch(term.label)]
-        blocks = [
-            at
-            for title in titles
-            if title in in_the_open or all(self._usual[t].constant is None for t in title.walk())
-            for at in self._content(title, set())
-        ]
-        return sorted(at for at in blocks if at < first_block)[-1:]
+    @F.arrow_udf("array<bigint>")
+    def paths_of(htmls: pa.Array) -> pa.Array:
+        paths = ({node.path for node in nodes} for nodes in map(_page_reader(), htmls))
+        return pa.array(map(list, paths), pa.list_(pa.int64()))
+
+    html, place = utf8(carried("html")), F.struct("host", "path").alias("place")
+    pages = pages.withColumn("page", F.concat("host", F.sha2(html, 256)))
+    needed = splittable_join(pages, large, "host", "semi")
+    needed = materialize(needed.select("page", "host", paths_of(html).alias("paths")))
+    needed = needed.dropDuplicates(["page"]).withColumn("path", F.explode("paths"))
+    own = splittable_join(needed.select("page", place), lines.select(place, "line"), "place")
+    pages = splittable_join(pages, own.groupBy("page").agg(_packed("own")), "page", "left")
+    pages = splittable_join(pages, whole, "host", "left")
+    return pages.withColumn("places", F.coalesce("places", "own"))

@@ -13,8 +13,12 @@ from html import unescape
 OPEN, CLOSE, TEXT = "open", "close", "text"
 
 # What an element is, by its tag and attributes: ordinary, named like the furniture around an
-# article, or declared to be such.
-PLAIN, SUSPECT, FURNITURE = range(3)
+# article, named like the adverts or comments whose text varies as an article's does, or declared
+# to be furniture.
+PLAIN, SUSPECT, CHATTER, FURNITURE = range(4)
+
+# What a label has in the place of digits.
+NUMBER = "#"
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that are part of running text, as opposed to those that lay out a page.
@@ -45,30 +49,32 @@ _ENDS = {
 _PREAMBLES = frozenset("nav header menu".split())
 MAIN_TAGS = frozenset("article main".split())
 
-# Words in a class, id or role that name adverts, and other furniture.
+# Words in a class, id or role that name adverts, comments, and other furniture.
 _ADVERT_WORDS = frozenset(
     """
     ad ads adsbygoogle advert adverts advertisement advertising promo promotion sponsor sponsored
     werbung publicite publicidad
     """.split()
 )
-_FURNITURE_WORDS = _ADVERT_WORDS | set(
+_CHATTER_WORDS = _ADVERT_WORDS | set(
+    "comment comments reply replies respond discussion kommentare commentaires comentarios".split()
+)
+_FURNITURE_WORDS = _CHATTER_WORDS | set(
     """
     nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar search
     header masthead banner footer contentinfo copyright legal
     sidebar side aside complementary widget related recommended trending popular tags
     cookie cookies consent gdpr notice disclaimer alert alertdialog dialog popup modal paywall
     newsletter subscribe signup login share sharing social
-    comment comments reply replies respond discussion kommentare commentaires comentarios
     """.split()
 )
 # Such a word may be run together with its place, its shape or another, as in "mainmenu".
-_FURNITURE_NAME = re.compile(
+_COMPOUND = (
     "(?:main|site|page|top|bottom|left|right|sub)?(?:{0}){{1,2}}"
-    "(?:area|bar|block|box|form|links|list|section|slot|wrapper)?".format(
-        "|".join(sorted(_FURNITURE_WORDS))
-    )
+    "(?:area|bar|block|box|form|links|list|section|slot|wrapper)?"
 )
+_CHATTER_NAME = re.compile(_COMPOUND.format("|".join(sorted(_CHATTER_WORDS))))
+_FURNITURE_NAME = re.compile(_COMPOUND.format("|".join(sorted(_FURNITURE_WORDS))))
 # Headings that announce readers' comments, and the beginnings of those over other furniture.
 _COMMENTS_HEADING = re.compile(
     r"""(?:\d+\ )?(?:(?:reader|user)s?['’]?\ )?
@@ -83,9 +89,6 @@ _PARAGRAPH_CHARS = 100
 # Beginnings of class names that describe an element's state or topic instead of naming it.
 _MODIFIERS = ("has-", "with-", "no-", "is-", "tag-", "category-")
 
-# Of a very deep tree, so many levels from the root and from the leaves are emitted as they are.
-_OUTER_LEVELS = 96
-_INNER_LEVELS = 32
 _REMEMBERED_TAGS = 4096
 
 _MARKUP = re.compile(
@@ -141,7 +144,7 @@ class Tokenizer:
         self._described: dict[tuple[str, str], tuple[str, int]] = {}
 
     def tokens(self, html: str) -> Iterator[tuple]:
-        return _flattened(_without_comments(self._all_tokens(html)))
+        return _without_comments(self._all_tokens(html))
 
     def _all_tokens(self, html: str) -> Iterator[tuple]:
         parts = _MARKUP.split(html)
@@ -168,7 +171,7 @@ class Tokenizer:
                     if not closing:
                         stack.push(tag)
                         label, role = self._describe(tag, attributes)
-                        anchor = role == SUSPECT and _ID.search(attributes)
+                        anchor = role in (SUSPECT, CHATTER) and _ID.search(attributes)
                         if anchor and _spelling(anchor[2]) in topics():
                             label, role = self._describe(tag, attributes.replace(anchor[0], ""))
                         yield OPEN, label, role
@@ -252,37 +255,6 @@ def _without_comments(tokens: Iterable[tuple]) -> Iterator[tuple]:
         yield token
 
 
-def _flattened(tokens: Iterable[tuple]) -> Iterator[tuple]:
-    """The same texts in a tree that is shallow enough to be walked by recursion."""
-    depth, deep = 0, []
-    for token in tokens:
-        depth += (token[0] == OPEN) - (token[0] == CLOSE)
-        if depth > _OUTER_LEVELS:
-            deep.append(token)
-        elif deep:
-            yield from _without_repeated_levels([*deep, token])
-            deep = []
-        else:
-            yield token
-
-
-def _without_repeated_levels(tokens: list[tuple]) -> Iterator[tuple]:
-    """Unwrap the elements far above the leaves that lie in another of the same tag and role."""
-    path, heights, open_kinds, unwrapped = [], [0], Counter(), set()
-    for at, (kind, label, role) in enumerate(tokens):
-        if kind == OPEN:
-            path.append((at, own := (label.partition(".")[0], role)))
-            heights.append(0)
-            open_kinds[own] += 1
-        elif kind == CLOSE:
-            (start, own), height = path.pop(), heights.pop() + 1
-            heights[-1] = max(heights[-1], height)
-            open_kinds[own] -= 1
-            if height > _INNER_LEVELS and open_kinds[own]:
-                unwrapped |= {start, at}
-    return (token for at, token in enumerate(tokens) if at not in unwrapped)
-
-
 def _unclosed(slashes: list[str | None], tags: list[str | None]) -> set[str]:
     """The kinds of element that a page starts more often than it ends."""
     surplus: dict[str, int] = {}
@@ -311,7 +283,7 @@ def _label_and_role(tag: str, attributes: str) -> tuple[str, int]:
         values.pop("id", None)
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     names = [name for name in names if not name.startswith(_MODIFIERS)]
-    label = f"{tag}.{_DIGITS.sub('', names[0])}" if names else tag
+    label = f"{tag}.{_DIGITS.sub(NUMBER, names[0])}" if names else tag
     name_words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
     name_words.add("".join(_spelling(values.get("aria-label", ""))))
     if "data-ad-slot" in values or "data-ad-unit" in values:
@@ -325,6 +297,8 @@ def _label_and_role(tag: str, attributes: str) -> tuple[str, int]:
         return label, FURNITURE if tag in _CONTROLS or name_words & _ADVERT_WORDS else PLAIN
     if tag in _FURNITURE_TAGS:
         return label, FURNITURE
+    if any(map(_CHATTER_NAME.fullmatch, name_words)):
+        return label, CHATTER
     if tag in _SUSPECT_TAGS or values.get("aria-hidden") == "true":
         return label, SUSPECT
     return label, SUSPECT if any(map(_FURNITURE_NAME.fullmatch, name_words)) else PLAIN

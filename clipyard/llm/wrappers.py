@@ -9,145 +9,138 @@ matches only itself, and aligning two wrappers gives one that matches what eithe
 
 Since wrappers merge with wrappers, those of different tasks can be combined in a tree.
 
-Two terms align only if the same names lead to them from the root. So a large wrapper can be kept in
-*parts*, one for each such path to a named element, and a page needs only the parts on its paths.
+Two elements align only if the same names lead to them from the root. So a wrapper is kept in
+*parts*, one per such path, each the expression for the children of the elements there. A named
+child appears in it by its tag alone, as it has a part of its own. The alphabet of a part is
+therefore fixed and its length bounded, however many pages and names a host has.
 """
 
-import heapq
 import json
-import zlib
 from collections import Counter
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Hashable, Iterable, Sequence
+from dataclasses import dataclass, fields
 from difflib import SequenceMatcher
-from hashlib import blake2b
 from itertools import chain
+from operator import attrgetter
 
-from clipyard.llm.markup import CLOSE, OPEN, PLAIN, PROSE
-
-SLOT = "#text"
-_PART = "part"
+from clipyard.llm.page_tree import SLOT, Node
 
 # On so many different articles a text must be the same before it counts as part of the template.
 N_WITNESSES = 3
 
 # Two equal elements without a name may well be columns of a layout. So many are a list.
-_LIST_LENGTH = 3
+LIST_LENGTH = 3
+
+# More terms of one name in a part are no layout any more, and become one repeated group.
+_MOST_ALIKE = 8
+
+_name = attrgetter("label", "role")
+_shape = attrgetter("label", "role", "lead")
+_content = attrgetter("label", "role", "lead", "constant")
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Term:
-    """An element with the terms inside it, or a piece of text, and what was seen in its place."""
+    """An element or a text in an expression, and the totals of all that was seen in its place."""
 
     label: str
-    role: int = PLAIN
+    role: int
+    # For a box without a name, the tag of its first child.
+    lead: str | None
+    chars: int
+    linked_chars: int
+    first_chars: int
+    prose: float
+    # The checksum of its text while that has always been the same, and some articles it came with.
+    constant: int | None
+    witnesses: Sequence[int]
+    count: int = 1
     optional: bool = False
     repeated: bool = False
     # Whether it is in one repeated group with the term before it.
     joined: bool = False
-    count: int = 1
-    chars: int = 0
-    linked_chars: int = 0
-    # The checksum of its text while that has always been the same, and of articles it came with.
-    constant: int | None = None
-    witnesses: Sequence[int] = ()
-    children: list["Term"] = field(default_factory=list)
-    # In the wrapper of a single page, the numbers of the text blocks in this place.
-    blocks: Sequence[int] = ()
-
-    @property
-    def tag(self) -> str:
-        return self.label.partition(".")[0]
-
-    def walk(self) -> Iterator["Term"]:
-        """This term and all inside it, in page order."""
-        waiting = [self]
-        while waiting:
-            yield (term := waiting.pop())
-            waiting.extend(reversed(term.children))
+    # Only the term that heads a part has children.
+    children: Sequence["Term"] = ()
+
+    @classmethod
+    def of(cls, node: Node, witnesses: Sequence[int] = ()) -> "Term":
+        label, lead = node.tag, None
+        if node.is_named:
+            label += ".named"
+        elif node.is_box:
+            lead = node.children[0].tag if node.children else ""
+        first_chars = node.first_text.chars if node.first_text else 0
+        sizes = node.chars, node.linked_chars, first_chars, node.prose
+        return cls(label, node.role, lead, *sizes, node.checksum, witnesses)
+
+    def absorb(self, other: "Term") -> None:
+        """Stand for another term as well."""
+        self.count += other.count
+        self.chars += other.chars
+        self.linked_chars += other.linked_chars
+        self.first_chars += other.first_chars
+        self.prose += other.prose
+        self.optional |= other.optional
+        self.repeated |= other.repeated
+        if self.constant != other.constant:
+            self.constant = None
+        if len(self.witnesses) < N_WITNESSES and self.witnesses != other.witnesses:
+            self.witnesses = sorted({*self.witnesses, *other.witnesses})[:N_WITNESSES]
 
     def to_json(self) -> str:
-        return json.dumps(self, default=lambda term: list(vars(term).values())[:-1])
+        return json.dumps(self, default=attrgetter(*(field.name for field in fields(self))))
 
     @classmethod
     def from_json(cls, text: str) -> "Term":
-        def build(fields: list) -> Term:
-            return cls(*fields[:-1], children=[build(child) for child in fields[-1]])
-
-        return build(json.loads(text))
+        *own, children = json.loads(text)
+        return cls(*own, [cls(*child) for child in children])
 
     def expression(self) -> str:
-        """What is inside, as a regular expression over ``<label>``, ``</>`` and ``#text``."""
+        """A part as a regular expression over ``<tag>``, ``<tag.named>`` and ``#text``."""
         groups: list[list[Term]] = []
         for term in self.children:
             if not (term.joined and groups):
                 groups.append([])
             groups[-1].append(term)
 
-        def element(term: Term) -> str:
-            return SLOT if term.label == SLOT else f"<{term.label}>{term.expression()}</>"
+        def token(term: Term) -> str:
+            return SLOT if term.label == SLOT else f"<{term.label}>"
 
         def quantified(group: list[Term]) -> str:
             if len(group) > 1:
-                return "(" + "".join(f"({element(term)})?" for term in group) + ")+"
+                return "(" + "".join(f"({token(term)})?" for term in group) + ")+"
             (term,) = group
             mark = ("", "?", "+", "*")[term.optional + 2 * term.repeated]
-            return f"({element(term)}){mark}" if mark else element(term)
+            return f"({token(term)}){mark}" if mark else token(term)
 
         return "".join(map(quantified, groups))
 
 
-def wrap_page(tokens: Iterable[tuple]) -> tuple[Term, list[str]]:
-    """The wrapper of one page, with its own repetitions folded, and the page's blocks of text."""
-    path, blocks, slots, plain = [Term("page")], [], [], []
-    for kind, value, detail in tokens:
-        if kind == OPEN:
-            path[-1].children.append(element := Term(value, detail))
-            path.append(element)
-        elif kind == CLOSE:
-            _fold(path.pop())
-        else:
-            slot = Term(SLOT, chars=len(value), linked_chars=detail, blocks=[len(blocks)])
-            slot.constant = zlib.crc32(value.encode())
-            path[-1].children.append(slot)
-            slots.append(slot)
-            blocks.append(value)
-            if all(element.role == PLAIN for element in path):
-                plain.append(value)
-    _fold(path[0])
-    # Copies of one article must not pass for a template, so its longest texts name the witness.
-    witnesses = [zlib.crc32("".join(heapq.nlargest(2, plain, key=len)).encode())]
-    for slot in slots:
-        slot.witnesses = witnesses if slot.constant is not None else ()
-    return path[0], blocks
-
-
-def generalize(wrapper: Term, other: Term) -> None:
-    """Change ``wrapper`` to match what ``other`` does as well. It takes over the other's terms."""
-    wrapper.count += other.count
-    wrapper.optional |= other.optional
-    wrapper.repeated |= other.repeated
-    if wrapper.label == SLOT:
-        wrapper.chars += other.chars
-        wrapper.linked_chars += other.linked_chars
-        if wrapper.blocks:
-            wrapper.blocks += other.blocks
-        if wrapper.constant != other.constant:
-            wrapper.constant, wrapper.witnesses = None, ()
-        elif other.witnesses:
-            wrapper.witnesses = sorted({*wrapper.witnesses, *other.witnesses})[:N_WITNESSES]
-        return
+def part_of(element: Node, witnesses: Sequence[int] = ()) -> Term:
+    """The part that matches one element, with its own repetitions folded."""
+    part = Term.of(element, witnesses)
+    part.children, _ = _fold_children(element, witnesses)
+    return part
 
+
+def generalize(part: Term, other: Term) -> None:
+    """Change ``part`` to match what ``other`` does as well. It takes over the other's terms."""
+    part.absorb(other)
+    if len(part.children) == len(other.children) == 1:
+        (own,), (new,) = part.children, other.children
+        if _name(own) == _name(new):
+            own.absorb(new)
+            return
     merged: list[Term] = []
     # For each side, where in the merged terms its latest term went.
     latest = [0, 0]
-    for own, new in align(wrapper.children, other.children):
+    for own, new in align(part.children, other.children):
         term, joined = own or new, (own and own.joined, new and new.joined)
         if own and new:
-            generalize(own, new)
+            own.absorb(new)
             merged.append(own)
-        elif merged and _is_repeat(merged[-1], term):
-            generalize(merged[-1], term)
+        elif merged and _shape(merged[-1]) == _shape(term):
+            merged[-1].absorb(term)
             merged[-1].repeated = True
         else:
             term.optional = True
@@ -157,90 +150,38 @@ def generalize(wrapper: Term, other: Term) -> None:
                 _group(merged[latest[side] :])
             if present:
                 latest[side] = len(merged) - 1
-    wrapper.children = merged
-    if wrapper.label == _PART:
-        _sort_by_name(wrapper)
-
-
-def _sort_by_name(part: Term) -> None:
-    """Without this, layouts that two tasks met in different orders would not be aligned."""
-    for term in part.walk():
-        term.children.sort(key=_name)
-
-
-def split(page: Term) -> tuple[dict[str, Term], dict[Term, Term]]:
-    """The parts of a page by their paths, and the copy that each of its terms has in one of them.
-
-    A part holds the elements at its path with all inside them, short of other named elements.
-    """
-    parts, copies = {}, {}
-
-    def place(term: Term, path: str, parent: Term | None) -> None:
-        path = blake2b(f"{path} {term.role} {term.label}".encode(), digest_size=16).hexdigest()
-        if parent is None or "." in term.label:
-            parent = parts.setdefault(path, Term(_PART))
-        copies[term] = replace(term, children=[], blocks=())
-        parent.children.append(copies[term])
-        for child in term.children:
-            place(child, path, copies[term])
+    if len(merged) > _MOST_ALIKE:
+        merged, _ = _fold(merged, _name, lambda _: _MOST_ALIKE + 1)
+    part.children = merged
 
-    place(page, "", None)
-    for part in parts.values():
-        _sort_by_name(part)
-    return parts, copies
 
-
-def match(term: Term, usual: Term) -> Iterator[tuple[Term, Term]]:
-    """Each term of a page with the term of a wrapper that stands for it, or else with itself."""
-    waiting = [(term, usual)]
-    while waiting:
-        term, usual = waiting.pop()
-        yield term, usual
-        pairs = align(usual.children, term.children)
-        waiting += [(child, known or child) for known, child in pairs if child]
-
-
-def match_parts(page: Term, known: dict[str, Term]) -> dict[Term, Term]:
-    """Like ``match``, with a wrapper that is put together from the ``known`` parts by path."""
-    parts, copies = split(page)
-    matched, usual = {}, {}
-    for path, part in parts.items():
-        matched.update(match(part, known.get(path, part)))
-    present = set(matched.values())
-    for term in reversed(list(page.walk())):
-        found = matched[copies[term]]
-        absent = [child for child in found.children if child not in present]
-        usual[term] = replace(found, children=[*map(usual.get, term.children), *absent])
-    return usual
-
-
-def _name(term: Term) -> Hashable:
-    return term.label, term.role
-
-
-def _shape(term: Term) -> Hashable:
-    return _name(term), frozenset(child.label for child in term.children)
-
-
-def _opening(term: Term) -> Hashable:
-    return _shape(term), next((t.constant for t in term.walk() if t.label == SLOT), None)
+def match(element: Node, part: Term) -> dict[Node, Term]:
+    """Each child of an element with the term of a part that stands for it, or else with its own."""
+    own, places = _fold_children(element)
+    elsewhere = {_shape(term): term for term in reversed(part.children)}
+    usual = {new: old for old, new in align(part.children, own) if new}
+    return {
+        child: usual[place] or elsewhere.get(_shape(place), place)
+        for child, place in zip(element.children, places)
+    }
 
 
 def align(
-    left: list[Term],
-    right: list[Term],
-    keys: Sequence[Callable[[Term], Hashable]] = (_opening, _shape, _name),
+    left: Sequence[Term],
+    right: Sequence[Term],
+    keys: Sequence[Callable[[Term], Hashable]] = (_content, _shape, _name),
 ) -> Iterable[tuple[Term | None, Term | None]]:
     """Both sequences side by side, with None opposite a term that has no match.
 
     The terms that are most alike are matched first, and then ever less alike ones between them.
     """
-    if len(left) == len(right) and list(map(_name, left)) == list(map(_name, right)):
-        return zip(left, right)
     if not (keys and left and right):
         return chain(((term, None) for term in left), ((None, term) for term in right))
+    left_names, right_names = list(map(_name, left)), list(map(_name, right))
+    if left_names == right_names and len(set(left_names)) == len(left):
+        return zip(left, right)
     # A name that is unique on both sides needs no closer look.
-    names = Counter(map(_name, left)) | Counter(map(_name, right))
+    names = Counter(left_names) | Counter(right_names)
     sides = (
         [keys[0](term) if names[_name(term)] > 1 else _name(term) for term in side]
         for side in (left, right)
@@ -252,12 +193,6 @@ def align(
     return pairs
 
 
-def _is_repeat(term: Term, following: Term) -> bool:
-    if term.label == SLOT or term.tag in PROSE:
-        return _name(term) == _name(following)
-    return _shape(term) == _shape(following)
-
-
 def _group(terms: list[Term]) -> None:
     """Make adjacent terms one repeated group."""
     terms[0].repeated = True
@@ -265,26 +200,30 @@ def _group(terms: list[Term]) -> None:
         term.repeated = term.joined = True
 
 
-def _fold(element: Term) -> None:
-    """Turn the children from one of a kind to its recurrence into a repeated group."""
-    if len(element.children) < 2:
-        return
-    kinds = [
-        _name(child) if child.label == SLOT or child.tag in PROSE else _shape(child)
-        for child in element.children
-    ]
-    occurrences, places, folded, reach = Counter(kinds), {}, [], {}
-    for kind, child in zip(kinds, element.children):
-        nameless = child.label != SLOT and child.label not in PROSE and "." not in child.label
-        if kind in places and (not nameless or occurrences[kind] >= _LIST_LENGTH):
-            generalize(folded[places[kind]], child)
-            reach[places[kind]] = len(folded)
+def _fold_children(element: Node, witnesses: Sequence[int] = ()) -> tuple[list[Term], list[Term]]:
+    terms = [Term.of(child, witnesses) for child in element.children]
+    if len(terms) < 2:
+        return terms, terms
+    return _fold(terms, _shape, lambda term: 2 if term.lead is None else LIST_LENGTH)
+
+
+def _fold(
+    terms: list[Term], kind_of: Callable[[Term], Hashable], list_length: Callable[[Term], int]
+) -> tuple[list[Term], list[Term]]:
+    """Turn the terms from one of a kind to its last recurrence into a repeated group.
+
+    Returns the terms that are left, and for each given term the one that it went into.
+    """
+    kinds = list(map(kind_of, terms))
+    occurrences, firsts, reach, folded, places = Counter(kinds), {}, {}, [], []
+    for kind, term in zip(kinds, terms):
+        if kind in firsts and occurrences[kind] >= list_length(term):
+            folded[firsts[kind]].absorb(term)
+            reach[firsts[kind]] = len(folded)
         else:
-            places[kind] = len(folded)
-            folded.append(child)
-    end = 0
-    for at, term in enumerate(folded):
-        term.joined = at < end
-        end = max(end, reach.get(at, 0))
-        term.repeated = at < end
-    element.children = folded
+            firsts[kind] = len(folded)
+            folded.append(term)
+        places.append(folded[firsts[kind]])
+    for start, end in reach.items():
+        _group(folded[start:end])
+    return folded, places

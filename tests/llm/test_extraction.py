@@ -9,9 +9,10 @@ import pytest
 
 from clipyard.llm import jobs
 from clipyard.llm.extraction import extract_main_text, infer_wrappers
-from clipyard.llm.markup import CLOSE, OPEN, Tokenizer
+from clipyard.llm.markup import Tokenizer
+from clipyard.llm.page_tree import SLOT, read_page
 from clipyard.llm.tables import PAGES, read_pages
-from clipyard.llm.wrappers import SLOT, Term, generalize, wrap_page
+from clipyard.llm.wrappers import Term, generalize, part_of
 from tests.llm.support import assert_clashing_columns_survive, prose, with_clashing_columns
 from tests.support import rows_of
 
@@ -60,18 +61,37 @@ def site_page(template: str, seed: int) -> tuple[str, str]:
     return page, "\n".join([title, *blocks])
 
 
-def wrapper_of(*pages: str) -> Term:
-    stored = (wrap_page(Tokenizer().tokens(page))[0].to_json() for page in pages)
-    wrapper, *others = map(Term.from_json, stored)
-    for other in others:
-        generalize(wrapper, other)
+def elements_of(page: str) -> list:
+    return [node for node in read_page(Tokenizer().tokens(page)) if not node.text]
+
+
+def merged(parts) -> dict[int, Term]:
+    """Parts by their paths, each stored and read again before it is aligned with the others."""
+    wrapper = {}
+    for path, part in parts:
+        stored = Term.from_json(part.to_json())
+        if wrapper.setdefault(path, stored) is not stored:
+            generalize(wrapper[path], stored)
     return wrapper
 
 
-def matches(wrapper: Term, page: str) -> bool:
-    tokens = Tokenizer().tokens(page)
-    spelled = [{OPEN: f"<{label}>", CLOSE: "</>"}.get(kind, SLOT) for kind, label, _ in tokens]
-    return re.fullmatch(wrapper.expression(), "".join(spelled)) is not None
+def wrapper_of(*pages: str) -> dict[int, Term]:
+    return merged((node.path, part_of(node)) for page in pages for node in elements_of(page))
+
+
+def matches(wrapper: dict[int, Term], page: str) -> bool:
+    def spelled(element) -> str:
+        return "".join(SLOT if n.text else f"<{Term.of(n).label}>" for n in element.children)
+
+    return all(re.fullmatch(wrapper[n.path].expression(), spelled(n)) for n in elements_of(page))
+
+
+def assert_articles(frame, made, partitions: int = 3, **options) -> None:
+    """Rows of an address, a page and its article come out as they should."""
+    pages = frame("url string, html string, article string", *made).repartition(partitions)
+    found = extract_main_text(pages, **options).collect()
+    assert len(found) == len(made)
+    assert sorted({row.url for row in found if row.text != row.article}) == []
 
 
 def test_mismatches_become_slots_options_and_repeated_groups():
@@ -80,21 +100,27 @@ def test_mismatches_become_slots_options_and_repeated_groups():
         "<h1>Books</h1><p>Bo</p><div id=new>New</div><ul><li>Two<li>Three</ul>",
         "<h1>Books</h1><p>Cy</p><ul><li>Four</ul><dl><dt>a<dd>b<dt>c<dd>d</dl>",
     )
-    assert wrapper.expression() == (
-        "<h1>#text</><p>#text</>(<div.new>#text</>)?<ul>(<li>#text</>)+</>"
-        "(<dl>((<dt>#text</>)?(<dd>#text</>)?)+</>)?"
-    )
-    heading, author = (term.children[0] for term in wrapper.children[:2])
+    page, *inside = wrapper.values()
+    assert page.expression() == "<h1><p>(<div.named>)?<ul>(<dl>)?"
+    assert {part.expression() for part in inside} == {SLOT, "(<li>)+", "((<dt>)?(<dd>)?)+"}
+    heading, author = page.children[:2]
     assert heading.constant is not None and author.constant is None
 
 
+def test_a_part_stays_short_however_varied_the_markup_is():
+    draw = random.Random(0)
+    tags = ("div", "section", "p", "ul", "h2", "table", "figure", "blockquote")
+    soup = [f"<{outer}><{inner}>x</{inner}></{outer}>" for outer, inner in product(tags, tags)]
+    pages = ["".join(draw.choices(soup, k=draw.randrange(9))) for _ in range(1500)]
+    assert max(len(part.children) for part in wrapper_of(*pages).values()) <= 8 * len(tags)
+
+
 def test_a_wrapper_matches_every_page_that_it_was_inferred_from():
     draw = random.Random(0)
     soup = ["<div>", "<div class=a>", "</div>", "</div>", "<p>", "</p>", "<br>", "x", "y"]
     for _ in range(400):
         pages = ["".join(draw.choices(soup, k=draw.randrange(12))) for _ in range(4)]
-        wrapper = wrapper_of(*pages[:2])
-        generalize(wrapper, wrapper_of(*pages[2:]))
+        wrapper = merged([*wrapper_of(*pages[:2]).items(), *wrapper_of(*pages[2:]).items()])
         assert all(matches(wrapper, page) for page in pages), pages
 
 
@@ -197,10 +223,59 @@ def test_a_wrapper_that_is_missing_or_in_parts_loses_no_text(frame):
         for seed in range(10)
     ]
     pages = frame("url string, html string, article string", *made).repartition(3)
-    small = infer_wrappers(pages, max_terms=6)
-    assert len(list(Term.from_json(small.first().wrapper).walk())) <= 6
-    for wrappers in (small, small.limit(0)):
-        assert all(row.text == row.article for row in extract_main_text(pages, wrappers).collect())
+    wrappers = infer_wrappers(pages)
+    for own in (wrappers, wrappers.limit(0)):
+        assert_articles(frame, made, wrappers=own, max_wrapper_bytes=0)
+
+
+# In these pages {title} and {0} to {2} are the article, and {fixed} is the same on every page.
+_BODY = "<p>{0}</p><p>{1}</p><p>{2}</p>"
+_SHARE = "<p><a href=/a>Share {title}</a> <a href=/b>Print</a></p>"
+HOST_EVIDENCE = {
+    "paywall": f"<h1>{{title}}</h1><div class='article-body paywall'>{_BODY}</div>",
+    "widget": f"<main><h1>{{title}}</h1><div class=builder-widget-container>{_BODY}</div></main>",
+    "wrap": f"<h1>{{title}}</h1><div class=content-sidebar-wrap>{_BODY}</div><p>{{fixed}}",
+    "social": f"<p>A tagline</p><div class='story social-science'><h2>{{title}}</h2>{_BODY}</div>",
+    "notices": "<article><h1>{title}</h1><p>{0}<p>Advertisement<p>{1}<p>{fixed}<p>{2}</article>",
+    "links": f"<article><h1>{{title}}</h1>{_SHARE}{_BODY}{_SHARE}</article>",
+    "bare": f"<div><p>{{fixed}}</div><div><p>{{title}}{_BODY}</div><div><p>All rights</div>",
+    "numbered": f"<div class=c1><p>{{fixed}}</div><div class=c2><p>{{title}}{_BODY}</div>"
+    "<div class=c3><p>All rights</div>",
+    "columns": f"<div class=col-md-8><p>{{title}}{_BODY}</div><div class=col-md-4><p>{{fixed}}",
+    "teasers": f"<div class=post><h1>{{title}}</h1>{_BODY}</div><div class=sidebar>{2 * _BODY}",
+    "chatter": f"<div class=post><h1>{{title}}</h1>{_BODY}</div><div class=comments>{20 * _BODY}",
+}
+
+
+def host_of_twelve(host: str, layout: str) -> list[tuple]:
+    made = []
+    for seed in range(12):
+        lengths = enumerate((5, 40, 30, 50), start=10 * seed)
+        title, *blocks = (prose(*length).replace("\n", " ") for length in lengths)
+        page = layout.format(*blocks, title=title, fixed=prose(999, 300))
+        made.append((f"http://{host}.example.com/{seed}", page, "\n".join([title, *blocks])))
+    return made
+
+
+def test_what_a_host_shows_outweighs_names_and_repetition(frame):
+    made = [page for case in HOST_EVIDENCE.items() for page in host_of_twelve(*case)]
+    recipe = "<article><h1>{title}</h1><h2>Ingredients</h2>" + _BODY + "<h2>Follow</h2><p>{fixed}"
+    for url, page, article in host_of_twelve("recipes", recipe):
+        made.append((url, page, article.replace("\n", "\nIngredients\n", 1)))
+    assert_articles(frame, made)
+
+
+def test_neither_the_size_of_a_host_nor_the_depth_of_a_page_changes_a_text(frame):
+    boxes = [f"<div class=txt><p>{{title}}{_BODY}{'<div>' * 40}{'</div>' * 40}</div>"]
+    boxes.append("<div class=blurb><p>{fixed}</div>")
+    names = ("".join(letters) for letters in product("bcdfghjklm", repeat=3))
+    index = "<nav>" + "".join(f"<div class=x{name}>Index</div>" for name in names)
+    made = [("http://large-5.example.com/index", index, "")]
+    for size, depth in (("small", 5), ("large", 5), ("small", 120)):
+        usual, swapped = ("<div>" * depth + "".join(order) for order in (boxes, boxes[::-1]))
+        host = f"{size}-{depth}"
+        made += host_of_twelve(host, usual)[1:] + host_of_twelve(host, swapped)[:1]
+    assert_articles(frame, made)
 
 
 @pytest.mark.parametrize("partitions", [1, 5])
@@ -218,8 +293,8 @@ def test_rare_layouts_keep_their_template_on_a_host_with_thousands_of_terms(fram
     wrappers = infer_wrappers(pages)
     for url, text, article in rows_of(extract_main_text(pages, wrappers), "url", "text", "article"):
         assert text == article, url
-    kept = [term.label for row in wrappers.collect() for term in Term.from_json(row.wrapper).walk()]
-    assert len(kept) > 2000 and {f"div.{name}" for name in names} <= set(kept)
+    paths = {node.path for _, page, _ in made for node in elements_of(page)}
+    assert rows_of(wrappers, "path") == sorted(zip(paths)) and len(paths) > len(names)
 
 
 def test_a_wrapper_in_parts_finds_the_articles_of_every_kind_of_template(frame):
@@ -229,7 +304,7 @@ def test_a_wrapper_in_parts_finds_the_articles_of_every_kind_of_template(frame):
         for seed in range(30)
     ]
     pages = frame("url string, html string, article string", *made, (None, None, "")).repartition(5)
-    found = extract_main_text(pages, infer_wrappers(pages, max_terms=0))
+    found = extract_main_text(pages, max_wrapper_bytes=0)
     assert rows_of(found, "url", "text") == rows_of(pages, "url", "article")
 
 
@@ -298,7 +373,8 @@ def test_a_host_has_one_wrapper_that_has_seen_all_its_pages(spark, partitions):
         "if(id % 3 = 0, 'hot.example.com', concat('h', id % 600, '.example.com')) AS url",
         "concat('<p>', id) AS html",
     )
-    counts = [(host, Term.from_json(own).count) for host, own in infer_wrappers(pages).collect()]
+    roots = infer_wrappers(pages).where("path = 0").collect()
+    counts = [(row.host, Term.from_json(row.part).count) for row in roots]
     assert sorted(counts) == rows_of(pages.groupBy("url").count())
 
 
