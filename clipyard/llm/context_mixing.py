@@ -11,6 +11,11 @@ windows of the whole corpus, and training then visits each distinct window once,
 its weight. A trained model no longer changes, so a score does not depend on which other texts
 share its task.
 
+The mixer has to learn how far counts can be trusted on a text that they have not seen. So the
+texts are dealt to folds by a hash of their content, which keeps copies together, and each fold is
+predicted from the counts of the others. Counts are exact at any size; a slot stores what follows
+from them, the log-odds and how sure they are.
+
 The hash table grows with the corpus, as a Spark table of blocks. While it is small, every task gets
 all of it. Otherwise windows are dealt to lanes, and each lane fetches just the slots that it reads.
 """
@@ -21,19 +26,26 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.llm.arrays import CELLS, as_cells, hashed, sum_cells
 from clipyard.llm.text import lowered_words
+from clipyard.operators.sets import union_all
 from clipyard.sources.scratch import materialize, materialize_and_measure
 
 # The bytes of context that each predictor sees.
 ORDERS = (1, 2, 3, 4, 5)
 
 _END = b"\n"
-_WINDOW_MASK = np.uint64(256 ** (max(ORDERS) + 1) - 1)
+_WINDOW_BITS = 8 * (max(ORDERS) + 1)
+_WINDOW_MASK = np.uint64(2**_WINDOW_BITS - 1)
+
+# The columns that count a window in each fold. Above its own bits a window names the table that it
+# reads: 0 for the counts of all texts, and n for those without the n-th fold.
+_FOLDS = ("n_1", "n_2")
 
 # Bounds on what a task holds: windows cut from text, counted windows, and remembered costs.
 _RUN_WINDOWS = 2**19
@@ -50,6 +62,9 @@ _LANE_WINDOWS = 2**19
 _STEP_WINDOWS = 512
 _LEARNING_RATE = 0.03
 
+# A slot has its log-odds in steps this fine above three bits of certainty. That reaches to 64,
+# and no two 64-bit counts give more than 45.
+_STEPS_PER_NAT = 64
 _N_CERTAINTIES = 6
 _N_GATES = 8 * _N_CERTAINTIES**2
 _N_WEIGHTS = len(ORDERS) * _N_GATES
@@ -63,7 +78,7 @@ _BIT_POSITIONS = np.arange(8)[:, None]
 
 @dataclass(frozen=True)
 class MixingModel:
-    """A hash table whose slots count 0s and 1s in a byte each, and what the mixer learnt.
+    """A hash table of bit predictions, and what the mixer learnt.
 
     The ``2**bits`` slots are in ``blocks``. Either the whole ``table`` is broadcast, or else the
     costs of the ``frequent`` windows are.
@@ -120,15 +135,26 @@ def train_mixing_model(texts: DataFrame, max_broadcast_bits: int = 24) -> Mixing
     The windows are dealt by their hash to lanes of bounded size, each lane trains a mixer, and the
     mixers are averaged.
     """
-    counted = texts.mapInArrow(_count_windows, "window bigint, n bigint")
+    in_fold = f"sum(if(shiftright(window, {_WINDOW_BITS}) = {{}}, n, 0)) AS {{}}"
     windows, stats = materialize_and_measure(
-        counted.groupBy("window").agg(F.sum("n").alias("n")), distinct=F.count("*")
+        texts.mapInArrow(_count_windows, "window bigint, n bigint")
+        .groupBy(F.col("window").bitwiseAND(int(_WINDOW_MASK)))
+        .agg(*(F.expr(in_fold.format(*fold)) for fold in enumerate(_FOLDS)))
+        .toDF("window", *_FOLDS),
+        distinct=F.count("*"),
     )
-    broadcast, n_windows = texts.sparkSession.sparkContext.broadcast, stats["distinct"]
-    bits = max(_BLOCK_BITS, (16 * n_windows).bit_length())
-    model = MixingModel(materialize(_fill_blocks(windows, bits)), bits, np.zeros(_N_PARAMETERS))
+    spark, bits = texts.sparkSession, max(_BLOCK_BITS, (16 * stats["distinct"]).bit_length())
+    blocks = materialize(_fill_blocks(windows, bits))
+    model = MixingModel(blocks.select("block", "slots"), bits, _train_mixer(windows, blocks, bits))
     if bits <= max_broadcast_bits:
-        model = replace(model, table=broadcast(_whole_table(model)))
+        return replace(model, table=spark.sparkContext.broadcast(_whole_table(model)))
+    # A window and its cost take less room than eight slots.
+    frequent = _frequent_costs(windows, model, 2**max_broadcast_bits // 8)
+    return replace(model, frequent=spark.sparkContext.broadcast(frequent))
+
+
+def _train_mixer(windows: DataFrame, blocks: DataFrame, bits: int) -> np.ndarray:
+    """The parameters that best predict each fold's windows from the table without that fold."""
 
     def train_lane(lane: pa.Table, mixer: Mixer) -> pa.Table:
         lane = lane.sort_by("turn")
@@ -137,13 +163,18 @@ def train_mixing_model(texts: DataFrame, max_broadcast_bits: int = 24) -> Mixing
             mixer.learn(seen[at : at + _STEP_WINDOWS], weights[at : at + _STEP_WINDOWS])
         return pa.table(as_cells(mixer.parameters))
 
-    learnt = sum_cells(_in_lanes(windows, n_windows, model, train_lane, CELLS), (_N_PARAMETERS,))
-    model = replace(model, parameters=learnt / _n_lanes(n_windows))
-    if model.table is None:
-        # A window and its cost take less room than eight slots.
-        frequent = _frequent_costs(windows, model, 2**max_broadcast_bits // 8)
-        model = replace(model, frequent=broadcast(frequent))
-    return model
+    folds = list(enumerate(_FOLDS, start=1))
+    lessons = union_all(
+        windows.selectExpr(f"window + {table << _WINDOW_BITS} AS window", f"{name} AS n")
+        for table, name in folds
+    ).where("n > 0")
+    tables = union_all(
+        blocks.select(F.col("block") + (table << bits - _BLOCK_BITS), name).toDF("block", "slots")
+        for table, name in folds
+    )
+    untrained, n_lessons = MixingModel(tables, bits, np.zeros(_N_PARAMETERS)), lessons.count()
+    learnt = _in_lanes(lessons, n_lessons, untrained, train_lane, CELLS)
+    return sum_cells(learnt, (_N_PARAMETERS,)) / _n_lanes(n_lessons)
 
 
 def window_costs(windows: DataFrame, model: MixingModel) -> DataFrame:
@@ -157,11 +188,15 @@ def window_costs(windows: DataFrame, model: MixingModel) -> DataFrame:
 
 
 def _frequent_costs(windows: DataFrame, model: MixingModel, limit: int) -> _KnownCosts:
-    """The costs of the windows that occur most often, of which there are at most ``limit``."""
-    for n, n_windows in sorted(windows.groupBy("n").count().collect(), reverse=True):
+    """The costs of the windows that occur most often, of which there are at most ``limit``.
+
+    Counts are graded by their logarithm, so at most 1,024 grades are collected.
+    """
+    windows = windows.withColumn("grade", F.floor(16 * F.log2(sum(map(F.col, _FOLDS)))))
+    for grade, n_windows in sorted(windows.groupBy("grade").count().collect(), reverse=True):
         limit -= n_windows
         if limit < 0:
-            windows = windows.where(F.col("n") > n)
+            windows = windows.where(F.col("grade") > grade)
             break
     known = window_costs(windows, model).toArrow().sort_by("window")
     return _KnownCosts(_windows_of(known), known["cost"].to_numpy())
@@ -232,10 +267,10 @@ def _answer(questions: pa.Table, block: pa.Table) -> pa.Table:
     return questions.drop_columns("probes").append_column("slots", pa.array(answers, pa.binary()))
 
 
-def _window_runs(spellings: Iterable[bytes]) -> Iterator[list[tuple[int, np.ndarray]]]:
+def _window_runs(texts: Iterable[tuple[int, bytes]]) -> Iterator[list[tuple[int, np.ndarray]]]:
     """The window of every byte, in runs of bounded size whose parts carry their text's number."""
     run, size = [], 0
-    for number, text in enumerate(spellings):
+    for number, text in texts:
         last_eight = np.ndarray(len(text), ">u8", _END * 7 + text, strides=(1,))
         for at in range(0, len(text), _RUN_WINDOWS):
             run.append((number, last_eight[at : at + _RUN_WINDOWS] & _WINDOW_MASK))
@@ -250,8 +285,8 @@ def _window_runs(spellings: Iterable[bytes]) -> Iterator[list[tuple[int, np.ndar
 def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     texts = (spelling(words) for batch in batches for words in lowered_words(batch["text"]))
     known = counts = np.empty(0, np.int64)
-    for run in _window_runs(texts):
-        seen = np.concatenate([part for _, part in run]).view(np.int64)
+    for run in _window_runs((xxhash.xxh3_64_intdigest(text) % len(_FOLDS), text) for text in texts):
+        seen = np.concatenate([part | fold << _WINDOW_BITS for fold, part in run]).view(np.int64)
         seen, n = np.unique(seen, return_counts=True)
         at = np.searchsorted(known, seen)
         new = np.append(known, -1)[at] != seen
@@ -267,7 +302,8 @@ def _homes(windows: np.ndarray, table_bits: int) -> np.ndarray:
     """For each predictor and window, the slot around which its context keeps its counts."""
     before = windows >> np.uint64(8)
     contexts = [before & np.uint64(256**order - 1) | np.uint64(256**order) for order in ORDERS]
-    return hashed(np.stack(contexts), table_bits)
+    table = windows.view(np.int64) >> _WINDOW_BITS
+    return table << table_bits | hashed(np.stack(contexts), table_bits)
 
 
 def _probes(windows: np.ndarray, table_bits: int) -> np.ndarray:
@@ -280,35 +316,52 @@ def _bit_paths(byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (byte + 256) >> (8 - _BIT_POSITIONS), (byte >> (7 - _BIT_POSITIONS)) & 1
 
 
+def as_slots(counts: np.ndarray) -> np.ndarray:
+    """The slots for rows of a count of 0s and one of 1s. That of no counts is 0.
+
+    The certainty grades the number of bits seen, and tells apart those that were all the same.
+    """
+    slots, seen = np.zeros(len(counts), "<i2"), np.flatnonzero(counts[:, 0] + counts[:, 1])
+    zeros, ones = counts[seen].T
+    evidence = np.digitize(zeros + ones, (1, 4, 32))
+    certainty = evidence + 2 * ((evidence > 1) & (np.minimum(zeros, ones) == 0))
+    slots[seen] = 8 * np.rint(_STEPS_PER_NAT * np.log((ones + 0.4) / (zeros + 0.4))) + certainty
+    return slots.view("<u2")
+
+
 def _fill_block(block: pa.Table) -> pa.Table:
-    """Count the 0s and 1s of a block's slots. A pair too large for two bytes keeps its ratio."""
+    """A block's ``slots`` from all its counts, and under each fold's name from all but that's."""
     block_size = 2**_BLOCK_BITS
-    counts = np.zeros(2 * block_size)
+    counts = np.zeros((len(_FOLDS), 2 * block_size))
     for rows in block.to_batches(_BLOCK_ROWS_AT_A_TIME):
         nodes, bit = _bit_paths(rows["byte"].to_numpy())
-        cells = 2 * ((rows["home"].to_numpy() % block_size) ^ nodes) + bit
-        counts += np.bincount(cells.ravel(), np.tile(rows["n"].to_numpy(), 8), len(counts))
-    counts = counts.reshape(block_size, 2)
-    counts = np.ceil(counts * 255 / np.maximum(counts.max(axis=1, keepdims=True), 255))
-    return pa.table({"block": block["block"][:1], "slots": [counts.astype(np.uint8).tobytes()]})
+        cells = (2 * ((rows["home"].to_numpy() % block_size) ^ nodes) + bit).ravel()
+        for own, name in zip(counts, _FOLDS):
+            own += np.bincount(cells, np.tile(rows[name].to_numpy(), 8), len(own))
+    total = counts.sum(axis=0)
+    tables = [[as_slots(own.reshape(block_size, 2)).tobytes()] for own in (total, *total - counts)]
+    return pa.table([block["block"][:1], *tables], ["block", "slots", *_FOLDS])
 
 
 def _fill_blocks(windows: DataFrame, bits: int) -> DataFrame:
-    """The hash table with ``2**bits`` slots, of which each task counts whole blocks."""
+    """The hash tables with ``2**bits`` slots, of which each task counts whole blocks."""
 
     def per_predictor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = batch["window"].to_numpy()
+            seen, counts = batch["window"].to_numpy(), {name: batch[name] for name in _FOLDS}
             for home in _homes(seen.view(np.uint64), bits):
-                yield pa.record_batch({"home": home, "byte": seen & 255, "n": batch["n"]})
+                yield pa.record_batch({"home": home, "byte": seen & 255, **counts})
+
+    def each_fold(kind: str) -> str:
+        return ", ".join(f"{name} {kind}" for name in _FOLDS)
 
     return (
-        windows.mapInArrow(per_predictor, "home bigint, byte bigint, n bigint")
+        windows.mapInArrow(per_predictor, f"home bigint, byte bigint, {each_fold('bigint')}")
         .groupBy("home", "byte")
-        .agg(F.sum("n").alias("n"))
+        .agg(*(F.sum(name).alias(name) for name in _FOLDS))
         .withColumn("block", F.shiftright("home", _BLOCK_BITS))
         .groupBy("block")
-        .applyInArrow(_fill_block, "block bigint, slots binary")
+        .applyInArrow(_fill_block, f"block bigint, slots binary, {each_fold('binary')}")
     )
 
 
@@ -326,10 +379,9 @@ class Mixer:
         self.table = table
         self.parameters = parameters.astype(np.float32)
         self._squared_gradients = np.ones(_N_PARAMETERS)
-        ones, zeros = np.divmod(np.arange(2**16), 256)
-        self._log_odds = np.log((ones + 0.4) / (zeros + 0.4)).astype(np.float32)
-        evidence = np.digitize(ones + zeros, (1, 4, 32))
-        self._certainty = evidence + 2 * ((evidence > 1) & (ones * zeros == 0))
+        steps, certainty = np.divmod(np.arange(2**16, dtype=np.uint16).view(np.int16), 8)
+        self._log_odds = (steps / _STEPS_PER_NAT).astype(np.float32)
+        self._certainty = certainty.astype(np.intp)
 
     def costs(self, windows: np.ndarray) -> np.ndarray:
         """The bits that it takes to code the last byte of each window."""
@@ -340,13 +392,9 @@ class Mixer:
         return nats.sum(axis=0) / np.float32(math.log(2))
 
     def learn(self, windows: np.ndarray, weights: np.ndarray) -> None:
-        """Predict some windows of the training texts, then take one AdaGrad step on the errors.
-
-        Each bit is first taken out of its own counts. Otherwise a context that occurred once would
-        always look right, and the mixer would trust it on new text too.
-        """
+        """Predict some windows of the training texts, then take an AdaGrad step on the errors."""
         nodes, bit, slots = self._look_up(windows)
-        log_odds, uses = self._predict(nodes, slots - np.where(bit, 256, 1))
+        log_odds, uses = self._predict(nodes, slots)
         error = (bit - (1 + np.tanh(log_odds / 2)) / 2) * weights
         gradient = sum(
             np.bincount(index.ravel(), (error * factor).ravel(), _N_PARAMETERS)
@@ -399,7 +447,7 @@ class Coder:
     def measure(self, spellings: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
         """For each text, the bits that are known here and the windows left for ``window_costs``."""
         totals, rare = np.zeros(len(spellings)), [[np.empty(0, np.int64)] for _ in spellings]
-        for run in _window_runs(spellings):
+        for run in _window_runs(enumerate(spellings)):
             numbers, parts = zip(*run)
             starts = np.cumsum([0, *map(len, parts[:-1])])
             windows = np.concatenate(parts)
