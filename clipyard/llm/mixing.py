@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.llm.frames import carry, unpack, with_total_before
+from clipyard.operators.numbering import number_large_groups
 from clipyard.operators.sets import union_all
 from clipyard.operators.skew import splittable_join
 from clipyard.sources.scratch import materialize, materialize_and_measure
@@ -64,13 +65,17 @@ def plan_mixture(
     ``seed``, and not on how the rows are partitioned.
 
     Null is a ``source`` like any other. A size that is null or negative counts as 0, and such a row
-    gets no copy. Rows that agree in ``doc_id``, null or not, source and size are rounded as one
-    document and get the same number of copies.
+    gets no copy. Every row is rounded on its own, also if its ``doc_id`` is null or repeated or it
+    is a copy of another.
     """
     size = F.greatest(size.cast("bigint"), F.lit(0))
     sized = carry(docs, origin=F.struct("source"), size=size, doc_id=F.col("doc_id"))
-    sized = sized.withColumn("unit", F.struct("origin", "doc_id", "size"))
-    units = materialize(sized.groupBy("unit").agg(F.sum("size").alias("size")))
+    sized = sized.withColumn("unit", _unit(F.lit(1)))
+    units, found = materialize_and_measure(sized.groupBy("unit").count(), most=F.max("count"))
+    if (found["most"] or 0) > 1:
+        sized = _told_apart(sized, materialize(units.where("count > 1").select("unit")))
+        units = materialize(sized.select("unit"))
+    units = units.select("unit", "unit.size")
     sources = units.groupBy(F.col("unit.origin.source").alias("source")).agg(
         F.sum("size").alias("source_size"), F.count("*").alias("n_units")
     )
@@ -92,6 +97,23 @@ def plan_mixture(
     )
 
 
+def _unit(occurrence: Column) -> Column:
+    """What a row's draws are hashed from."""
+    return F.struct("origin", "doc_id", "size", occurrence.cast("bigint").alias("occurrence"))
+
+
+def _told_apart(sized: DataFrame, shared: DataFrame) -> DataFrame:
+    """Number the rows of each shared unit by their content, so that each has a unit of its own.
+
+    Only rows that are equal throughout are left to the order in which they are read.
+    """
+    alone, alike = (splittable_join(sized, shared, "unit", how) for how in ("anti", "semi"))
+    alike = alike.withColumn("content", F.xxhash64(F.struct("*").cast("string")))
+    numbered = number_large_groups(alike, "unit", ["content", F.spark_partition_id()])
+    numbered = numbered.withColumn("unit", _unit(F.col("position")))
+    return alone.unionByName(numbered.drop("content", "position"))
+
+
 def take_copies(planned: DataFrame) -> DataFrame:
     """The mixture itself: each row as often as its ``copies`` say, numbered by ``copy`` from 1."""
     taken = planned.where(F.col("copies") > 0)

@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from clipyard.llm import jobs
-from clipyard.llm.mixing import cycling_weights, listed_weights, plan_mixture, take_copies
+from clipyard.llm.mixing import (
+    cycling_weights,
+    listed_weights,
+    pivotal_sample,
+    plan_mixture,
+    take_copies,
+)
 from clipyard.llm.tables import read_documents
 from clipyard.llm.text import word_count
 from tests.llm.support import (
@@ -39,8 +45,7 @@ def assert_near_targets(rows) -> None:
     sizes = Counter({name: sum(row.size for row in own) for name, own in by_source.items()})
     for name, target in targets_by_resharing(sizes).items():
         own, rate = by_source[name], target / max(sizes[name], 1)
-        units = Counter((row.doc_id, row.size) for row in own)
-        largest = max(size * n for (_, size), n in units.items())
+        largest = max(row.size for row in own)
         assert abs(sum(row.copies * row.size for row in own) - target) <= largest / 2 + 1e-6
         for row in own:
             assert (row.source_size, row.target) == (sizes[name], pytest.approx(target))
@@ -89,6 +94,45 @@ def test_a_deep_tree_keeps_the_total_and_gives_small_and_large_documents_their_c
     assert plan(7, seed=0) == rows != plan(4, seed=1)
 
 
+def test_rows_without_ids_and_copies_of_one_row_are_each_rounded_alone(spark):
+    rows = [document(None, f"w{n} " * 100, source="a") for n in range(1000)]
+    rows += [document(7, "same " * 100, source="b")] * 1000
+    size, weighting = word_count(F.col("text")), cycling_weights([5, 2, 1])
+    first, again = (plan_mixture(documents(spark, rows, n), size, weighting) for n in (2, 5))
+    assert_near_targets(first.collect())
+    assert rows_of(first) == rows_of(again)
+
+
+def plain_duel(old: tuple, new: tuple, draw: float) -> list[tuple]:
+    """Two ``(unit, size, mass)`` after one has taken all that it can of the other's mass."""
+    up, down = min(old[1] - old[2], new[2]), min(new[1] - new[2], old[2])
+    gain = up if draw * (up + down) < down else -down
+    return [(*old[:2], old[2] + gain), (*new[:2], new[2] - gain)]
+
+
+def test_the_rounding_is_that_of_plain_duels_up_a_tree(spark):
+    units = spark.range(200).selectExpr(
+        "named_struct('origin', 'a', 'doc_id', id) AS unit",
+        *("1 + id % 9 AS size", "size * (sqrt(id + 0.5D) % 1) AS mass", "200L AS n_units"),
+    )
+    left, n_groups, chosen = [tuple(row[:3]) for row in units.collect()], 200, []
+    for level in range(3):
+        turn = F.xxhash64(F.lit(5), F.lit(level), "unit")
+        hashes = {row[0]: row[1:] for row in units.select("unit", turn, F.xxhash64(turn)).collect()}
+        n_groups, still_open = math.ceil(n_groups / 6), {}
+        for new in sorted(left, key=lambda member: hashes[member[0]]):
+            turn, draw = hashes[new[0]]
+            if old := still_open.get(turn % n_groups):
+                pair = plain_duel(old, new, draw % 2**64 / 2**64)
+                settled, new = sorted(pair, key=lambda unit: min(unit[2], unit[1] - unit[2]))
+                chosen += [settled[0]] * round(settled[2] / settled[1])
+            still_open[turn % n_groups] = new
+        left = list(still_open.values())
+    ((last, size, mass),) = left
+    chosen += [last] * (2 * mass >= size)
+    assert rows_of(pivotal_sample(units, seed=5, group_rows=6)) == in_order(zip(chosen))
+
+
 def test_unlisted_sources_are_left_out_and_a_budget_beyond_the_caps_stops_at_them(spark):
     docs = documents(spark, [document(n, "a b", source=s) for n, s in enumerate(["x", None, "y"])])
     planned = plan_mixture(docs, F.lit(2), listed_weights({"x": 1, None: 9}), budget=10)
