@@ -8,7 +8,7 @@ all but the last are full.
 No task has to wait for the deficits of another. After c cycles a queue has sent exactly
 ``floor(c * quantum)`` packets or run dry, so a document's place in its queue is enough to say where
 each of its tokens lands. That takes a look at every queue, so where there are many, it only gives
-the cycle, and the places come from a running total over all turns by cycle and queue.
+the cycle. Then each span of cycles is played through in one task, from the total of those before.
 """
 
 from collections.abc import Iterator, Mapping
@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 from clipyard.llm.arrays import spread
 from clipyard.llm.byte_pairs import token_ids
 from clipyard.llm.frames import with_total_before
+from clipyard.operators.numbering import number_groups
+from clipyard.operators.skew import hot_keys
 from clipyard.session import shuffle_partitions
 from clipyard.sources.raw import inline_rows
 from clipyard.sources.scratch import materialize
@@ -43,7 +45,9 @@ _Parts = tuple[np.ndarray, np.ndarray, np.ndarray]
 _Turns = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 _DOCUMENTS_AT_A_TIME = 256
-_TURN = "queue_offset bigint, cycle bigint, start bigint, length bigint"
+# A span of cycles has about this many turns at most, and up to one more for each queue.
+_SPAN_TURNS = 2**20
+_SPAN_PART = "queue_offset bigint, n bigint, first bigint, size bigint, span bigint"
 _PIECE = (
     "doc_tokens bigint, queue_offset bigint, start bigint, length bigint,"
     " sequence_id bigint, offset bigint, ids binary"
@@ -131,7 +135,8 @@ def pack_documents(
 
     Every id lies in exactly one piece. A null text is only ``end_id``, and null is a source like
     any other. Rows with a null or repeated id are each packed, and ``queue_offset`` tells them
-    apart. Queues are in the order of a hash, so reruns agree. Other columns are ignored.
+    apart. Queues are in the order of a hash, so reruns agree, and the copies of a row are spread
+    over their queue like any other rows. Other columns are ignored.
     """
     ids, id_type = token_ids(F.col("text"), tokenizer_path, end_id)
     tokenized = materialize(
@@ -149,8 +154,8 @@ def pack_documents(
         queues = RoundRobin.weighted(lengths, shares, sequence_tokens, min_turn_tokens)
         in_line, turns_of = _line_up(tokenized, sources), partial(_computed_turns, queues)
     else:
-        in_line = _line_up_with_turns(tokenized, total, sequence_tokens, min_turn_tokens)
-        turns_of = _listed_turns
+        shares = _CorpusShares(total, sequence_tokens, min_turn_tokens)
+        in_line, turns_of = _line_up_with_places(tokenized, shares), partial(_listed_turns, shares)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in _few_at_a_time(batches):
@@ -192,29 +197,57 @@ def _line_up(tokenized: DataFrame, sources: list) -> DataFrame:
 
 
 def _in_queues(tokenized: DataFrame, queues: DataFrame) -> DataFrame:
-    waiting = tokenized.join(queues, F.col("source").eqNullSafe(F.col("name")))
+    rows = tokenized.select("row_id", "source", "turn", "doc_tokens")
+    copies = number_groups(rows, "turn", ["row_id"], hot_keys(rows, "turn", F.lit(1)))
+    waiting = copies.withColumn("turn", F.xxhash64("turn", "position"))
+    waiting = waiting.join(queues, F.col("source").eqNullSafe(F.col("name")))
     waiting = waiting.select("row_id", "turn", "doc_tokens", *queues.drop("name").columns)
     return with_total_before(waiting, ["queue", "turn", "row_id"], "queue_offset", "doc_tokens")
 
 
-def _line_up_with_turns(
-    tokenized: DataFrame, total: int, cycle_tokens: int, min_turn_tokens: int
-) -> DataFrame:
-    """The ``queue_offset`` and the ``turns`` of each ``row_id``, for any number of sources."""
+@dataclass(frozen=True)
+class _CorpusShares:
+    """Queues that weigh what they hold of ``total`` tokens, so that each knows its own pace."""
+
+    total: int
+    cycle_tokens: int
+    min_turn_tokens: int
+
+    def turns(self, rows: pa.RecordBatch | pa.Table) -> _Turns:
+        """The turns and cycles of ``size`` tokens from the ``first`` in a queue of ``n``."""
+        lengths, firsts, sizes = (rows[name].to_numpy() for name in ("n", "first", "size"))
+        pace = self.cycle_tokens, self.min_turn_tokens, self.total
+        own = RoundRobin.weighted(lengths, lengths, *pace)
+        row, token, length = own.turns(np.arange(len(rows)), firsts, sizes)
+        return row, token, length, own.cycle_of(row, token)
+
+
+def _line_up_with_places(tokenized: DataFrame, shares: _CorpusShares) -> DataFrame:
+    """Each ``row_id`` with its ``queue_offset`` and the ``places`` of its turns, for any queues.
+
+    What is shuffled is a row per document and span of cycles, and then one number per turn.
+    """
+    n_cycles = shares.total // shares.cycle_tokens
+    most_cycles = _SPAN_TURNS * shares.min_turn_tokens // shares.cycle_tokens
+    span_cycles = max(1, min(most_cycles, n_cycles // shuffle_partitions(tokenized.sparkSession)))
 
-    def list_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_into_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in _few_at_a_time(batches):
-            lengths, firsts, sizes = (docs[name].to_numpy() for name in ("n", "first", "size"))
-            own = RoundRobin.weighted(lengths, lengths, cycle_tokens, min_turn_tokens, total)
-            doc, token, length = own.turns(np.arange(len(docs)), firsts, sizes)
-            yield pa.record_batch(
-                {
-                    "queue_offset": docs["queue_offset"].take(doc),
-                    "cycle": own.cycle_of(doc, token),
-                    "start": token - firsts[doc],
-                    "length": length,
-                }
-            )
+            doc, token, length, cycle = shares.turns(docs)
+            span = cycle // span_cycles
+            starts = np.flatnonzero(np.diff(doc, prepend=-1) | np.diff(span, prepend=-1))
+            own = {name: docs[name].take(doc[starts]) for name in ("queue_offset", "n")}
+            own |= {"first": token[starts], "size": np.add.reduceat(length, starts)}
+            yield pa.record_batch({**own, "span": span[starts]})
+
+    def play(parts: pa.Table) -> pa.Table:
+        part, _, length, cycle = shares.turns(parts)
+        order = np.lexsort((parts["queue_offset"].to_numpy()[part], cycle))
+        places = np.empty_like(length)
+        places[order] = parts["before"][0].as_py() + np.cumsum(length[order]) - length[order]
+        edges = np.searchsorted(part, np.arange(len(parts) + 1)).astype(np.int32)
+        places = pa.ListArray.from_arrays(edges, places)
+        return parts.select(["queue_offset", "span"]).append_column("places", places)
 
     totals = tokenized.groupBy(F.col("source").alias("name")).agg(F.sum("doc_tokens").alias("n"))
     queues = with_total_before(totals, [F.desc("n"), "name"], "queue_start", "n")
@@ -225,13 +258,19 @@ def _line_up_with_turns(
     )
     # A row here becomes many turns, so the size of the files is no guide to the number of tasks.
     dealt = in_line.repartition(shuffle_partitions(tokenized.sparkSession), "queue_offset")
-    turns = dealt.mapInArrow(list_turns, _TURN)
+    parts = materialize(dealt.mapInArrow(cut_into_spans, _SPAN_PART))
+    spans = parts.groupBy("span").agg(F.sum("size").alias("size"))
+    spans = with_total_before(spans, ["span"], "before", "size").select("span", "before")
+    in_order = F.sort_array(F.collect_list(F.struct("span", "places")))
     listed = (
-        with_total_before(turns, ["cycle", "queue_offset"], "place", "length")
+        parts.repartition(shuffle_partitions(tokenized.sparkSession), "span")
+        .join(spans, "span")
+        .groupBy("span")
+        .applyInArrow(play, "queue_offset bigint, span bigint, places array<bigint>")
         .groupBy("queue_offset")
-        .agg(F.collect_list(F.struct("start", "length", "place")).alias("turns"))
+        .agg(F.flatten(in_order["places"]).alias("places"))
     )
-    return in_line.select("row_id", "queue_offset").join(listed, "queue_offset")
+    return in_line.join(listed, "queue_offset")
 
 
 def _few_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,9 +286,9 @@ def _computed_turns(queues: RoundRobin, docs: pa.RecordBatch) -> _Turns:
     return doc, token - firsts[doc], length, queues.place_of(queue[doc], token)
 
 
-def _listed_turns(docs: pa.RecordBatch) -> _Turns:
-    doc, _ = spread(docs["turns"].value_lengths().to_numpy())
-    return doc, *(field.to_numpy() for field in docs["turns"].flatten().flatten())
+def _listed_turns(shares: _CorpusShares, docs: pa.RecordBatch) -> _Turns:
+    doc, token, length, _ = shares.turns(docs)
+    return doc, token - docs["first"].to_numpy()[doc], length, docs["places"].flatten().to_numpy()
 
 
 def _pieces(

@@ -160,6 +160,21 @@ def test_the_pieces_do_not_depend_on_how_many_queues_are_collected(spark, path):
     assert rows_of(in_table) == rows_of(collected)
 
 
+def test_hundreds_of_small_sources_get_the_places_of_the_closed_form(spark, path):
+    rows = [document(n, prose(n, 1 + n % 90), source=f"s{n % 300}") for n in range(700)]
+    docs = documents(spark, rows)
+    played, computed = (pack_documents(docs, path, max_queues=n) for n in (256, 300))
+    assert rows_of(played) == rows_of(computed)
+
+
+def test_the_copies_of_a_document_are_spread_over_their_queue(spark, path):
+    rows = [document(n, prose(n, 20)) for n in range(200)] * 3
+    first, again = (pack_documents(documents(spark, rows, n), path) for n in (2, 5))
+    queue = [doc_id for _, doc_id in rows_of(first.where("start = 0"), "queue_offset", "doc_id")]
+    assert len(queue) == 600 and sum(a == b for a, b in zip(queue, queue[1:])) < 10
+    assert rows_of(first) == rows_of(again)
+
+
 def test_a_tiny_share_is_not_rounded_up_to_a_larger_one():
     lengths = np.array([10**10, 10**5, 100, 1])
     queues = RoundRobin.weighted(lengths, lengths, 1024, 16)
