@@ -8,7 +8,8 @@ recursion then needs only the best score and its number of pieces at each positi
 import heapq
 import math
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from operator import itemgetter
 from pathlib import Path
 
@@ -24,6 +25,10 @@ from clipyard.llm.text import utf8
 _SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
 
+# Where the running score falls below this, SentencePiece counts on from 0 to regain precision.
+_RESTART_BELOW = -100_000.0
+_SINGLE_PRECISION_BITS = 24
+
 # The shift of the Zipf-Mandelbrot law. Its scores are multiples of a power of two, so that their
 # sums, and with them the ties, are the same in single and in double precision.
 _FIRST_RANK = 10
@@ -33,63 +38,115 @@ _WORD = re.compile(f"{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+")
 _REMEMBERED_WORDS = 2**19
 _REMEMBERED_LENGTH = 64
 
+# Where a piece ends, and its length, its score and whether it is an unknown character.
+_Match = tuple[int, tuple[int, float, bool]]
+
+
+def _single(number: float) -> float:
+    return array("f", [number])[0]
+
 
 class UnigramCounter:
     """Counts the pieces in the best segmentation of a normalized text.
 
-    The rules are those of the unigram tokenizers. Of two paths with equal scores, the one whose
-    last piece is longer wins. A character that is no piece costs one token per byte with
-    ``byte_fallback``; without it, a run of such characters is one token. Scores are added in double
-    precision.
+    The rules are SentencePiece's. One running score is kept through the text in single precision,
+    so rounding makes and breaks the same ties. Of two paths with equal scores, the one whose last
+    piece is longer wins. A character that is no piece costs one token per byte with
+    ``byte_fallback``; without it, a run of such characters is one token.
     """
 
     def __init__(self, scores: dict[str, float], byte_fallback: bool):
+        scores = {piece: _single(score) for piece, score in scores.items()}
         self._automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
             self._automaton.add_word(piece, (len(piece), score, False))
         self._automaton.make_automaton()
         self._characters = frozenset(piece for piece in scores if len(piece) == 1)
-        self._unknown = (1, min(scores.values()) - _UNKNOWN_PENALTY, True)
+        self._worst = _single(min(scores.values()) - _UNKNOWN_PENALTY)
         self._byte_fallback = byte_fallback
         # If no piece reaches from one word into the next, every path has a cut between them.
         self._by_word = _SPACE in scores and all(_WORD.fullmatch(piece) for piece in scores)
-        self._remembered: dict[str, int] = {}
+        self._by_word &= max(scores.values()) <= 0
+        # The power of two that all scores are multiples of.
+        self._grain = 1 / max(s.as_integer_ratio()[1] for s in (*scores.values(), self._worst))
+        self._remembered: dict[float, tuple[dict, dict]] = {}
+        self._n_remembered = 0
 
     def count(self, text: str) -> int:
-        words = _WORD.findall(text) if self._by_word else [text]
-        recall = self._remembered.get
-        return sum([recall(word) or self._count_anew(word) for word in words])
-
-    def _count_anew(self, word: str) -> int:
-        count = self._viterbi(word)
-        if len(self._remembered) >= _REMEMBERED_WORDS:
-            self._remembered.clear()
-        if len(word) <= _REMEMBERED_LENGTH:
-            self._remembered[word] = count
-        return count
-
-    def _viterbi(self, text: str) -> int:
+        total, score = 0, 0.0
+        floor, period, memories = self._precision_at(score)
+        for word in _WORD.findall(text) if self._by_word else [text]:
+            memory = memories[score % period > 0]
+            known = memory.get(word)
+            if known and score + known[0] > floor:
+                score += known[1]
+                total += known[2]
+                continue
+            lowest, reached, n_pieces = self._viterbi(word, score)
+            if lowest <= floor or self._n_remembered >= _REMEMBERED_WORDS:
+                floor, period, memories = self._precision_at(reached)
+            elif len(word) <= _REMEMBERED_LENGTH:
+                memory[word] = (lowest - score, reached - score, n_pieces)
+                self._n_remembered += 1
+            score, total = reached, total + n_pieces
+        return total
+
+    def _precision_at(self, score: float) -> tuple[float, float, tuple[dict, dict]]:
+        """Down to which score sums round as they do here, and what words are known to do there.
+
+        Between two powers of two, rounding depends only on the last bit of the running score. So a
+        word is remembered once for each remainder of the period: how far it takes the score down on
+        the way and in all, and its count.
+        """
+        if self._n_remembered >= _REMEMBERED_WORDS:
+            self._remembered, self._n_remembered = {}, 0
+        spacing = 2.0 ** (math.frexp(score)[1] - _SINGLE_PRECISION_BITS) if score else 0
+        period = 2 * spacing if spacing > self._grain else self._grain
+        floor = max(-max(spacing, self._grain) * 2**_SINGLE_PRECISION_BITS, _RESTART_BELOW)
+        return floor, period, self._remembered.setdefault(period, ({}, {}))
+
+    def _viterbi(self, text: str, start: float) -> tuple[float, float, int]:
+        """From a running score: the lowest on the way, that at the end, and the pieces' count."""
         # Of the matches with one end the longest comes first, so a tie never replaces it.
         matches = self._automaton.iter(text)
         if not self._characters.issuperset(text):
-            gaps = ((at, self._unknown) for at, c in enumerate(text) if c not in self._characters)
+            unknown = (1, self._worst, True)
+            gaps = ((at, unknown) for at, c in enumerate(text) if c not in self._characters)
             matches = heapq.merge(matches, gaps, key=itemgetter(0))
         # Entry i is the best path that ends with character i. The empty path is entry -1.
-        best = [-math.inf] * len(text) + [0.0]
-        counts = [0] * (len(text) + 1)
-        last_unknown = None
-        for last, (length, score, unknown) in matches:
+        best = array("f", [-math.inf]) * (len(text) + 1)
+        best[-1], counts, last_unknown = start, [0] * len(best), None
+        may_restart = start + 2 * len(text) * self._worst < _RESTART_BELOW
+        for last, (length, score, is_gap) in _restarting(matches, best) if may_restart else matches:
             score += best[last - length]
-            if score > best[last]:
+            if score > (earlier := best[last]):
                 best[last] = score
-                if not unknown:
+                if best[last] == earlier:
+                    continue
+                if not is_gap:
                     counts[last] = counts[last - length] + 1
                 elif self._byte_fallback:
                     counts[last] = counts[last - 1] + len(text[last].encode())
                 else:
                     counts[last] = counts[last - 1] + (last_unknown != last - 1)
                     last_unknown = last
-        return counts[len(text) - 1]
+        return -math.inf if may_restart else min(best), best[len(text) - 1], counts[len(text) - 1]
+
+
+def _restarting(matches: Iterable[_Match], best: array) -> Iterator[_Match]:
+    """Pass the matches on, and set the score of a finished position to 0 if it is too low.
+
+    A piece that reaches across such a position is rounded before the score is taken off it.
+    """
+    finished, restart, taken_off = -1, -1, 0.0
+    for last, (length, score, is_gap) in matches:
+        if last != finished:
+            if best[finished] < _RESTART_BELOW:
+                restart, taken_off, best[finished] = finished, best[finished], 0.0
+            finished = last
+        if last - length < restart:
+            score = _single(best[last - length] + score) - taken_off - best[last - length]
+        yield last, (length, score, is_gap)
 
 
 def piece_scores(model: sentencepiece.SentencePieceProcessor) -> dict[str, float]:
@@ -115,9 +172,9 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """Add ``n_tokens``, the number of unigram pieces in each whole ``text``.
 
     ``model_path`` is a SentencePiece model, which gives the normalization, the pieces and their
-    scores. It is read where the job is submitted. For a unigram model the counts are its own. For a
-    BPE model they are those of the unigram tokenizer with its ``piece_scores``, which come within a
-    few percent of the BPE counts.
+    scores. It is read where the job is submitted. For a unigram model without user-defined symbols
+    the counts are its own. For a BPE model they are those of the unigram tokenizer with its
+    ``piece_scores``, which come within a few percent of the BPE counts.
 
     A null or empty text has no tokens, and no start or end mark is counted. Each row is counted on
     its own, whatever its other columns hold, and nothing is shuffled.

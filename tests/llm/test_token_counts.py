@@ -13,6 +13,7 @@ from clipyard.llm.token_counts import UnigramCounter, count_tokens, piece_scores
 from tests.llm.support import (
     ODD_DOCUMENTS,
     assert_clashing_columns_survive,
+    document,
     documents,
     with_clashing_columns,
 )
@@ -24,16 +25,20 @@ def model_path():
     return jobs.tokenizer_file("piece_bpe_32k.model")
 
 
-@pytest.fixture
-def unigram_path(model_path, tmp_path):
-    """The same model as a unigram model, with the scores that its pieces are counted by."""
+@pytest.fixture(params=[0, 0.002])
+def unigram_path(request, model_path, tmp_path):
+    """The same model as a unigram model, with the scores that its pieces are counted by.
+
+    With a little noise on them, their ties become near ties, which rounding decides.
+    """
+    draw = random.Random(0)
     model = SentencePieceProcessor(model_file=model_path)
     scores, serialized, at = piece_scores(model), bytearray(Path(model_path).read_bytes()), 0
     for piece in sorted(scores, key=model.piece_to_id):
         # In the protocol buffer a piece is its spelling, field 1, and then its score, field 2.
         spelling = bytes([0x0A, len(piece.encode()), *piece.encode(), 0x15])
         at = serialized.index(spelling, at) + len(spelling)
-        pack_into("<f", serialized, at, scores[piece])
+        pack_into("<f", serialized, at, scores[piece] - request.param * draw.random())
     type_is_unigram = b"\x12\x02\x18\x01"
     (tmp_path / "unigram.model").write_bytes(serialized + type_is_unigram)
     return str(tmp_path / "unigram.model")
@@ -56,8 +61,12 @@ def test_the_job_counts_as_a_unigram_tokenizer_does(spark, sample_dir, model_pat
 
 def test_a_unigram_model_gets_the_counts_of_sentencepiece(spark, sample_dir, unigram_path):
     model = SentencePieceProcessor(model_file=unigram_path)
-    for row in count_tokens(read_documents(spark, sample_dir), unigram_path).collect():
-        assert row.n_tokens == len(model.encode(row.text))
+    docs = read_documents(spark, sample_dir)
+    very_long = " ".join(row.text for row in docs.collect()) * 3
+    assert len(very_long) > 10**6
+    docs = docs.union(documents(spark, [*ODD_DOCUMENTS, document(0, very_long)]))
+    for row in count_tokens(docs, unigram_path).collect():
+        assert row.n_tokens == len(model.encode(row.text or ""))
 
 
 def test_a_bpe_model_gets_nearly_its_own_counts(spark, sample_dir, model_path):
