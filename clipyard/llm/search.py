@@ -7,21 +7,28 @@ order of that bound until it proves that none of the rest can enter the result.
 The inner product is no metric. It becomes one on the unit sphere: candidates are divided by the
 largest norm and get one more component that fills their length up to 1, and queries are divided by
 their own norm. Then ``score = largest norm * query norm * (1 - distance**2 / 2)``.
+
+The same bound works on whole blocks. The index is sorted by each vector's nearest pivots, so a
+block has a narrow range of distances to every pivot, and a query is sent only to those that can
+beat what it found in the most promising one.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from clipyard.llm.arrays import as_lists, spread
-from clipyard.operators.numbering import top_rows
+from clipyard.llm.arrays import as_lists, ragged, spread
+from clipyard.operators.numbering import number_rows, top_rows
 from clipyard.operators.skew import splittable_join
 from clipyard.session import shuffle_partitions
+from clipyard.sources.raw import inline_rows
 from clipyard.sources.scratch import materialize, materialize_and_measure
 
 # The table counts distances, which are at most 2, in steps that fit 16 bits. Rounding changes the
@@ -33,12 +40,18 @@ _SLACK = 2 / _STEPS
 _BLOCK_VALUES = 2**21
 _MIN_BLOCK_ROWS = 8192
 
+# The index is sorted by this many of the nearest pivots.
+_SORTING_PIVOTS = 3
+
+# Distance ranges are kept for at most this many regions, each a run of blocks.
+_MAX_REGIONS = 2**14
+
 _MATCHES = "query_id bigint, vec_id bigint, score bigint"
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """Vectors with their ``distances`` to the pivots, for any number of searches."""
+    """Vectors with their ``distances`` to the pivots, the ``nearest`` one and a ``position``."""
 
     rows: DataFrame
     n_rows: int
@@ -63,14 +76,77 @@ def build_index(vectors: DataFrame, n_pivots: int = 32, sample_rows: int = 1024)
     sample = rows.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()["vector"]
     pivots = _far_apart(_on_sphere(_matrix(sample, width), radius), n_pivots)
 
-    @F.arrow_udf("array<smallint>")
+    @F.arrow_udf("distances array<smallint>, nearest array<smallint>")
     def to_pivots(vector: pa.Array) -> pa.Array:
-        return as_lists(_distances(_on_sphere(_matrix(vector, width), radius), pivots))
-
-    table = materialize(rows.withColumn("distances", to_pivots("vector")))
+        distances = _distances(_on_sphere(_matrix(vector, width), radius), pivots)
+        nearest = np.argsort(distances, kind="stable")[:, :_SORTING_PIVOTS].astype(np.int16)
+        lists = [as_lists(distances), as_lists(nearest)]
+        return pa.StructArray.from_arrays(lists, ["distances", "nearest"])
+
+    located = rows.withColumn("place", to_pivots("vector")).select("vec_id", "vector", "place.*")
+    order = ["nearest", F.array_min("distances"), F.xxhash64("vec_id", "vector")]
+    table = number_rows(located, order, start=0).withColumn("nearest", F.col("nearest")[0])
     return PivotIndex(table, n_rows, radius, pivots)
 
 
+def _in_blocks(index: PivotIndex, block_rows: int) -> tuple[DataFrame, int]:
+    """The index with each row's ``block``, and their number.
+
+    The rows of each nearest pivot are cut evenly, so no block spans two and none is a small rest.
+    """
+    counted = dict(index.rows.groupBy("nearest").count().collect())
+    sizes = np.array([counted.get(pivot, 0) for pivot in range(len(index.pivots))])
+    n_blocks = -(-sizes // block_rows)
+    per_pivot = {
+        "size": sizes,
+        "start": np.cumsum(sizes) - sizes,
+        "n_blocks": n_blocks,
+        "first_block": np.cumsum(n_blocks) - n_blocks,
+    }
+    own = {name: F.lit(values)[F.col("nearest")] for name, values in per_pivot.items()}
+    block = "first_block + CAST(position - start AS DECIMAL(20)) * n_blocks div size AS block"
+    blocks = index.rows.withColumns(own).selectExpr("vec_id", "vector", "distances", block)
+    return blocks, int(n_blocks.sum())
+
+
+@dataclass(frozen=True)
+class _Regions:
+    """The ``lowest`` and ``highest`` distances, by region and pivot, of runs of blocks."""
+
+    lowest: np.ndarray
+    highest: np.ndarray
+    n_rows: np.ndarray
+    n_blocks: int
+    region_blocks: int
+
+    @classmethod
+    def of(cls, blocks: DataFrame, n_blocks: int, n_pivots: int) -> "_Regions":
+        region_blocks = math.ceil(n_blocks / _MAX_REGIONS)
+        distances = [F.col("distances")[pivot] for pivot in range(n_pivots)]
+        ranges = blocks.groupBy(F.expr(f"block div {region_blocks} AS region")).agg(
+            F.count("*"), *(F.array(*map(extreme, distances)) for extreme in (F.min, F.max))
+        )
+        _, n_rows, *ends = ranges.toArrow().sort_by("region").columns
+        ends = (pc.list_flatten(end).to_numpy().reshape(-1, n_pivots) for end in ends)
+        return cls(*ends, n_rows.to_numpy(), n_blocks, region_blocks)
+
+    def most_promising(self, own: np.ndarray, query_id: int, k: int) -> int:
+        """A block of the region that is most like a query, among those that can give it a floor."""
+        farthest = np.maximum(own - self.lowest, self.highest - own).max(axis=1)
+        region = np.lexsort((farthest, self._at_least(own), self.n_rows <= k))[0]
+        first = region * self.region_blocks
+        return first + query_id % min(self.region_blocks, self.n_blocks - first)
+
+    def within_reach(self, own: np.ndarray, scale: float, floor: int) -> np.ndarray:
+        """The blocks in which a query may find a score of ``floor`` or more."""
+        regions = np.flatnonzero(scale * _highest_cosine(self._at_least(own)) >= floor)
+        blocks = (regions[:, None] * self.region_blocks + np.arange(self.region_blocks)).ravel()
+        return blocks[blocks < self.n_blocks]
+
+    def _at_least(self, own: np.ndarray) -> np.ndarray:
+        return np.maximum(self.lowest - own, own - self.highest).max(axis=1, initial=0)
+
+
 def top_matches(
     index: PivotIndex,
     queries: DataFrame,
@@ -81,61 +157,104 @@ def top_matches(
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best matches of each query.
 
     Queries are rows of ``query_id`` and ``vector``, read as ``build_index`` reads its rows. A query
-    never matches the vector with its own id, and ties go to the smaller ``vec_id``. Both sides are
-    cut into blocks by hash, by default of a bounded number of components. So a task's size depends
-    neither on the tables nor on how many vectors or ids are equal.
+    never matches the vector with its own id, and ties go to the smaller ``vec_id``. The index and
+    the queries that visit a block are cut into blocks, by default of a bounded number of
+    components. So a task's size depends neither on the tables nor on how many vectors are equal.
 
-    Of many blocks, the square root are searched first. The k-th score found there is a floor for
-    all the others, which neither score what cannot reach it nor return what does not.
+    Each query first searches one block. The k-th score found there is its floor: it visits no block
+    whose distances rule that out, and in the others scores only what may reach it.
     """
     if k < 1:
         raise ValueError("At least one match must be asked for")
-    queries, n_queries, _, longest = _usable(queries, "query_id")
+    queries, _, _, longest = _usable(queries, "query_id")
     radius, pivots = index.radius, index.pivots
     if radius * longest >= 2**63:
         raise ValueError("These vectors are too long for their scores to fit in 64 bits")
-    n_tasks, width = shuffle_partitions(queries.sparkSession), pivots.shape[1]
-    task_share = max(_MIN_BLOCK_ROWS, math.ceil(index.n_rows / n_tasks))
-    n_blocks = _n_blocks(index.n_rows, block_rows or min(task_share, _BLOCK_VALUES / width))
-    n_query_blocks = _n_blocks(n_queries, query_block_rows or _BLOCK_VALUES / (width + k))
-
-    def search_cell(candidates: pa.Table, asked: pa.Table) -> pa.Table:
-        return _search_block(candidates, asked, pivots, radius, k)
-
-    def search(blocks: range, asked: DataFrame) -> DataFrame:
-        candidates = index.rows.withColumn("block", _block_of("vec_id", n_blocks))
-        candidates = candidates.where(F.col("block").between(blocks[0], blocks[-1]))
-        asked = asked.withColumn("query_block", _block_of("query_id", n_query_blocks))
-        cells = _copied_to(candidates, "query_block", range(n_query_blocks))
-        return cells.cogroup(_copied_to(asked, "block", blocks)).applyInArrow(search_cell, _MATCHES)
 
     def best(found: DataFrame) -> DataFrame:
         return top_rows(found, "query_id", [F.desc("score"), "vec_id"], k).select(
             "query_id", F.col("position").cast("int").alias("rank"), "vec_id", "score"
         )
 
-    n_first = min(n_blocks, max(math.isqrt(n_blocks), math.ceil(n_tasks / n_query_blocks)))
-    first = best(search(range(n_first), queries.withColumn("floor", F.lit(None).cast("bigint"))))
-    if n_first == n_blocks:
+    spark, width = queries.sparkSession, pivots.shape[1]
+    if not index.n_rows:
+        return best(inline_rows(spark, [], _MATCHES))
+    task_share = max(_MIN_BLOCK_ROWS, math.ceil(index.n_rows / shuffle_partitions(spark)))
+    block_rows = block_rows or min(task_share, math.ceil(_BLOCK_VALUES / width))
+    blocks, n_blocks = _in_blocks(index, block_rows)
+    regions = _Regions.of(blocks, n_blocks, len(pivots))
+
+    def search(asked: DataFrame, is_first: bool) -> DataFrame:
+        visits = asked.mapInArrow(
+            lambda batches: _visits(batches, regions, pivots, radius, k, is_first),
+            asked.withColumn("blocks", F.lit(None).cast("array<bigint>")).schema,
+        )
+        visits = materialize(visits).withColumn("block", F.explode("blocks")).drop("blocks")
+        return _cells(blocks, visits, query_block_rows or _BLOCK_VALUES / (width + k)).applyInArrow(
+            lambda candidates, own: _search_block(candidates, own, pivots, radius, k), _MATCHES
+        )
+
+    first = best(search(queries.withColumn("floor", F.lit(None).cast("bigint")), is_first=True))
+    if n_blocks == 1:
         return first
     first = materialize(first)
     floors = first.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-    rest = search(range(n_first, n_blocks), splittable_join(queries, floors, "query_id", "left"))
+    rest = search(splittable_join(queries, floors, "query_id", "left"), is_first=False)
     return best(rest.unionByName(first.drop("rank")))
 
 
-def _n_blocks(n_rows: int, block_rows: float) -> int:
-    return max(1, math.ceil(n_rows / block_rows))
+def _visits(
+    batches: Iterator[pa.RecordBatch],
+    regions: _Regions,
+    pivots: np.ndarray,
+    radius: float,
+    k: int,
+    is_first: bool,
+) -> Iterator[pa.RecordBatch]:
+    """Add the ``blocks`` that each query searches: its first one, or all others within reach."""
+    step = math.ceil(_BLOCK_VALUES / regions.n_blocks)
+    for queries in (rows[at : at + step] for rows in batches for at in range(0, len(rows), step)):
+        _, norms, to_pivots, floors = _read_queries(queries, pivots)
+        blocks = []
+        for query_id, norm, own, floor in zip(queries["query_id"], norms, to_pivots, floors):
+            first = regions.most_promising(own, query_id.as_py(), k)
+            if is_first:
+                blocks.append(np.array([first]))
+            else:
+                reached = regions.within_reach(own, radius * norm, floor)
+                blocks.append(reached[reached != first])
+        yield queries.append_column("blocks", ragged(blocks))
+
+
+def _cells(blocks: DataFrame, visits: DataFrame, query_block_rows: float) -> PandasCogroupedOps:
+    """Each visited block with its queries, copied as often as it takes to keep those few."""
+    shifts = visits.groupBy("block").agg(F.ceil(F.count("*") / query_block_rows).alias("n_shifts"))
+    shifts = materialize(shifts)
+    own_shift = F.pmod(F.xxhash64("query_id", "vector"), "n_shifts")
+    every_shift = F.explode(F.sequence(F.lit(0), F.col("n_shifts") - 1))
+    n_tasks = shuffle_partitions(blocks.sparkSession)
+    candidates, asked = (
+        splittable_join(side, shifts, "block")
+        .withColumn("shift", shift)
+        .drop("n_shifts")
+        .repartition(n_tasks, "block", "shift")
+        .groupBy("block", "shift")
+        for side, shift in ((blocks, every_shift), (visits, own_shift))
+    )
+    return candidates.cogroup(asked)
 
 
-def _block_of(key: str, n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key, "vector"), F.lit(n_blocks)).cast("int")
+def _read_queries(queries: pa.Table | pa.RecordBatch, pivots: np.ndarray) -> list[np.ndarray]:
+    """Their vectors, norms, distances to the pivots and floors."""
+    asked = _matrix(queries["vector"], pivots.shape[1] - 1)
+    norms = np.linalg.norm(asked, axis=1)
+    to_pivots = _distances(_on_sphere(asked, np.maximum(norms, 1)[:, None]), pivots)
+    return [asked, norms, to_pivots, queries["floor"].fill_null(np.iinfo(np.int64).min).to_numpy()]
 
 
-def _copied_to(side: DataFrame, name: str, blocks: range) -> GroupedData:
-    """One side of the search in cells, with a copy for each of the other side's ``blocks``."""
-    numbers = F.sequence(F.lit(blocks[0]), F.lit(blocks[-1]))
-    return side.withColumn(name, F.explode(numbers)).groupBy("block", "query_block")
+def _highest_cosine(at_least: np.ndarray) -> np.ndarray:
+    """What a lower bound on the distance, in steps, leaves possible."""
+    return 1 + _SLACK - np.square(np.maximum(at_least / _STEPS - _SLACK, 0)) / 2
 
 
 def _usable(rows: DataFrame, key: str) -> tuple[DataFrame, int, int, float]:
@@ -187,14 +306,11 @@ def _search_block(
     ids, vectors = candidates["vec_id"].to_numpy(), _matrix(candidates["vector"], width)
     distances = pc.list_flatten(candidates["distances"]).to_numpy()
     by_pivot = np.ascontiguousarray(distances.reshape(len(ids), len(pivots)).T)
-    query_ids, asked = queries["query_id"].to_numpy(), _matrix(queries["vector"], width)
-    floors = queries["floor"].fill_null(np.iinfo(np.int64).min).to_numpy()
-    norms = np.linalg.norm(asked, axis=1)
-    to_pivots = _distances(_on_sphere(asked, np.maximum(norms, 1)[:, None]), pivots)
+    query_ids = queries["query_id"].to_numpy()
+    asked, norms, to_pivots, floors = _read_queries(queries, pivots)
     exact = _exact_type(radius * norms.max(initial=1))
     vectors, asked = vectors.astype(exact), asked.astype(exact)
-    # The highest cosine that each lower bound on the distance leaves possible.
-    cosines = 1 + _SLACK - np.square(np.maximum(np.arange(2**15) / _STEPS - _SLACK, 0)) / 2
+    cosines = _highest_cosine(np.arange(2**15))
 
     found, gaps = [np.empty((3, 0), np.int64)], np.empty_like(by_pivot)
     for query_id, query, norm, own, floor in zip(query_ids, asked, norms, to_pivots, floors):

@@ -44,12 +44,28 @@ def test_blocks_ties_and_odd_vectors_give_the_brute_force_result(frame):
     assert rows_of(found) == brute_force(vectors, [n for n in vectors if n % 20 == 0], 3)
 
 
-def test_the_bounds_spare_most_candidates_of_clustered_vectors(frame, monkeypatch):
+def clustered_vectors() -> dict:
     draw = np.random.default_rng(1)
     centres = draw.normal(size=(20, 16))
     points = centres[np.arange(2000) % 20] + draw.normal(size=(2000, 16)) / 20
     points = (1000 * points / np.linalg.norm(points, axis=1, keepdims=True)).astype(int)
-    vectors = dict(enumerate(points.tolist()))
+    return dict(enumerate(points.tolist()))
+
+
+@pytest.mark.parametrize("max_regions, share", [(2**14, 0.15), (30, 0.5)])
+def test_queries_skip_most_blocks_of_clustered_vectors(frame, monkeypatch, max_regions, share):
+    vectors, n_visits, cells = clustered_vectors(), [], search._cells
+    monkeypatch.setattr(search, "_MAX_REGIONS", max_regions)
+    monkeypatch.setattr(search, "_cells", lambda *a: n_visits.append(a[1].count()) or cells(*a))
+    index = build_index(frame(VECTORS, *vectors.items()))
+    queries = index.rows.where("vec_id % 21 = 0").withColumnRenamed("vec_id", "query_id")
+    found = top_matches(index, queries, block_rows=23, query_block_rows=4)
+    assert rows_of(found) == brute_force(vectors, range(0, 2000, 21), 10)
+    assert sum(n_visits) < share * queries.count() * len(vectors) / 23
+
+
+def test_the_bounds_spare_most_candidates_of_clustered_vectors(frame, monkeypatch):
+    vectors = clustered_vectors()
     index = build_index(frame(VECTORS, *vectors.items()))
     candidates = index.rows.orderBy("vec_id").toArrow()
     queries = candidates[:20].rename_columns({"vec_id": "query_id"})
