@@ -66,27 +66,30 @@ def build_trie(
         mass=F.count("*"),
     )
     # A subtree weighs as many as the rows of paths in it, which its top's members already know.
+    # The top is written out with the nodes, as Spark plans no equi-join on a constant.
+    one_tree = {"top": F.lit(_ROOT), "top_mass": F.lit(size["mass"]).cast("bigint")}
     nodes = materialize(
-        paths.groupBy("node", "parent", "depth", "n_words").agg(
+        paths.groupBy("node", "parent", "depth", "n_words")
+        .agg(
             F.min("conv_id").alias("conv_id"),
             F.count("*").alias("n_convs"),
             F.sum(F.col("n_later") + 1).alias("mass"),
         )
+        .withColumns(one_tree)
     )
     measures = {
         "n_leaves": (F.col("mass") == F.col("n_convs")).cast("bigint"),
         "saved_tokens": (F.col("n_convs") - 1) * F.col("n_words"),
     }
-    one_tree = {"top": F.lit(_ROOT), "top_mass": F.lit(size["mass"]).cast("bigint")}
     totals = subtree_totals(
-        nodes.withColumns(measures | one_tree).withColumnRenamed("conv_id", "path"),
+        nodes.withColumns(measures).withColumnRenamed("conv_id", "path"),
         paths.withColumnRenamed("conv_id", "path"),
         list(measures),
         task_mass,
     )
     parents = nodes.select("node", "conv_id").toDF("parent", "parent_conv_id")
     children = count_per(nodes.select(F.col("parent").alias("node")), "node", "n_children")
-    described = splittable_join(nodes.drop("mass"), parents, "parent", "left")
+    described = splittable_join(nodes.drop("mass", *one_tree), parents, "parent", "left")
     described = described.join(children, "node", "left").fillna(0, ["n_children"])
     return Trie(described.join(totals, "node"), paths)
 

@@ -15,7 +15,7 @@ from tests.llm.plain_conversations import (
     random_turns,
     sha256,
 )
-from tests.support import in_order, rows_of
+from tests.support import in_order, plan_of, rows_of, watching_actions
 
 COLUMNS = "conv_id depth parent_conv_id n_convs n_children n_leaves saved_tokens".split()
 
@@ -53,8 +53,13 @@ def test_a_deep_comb_takes_logarithmically_many_levels(frame):
         for length in (3, 200, 201, 640, 1000)
         for turn in range(length + 1)
     ]
-    with patch.object(centroids, "_remaining_parts", wraps=centroids._remaining_parts) as level:
+    plans = []
+    with (
+        patch.object(centroids, "_remaining_parts", wraps=centroids._remaining_parts) as level,
+        watching_actions(lambda written: plans.append(plan_of(written))),
+    ):
         trie = build_trie(frame(CONVERSATIONS, *rows), block_turns=64, task_mass=300)
+    assert "NestedLoop" not in "".join(plans) and "Cartesian" not in "".join(plans)
     assert 1 < level.call_count <= math.ceil(math.log2(len(rows) / 300))
     assert_plain(trie, rows)
 
