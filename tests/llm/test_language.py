@@ -1,3 +1,7 @@
+import re
+from collections import Counter
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,11 +21,14 @@ from tests.llm.support import (
 )
 from tests.support import evaluate
 
+LABELLED = [document(n, prose(n, lang=lang), lang) for lang in VOCABULARY for n in range(50, 70)]
+LANGUAGES = (*sorted(VOCABULARY), "und")
+
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [document(n, prose(n, lang=lang), lang) for lang in VOCABULARY for n in range(50, 70)]
-    return train_text_model(documents(spark, [*rows, document(0, None), document(1, "x", None)]))
+    rows = [*LABELLED, document(0, None), document(1, "x", None)]
+    return train_text_model(documents(spark, rows))
 
 
 @pytest.fixture
@@ -41,6 +48,63 @@ def texts_in(lang: str, host: str, count: int, declared: str | None = None) -> l
     return [(prose(seed, 30, lang), host, declared) for seed in range(count)]
 
 
+def plain_trigrams(text: str | None) -> Counter:
+    letters = b" ".join(re.findall(rb"[a-z\x80-\xff]+", (text or "").encode().lower()))
+    padded = b" " + letters + b" "
+    keys = (int.from_bytes(padded[at : at + 3], "little") for at in range(len(letters)))
+    return Counter(key * 0x9E3779B97F4A7C15 % 2**64 >> 48 for key in keys)
+
+
+def shares(weights) -> np.ndarray:
+    return np.array(weights, float) / np.sum(weights, axis=0)
+
+
+def plain_votes(texts: list) -> np.ndarray:
+    """What each text alone says for each language."""
+    counts = np.full((2**16, len(LANGUAGES)), 0.01)
+    for _, text, lang, *_ in LABELLED:
+        for trigram, n in plain_trigrams(text).items():
+            counts[trigram, LANGUAGES.index(lang)] += n
+    logs, votes = np.log(0.99 * shares(counts) + 0.01 / 2**16), []
+    for trigrams in map(plain_trigrams, texts):
+        total = sum((n * logs[trigram] for trigram, n in trigrams.items()), 0 * logs[0]) / 3
+        votes.append(shares(np.exp(total - total.max())) * bool(trigrams))
+    return np.array(votes)
+
+
+def test_posteriors_are_those_of_bayes_rule_worked_out_row_by_row(identify):
+    # Each host with its domain, its suffix and the language that the suffix points to.
+    places = {
+        "a.news.de": ("news.de", "de", "de"),
+        "b.news.de": ("news.de", "de", "de"),
+        "shop.de": ("shop.de", "de", "de"),
+        "x.tea.co.uk": ("tea.co.uk", "uk", "en"),
+        "blog.com": ("blog.com", "com", None),
+        "books": ("", "", None),
+        None: ("", "", None),
+    }
+    texts = [None, "", "1 + 1", "😀", "a", "de", "es", "le", "un", "die", "que", "es"]
+    texts += [prose(n, 1 + n % 4, lang) for lang in VOCABULARY for n in range(7)]
+    claims = [None, "de", "fr", "en", "xx"]
+    rows = [(text, list(places)[n % 7], claims[n % 5]) for n, text in enumerate(texts)]
+    rows += rows[:6]
+    votes = plain_votes([text for text, *_ in rows])
+    codes = np.array([claim and (claim if claim in LANGUAGES else "und") for *_, claim in rows])
+    assumed = 10 * shares(1 + 19 * np.eye(len(LANGUAGES)))
+    of_claim = shares([votes[codes == code].sum(axis=0) for code in LANGUAGES] + assumed)
+    circles = [(n, host, *places[host][:2]) for n, (_, host, _) in enumerate(rows)]
+
+    for own, code, vote, found in zip(circles, codes, votes, identify(*rows), strict=True):
+        at_home = [20 if lang == places[own[1]][2] else 1 for lang in LANGUAGES]
+        belief = (1 + votes.sum(axis=0)) * at_home
+        for level in (3, 2, 1):
+            around = [it[level] == own[level] and it[level - 1] != own[level - 1] for it in circles]
+            belief = votes[around].sum(axis=0) + 10 * shares(belief)
+        belief *= (vote if vote.any() else 1) * (of_claim[LANGUAGES.index(code)] if code else 1)
+        assert found.language == LANGUAGES[belief.argmax()]
+        assert found.confidence == pytest.approx(shares(belief).max(), abs=1e-4)
+
+
 def test_held_out_documents_are_identified(spark, larger_sample_dir):
     docs = read_documents(spark, larger_sample_dir)
     trained = train_text_model(docs.where("doc_id % 3 <> 0"))

@@ -45,11 +45,21 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, corpus_dir):
     assert packed == Counter(row.doc_id for row in mixed)
 
 
-@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
-def test_every_stage_takes_odd_rows(spark, corpus_dir, stage):
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_every_stage_takes_odd_rows(spark, corpus_dir, name, stage):
     kept = stage(spark, with_clashing_columns(documents(spark, ODD_DOCUMENTS)), corpus_dir)
-    ids = {doc_id for (doc_id,) in materialize(kept).select("doc_id").distinct().collect()}
-    assert {20, None} <= ids <= {row[0] for row in ODD_DOCUMENTS}
+    rows = materialize(kept).collect()
+    assert {20, None} <= {row.doc_id for row in rows} <= {row[0] for row in ODD_DOCUMENTS}
+    if name == "packing":
+        starts = Counter(piece.doc_id for piece in rows if piece.start == 0)
+        assert starts == Counter(row[0] for row in ODD_DOCUMENTS)
+        return
+    given, found = (Counter((*row[:2], *row[3:]) for row in own) for own in (ODD_DOCUMENTS, rows))
+    for row, n in found.items():
+        allowed = {"simhash_near_dedup": [1], "mixing": range(3 * given[row] + 1)}
+        assert row in given and n in allowed.get(name, [given[row]])
+    n_wordless = sum(not (row.text or "").strip() for row in rows)
+    assert n_wordless == (name == "simhash_near_dedup")
 
 
 def test_a_missing_language_is_filled_in_if_the_corpus_has_any_labels(spark, corpus_dir, tmp_path):

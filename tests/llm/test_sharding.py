@@ -41,6 +41,34 @@ def test_the_curve_visits_every_cell_once_in_single_steps(n_dimensions, bits):
     assert walk[: len(walk) >> n_dimensions].max() < 2 ** (bits - 1)
 
 
+def plain_curve(bits: int) -> list[tuple[int, int]]:
+    """The cells of a square along the Hilbert curve: four smaller curves, the outer two turned."""
+    if not bits:
+        return [(0, 0)]
+    small, half = plain_curve(bits - 1), 2 ** (bits - 1)
+    return [
+        *((y, x) for x, y in small),
+        *((x, y + half) for x, y in small),
+        *((x + half, y + half) for x, y in small),
+        *((2 * half - 1 - y, half - 1 - x) for x, y in small),
+    ]
+
+
+def test_odd_rows_get_the_shards_and_slots_of_a_plain_sort(spark):
+    rows = ODD_DOCUMENTS + [(100 + n, "", None, f"s{n % 7}", n * n % 41) for n in range(90)]
+
+    def cell(row, column: int) -> int:
+        values = [value for (value,) in in_order([other[column]] for other in rows)]
+        middle = values.index(row[column]) + values.count(row[column]) / 2
+        return 0 if row[column] is None else int(middle / len(rows) * 8)
+
+    along = in_order((plain_curve(3).index((cell(row, 3), cell(row, 4))), row[0]) for row in rows)
+    shards = [int((position + 0.5) * 5 / len(rows)) for position in range(len(rows))]
+    expected = [(own, at - shards.index(own), *along[at]) for at, own in enumerate(shards)]
+    assigned = assign_shards(documents(spark, rows), ["source", "n_chars"], 5, bits=3)
+    assert rows_of(assigned, "shard", "slot", "curve_index", "doc_id") == expected
+
+
 def test_the_job_puts_every_document_into_sixteen_even_shards(spark, sample_dir):
     rows = jobs.document_shards(spark, sample_dir).collect()
     assert_even_runs(rows, 16)
