@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CELLS = "cell bigint, value double"
@@ -75,3 +75,25 @@ def tally(
         yield as_cells(total)
 
     return sum_cells(rows.mapInArrow(tally_task, CELLS), shape)
+
+
+def may_be_among(value: Column, hashes: DataFrame, max_bits: int = 27) -> Column:
+    """True if a 64-bit hash is in a table of such, and mostly false otherwise.
+
+    It spares a join the shuffle of wide rows that will not match. The table becomes a bitmap of at
+    most ``2**max_bits`` bits, which lets more rows through once the table outgrows it.
+    """
+    n_bits = 2 ** min(max_bits, (64 * hashes.count()).bit_length() + 1)
+    bit = F.pmod(hashes.columns[0], F.lit(n_bits)).alias("bit")
+    words = hashes.select(bit).groupBy(F.expr("bit div 64 AS word"))
+    words = words.agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits")).toArrow()
+    bitmap = np.zeros(n_bits // 64 + 1, np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    bitmap = hashes.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.arrow_udf("boolean")
+    def is_set(values: pa.Array) -> pa.Array:
+        word, within = np.divmod(values.to_numpy() % n_bits, 64)
+        return pa.array(bitmap.value[word] >> within & 1 == 1)
+
+    return is_set(value)

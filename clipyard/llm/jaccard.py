@@ -2,8 +2,8 @@
 
 Candidates come from the segment index of ``segments``, in three steps that each take less:
 
-1. Equal texts are one set. A set with more segments all to itself than it may differ in has a free
-   allocation and so no partner. Only the other sets are indexed with their neighbourhoods.
+1. A set with more segments all to itself than it may differ in has a free allocation and so no
+   partner. Only the other sets are indexed with their neighbourhoods, equal texts as one.
 2. Each set is verified against its leader. Those that pass are connected through it and need no
    link among each other, so a large group of near copies costs one comparison per member.
 3. Each set goes to the other groups that its probes hit and is verified against them, in blocks.
@@ -19,13 +19,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.llm.arrays import ragged, scrambled
+from clipyard.llm.arrays import may_be_among, ragged, scrambled
 from clipyard.llm.segments import CUTS, Partitioning, SegmentIndex, index_segments
 from clipyard.llm.text import lowered_words, utf8
 from clipyard.operators.graphs import connected_components, undirected_edges
 from clipyard.operators.skew import splittable_join
 from clipyard.sources.scratch import materialize
 
+# Sizes up to 2^63 have fewer bands than fit into this many bits.
+_BAND_BITS = 7
+
 # What a set weighs in a block besides its tokens, which bounds the pairs of two blocks too.
 _SET_WEIGHT = 512
 
@@ -61,10 +64,10 @@ def jaccard_join(
 ) -> JaccardJoin:
     """Link the documents whose sets of shingles share at least ``percent`` of their union.
 
-    Words are compared with A to Z in lower case, and shingles by their 64-bit hashes. A null or
-    wordless text has an empty set and is linked with nothing, not even its like. Every input row
-    gives one row, by its own text, also if its id is null or repeated; a null id is the least of a
-    component only if all are null. Other columns are ignored, and no rows give no rows.
+    Words are compared with A to Z in lower case, shingles by hashes of 64 bits and whole texts by
+    128. A null or wordless text has an empty set and is linked with nothing, not even its like.
+    Every input row gives one row, by its own text, also if its id is null or repeated; a null id is
+    the least of a component only if all are null. Other columns are ignored, and no rows give none.
     ``block_tokens`` bounds what one comparison holds and does not change the components.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
@@ -85,7 +88,8 @@ def jaccard_join(
         return ragged([row.view(np.int64) for row in tokens_of(texts)])
 
     texts = docs.select("doc_id", utf8(F.col("text")).alias("text"))
-    texts = texts.withColumn("content", F.unhex(F.sha2("text", 256)))
+    halves = (F.xxhash64(F.lit(half), "text").alias(half) for half in ("high", "low"))
+    texts = texts.withColumn("content", F.struct(*halves))
     rows = materialize(
         texts.withColumn("outline", outline("text")).select(
             "doc_id", "content", "outline.*", F.monotonically_increasing_id().alias("set_id")
@@ -93,6 +97,7 @@ def jaccard_join(
     )
     copy = F.struct("content", "doc_id").alias("copy")
     contested = materialize(_contested(rows).select(copy, "set_id", "oddness"))
+    texts = texts.where(may_be_among(F.col("content.low"), contested.select("copy.content.low")))
     sets = splittable_join(texts.select(copy, "text"), contested, "copy").dropDuplicates(["set_id"])
     sets = materialize(sets.select("set_id", "oddness", "copy.*", tokens("text").alias("tokens")))
 
@@ -111,29 +116,27 @@ def jaccard_join(
 
 def _contested(rows: DataFrame) -> DataFrame:
     """The distinct texts that may have a partner; ``oddness`` is the share of private segments."""
-    texts = rows.groupBy("content").agg(
-        F.min("set_id").alias("set_id"),
-        F.min("doc_id").alias("doc_id"),
-        F.first("cuts").alias("cuts"),
-        F.first(F.transform("cuts", lambda cut: cut.dropFields("keys"))).alias("bands"),
-    )
-    owner = ["set_id", "band"]
+    cuts = rows.select("set_id", "content", "doc_id", F.inline("cuts"))
+    cuts = cuts.withColumn("owner", F.shiftleft("set_id", _BAND_BITS) + F.col("band"))
     private = (
-        texts.select("set_id", F.inline("cuts"))
-        .select(*owner, F.explode("keys").alias("key"))
+        cuts.select("owner", F.explode("keys").alias("key"))
         .groupBy("key")
-        .agg(F.count("*").alias("n_sets"), *(F.min(name).alias(name) for name in owner))
+        .agg(F.count("*").alias("n_sets"), F.min("owner").alias("owner"))
         .where("n_sets = 1")
-        .groupBy(owner)
+        .groupBy("owner")
         .agg(F.count("*").alias("n_private"))
     )
     return (
-        texts.select("set_id", "content", "doc_id", F.inline("bands"))
-        .join(private, owner, "left")
+        cuts.drop("keys")
+        .join(private, "owner", "left")
         .fillna(0, ["n_private"])
         .where("n_private <= distance")
-        .groupBy("set_id", "content", "doc_id")
-        .agg(F.min(F.col("n_private") / F.col("n_segments")).alias("oddness"))
+        .groupBy("content")
+        .agg(
+            F.min("set_id").alias("set_id"),
+            F.min("doc_id").alias("doc_id"),
+            F.min(F.col("n_private") / F.col("n_segments")).alias("oddness"),
+        )
     )
 
 
