@@ -1,6 +1,6 @@
 """Moving between NumPy arrays in tasks and Spark rows."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ def scrambled(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> 31)
 
 
-def ragged(rows: list[np.ndarray]) -> pa.Array:
+def ragged(rows: Sequence[np.ndarray]) -> pa.Array:
     """Rows of 64-bit integers, of any lengths, as an Arrow array of lists."""
     offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int64), *rows]))

@@ -11,6 +11,7 @@ Candidates come from the segment index of ``segments``, in three steps that each
 Near copies that miss their leader must all be compared in step 3, as only that can rule out a link.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,16 +19,24 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from clipyard.llm.arrays import may_be_among, ragged, scrambled
-from clipyard.llm.segments import CUTS, Partitioning, SegmentIndex, index_segments
+from clipyard.llm.segments import (
+    OUTLINE,
+    Partitioning,
+    SegmentIndex,
+    contested_sets,
+    index_segments,
+)
 from clipyard.llm.text import lowered_words, utf8
 from clipyard.operators.graphs import connected_components, undirected_edges
 from clipyard.operators.skew import splittable_join
+from clipyard.session import temporary_settings
 from clipyard.sources.scratch import materialize
 
-# Sizes up to 2^63 have fewer bands than fit into this many bits.
-_BAND_BITS = 7
+# A batch of sets grows several times over when it is cut, and workers keep what they once took.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 # What a set weighs in a block besides its tokens, which bounds the pairs of two blocks too.
 _SET_WEIGHT = 512
@@ -73,15 +82,32 @@ def jaccard_join(
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and percent must be from 1 to 100")
     partitioning = Partitioning(percent)
+    with temporary_settings(docs.sparkSession, _SMALL_BATCHES):
+        rows, sets = _read_sets(docs, shingle_words, partitioning)
+        index = index_segments(sets, partitioning)
+        members = materialize(_compare_with_leaders(sets, index, percent))
+        found = materialize(_compare_in_blocks(sets, members, index, percent, block_tokens))
+    to_leaders = members.where("settled AND set_id != leader").withColumnRenamed("leader", "other")
+    links = found.unionByName(to_leaders.select(found.columns))
+    for end, name in (("set_id", "doc_id"), ("other", "other_id")):
+        links = splittable_join(links, sets.select("set_id", "doc_id").toDF(end, name), end)
+    return JaccardJoin(
+        _name_components(rows, sets, _components(members, found)),
+        links.select("doc_id", "other_id", "n_shared", "n_either"),
+    )
+
 
-    def tokens_of(texts: pa.Array) -> list[np.ndarray]:
-        return [shingle_tokens(words, shingle_words) for words in lowered_words(texts)]
+def _read_sets(
+    docs: DataFrame, shingle_words: int, partitioning: Partitioning
+) -> tuple[DataFrame, DataFrame]:
+    """Every row with the hash of its ``content``, and the ``tokens`` of the contested texts."""
 
-    @F.arrow_udf(f"n_shingles bigint, cuts {CUTS}")
+    def tokens_of(texts: pa.Array) -> Iterator[np.ndarray]:
+        return (shingle_tokens(words, shingle_words) for words in lowered_words(texts))
+
+    @F.arrow_udf(from_arrow_type(OUTLINE))
     def outline(texts: pa.Array) -> pa.Array:
-        sets = tokens_of(texts)
-        sizes = pa.array(map(len, sets), pa.int64())
-        return pa.StructArray.from_arrays([sizes, partitioning.cut(sets)], ["n_shingles", "cuts"])
+        return pa.array(map(partitioning.outline, tokens_of(texts)), OUTLINE)
 
     @F.arrow_udf("array<bigint>")
     def tokens(texts: pa.Array) -> pa.Array:
@@ -96,47 +122,14 @@ def jaccard_join(
         )
     )
     copy = F.struct("content", "doc_id").alias("copy")
-    contested = materialize(_contested(rows).select(copy, "set_id", "oddness"))
+    least = (F.min(name).alias(name) for name in ("doc_id", "set_id", "oddness"))
+    contested = contested_sets(rows).groupBy("content").agg(*least)
+    contested = materialize(contested.select(copy, "set_id", "oddness"))
     texts = texts.where(may_be_among(F.col("content.low"), contested.select("copy.content.low")))
     sets = splittable_join(texts.select(copy, "text"), contested, "copy").dropDuplicates(["set_id"])
-    sets = materialize(sets.select("set_id", "oddness", "copy.*", tokens("text").alias("tokens")))
-
-    index = index_segments(sets, partitioning)
-    members = materialize(_compare_with_leaders(sets, index, percent))
-    found = materialize(_compare_in_blocks(sets, members, index, percent, block_tokens))
-    to_leaders = members.where("settled AND set_id != leader").withColumnRenamed("leader", "other")
-    links = found.unionByName(to_leaders.select(found.columns))
-    for end, name in (("set_id", "doc_id"), ("other", "other_id")):
-        links = splittable_join(links, sets.select("set_id", "doc_id").toDF(end, name), end)
-    return JaccardJoin(
-        _name_components(rows, sets, _components(members, found)),
-        links.select("doc_id", "other_id", "n_shared", "n_either"),
-    )
-
-
-def _contested(rows: DataFrame) -> DataFrame:
-    """The distinct texts that may have a partner; ``oddness`` is the share of private segments."""
-    cuts = rows.select("set_id", "content", "doc_id", F.inline("cuts"))
-    cuts = cuts.withColumn("owner", F.shiftleft("set_id", _BAND_BITS) + F.col("band"))
-    private = (
-        cuts.select("owner", F.explode("keys").alias("key"))
-        .groupBy("key")
-        .agg(F.count("*").alias("n_sets"), F.min("owner").alias("owner"))
-        .where("n_sets = 1")
-        .groupBy("owner")
-        .agg(F.count("*").alias("n_private"))
-    )
     return (
-        cuts.drop("keys")
-        .join(private, "owner", "left")
-        .fillna(0, ["n_private"])
-        .where("n_private <= distance")
-        .groupBy("content")
-        .agg(
-            F.min("set_id").alias("set_id"),
-            F.min("doc_id").alias("doc_id"),
-            F.min(F.col("n_private") / F.col("n_segments")).alias("oddness"),
-        )
+        rows.select("doc_id", "content", F.col("size").alias("n_shingles")),
+        materialize(sets.select("set_id", "oddness", "copy.*", tokens("text").alias("tokens"))),
     )
 
 
@@ -251,7 +244,7 @@ def _name_components(rows: DataFrame, sets: DataFrame, components: DataFrame) ->
     """Every row with the least id of its component. A text without links is one with its copies."""
     linked = sets.select("set_id", "content").join(components, "set_id").drop("set_id")
     label = F.struct("component", F.when(F.isnull("component"), F.col("content")).alias("content"))
-    labelled = splittable_join(rows.drop("cuts"), linked, "content", "left").select(
+    labelled = splittable_join(rows, linked, "content", "left").select(
         "doc_id", "n_shingles", label.alias("label")
     )
     least = labelled.groupBy("label").agg(F.min("doc_id").alias("least_id"))

@@ -28,7 +28,16 @@ _BAND_RATIO = 1.5
 # those that are empty or hold only boilerplate.
 _SPARE_SEGMENTS = 0.1
 
-CUTS = "array<struct<band: int, distance: int, n_segments: int, keys: array<bigint>>>"
+# Sizes up to 2^63 have fewer bands than fit into this many bits.
+_BAND_BITS = 7
+
+OUTLINE = pa.struct(
+    {
+        "size": pa.int64(),
+        "bands": pa.list_(pa.struct(dict.fromkeys(("band", "distance", "n_segments"), pa.int64()))),
+        "keys": pa.binary(),
+    }
+)
 
 
 class Band(NamedTuple):
@@ -57,27 +66,58 @@ class Partitioning:
                 yield Band(number, distance, widest + 1 + round(widest * _SPARE_SEGMENTS))
             number, lowest = number + 1, highest + 1
 
-    def cut(self, sets: list[np.ndarray], less_one: bool = False) -> pa.Array:
-        """For each set of ascending 64-bit tokens, its bands with their keys, as ``CUTS``.
+    def outline(self, tokens: np.ndarray) -> tuple[int, list[Band], bytes]:
+        """A set of unsigned 64-bit tokens as an ``OUTLINE``, with the keys of all its segments."""
+        bands = list(self.bands(len(tokens)))
+        return len(tokens), bands, b"".join(_cut(tokens, band)[1].tobytes() for band in bands)
+
+
+def _cut(tokens: np.ndarray, band: Band, less_one: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Each segment and its key, or with ``less_one`` each token's and that key without the token.
+
+    A key is the sum of the tokens in the segment and of a salt for the band and the segment.
+    """
+    segments = ((tokens >> 32).view(np.int64) * band.n_segments) >> 32
+    numbers = np.arange(band.n_segments)
+    sums = scrambled((numbers + (band.band << 32)).view(np.uint64))
+    np.add.at(sums, segments, tokens)
+    if less_one:
+        return segments, (sums[segments] - tokens).view(np.int64)
+    return numbers, sums.view(np.int64)
+
 
-        There is a key per segment, or with ``less_one`` per token: that of its segment without it.
-        A key is the sum of the tokens and of a salt for the band and segment.
-        """
-        bands = [list(self.bands(len(tokens))) for tokens in sets]
-        keys = []
-        for tokens, own in zip(sets, bands):
-            for band in own:
-                segments = _segments_of(tokens, band.n_segments)
-                sums = scrambled(np.arange(band.n_segments, dtype=np.uint64) + (band.band << 32))
-                np.add.at(sums, segments, tokens)
-                keys.append((sums[segments] - tokens if less_one else sums).view(np.int64))
-        fields = np.array([band for own in bands for band in own], np.int32).reshape(-1, 3).T
-        cuts = pa.StructArray.from_arrays([*fields, ragged(keys)], [*Band._fields, "keys"])
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, bands)], dtype=np.int32), cuts)
+def contested_sets(outlines: DataFrame) -> DataFrame:
+    """The rows of ``set_id`` and an ``OUTLINE`` that may have a partner, once per such band.
 
+    A set with more segments all to itself than it may differ in has an allocation that finds
+    nothing. ``oddness`` is the share of such segments.
+    """
 
-def _segments_of(tokens: np.ndarray, n_segments: int | np.ndarray) -> np.ndarray:
-    return ((tokens >> 32).view(np.int64) * n_segments) >> 32
+    def unpack_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            set_ids = batch["set_id"].take(batch["bands"].value_parent_indices()).to_numpy()
+            band, _, n_segments = (field.to_numpy() for field in batch["bands"].flatten().flatten())
+            keys = np.frombuffer(b"".join(batch["keys"].to_pylist()), np.int64)
+            owners = np.repeat(set_ids << _BAND_BITS | band, n_segments)
+            yield pa.record_batch({"key": keys, "owner": owners})
+
+    private = (
+        outlines.select("set_id", "bands", "keys")
+        .mapInArrow(unpack_keys, "key bigint, owner bigint")
+        .groupBy("key")
+        .agg(F.count("*").alias("n_sets"), F.min("owner").alias("owner"))
+        .where("n_sets = 1")
+        .groupBy("owner")
+        .agg(F.count("*").alias("n_private"))
+    )
+    return (
+        outlines.select("*", F.inline("bands"))
+        .withColumn("owner", F.shiftleft("set_id", _BAND_BITS) + F.col("band"))
+        .join(private, "owner", "left")
+        .fillna(0, ["n_private"])
+        .where("n_private <= distance")
+        .select(*outlines.columns, (F.col("n_private") / F.col("n_segments")).alias("oddness"))
+    )
 
 
 class SegmentIndex(NamedTuple):
@@ -133,26 +173,25 @@ def _entries(sets: DataFrame, partitioning: Partitioning, less_one: bool) -> Dat
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = [row.view(np.uint64) for row in unragged(batch["tokens"])]
-            cuts = partitioning.cut(tokens, less_one)
-            owners, bands = cuts.value_parent_indices(), cuts.flatten()
-            segments = [
-                _segments_of(tokens[owner], n) if less_one else np.arange(n)
-                for owner, n in zip(owners.to_pylist(), bands.field("n_segments").to_pylist())
-            ]
-            own = batch.drop_columns("tokens").take(owners)
-            yield own.append_column("cut", bands).append_column("segment", ragged(segments))
-
-    cut_type = CUTS.removeprefix("array<").removesuffix(">")
-    schema = f"set_id bigint, oddness double, cut {cut_type}, segment array<bigint>"
+            sets = [row.view(np.uint64) for row in unragged(batch["tokens"])]
+            places = [(at, b) for at, own in enumerate(sets) for b in partitioning.bands(len(own))]
+            segments, keys = zip(*(_cut(sets[at], band, less_one) for at, band in places))
+            owners, band, distance, n_segments = np.array([(at, *band) for at, band in places]).T
+            yield pa.record_batch(
+                {
+                    **{name: batch[name].take(owners) for name in ("set_id", "oddness")},
+                    "band": band,
+                    "spare_units": 2 * n_segments - (distance + 1),
+                    "segment": ragged(segments),
+                    "key": ragged(keys),
+                }
+            )
+
+    per_band = "set_id bigint, oddness double, band bigint, spare_units bigint"
     return (
         sets.select("set_id", "oddness", "tokens")
-        .mapInArrow(cut, schema)
-        .selectExpr(
-            *("set_id", "oddness", "cut.band"),
-            "2 * cut.n_segments - cut.distance - 1 AS spare_units",
-            "inline(arrays_zip(segment, cut.keys)) AS (segment, key)",
-        )
+        .mapInArrow(cut, f"{per_band}, segment array<bigint>, key array<bigint>")
+        .selectExpr("* EXCEPT (segment, key)", "inline(arrays_zip(segment, key))")
     )
 
 
