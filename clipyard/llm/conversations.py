@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clipyard.operators.numbering import Order, number_large_groups
 from clipyard.operators.skew import splittable_join
-from clipyard.sources.scratch import materialize_and_measure
+from clipyard.sources.scratch import materialize, materialize_and_measure
 
 EMPTY_SHA256 = hashlib.sha256().hexdigest()
 
@@ -54,7 +54,7 @@ def number_turns(turns: DataFrame, order: Order, block_turns: int = 4096) -> Num
     short = splittable_join(keyed, long_ones, "conversation", "anti").withColumns(numbers)
     # Ranges can part even rows that are copies of each other by where they come from.
     long = number_large_groups(
-        splittable_join(keyed, long_ones, "conversation"),
+        materialize(splittable_join(keyed, long_ones, "conversation")),
         "conversation",
         [*order, F.spark_partition_id()],
     ).withColumn("position", F.col("position") - 1)
