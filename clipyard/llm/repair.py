@@ -6,13 +6,18 @@ due, Delete, and Insert an empty turn of that role. An audit is the first letter
 conversation's edits, and among equally cheap repairs the one whose audit sorts first is chosen.
 """
 
+import hashlib
 import math
+from collections.abc import Iterator
 from functools import cache
-from itertools import product
+from itertools import groupby, product
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from clipyard.llm.conversations import number_turns, spoken, with_running_sha256
 from clipyard.llm.hirschberg import Move, Span, join_spans, route
@@ -33,6 +38,11 @@ _CLOSING = {_START: "", _AFTER_SYSTEM: "II", _AFTER_USER: "I", _AFTER_ASSISTANT:
 _KINDS = list(product("sua?", (None, *FAULTS)))
 
 _SPAN = "array<struct<source: bigint, target: bigint, cost: bigint, rank: bigint>>"
+_STRETCH = (
+    "position bigint, blank bigint, duplicate bigint, truncated bigint, cost bigint,"
+    " lowest bigint, highest bigint, n_numbers bigint, initials string, audit string,"
+    " piece string, whole_sha256 string"
+)
 
 
 def _after_due_turn(state: int) -> int:
@@ -74,15 +84,15 @@ _TURN_SPANS = [_turn_span(*kind) for kind in _KINDS]
 def plan_repairs(turns: DataFrame, block_turns: int = 256) -> DataFrame:
     """Every row of ``conv_id``, ``turn``, ``role`` and ``text``, with what becomes of it.
 
-    Rows are taken by turn, nulls first, then by role and text; ``position`` counts them from 0 and
-    ``block`` is the run of ``block_turns`` that they lie in. ``fault`` is the first that applies of
-    blank, duplicate (role and text came earlier) and truncated (it does not end in ".", "!" or
-    "?"). Blank and duplicate rows must go. ``edits`` is the row's part of the audit, ``cost``
-    their price, and ``repaired`` the turns that stand in the row's place.
+    Rows are taken by turn, nulls first, then by role and text; ``position`` counts them from 0 up
+    to the conversation's ``n_turns``. ``fault`` is the first that applies of blank, duplicate (role
+    and text came earlier) and truncated (it does not end in ".", "!" or "?"). Blank and duplicate
+    rows must go. ``edits`` is the row's part of the audit, ``cost`` their price, and ``repaired``
+    the turns that stand in the row's place.
 
     A null role or text is empty, rows without a ``conv_id`` are one conversation, and a repeated
     row is a duplicate. Other columns are dropped, and no rows give no rows. A conversation above
-    one block is cut into blocks, which are solved in different tasks with the same result.
+    ``block_turns`` is cut into blocks, which are solved in different tasks with the same result.
     """
     if block_turns < 2:
         raise ValueError("A block must hold at least two turns")
@@ -221,7 +231,7 @@ def _plan_blocks(rows: DataFrame, block_turns: int) -> DataFrame:
         .withColumn("states", _states(F.col("run")))
         .withColumns({"before": before, "edits": F.concat_ws("", own, closing)})
         .select(
-            *("conv_id", "turn", "role", "text", "position", "block", "fault", "edits"),
+            *("conv_id", "turn", "role", "text", "position", "n_turns", "fault", "edits"),
             sum(prices, stays_truncated.cast("bigint") * TRUNCATION_COST).alias("cost"),
             _edited_turns().alias("repaired"),
         )
@@ -257,28 +267,35 @@ def repair_report(plan: DataFrame) -> DataFrame:
 
     ``gaps`` counts the turn numbers missing between its lowest and highest (null beyond 64 bits),
     each fault has a count, and ``illegal`` counts neighbours whose roles may not follow each other.
-    ``repaired_sha256`` digests the repaired turns as lines of ``role:text``. All is added up per
-    block first, so a conversation comes together only as one row per block.
+    ``repaired_sha256`` digests the repaired turns as lines of ``role:text``.
+
+    Consecutive rows are added up where they lie, so a conversation comes together only as one row
+    per such stretch, and its text is shuffled only if it has several.
     """
+    schema = StructType([plan.schema["conv_id"], *StructType.fromDDL(_STRETCH)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [row | {"shift": row["position"] - n} for n, row in enumerate(batch.to_pylist())]
+            stretches = groupby(rows, key=itemgetter("conv_id", "shift"))
+            totals = [_add_up_stretch(list(own)) for _, own in stretches]
+            yield pa.RecordBatch.from_pylist(totals, arrow_schema)
+
     lines = F.transform("repaired", lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
-    lines = F.flatten(_in_order("position", lines))
-    blocks = plan.groupBy("conv_id", "block").agg(
-        *(F.count_if(F.col("fault") == fault).alias(fault) for fault in FAULTS),
-        F.sum("cost").alias("cost"),
-        F.min("turn").alias("lowest"),
-        F.max("turn").alias("highest"),
-        F.size(F.collect_set("turn")).alias("n_numbers"),
-        F.array_join(_in_order("position", _initial()), "").alias("initials"),
-        F.array_join(_in_order("position", "edits"), "").alias("audit"),
-        F.when(F.size(lines) > 0, F.array_join(lines, "\n")).alias("piece"),
+    stretches = (
+        plan.withColumns({"role": _initial(), "repaired": lines})
+        .select(*"conv_id position n_turns turn role fault edits cost repaired".split())
+        .sortWithinPartitions("conv_id", "position")
+        .mapInArrow(add_up, schema)
     )
-    earlier = Window.partitionBy("conv_id").orderBy("block")
+    earlier = Window.partitionBy("conv_id").orderBy("position")
     initials = F.concat_ws("", F.lag(F.substring("initials", -1, 1)).over(earlier), "initials")
     n_legal = F.regexp_count("initials", F.lit("[sa](?=u)|u(?=a)"))
     n_numbers = F.sum("n_numbers") - F.count_if(F.col("lowest") == F.col("highest_before"))
     n_between = F.try_subtract(F.max("highest"), F.min("lowest"))
     return (
-        with_running_sha256(blocks, "conv_id", "block", "\n")
+        with_running_sha256(stretches, "conv_id", "position", "\n")
         .withColumns({"initials": initials, "highest_before": F.lag("highest").over(earlier)})
         .groupBy("conv_id")
         .agg(
@@ -286,7 +303,27 @@ def repair_report(plan: DataFrame) -> DataFrame:
             *(F.sum(fault).alias(fault) for fault in FAULTS),
             F.sum(F.length("initials") - 1 - n_legal).alias("illegal"),
             F.sum("cost").alias("cost"),
-            F.array_join(_in_order("block", "audit"), "").alias("audit"),
-            F.max_by("sha256", "block").alias("repaired_sha256"),
+            F.array_join(_in_order("position", "audit"), "").alias("audit"),
+            F.max_by(F.coalesce("whole_sha256", "sha256"), "position").alias("repaired_sha256"),
         )
     )
+
+
+def _add_up_stretch(rows: list[dict]) -> dict:
+    first, numbers = rows[0], {row["turn"] for row in rows} - {None}
+    lines = [line for row in rows for line in row["repaired"]]
+    if len(rows) == first["n_turns"]:
+        content = {"whole_sha256": hashlib.sha256("\n".join(lines).encode()).hexdigest()}
+    else:
+        content = {"piece": "\n".join(lines) if lines else None}
+    return content | {
+        "conv_id": first["conv_id"],
+        "position": first["position"],
+        **{fault: sum(row["fault"] == fault for row in rows) for fault in FAULTS},
+        "cost": sum(row["cost"] for row in rows),
+        "lowest": min(numbers, default=None),
+        "highest": max(numbers, default=None),
+        "n_numbers": len(numbers),
+        "initials": "".join(row["role"] for row in rows),
+        "audit": "".join(row["edits"] for row in rows),
+    }
