@@ -22,7 +22,7 @@ from clipyard.llm.simhash import near_duplicate_groups
 from clipyard.llm.tables import read_conversations, read_documents, read_embeddings, read_pages
 from clipyard.llm.text import host_of, utf8, word_count
 from clipyard.llm.token_counts import count_tokens
-from clipyard.llm.trie import build_trie
+from clipyard.llm.trie import build_trie, with_last_turns
 from clipyard.sources.scratch import materialize
 
 # The weights of the training mixture, dealt out in turn to the sources in the order of their names.
@@ -176,7 +176,8 @@ def similar_documents(
 
 def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct start of a conversation, with the words that sharing it would save."""
-    return build_trie(read_conversations(spark, data_dir)).nodes.drop("node", "parent")
+    turns = read_conversations(spark, data_dir)
+    return with_last_turns(build_trie(turns).nodes, turns).drop("node", "parent")
 
 
 def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

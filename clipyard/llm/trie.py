@@ -140,6 +140,14 @@ def _below_root(said: DataFrame, block_turns: int) -> DataFrame:
     return paths.unionByName(as_paths(long.join(starts, list(block)), *block))
 
 
+def with_last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add to the nodes of a trie the ``role`` and ``text`` of their last turn; null at the root."""
+    numbered = number_turns(spoken(turns), ["turn", "role", F.sha2("text", 256)]).all()
+    place = F.struct("conv_id", "depth").alias("place")
+    said = numbered.withColumn("depth", F.col("position") + 1).select(place, "role", "text")
+    return nodes.select("*", place).join(said, "place", "left").drop("place")
+
+
 def with_end_digests(trie: Trie) -> DataFrame:
     """The nodes with ``ends_sha256``, that of the ids of the members that end there.
 

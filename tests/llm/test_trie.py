@@ -7,7 +7,7 @@ import pytest
 
 from clipyard.llm import centroids
 from clipyard.llm.tables import CONVERSATIONS
-from clipyard.llm.trie import build_trie, with_end_digests
+from clipyard.llm.trie import build_trie, with_end_digests, with_last_turns
 from tests.llm.plain_conversations import (
     ODD_TURNS,
     by_conversation,
@@ -29,11 +29,12 @@ def assert_plain(trie, rows, turnless=()) -> None:
 def test_a_trie_worked_out_by_hand(frame):
     rows = [(conv_id, 0, "user", "How are you") for conv_id in (1, 2, 3)]
     rows += [(conv_id, 1, "assistant", "Very well") for conv_id in (2, 3)] + [(4, 0, "user", "Hi")]
-    assert rows_of(build_trie(frame(CONVERSATIONS, *rows)).nodes, *COLUMNS) == [
-        (1, 0, None, 4, 2, 2, 8),
-        (1, 1, 1, 3, 1, 1, 8),
-        (2, 2, 1, 2, 0, 1, 2),
-        (4, 1, 1, 1, 0, 1, 0),
+    turns = frame(CONVERSATIONS, *rows)
+    assert rows_of(with_last_turns(build_trie(turns).nodes, turns), *COLUMNS, "text") == [
+        (1, 0, None, 4, 2, 2, 8, None),
+        (1, 1, 1, 3, 1, 1, 8, "How are you"),
+        (2, 2, 1, 2, 0, 1, 2, "Very well"),
+        (4, 1, 1, 1, 0, 1, 0, "Hi"),
     ]
 
 
