@@ -8,6 +8,7 @@ from clipyard.session import run_concurrently
 from clipyard.sources.catalog import create_table, create_view, reset_namespace
 from clipyard.sources.inserts import insert_into
 from clipyard.sources.raw import read_table
+from clipyard.sources.runs import resumable
 from clipyard.sources.scratch import fresh_path
 
 OWNER_VIEW = "channel_owners"
@@ -36,6 +37,7 @@ def publish_channel_owners(
     create_view(spark, f"{namespace}.{OWNER_VIEW}", owners)
 
 
+@resumable
 def channel_owners(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str = "directory"
 ) -> DataFrame:
