@@ -8,9 +8,9 @@ conversation's edits, and among equally cheap repairs the one whose audit sorts
 
 import hashlib
 import math
-from collections.abc import Iterator
-from functools import cache
-from itertools import groupby, product
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
+from itertools import compress, groupby, islice, product
 from operator import itemgetter
 
 import pyarrow as pa
@@ -37,6 +37,10 @@ _CLOSING = {_START: "", _AFTER_SYSTEM: "II", _AFTER_USER: "I", _AFTER_ASSISTANT:
 # All that the search needs to know of a turn: its role's initial, "?" for any other, and its fault.
 _KINDS = list(product("sua?", (None, *FAULTS)))
 
+_REMEMBERED_PATTERNS = 2**14
+_ROWS_AT_A_TIME = 2048
+
+_PLAN = "fault string, edits string, cost bigint, repaired array<struct<role:string, text:string>>"
 _SPAN = "array<struct<source: bigint, target: bigint, cost: bigint, rank: bigint>>"
 _STRETCH = (
     "position bigint, blank bigint, duplicate bigint, truncated bigint, cost bigint,"
@@ -72,13 +76,13 @@ def _best_edits(initial: str, fault: str | None) -> dict[tuple[int, int], str]:
     return {(source, target): edits for source, target, edits in options}
 
 
-def _turn_span(initial: str, fault: str | None) -> Span:
-    best = _best_edits(initial, fault)
+def _turn_span(best: dict[tuple[int, int], str], fault: str | None) -> Span:
     audits = sorted(best.values())
     return [Move(*ends, _price(edits, fault), audits.index(edits)) for ends, edits in best.items()]
 
 
-_TURN_SPANS = [_turn_span(*kind) for kind in _KINDS]
+_TURN_EDITS = [_best_edits(*kind) for kind in _KINDS]
+_TURN_SPANS = [_turn_span(best, fault) for best, (_, fault) in zip(_TURN_EDITS, _KINDS)]
 
 
 def plan_repairs(turns: DataFrame, block_turns: int = 256) -> DataFrame:
@@ -97,34 +101,23 @@ def plan_repairs(turns: DataFrame, block_turns: int = 256) -> DataFrame:
     if block_turns < 2:
         raise ValueError("A block must hold at least two turns")
     numbered = number_turns(spoken(turns), ["turn", "role", "text"], block_turns)
-    first_said = F.min("position").over(Window.partitionBy("conv_id", "role", "text"))
-    short = _with_faults(numbered.short, first_said, block_turns)
-    planned = _plan_blocks(_as_whole_conversations(short), block_turns)
+    short = _as_whole_conversations(numbered.short.withColumn("said_before", F.lit(False)))
+    planned = _plan_blocks(short, block_turns)
     if numbered.long is None:
         return planned
     long = _with_block_ends(numbered.long, numbered.longest, block_turns)
     return planned.unionByName(_plan_blocks(long, block_turns))
 
 
-def _initial() -> Column:
-    initial = F.substring("role", 1, 1)
-    return F.when(initial.isin(*"sua"), initial).otherwise("?")
+def _initial(role: str) -> str:
+    return role[0] if role.startswith(("s", "u", "a")) else "?"
 
 
-def _with_faults(rows: DataFrame, first_said: Column, block_turns: int) -> DataFrame:
-    """Add ``fault``, ``kind`` and ``block``, given where a row's role and text first occur."""
-    last = F.substring(F.rtrim("text", F.lit(" \t\n\v\f\r")), -1, 1)
-    fault = (
-        F.when(F.col("last") == "", "blank")
-        .when(F.col("position") > first_said, "duplicate")
-        .when(~F.col("last").isin(*".!?"), "truncated")
-    )
-    labels = F.lit([initial + (name or "") for initial, name in _KINDS])
-    return (
-        rows.withColumn("last", last)
-        .withColumns({"fault": fault, "block": F.expr(f"position div {block_turns}")})
-        .withColumn("kind", F.array_position(labels, F.concat_ws("", _initial(), "fault")) - 1)
-    )
+def _kind(role: str, text: str, said_before: bool) -> int:
+    """A turn's place in ``_KINDS``."""
+    last = text.rstrip(" \t\n\v\f\r")[-1:]
+    applying = compress(FAULTS, (not last, said_before, last not in ".!?"))
+    return _KINDS.index((_initial(role), next(applying, None)))
 
 
 def _as_whole_conversations(rows: DataFrame) -> DataFrame:
@@ -132,32 +125,26 @@ def _as_whole_conversations(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"entry": F.lit(_START), "exit": F.lit(None).cast("int")})
 
 
-def _in_order(order: str, value: Column | str) -> Column:
+def _in_order(order: str, value: str) -> Column:
     """Aggregates a bounded group's values into an array."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.sort_array(F.collect_list(F.struct(order, value.alias("value"))))["value"]
+    return F.sort_array(F.collect_list(F.struct(order, value)))[value]
 
 
-def _spans_of(run: str | list[list[dict]]) -> list[Span]:
-    """The spans of a run of turns, given as one character per kind, or of a run of blocks."""
-    if isinstance(run, str):
-        return [_TURN_SPANS[ord(kind)] for kind in run]
-    return [[Move(**move) for move in span] for span in run]
+def _spans_of(run: Sequence[int | list[dict]]) -> list[Span]:
+    """The spans of a run of turns, given by their kinds, or of blocks, given by their moves."""
+    return [_TURN_SPANS[it] if isinstance(it, int) else [Move(**m) for m in it] for it in run]
 
 
-def _states(run: Column) -> Column:
-    """The states before, between and after the spans of a run, from ``entry`` to ``exit``."""
+def _search(run: Sequence[int | list[dict]], entry: int, last: int | None) -> list[int]:
+    """The states before, between and after the spans of a run. Without a last one, any will do."""
     closing_costs = {state: _price(edits) for state, edits in _CLOSING.items()}
+    return [entry, *route(_spans_of(run), entry, closing_costs if last is None else {last: 0})]
 
-    def search(spans, entry: int, last: int | None) -> list[int]:
-        ends = closing_costs if last is None else {last: 0}
-        return [entry, *route(_spans_of(spans), entry, ends)]
 
+def _states(run: Column) -> Column:
     @F.arrow_udf("array<int>")
     def states(runs: pa.Array, entries: pa.Array, exits: pa.Array) -> pa.Array:
-        # Most conversations have one of a few patterns of roles and faults.
-        solve = search if pa.types.is_nested(runs.type) else cache(search)
-        found = map(solve, runs.to_pylist(), entries.to_pylist(), exits.to_pylist())
+        found = map(_search, runs.to_pylist(), entries.to_pylist(), exits.to_pylist())
         return pa.array(found, pa.list_(pa.int32()))
 
     return states(run, "entry", "exit")
@@ -175,16 +162,24 @@ def _joined(run: Column) -> Column:
 
 
 def _with_block_ends(rows: DataFrame, longest: int, block_turns: int) -> DataFrame:
-    """The rows of long conversations with their faults and their block's ``entry`` and ``exit``."""
+    """The rows of long conversations with ``said_before`` and their block's end states."""
+
+    @F.arrow_udf("tinyint")
+    def kind(*columns: pa.Array) -> pa.Array:
+        return pa.array(map(_kind, *(column.to_pylist() for column in columns)), pa.int8())
+
+    block = {"conversation": F.struct("conv_id"), "block": F.expr(f"position div {block_turns}")}
     rows = rows.withColumn("said", F.struct("conv_id", "role", F.sha2("text", 256).alias("text")))
     firsts = rows.groupBy("said").agg(F.min("position").alias("first_said"))
-    rows = _with_faults(splittable_join(rows, firsts, "said"), F.col("first_said"), block_turns)
-    rows = materialize(rows.drop("said").withColumn("conversation", F.struct("conv_id")))
-    blocks = rows.groupBy("conversation", "block").agg(
-        F.array_join(_in_order("position", F.char("kind")), "").alias("run")
+    rows = materialize(
+        splittable_join(rows, firsts, "said")
+        .withColumns({"said_before": F.col("position") > F.col("first_said"), **block})
+        .withColumn("kind", kind("role", "text", "said_before"))
+        .drop("said", "first_said")
     )
+    blocks = rows.groupBy(*block).agg(_in_order("position", "kind").alias("run"))
     ends = _crossings(blocks, math.ceil(longest / block_turns), block_turns)
-    return rows.join(ends, ["conversation", "block"])
+    return rows.join(ends, list(block)).repartition(*block)
 
 
 def _crossings(blocks: DataFrame, most_blocks: int, fan_in: int) -> DataFrame:
@@ -214,43 +209,46 @@ def _crossings(blocks: DataFrame, most_blocks: int, fan_in: int) -> DataFrame:
 
 
 def _plan_blocks(rows: DataFrame, block_turns: int) -> DataFrame:
-    """Search each block between its ends, and read every row's edits off the states around it."""
-    block = Window.partitionBy("conv_id", "block").orderBy("position")
-    block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    within = (F.col("position") % block_turns).cast("int")
-    before, after = F.col("states")[within], F.col("states")[within + 1]
-    ends = list(product(_STATES, _STATES))
-    table = ",".join(_best_edits(*kind).get(pair, "") for kind in _KINDS for pair in ends)
-    own = F.split(F.lit(table), ",")[F.col("kind") * len(ends) + before * len(_STATES) + after]
-    is_last = F.col("position") == F.col("n_turns") - 1
-    closing = F.when(is_last, F.lit([_CLOSING[state] for state in _STATES])[after])
-    stays_truncated = F.col("fault").eqNullSafe("truncated") & ~F.col("edits").contains("D")
-    prices = (F.regexp_count("edits", F.lit(edit)) * cost for edit, cost in EDIT_COSTS.items())
-    return (
-        rows.withColumn("run", F.array_join(F.collect_list(F.char("kind")).over(block), ""))
-        .withColumn("states", _states(F.col("run")))
-        .withColumns({"before": before, "edits": F.concat_ws("", own, closing)})
-        .select(
-            *("conv_id", "turn", "role", "text", "position", "n_turns", "fault", "edits"),
-            sum(prices, stays_truncated.cast("bigint") * TRUNCATION_COST).alias("cost"),
-            _edited_turns().alias("repaired"),
-        )
-    )
-
-
-def _edited_turns() -> Column:
-    """The turns that a row's ``edits`` leave. Their roles alternate, from the one that was due."""
-    opens_as_system = F.col("edits").startswith("K") & (_initial() == "s")
-    skipped = ((F.col("before") == _AFTER_USER) | opens_as_system).cast("int")
-
-    def turn(edit: Column, index: Column) -> Column:
-        due = F.lit(["user", "assistant"])[(index + skipped) % 2]
-        return F.struct(
-            F.when(edit == "K", F.col("role")).otherwise(due).alias("role"),
-            F.when(edit == "I", "").otherwise(F.col("text")).alias("text"),
-        )
+    """Plan rows of which each block lies in one partition. A task holds a few blocks at a time."""
+    own = ["conv_id", "turn", "role", "text", "position", "n_turns"]
+    schema = StructType([*rows.select(own).schema.toNullable(), *StructType.fromDDL(_PLAN)])
+    arrow_schema = to_arrow_schema(schema)
 
-    return F.transform(F.regexp_extract_all("edits", F.lit("[IKR]"), 0), turn)
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Most conversations have one of a few patterns of roles and faults.
+        search = lru_cache(_REMEMBERED_PATTERNS)(_search)
+        turns = (row for batch in batches for row in batch.to_pylist())
+        blocks = groupby(turns, key=lambda row: (row["conv_id"], row["position"] // block_turns))
+        planned = (row for _, block in blocks for row in _plan_block(list(block), search))
+        while some := list(islice(planned, _ROWS_AT_A_TIME)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    rows = rows.select(*own, "said_before", "entry", "exit")
+    return rows.sortWithinPartitions("conv_id", "position").mapInArrow(plan, schema)
+
+
+def _plan_block(rows: list[dict], search: Callable[..., list[int]]) -> Iterator[dict]:
+    """Search a block between its ends, and read every row's edits off the states around it."""
+    kinds, seen = [], set()
+    for row in rows:
+        said = row["role"], row["text"]
+        kinds.append(_kind(*said, row["said_before"] or said in seen))
+        seen.add(said)
+    states = search(tuple(kinds), rows[0]["entry"], rows[0]["exit"])
+    for row, kind, before, after in zip(rows, kinds, states, states[1:]):
+        (_, fault), edits = _KINDS[kind], _TURN_EDITS[kind][before, after]
+        if row["position"] == row["n_turns"] - 1:
+            edits += _CLOSING[after]
+        row.update(fault=fault, edits=edits, cost=_price(edits, fault))
+        yield row | {"repaired": list(_edited(row["role"], row["text"], edits, before))}
+
+
+def _edited(role: str, text: str, edits: str, state: int) -> Iterator[tuple[str, str]]:
+    """The turns that a row's edits leave, starting in a state."""
+    for edit in edits.replace("D", ""):
+        due = "assistant" if state == _AFTER_USER else "user"
+        yield role if edit == "K" else due, "" if edit == "I" else text
+        state = _AFTER_SYSTEM if edit == "K" and _initial(role) == "s" else _after_due_turn(state)
 
 
 def repaired_turns(plan: DataFrame) -> DataFrame:
@@ -282,13 +280,7 @@ def repair_report(plan: DataFrame) -> DataFrame:
             totals = [_add_up_stretch(list(own)) for _, own in stretches]
             yield pa.RecordBatch.from_pylist(totals, arrow_schema)
 
-    lines = F.transform("repaired", lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
-    stretches = (
-        plan.withColumns({"role": _initial(), "repaired": lines})
-        .select(*"conv_id position n_turns turn role fault edits cost repaired".split())
-        .sortWithinPartitions("conv_id", "position")
-        .mapInArrow(add_up, schema)
-    )
+    stretches = plan.drop("text").mapInArrow(add_up, schema)
     earlier = Window.partitionBy("conv_id").orderBy("position")
     initials = F.concat_ws("", F.lag(F.substring("initials", -1, 1)).over(earlier), "initials")
     n_legal = F.regexp_count("initials", F.lit("[sa](?=u)|u(?=a)"))
@@ -311,7 +303,7 @@ def repair_report(plan: DataFrame) -> DataFrame:
 
 def _add_up_stretch(rows: list[dict]) -> dict:
     first, numbers = rows[0], {row["turn"] for row in rows} - {None}
-    lines = [line for row in rows for line in row["repaired"]]
+    lines = ["{role}:{text}".format(**turn) for row in rows for turn in row["repaired"]]
     if len(rows) == first["n_turns"]:
         content = {"whole_sha256": hashlib.sha256("\n".join(lines).encode()).hexdigest()}
     else:
@@ -324,6 +316,6 @@ def _add_up_stretch(rows: list[dict]) -> dict:
         "lowest": min(numbers, default=None),
         "highest": max(numbers, default=None),
         "n_numbers": len(numbers),
-        "initials": "".join(row["role"] for row in rows),
+        "initials": "".join(_initial(row["role"]) for row in rows),
         "audit": "".join(row["edits"] for row in rows),
     }
