@@ -157,6 +157,9 @@ def generalize(part: Term, other: Term) -> None:
 
 def match(element: Node, part: Term) -> dict[Node, Term]:
     """Each child of an element with the term of a part that stands for it, or else with its own."""
+    is_one_slot = [term.label for term in part.children] == [SLOT]
+    if is_one_slot and all(child.text for child in element.children):
+        return dict.fromkeys(element.children, part.children[0])
     own, places = _fold_children(element)
     elsewhere = {_shape(term): term for term in reversed(part.children)}
     usual = {new: old for old, new in align(part.children, own) if new}
