@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 CELLS = "cell bigint, value double"
 
+# For steps in which a batch grows several times over, as workers keep the memory they once took.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 # 2^64 divided by the golden ratio, the multiplier of Fibonacci hashing.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 

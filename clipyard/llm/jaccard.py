@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from clipyard.llm.arrays import may_be_among, ragged, scrambled
+from clipyard.llm.arrays import SMALL_BATCHES, may_be_among, ragged, scrambled
 from clipyard.llm.segments import (
     OUTLINE,
     Partitioning,
@@ -35,9 +35,6 @@ from clipyard.operators.skew import splittable_join
 from clipyard.session import temporary_settings
 from clipyard.sources.scratch import materialize
 
-# A batch of sets grows several times over when it is cut, and workers keep what they once took.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
-
 # What a set weighs in a block besides its tokens, which bounds the pairs of two blocks too.
 _SET_WEIGHT = 512
 
@@ -82,7 +79,7 @@ def jaccard_join(
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and percent must be from 1 to 100")
     partitioning = Partitioning(percent)
-    with temporary_settings(docs.sparkSession, _SMALL_BATCHES):
+    with temporary_settings(docs.sparkSession, SMALL_BATCHES):
         rows, sets = _read_sets(docs, shingle_words, partitioning)
         index = index_segments(sets, partitioning)
         members = materialize(_compare_with_leaders(sets, index, percent))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from clipyard.llm.arrays import SMALL_BATCHES
 from clipyard.llm.context_mixing import (
     Coder,
     MixingModel,
@@ -23,6 +24,7 @@ from clipyard.llm.context_mixing import (
 from clipyard.llm.frames import carried, carry, unpack
 from clipyard.llm.text import lowered_words, utf8
 from clipyard.operators.skew import splittable_join
+from clipyard.session import temporary_settings
 from clipyard.sources.scratch import materialize, materialize_and_measure
 
 # The token that ends every text. No word is empty.
@@ -67,18 +69,20 @@ def train_language_model(
     """
     texts = docs.select(utf8(F.col("text")).alias("text"))
     counted = texts.mapInArrow(_count_tokens, "token binary, n bigint")
-    vocabulary, stats = materialize_and_measure(
-        counted.groupBy("token").agg(F.sum("n").alias("n")),
-        tokens=F.coalesce(F.sum("n"), F.lit(0)),
-        distinct=F.count("*"),
-    )
+    with temporary_settings(docs.sparkSession, SMALL_BATCHES):
+        vocabulary, stats = materialize_and_measure(
+            counted.groupBy("token").agg(F.sum("n").alias("n")),
+            tokens=F.coalesce(F.sum("n"), F.lit(0)),
+            distinct=F.count("*"),
+        )
+        mixing = train_mixing_model(texts, max_broadcast_bits)
     is_common = (F.col("n") >= stats["tokens"] / max_common_words) & (
         F.length("token") <= _MAX_COMMON_BYTES
     )
     common = vocabulary.where(is_common).toArrow().to_pydict()
     logs = {token: math.log10(n + 0.5) for token, n in zip(common["token"], common["n"])}
     return LanguageModel(
-        mixing=train_mixing_model(texts, max_broadcast_bits),
+        mixing=mixing,
         common=docs.sparkSession.sparkContext.broadcast(logs),
         rare=vocabulary.where(~is_common),
         n_tokens=stats["tokens"],
@@ -102,7 +106,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     measured = carry(docs, measures=_measure(model, utf8(F.col("text"))))
     measured = measured.select("*", "measures.*").drop("measures", carried("text"))
-    measured = materialize(measured.withColumn("row_id", F.monotonically_increasing_id()))
+    with temporary_settings(docs.sparkSession, SMALL_BATCHES):
+        measured = materialize(measured.withColumn("row_id", F.monotonically_increasing_id()))
     rare_tokens = measured.select("row_id", F.explode("rare").alias("token"))
     rare = (
         splittable_join(rare_tokens, model.rare, "token")
