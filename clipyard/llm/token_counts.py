@@ -71,8 +71,25 @@ class UnigramCounter:
         self._grain = 1 / max(s.as_integer_ratio()[1] for s in (*scores.values(), self._worst))
         self._remembered: dict[float, tuple[dict, dict]] = {}
         self._n_remembered = 0
+        # Coarse scores never round. Then a word counts the same wherever it stands.
+        is_coarse = self._grain * 2**_SINGLE_PRECISION_BITS >= -2 * _RESTART_BELOW
+        self._word_counts: dict[str, int] | None = {} if self._by_word and is_coarse else None
 
     def count(self, text: str) -> int:
+        if self._word_counts is None:
+            return self._count_with_running_score(text)
+        recall = self._word_counts.get
+        return sum([recall(word) or self._count_alone(word) for word in _WORD.findall(text)])
+
+    def _count_alone(self, word: str) -> int:
+        n_pieces = self._viterbi(word, [-math.inf] * len(word) + [0.0])
+        if len(self._word_counts) >= _REMEMBERED_WORDS:
+            self._word_counts.clear()
+        if len(word) <= _REMEMBERED_LENGTH:
+            self._word_counts[word] = n_pieces
+        return n_pieces
+
+    def _count_with_running_score(self, text: str) -> int:
         total, score = 0, 0.0
         floor, period, memories = self._precision_at(score)
         for word in _WORD.findall(text) if self._by_word else [text]:
@@ -82,8 +99,11 @@ class UnigramCounter:
                 score += known[1]
                 total += known[2]
                 continue
-            lowest, reached, n_pieces = self._viterbi(word, score)
-            if lowest <= floor or self._n_remembered >= _REMEMBERED_WORDS:
+            best = array("f", [-math.inf] * len(word) + [score])
+            may_restart = score + 2 * len(word) * self._worst < _RESTART_BELOW
+            n_pieces = self._viterbi(word, best, may_restart)
+            lowest, reached = min(best), best[len(word) - 1]
+            if may_restart or lowest <= floor or self._n_remembered >= _REMEMBERED_WORDS:
                 floor, period, memories = self._precision_at(reached)
             elif len(word) <= _REMEMBERED_LENGTH:
                 memory[word] = (lowest - score, reached - score, n_pieces)
@@ -105,18 +125,18 @@ class UnigramCounter:
         floor = max(-max(spacing, self._grain) * 2**_SINGLE_PRECISION_BITS, _RESTART_BELOW)
         return floor, period, self._remembered.setdefault(period, ({}, {}))
 
-    def _viterbi(self, text: str, start: float) -> tuple[float, float, int]:
-        """From a running score: the lowest on the way, that at the end, and the pieces' count."""
+    def _viterbi(self, text: str, best: list[float] | array, may_restart: bool = False) -> int:
+        """The number of pieces. It fills ``best``, in that one's precision, from its last entry on.
+
+        Entry i is the best path that ends with character i. The empty path is entry -1.
+        """
         # Of the matches with one end the longest comes first, so a tie never replaces it.
         matches = self._automaton.iter(text)
         if not self._characters.issuperset(text):
             unknown = (1, self._worst, True)
             gaps = ((at, unknown) for at, c in enumerate(text) if c not in self._characters)
             matches = heapq.merge(matches, gaps, key=itemgetter(0))
-        # Entry i is the best path that ends with character i. The empty path is entry -1.
-        best = array("f", [-math.inf]) * (len(text) + 1)
-        best[-1], counts, last_unknown = start, [0] * len(best), None
-        may_restart = start + 2 * len(text) * self._worst < _RESTART_BELOW
+        counts, last_unknown = [0] * len(best), None
         for last, (length, score, is_gap) in _restarting(matches, best) if may_restart else matches:
             score += best[last - length]
             if score > (earlier := best[last]):
@@ -130,7 +150,7 @@ class UnigramCounter:
                 else:
                     counts[last] = counts[last - 1] + (last_unknown != last - 1)
                     last_unknown = last
-        return -math.inf if may_restart else min(best), best[len(text) - 1], counts[len(text) - 1]
+        return counts[len(text) - 1]
 
 
 def _restarting(matches: Iterable[_Match], best: array) -> Iterator[_Match]:
