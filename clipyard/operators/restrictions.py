@@ -1,31 +1,43 @@
-"""Deleting parents under every restricting foreign key that the schema declares on them.
+"""Deleting and updating parents under every restricting foreign key that is declared on them.
 
 Such a key may name any column of the parent, also one whose values repeat. A parent is blocked by
 any child that matches it, even if another parent with the same value would remain.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.errors import INTEGRITY_VIOLATION
+from clipyard.functions.text import collated
 from clipyard.operators import rules
 from clipyard.operators.cascades import Tables
-from clipyard.operators.changes import delete_where
+from clipyard.operators.changes import delete_where, update_where
 from clipyard.operators.lookups import child_key, keep_known, parent_key
 from clipyard.operators.sets import union_all
 from clipyard.operators.skew import splittable_join
 from clipyard.schema.spec import Field, OnDelete, Table
 from clipyard.session import side_by_side
+from clipyard.sources.scratch import materialized_for
 from clipyard.sources.store import Step
 
+# For a foreign key, the value that a change takes from a parent, or null if it takes none.
+LostValue = Callable[[Field], Column]
+
 
 def refused_deletes_of(table: str) -> str:
     """The name of the table with the rows that the latest delete could not remove."""
     return f"{table}_refused_deletes"
 
 
+def refused_updates_of(table: str) -> str:
+    """The name of the table with the rows that the latest update could not change."""
+    return f"{table}_refused_updates"
+
+
 def blockers_of(table: str) -> str:
-    """The name of the table with the references that stood in the way of the latest delete."""
+    """The name of the table with the references that stood in the way of the latest change."""
     return f"{table}_blockers"
 
 
@@ -36,8 +48,10 @@ def _restricting_keys(parent: Table, children: Tables) -> list[tuple[Table, Fiel
     return keys
 
 
-def judge_deletes(targets: DataFrame, parent: Table, children: Tables) -> DataFrame:
-    """Reject, as ``restricted``, the targets that a child refers to.
+def reject_referenced(
+    targets: DataFrame, parent: Table, children: Tables, lost: LostValue = parent_key
+) -> DataFrame:
+    """Reject, as ``restricted``, the targets that would lose a value that a child refers to.
 
     ``blocked_by`` maps each key that does, as ``table.column``, to its number of references. The
     children are counted per value first, so a parent with a huge number of them is one row.
@@ -46,7 +60,7 @@ def judge_deletes(targets: DataFrame, parent: Table, children: Tables) -> DataFr
     for number, (child, field) in enumerate(_restricting_keys(parent, children)):
         count = counts[f"{child.name}.{field.name}"] = f"_references_{number}"
         per_value = children[child].groupBy(child_key(field).alias("_value")).count()
-        keyed = targets.withColumn("_value", parent_key(field))
+        keyed = targets.withColumn("_value", lost(field))
         targets = splittable_join(keyed, per_value.toDF("_value", count), "_value", "left")
     every_key = F.map_from_arrays(F.lit(list(counts)), F.array(*counts.values()))
     blocked_by = F.map_filter(every_key, lambda _, n_references: n_references.isNotNull())
@@ -55,13 +69,15 @@ def judge_deletes(targets: DataFrame, parent: Table, children: Tables) -> DataFr
     return rules.reject_where(targets, rule)
 
 
-def find_blockers(targets: DataFrame, parent: Table, children: Tables) -> DataFrame:
+def find_blockers(
+    targets: DataFrame, parent: Table, children: Tables, lost: LostValue = parent_key
+) -> DataFrame:
     """``table_name``, ``column_name``, ``row_id`` and ``value`` of each reference to a target."""
     return union_all(
         keep_known(
             children[child].withColumn("_value", child_key(field)),
             "_value",
-            targets.select(parent_key(field).alias("id")).distinct(),
+            targets.select(lost(field).alias("id")).distinct(),
         ).select(
             F.lit(child.name).alias("table_name"),
             F.lit(field.name).alias("column_name"),
@@ -86,7 +102,7 @@ def delete_unreferenced(
     """
     stored = step.read(parent.name)
     targets = stored.where(where)
-    judged = rules.settle_batch(judge_deletes(targets, parent, children), on_violation)
+    judged = rules.settle_batch(reject_referenced(targets, parent, children), on_violation)
     refused, _ = side_by_side(
         step.spark,
         lambda: step.replace(refused_deletes_of(parent.name), judged.where(~rules.is_valid())),
@@ -94,3 +110,53 @@ def delete_unreferenced(
     )
     if refused.count() < targets.count():
         step.replace(parent.name, delete_where(stored, where).union(refused.select(stored.columns)))
+
+
+def update_unreferenced(
+    step: Step,
+    parent: Table,
+    where: Column,
+    assignments: Mapping[str, Column],
+    children: Tables,
+    on_violation: rules.OnViolation = "quarantine",
+) -> None:
+    """Update the matching rows of a stored table, but take no value that ``children`` refer to.
+
+    A new value that equals the old one under a key's collation orphans nothing, so that key lets it
+    pass. New values must also be present if required, and fit their length. Ids, unique values and
+    references depend on other rows and cannot be assigned here.
+
+    The refused rows, with their ``proposed`` values, and the references that block them are written
+    beside the table. By default each row is an update of its own; ``reject_batch`` and ``fail``
+    change all or none. If no row changes, the table's files stay as they are.
+    """
+    fields = [parent.field(name) for name in assignments]
+    if any(f.unique or f.references or f.name in parent.primary_key for f in fields):
+        raise ValueError("Ids, unique values and references cannot be updated under restrictions")
+
+    def lost(key: Field) -> Column:
+        name = key.parent_column
+        new = collated(F.col(f"proposed.{name}" if name in assignments else name), key.collation)
+        return F.when(~parent_key(key).eqNullSafe(new), parent_key(key))
+
+    stored = step.read(parent.name)
+    proposed = F.struct(*(assignments[f.name].cast(f.type).alias(f.name) for f in fields))
+    is_target = where & (proposed != F.struct(*assignments))
+    targets = stored.where(is_target).withColumn("proposed", proposed)
+    judged = rules.reject_where(
+        targets,
+        rules.not_null(*(f"proposed.{f.name}" for f in fields if f.required)),
+        rules.within_lengths({f"proposed.{f.name}": f.max_length for f in fields if f.max_length}),
+    )
+    with materialized_for(step.spark, reject_referenced(judged, parent, children, lost)) as judged:
+        judged = rules.settle_batch(judged, on_violation)
+        blockers = find_blockers(judged, parent, children, lost)
+        side_by_side(
+            step.spark,
+            lambda: step.replace(refused_updates_of(parent.name), judged.where(~rules.is_valid())),
+            lambda: step.replace(blockers_of(parent.name), blockers),
+        )
+        if not judged.where(rules.is_valid()).isEmpty():
+            accepted = {name: F.col("proposed")[name] for name in assignments}
+            updated = update_where(judged, rules.is_valid(), accepted).select(stored.columns)
+            step.replace(parent.name, delete_where(stored, is_target).union(updated))

@@ -1,6 +1,6 @@
 """Jobs on flights and the cities that they connect."""
 
 from clipyard.plans.flights.build import flights_build
-from clipyard.plans.flights.cities import cities_restrict_delete
+from clipyard.plans.flights.cities import cities_restrict_delete, cities_restrict_relabel
 
-__all__ = ["cities_restrict_delete", "flights_build"]
+__all__ = ["cities_restrict_delete", "cities_restrict_relabel", "flights_build"]

@@ -1,10 +1,16 @@
-"""Deleting cities, which both ends of a flight restrict."""
+"""Deleting and relabelling cities, which both ends of a flight restrict."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipyard.functions.text import ascii_lower
 from clipyard.operators.lookups import child_key, count_each_per, parent_key
-from clipyard.operators.restrictions import delete_unreferenced, refused_deletes_of
+from clipyard.operators.restrictions import (
+    delete_unreferenced,
+    refused_deletes_of,
+    refused_updates_of,
+    update_unreferenced,
+)
 from clipyard.operators.skew import splittable_join
 from clipyard.schema.tables import CITIES, FLIGHTS
 from clipyard.sources.raw import read_table
@@ -55,3 +61,30 @@ def cities_restrict_delete(
         .fillna({"deleted": True})
         .join(refused, "seq", "left")
     )
+
+
+@resumable
+def cities_restrict_relabel(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Trim every city's label and put it in lower case, unless a flight would lose its city.
+
+    Labels match in any ASCII case, so only removing spaces can be refused. Writes the cities,
+    ``cities_refused_updates`` and ``cities_blockers`` as one step. Returns every city with its
+    label before and after, and if the change was refused, the code and how many flight ends block.
+    """
+    cities, flights = read_table(spark, data_dir, CITIES), read_table(spark, data_dir, FLIGHTS)
+    store = TableStore(spark, out_dir)
+    store.save("open-cities", {CITIES.name: cities})
+    if not store.has_run("relabel-cities"):
+        tidied = {"label": ascii_lower(F.trim("label"))}
+        with store.step("relabel-cities") as step:
+            update_unreferenced(step, CITIES, F.lit(True), tidied, {FLIGHTS: flights})
+
+    n_blockers = F.expr("aggregate(map_values(blocked_by), 0L, (total, n) -> total + n)")
+    refused = store.read(refused_updates_of(CITIES.name))
+    return (
+        cities.select("seq", F.col("label").alias("old_label"))
+        .join(store.read(CITIES.name).select("seq", "label"), "seq")
+        .join(refused.select("seq", "error_code", n_blockers.alias("n_blockers")), "seq", "left")
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clipyard.errors import ConstraintError
 from clipyard.operators.cascades import cascade_delete
-from clipyard.operators.restrictions import delete_unreferenced
+from clipyard.operators.restrictions import delete_unreferenced, update_unreferenced
 from clipyard.plans import flights
 from clipyard.schema.tables import CITIES, FLIGHTS, USERS, VIDEO_COMMENTS
 from clipyard.session import temporary_settings
@@ -100,3 +100,56 @@ def test_each_kind_of_delete_respects_what_the_key_declares(spark, data, store):
     store.save("open", {"users": tables[USERS]})
     with pytest.raises(ValueError, match="restricting"), store.step("delete") as step:
         delete_unreferenced(step, USERS, F.lit(True), tables)
+
+
+def test_a_label_is_tidied_unless_a_flight_would_lose_its_city(spark, make_data, out_dir):
+    labels = ["tver", "TULA", "Perm ", "perm ", " omsk", None, " "]
+    routes = [(1, "tula", "PERM "), (2, "perm ", "perm "), (3, "omsk", None)]
+    data = make_data(
+        cities=records("seq label", *enumerate(labels, 1)),
+        flights=records("id from_label to_label", *routes),
+    )
+    with stopping_at("cities", skip=1):
+        flights.cities_restrict_relabel(spark, data, out_dir)
+    assert "cities_refused_updates" not in TableStore(spark, out_dir)
+    assert rows_of(flights.cities_restrict_relabel(spark, data, out_dir)) == [
+        (1, "tver", "tver", None, None),
+        (2, "TULA", "tula", None, None),
+        (3, "Perm ", "Perm ", "23000", 3),
+        (4, "perm ", "perm ", "23000", 3),
+        (5, " omsk", "omsk", None, None),
+        (6, None, None, None, None),
+        (7, " ", "", None, None),
+    ]
+    blockers = rows_of(TableStore(spark, out_dir).read("cities_blockers"), "row_id", "column_name")
+    assert blockers == [(1, "to_label"), (2, "from_label"), (2, "to_label")]
+
+
+def test_an_update_is_judged_by_what_it_changes(spark, data, store):
+    tables = read_tables(spark, data, [CITIES, FLIGHTS])
+    store.save("open", {"cities": tables.pop(CITIES)})
+
+    def refused(step_name, chosen, on_violation="quarantine", **assignments):
+        with store.step(step_name) as step:
+            where = F.col("seq").isin(chosen)
+            update_unreferenced(step, CITIES, where, assignments, tables, on_violation)
+        return rows_of(store.read("cities_refused_updates"), "seq", "error_message")
+
+    before = store.folders("cities")
+    with pytest.raises(ConstraintError, match="restricted"):
+        refused("fail", [2, 6], "fail", label=F.lit("new"))
+    with pytest.raises(ValueError, match="cannot be updated"):
+        update_unreferenced(None, USERS, F.lit(True), {"id": F.lit(1)}, tables)
+    outcome = refused("reject", [2, 6], "reject_batch", label=F.lit(None))
+    assert outcome == [(2, "restricted"), (6, "rolled_back")]
+    assert refused("long", [5], label=F.lit("x" * 101)) == [(5, "too_long")]
+    assert store.folders("cities") == before
+
+    assert refused("rename", [1], name=F.lit("Калинин")) == []
+    assert refused("both", [2, 5], label=F.lit("ufa"), name=F.lit(None)) == [(2, "restricted")]
+    assert rows_of(store.read("cities").where("seq IN (1, 2, 5)"), "seq", "label", "name") == [
+        (1, "tver", "Калинин"),
+        (2, "Tula", "Тула"),
+        (5, "ufa", None),
+    ]
+    assert store.read("cities").count() == 7
