@@ -31,7 +31,7 @@ from clipyard.operators.lookups import child_key, flag_known, keep_known, parent
 from clipyard.operators.numbering import Order
 from clipyard.operators.skew import flag_repeats, splittable_join, will_be_broadcast
 from clipyard.operators.violations import missing_parents
-from clipyard.schema.spec import Table
+from clipyard.schema.spec import Field, Table
 from clipyard.sources.scratch import materialize, materialized_for
 from clipyard.sources.store import Step, TableStore, quarantine_of
 
@@ -201,6 +201,28 @@ def rejecting_stored(
         yield reject_taken(judged, taken)
 
 
+@contextmanager
+def taken_values(step: Step, table: str, field: Field, batch: DataFrame) -> Iterator[DataFrame]:
+    """The values of a unique text column that a batch asks for and a stored table already has.
+
+    They come in the form in which they are compared, for use within the block, and are looked up in
+    the table's bucketed keys. A collation allows no buckets, so under one the column is scanned.
+    """
+    value = comparison_key(F.col(field.name), field.collation).alias(field.name)
+    asked = batch.select(value)
+    if table not in step:
+        yield asked.limit(0)
+    elif field.collation:
+        held = step.read(table).select(value)
+        yield keep_known(held, field.name, asked.toDF("id").distinct())
+    else:
+        with (
+            step.keys(table, [field.name], lowered=True).matching(asked) as found,
+            materialized_for(step.spark, found) as taken,
+        ):
+            yield taken
+
+
 def enforce_constraints(
     rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]
 ) -> DataFrame:

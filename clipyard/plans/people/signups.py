@@ -57,12 +57,16 @@ def append_users(
 
     Returns each row's ``id`` and ``violations``, and ``accepted`` if it was appended. A good row
     of a batch that is rejected as a whole has the violation ``rolled_back``.
+
+    Unless they have a collation, the stored emails are kept in buckets beside the users. A batch
+    adds those appended since the last one, and a small batch then reads only its own buckets.
     """
     if not store.has_run(step_name):
-        stored = store.read(USERS.name) if USERS.name in store else batch.limit(0)
-        judged = judge_signups(batch, stored, table)
-        with store.step(step_name) as step:
-            rules.checked_append(step, USERS.name, judged, on_violation)
+        with (
+            store.step(step_name) as step,
+            rules.taken_values(step, USERS.name, table.field("email"), batch) as taken,
+        ):
+            rules.checked_append(step, USERS.name, judge_signups(batch, taken, table), on_violation)
     refused = store.read_appended(quarantine_of(USERS.name), step_name)
     return batch.join(refused, "id", "left").select(
         "id",

@@ -66,8 +66,8 @@ class _Contents(TypedDict, total=False):
     covers: list[str]
 
 
-def _keys_of(table: str, key: Sequence[str]) -> str:
-    return "_".join([table, "by", *key])
+def _keys_of(table: str, key: Sequence[str], lowered: bool) -> str:
+    return "_".join([table, "by_lowered" if lowered else "by", *key])
 
 
 def quarantine_of(table: str) -> str:
@@ -289,13 +289,14 @@ class Step(_Tables):
         folders[self._write(table, fold(rows) if fold else rows, layout=buckets)] = n_batches
         self._record(table, rows.schema, folders, sizes=sizes, buckets=buckets)
 
-    def keys(self, table: str, key: Sequence[str]) -> BucketedRows:
+    def keys(self, table: str, key: Sequence[str], lowered: bool = False) -> BucketedRows:
         """The keys without a null that a table has by now, for a batch to be checked against.
 
         They are a narrow table in buckets of its own. Each call adds the keys of what was appended
         since the last one, and starts over if rows were replaced, so it is never out of date.
+        Text that is unique whatever its case is kept, and must be looked up, ``lowered``.
         """
-        name, folders = _keys_of(table, key), list(self._contents[table]["folders"])
+        name, folders = _keys_of(table, key, lowered), list(self._contents[table]["folders"])
         covered = set(self._contents.get(name, {}).get("covers", ()))
         if not covered.issubset(folders):
             del self._contents[name]
@@ -303,6 +304,8 @@ class Step(_Tables):
         added = [folder for folder in folders if folder not in covered]
         if added or name not in self:
             rows = self._scan(self.schema(table), added).where(all_present(*key))
+            if lowered:
+                rows = rows.withColumns({column: F.lower(column) for column in key})
             self.merge(name, rows.select(*key).distinct(), key=key)
             self._contents[name] = {**self._contents[name], "covers": folders}
         return self.by_key(name)

@@ -15,7 +15,7 @@ from clipyard.schema.tables import BIGINT, CHANNELS, TEXT, USERS
 from clipyard.session import temporary_settings
 from clipyard.sources.raw import read_table
 from clipyard.sources.store import TableStore
-from tests.support import files_under, records, rows_of, stopping_at
+from tests.support import files_under, records, rows_of, scans_of, stopping_at, watching_actions
 
 SIGNUPS = "seq bigint, email string, channel_name string, username string, password_hash string"
 
@@ -46,6 +46,23 @@ def test_the_site_load_and_an_append_take_a_collation(spark, make_data, store):
     assert rows_of(judged.drop("accepted")) == [(2, "email_exists"), (3, ""), (4, "email_repeated")]
 
 
+def test_a_small_append_reads_only_the_buckets_of_its_emails(spark, make_data, store):
+    emails = [*(f"Ёж{number}@x" for number in range(200)), "new@x", "ёЖ7@X", None, "NEW@x", "еж7@x"]
+    users = read_table(spark, make_data(users=accounts(*emails)), USERS)
+    append_users(store, "backlog", users.where("id <= 200"))
+    second = append_users(store, "second", users.where("id BETWEEN 201 AND 203"))
+    assert rows_of(second.drop("accepted")) == [(201, ""), (202, "email_exists"), (203, "not_null")]
+    third = append_users(store, "third", users.where("id = 204"))
+    assert rows_of(third) == [(204, "email_exists", False)]
+
+    read = set()
+    with watching_actions(lambda rows: read.update(*(paths for paths, _ in scans_of(rows)))):
+        last = append_users(store, "last", users.where("id = 205"))
+    assert rows_of(last) == [(205, "", True)]
+    assert not [path for path in read if "/users/" in path]
+    assert len([path for path in read if "/users_by_lowered_email/" in path]) == 1
+
+
 def test_signups_worked_out_by_hand_survive_a_stop_and_a_replay(spark, make_data, frame, store):
     old_users = [(7, "RENE@x", True), (4, "rene@x", True), (9, None, None)]
     data = make_data(
