@@ -9,6 +9,9 @@ Candidates come from the segment index of ``segments``, in three steps that each
 3. Each set goes to the other groups that its probes hit and is verified against them, in blocks.
 
 Near copies that miss their leader must all be compared in step 3, as only that can rule out a link.
+
+Counting links takes step 3 once more. Jaccard distance is a metric, so the sets within half the
+allowed distance of a leader are all linked with each other, and are counted without a comparison.
 """
 
 from collections.abc import Iterator
@@ -17,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -45,6 +48,9 @@ _PRODUCT_TOKENS = 4096
 class JaccardJoin(NamedTuple):
     """``documents`` has ``doc_id``, ``n_shingles`` and ``component_id``, the least id reachable.
 
+    If links are counted, it also has ``n_links``: how many other rows are linked with the row
+    directly, its copies included.
+
     ``links`` has verified pairs of texts, each named by its least id: ``doc_id`` and ``other_id``,
     with their ``n_shared`` of ``n_either`` shingles. They span every component, and leave out
     pairs that add nothing to it.
@@ -66,7 +72,11 @@ def shingle_tokens(words: list[bytes], width: int) -> np.ndarray:
 
 
 def jaccard_join(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_tokens: int = 2**19
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    block_tokens: int = 2**19,
+    count_links: bool = False,
 ) -> JaccardJoin:
     """Link the documents whose sets of shingles share at least ``percent`` of their union.
 
@@ -74,7 +84,7 @@ def jaccard_join(
     128. A null or wordless text has an empty set and is linked with nothing, not even its like.
     Every input row gives one row, by its own text, also if its id is null or repeated; a null id is
     the least of a component only if all are null. Other columns are ignored, and no rows give none.
-    ``block_tokens`` bounds what one comparison holds and does not change the components.
+    ``block_tokens`` bounds what one comparison holds and changes neither components nor counts.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and percent must be from 1 to 100")
@@ -84,6 +94,8 @@ def jaccard_join(
         index = index_segments(sets, partitioning)
         members = materialize(_compare_with_leaders(sets, index, percent))
         found = materialize(_compare_in_blocks(sets, members, index, percent, block_tokens))
+        if count_links:
+            rows = _with_link_counts(rows, sets, members, index, percent, block_tokens)
     to_leaders = members.where("settled AND set_id != leader").withColumnRenamed("leader", "other")
     links = found.unionByName(to_leaders.select(found.columns))
     for end, name in (("set_id", "doc_id"), ("other", "other_id")):
@@ -149,7 +161,46 @@ def _compare_with_leaders(sets: DataFrame, index: SegmentIndex, percent: int) ->
 def _compare_in_blocks(
     sets: DataFrame, members: DataFrame, index: SegmentIndex, percent: int, block_tokens: int
 ) -> DataFrame:
-    """The links between groups, and within those that are not settled.
+    """The links between groups, and within those that are not settled."""
+    return _cells(sets.select("set_id", "tokens"), members, index, block_tokens).applyInArrow(
+        lambda cell: _spanning_links(cell, percent),
+        "set_id bigint, other bigint, n_shared bigint, n_either bigint",
+    )
+
+
+def _with_link_counts(
+    rows: DataFrame,
+    sets: DataFrame,
+    members: DataFrame,
+    index: SegmentIndex,
+    percent: int,
+    block_tokens: int,
+) -> DataFrame:
+    """Add ``n_links`` to the rows. Links are added up where they are found, and never listed."""
+    copies = materialize(rows.groupBy("content").agg(F.count("*").alias("n_copies")))
+    sets = sets.join(copies, "content")
+    is_close = 200 * F.col("n_shared") >= (100 + percent) * F.col("n_either")
+    members = members.withColumn("settled", is_close)
+
+    close = members.where("settled").join(sets.select("set_id", "n_copies"), "set_id")
+    cliques = close.groupBy("leader").agg(F.sum("n_copies").alias("n_rows"))
+    implied = splittable_join(close, cliques, "leader").selectExpr("set_id", "n_rows - n_copies")
+    cells = _cells(sets.select("set_id", "tokens", "n_copies"), members, index, block_tokens)
+    verified = cells.applyInArrow(
+        lambda cell: _link_counts(cell, percent), "set_id bigint, n_others bigint"
+    )
+    others = verified.union(implied).groupBy("set_id").agg(F.sum("n_others").alias("n_others"))
+    others = sets.select("set_id", "content").join(others, "set_id").drop("set_id")
+    per_text = materialize(copies.join(others, "content", "left").fillna(0, ["n_others"]))
+    return splittable_join(rows, per_text, "content").selectExpr(
+        *rows.columns, "if(n_shingles > 0, n_copies - 1 + n_others, 0) AS n_links"
+    )
+
+
+def _cells(
+    sets: DataFrame, members: DataFrame, index: SegmentIndex, block_tokens: int
+) -> GroupedData:
+    """The ``sets`` in bounded cells, each with the residents of a block and some that visit it.
 
     A group is the settled or the other sets of one leader, and is cut into blocks. Either set of a
     similar pair would find the other, so only the one from the lesser block makes the visit.
@@ -184,14 +235,7 @@ def _compare_in_blocks(
     residents = members.withColumnRenamed("home", "block").join(shifts, "block")
     residents = residents.select("set_id", "block", each_below("n_shifts", "shift"), F.lit(False))
     present = visitors.union(residents).toDF("set_id", "block", "shift", "visits")
-    return (
-        present.join(sets.select("set_id", "tokens"), "set_id")
-        .groupBy("block", "shift")
-        .applyInArrow(
-            lambda cell: _spanning_links(cell, percent),
-            "set_id bigint, other bigint, n_shared bigint, n_either bigint",
-        )
-    )
+    return present.join(sets, "set_id").groupBy("block", "shift")
 
 
 def _count_shared(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -210,14 +254,32 @@ def _count_shared(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np
     return counts
 
 
-def _spanning_links(cell: pa.Table, percent: int) -> pa.Table:
-    """Verify the visitors against the residents, and keep the links that connect anything new."""
+def _compare(cell: pa.Table) -> tuple[np.ndarray, ...]:
+    """A cell's ids, the places of visitors and residents, and each pair's overlap and union."""
     ids, firsts, places = np.unique(cell["set_id"].to_numpy(), True, True)
     sets = cell["tokens"].take(firsts).combine_chunks()
     visits, sizes = cell["visits"].to_numpy(), sets.value_lengths().to_numpy()
     visitors, residents = places[visits], places[~visits]
     shared = _count_shared(sets, visitors, residents)
-    either = sizes[visitors, None] + sizes[residents] - shared
+    return ids, visitors, residents, shared, sizes[visitors, None] + sizes[residents] - shared
+
+
+def _link_counts(cell: pa.Table, percent: int) -> pa.Table:
+    """How many rows of other texts each set of a cell is linked with there."""
+    ids, visitors, residents, shared, either = _compare(cell)
+    linked = (100 * shared >= percent * either) & (visitors[:, None] != residents)
+    visits, copies = cell["visits"].to_numpy(), cell["n_copies"].to_numpy()
+    # Two residents visit each other, so only a link from outside is counted for both its ends.
+    is_outsider = ~np.isin(visitors, residents)
+    counts = np.zeros(len(ids), np.int64)
+    counts[visitors] += linked @ copies[~visits]
+    counts[residents] += (copies[visits] * is_outsider) @ linked
+    return pa.table([ids[counts > 0], counts[counts > 0]], ["set_id", "n_others"])
+
+
+def _spanning_links(cell: pa.Table, percent: int) -> pa.Table:
+    """Verify the visitors against the residents, and keep the links that connect anything new."""
+    ids, visitors, residents, shared, either = _compare(cell)
     linked = 100 * shared >= percent * either
     component, links = np.arange(len(ids)), []
     for row in np.flatnonzero(linked.any(axis=1)):
@@ -241,10 +303,9 @@ def _name_components(rows: DataFrame, sets: DataFrame, components: DataFrame) ->
     """Every row with the least id of its component. A text without links is one with its copies."""
     linked = sets.select("set_id", "content").join(components, "set_id").drop("set_id")
     label = F.struct("component", F.when(F.isnull("component"), F.col("content")).alias("content"))
-    labelled = splittable_join(rows, linked, "content", "left").select(
-        "doc_id", "n_shingles", label.alias("label")
-    )
+    own = rows.drop("content").columns
+    labelled = splittable_join(rows, linked, "content", "left").select(*own, label.alias("label"))
     least = labelled.groupBy("label").agg(F.min("doc_id").alias("least_id"))
     return splittable_join(labelled, least, "label").selectExpr(
-        "doc_id", "n_shingles", "if(n_shingles > 0, least_id, doc_id) AS component_id"
+        *own, "if(n_shingles > 0, least_id, doc_id) AS component_id"
     )

@@ -168,10 +168,15 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(
-    spark: SparkSession, data_dir: str, shingle_words: int = 4, percent: int = 85
+    spark: SparkSession,
+    data_dir: str,
+    shingle_words: int = 4,
+    percent: int = 85,
+    count_links: bool = False,
 ) -> DataFrame:
     """Every document's number of shingles, and the first document that Jaccard links lead to."""
-    return jaccard_join(read_documents(spark, data_dir), shingle_words, percent).documents
+    docs = read_documents(spark, data_dir)
+    return jaccard_join(docs, shingle_words, percent, count_links=count_links).documents
 
 
 def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:

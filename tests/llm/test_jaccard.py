@@ -71,6 +71,22 @@ def test_components_and_links_are_those_of_brute_force(spark, width, percent, bl
         assert 100 * n_shared >= percent * n_either
 
 
+@pytest.mark.parametrize("width, percent, block_tokens", [(4, 85, 2**19), (1, 50, 3000)])
+def test_link_counts_are_those_of_brute_force(spark, width, percent, block_tokens):
+    edited = edited_copies(percent, [2, 9, 25, 68, 160, 700], 30)
+    exact = [document(1000 + number, row[1]) for number, row in enumerate(edited[:40] * 2)]
+    close = [document(2000 + number, f"{prose(7, 300)} copy{number}") for number in range(60)]
+    rows = [*ODD_DOCUMENTS, *edited, *exact, *close]
+    sets, n_links = [shingles(row[1], width) for row in rows], [0] * len(rows)
+    for (a, one), (b, other) in combinations(enumerate(sets), 2):
+        if one and 100 * len(one & other) >= percent * len(one | other):
+            n_links[a] += 1
+            n_links[b] += 1
+    joined = jaccard_join(documents(spark, rows), width, percent, block_tokens, count_links=True)
+    expected = in_order((row[0], count) for row, count in zip(rows, n_links))
+    assert rows_of(joined.documents, "doc_id", "n_links") == expected
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(23)]
     rows = [document(1, " ".join(words)), document(2, " ".join(words[:20]))]
@@ -115,3 +131,4 @@ def test_the_sample_documents(spark, larger_sample_dir):
 
 def test_no_rows_give_no_rows(spark):
     assert [table.count() for table in jaccard_join(documents(spark, []))] == [0, 0]
+    assert jaccard_join(documents(spark, []), count_links=True).documents.count() == 0
