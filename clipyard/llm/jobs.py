@@ -95,7 +95,7 @@ def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = docs.select("doc_id", "text", F.col("source").alias("origin"))
     texts = texts.unionByName(materialize(articles), allowMissingColumns=True)
     return identify_languages(
-        texts, train_text_model(docs), F.col("origin"), F.col("declared")
+        texts, train_text_model(docs), F.col("origin"), F.col("declared"), keep_text=False
     ).select("doc_id", "page_id", "origin", "declared", "language", "confidence", "kept")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.llm.arrays import as_lists, hashed, tally
-from clipyard.llm.frames import bind, carry, unpack
+from clipyard.llm.frames import bind, carried, carry, unpack
 from clipyard.llm.text import utf8
 from clipyard.operators.skew import splittable_join
 from clipyard.sources.scratch import materialize
@@ -106,6 +106,7 @@ def identify_languages(
     accepted: Collection[str] | None = None,
     min_confidence: float = 0.8,
     smoothing: float = 10.0,
+    keep_text: bool = True,
 ) -> DataFrame:
     """Add the likeliest ``language`` of each ``text``, its ``confidence`` and ``kept``.
 
@@ -116,6 +117,10 @@ def identify_languages(
     A null or letterless text is labelled by the other evidence alone, and is not kept. Rows with a
     null host share one prior, and a null declaration is no evidence. Repeated rows all vote and get
     the same result. A tie goes to the language that sorts first.
+
+    The votes are needed twice, for the priors and for the verdicts. Without ``keep_text`` the result
+    has no ``text``, and the votes are stored with the other columns, so that each text is read once.
+    With it they are computed again, which saves writing a copy of the corpus.
     """
     languages = model.languages
     codes = F.array(*map(F.lit, languages))
@@ -127,6 +132,8 @@ def identify_languages(
         # A code that the model lacks has the position 0, which wraps around to UNDETERMINED.
         declared=F.pmod(F.array_position(codes, declared) - 1, F.lit(len(languages))),
     )
+    if not keep_text:
+        evidence = materialize(evidence.drop(carried("text")))
     total = F.array(*(F.sum(F.col("vote")[at]) for at in range(len(languages)))).alias("vote")
     votes = materialize(evidence.groupBy("host", "declared").agg(total))
     by_declared = dict(votes.groupBy("declared").agg(total).collect())

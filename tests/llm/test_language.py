@@ -19,7 +19,7 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
-from tests.support import evaluate
+from tests.support import evaluate, plan_of, rows_of
 
 LABELLED = [document(n, prose(n, lang=lang), lang) for lang in VOCABULARY for n in range(50, 70)]
 LANGUAGES = (*sorted(VOCABULARY), "und")
@@ -223,3 +223,12 @@ def test_declarations_and_hosts_are_read_from_markup_and_addresses(spark):
         None: "",
     }
     assert evaluate(spark, host_of, urls) == list(urls.values())
+
+
+def test_stored_votes_give_the_same_verdicts_without_a_second_pass(spark, model):
+    docs = documents(spark, [*ODD_DOCUMENTS, *LABELLED[::10]])
+    stored, recomputed = (
+        identify_languages(docs, model, F.col("source"), keep_text=keep) for keep in (False, True)
+    )
+    assert "EvalPython" in plan_of(recomputed) and "EvalPython" not in plan_of(stored)
+    assert rows_of(stored) == [pytest.approx(row) for row in rows_of(recomputed.drop("text"))]
