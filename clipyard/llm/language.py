@@ -118,9 +118,9 @@ def identify_languages(
     null host share one prior, and a null declaration is no evidence. Repeated rows all vote and get
     the same result. A tie goes to the language that sorts first.
 
-    The votes are needed twice, for the priors and for the verdicts. Without ``keep_text`` the result
-    has no ``text``, and the votes are stored with the other columns, so that each text is read once.
-    With it they are computed again, which saves writing a copy of the corpus.
+    The votes are needed twice, for the priors and for the verdicts. Without ``keep_text`` the
+    result has no ``text``, and the votes are stored with the other columns, so that each text is
+    read once. With it they are computed again, which saves writing a copy of the corpus.
     """
     languages = model.languages
     codes = F.array(*map(F.lit, languages))
