@@ -29,7 +29,14 @@ from clipyard.functions.text import comparison_key, is_collated, is_longer_than
 from clipyard.operators.changes import update_where
 from clipyard.operators.lookups import child_key, flag_known, keep_known, parent_key
 from clipyard.operators.numbering import Order
-from clipyard.operators.skew import flag_repeats, splittable_join, will_be_broadcast
+from clipyard.operators.skew import (
+    are_few,
+    flag_repeats,
+    shuffled,
+    shuffled_if_many,
+    splittable_join,
+    will_be_broadcast,
+)
 from clipyard.operators.violations import missing_parents
 from clipyard.schema.spec import Field, Table
 from clipyard.sources.scratch import materialize, materialized_for
@@ -109,12 +116,13 @@ def reject_orphans(rows: DataFrame, table: Table, parents: Mapping[str, DataFram
     for field in map(table.field, table.foreign_keys):
         ids = parents[field.references].select(parent_key(field).alias("id"))
         judged = judged.withColumn("_value", child_key(field))
-        if will_be_broadcast(ids):
+        if will_be_broadcast(ids) and are_few(ids):
             judged = flag_known(judged, "_value", ids, "_found")
             is_orphan = F.isnotnull("_value") & ~F.col("_found")
         else:
-            missing = missing_parents(rows.select(child_key(field).alias("id")), "id", ids)
-            missing = materialize(missing.selectExpr("missing_id AS id"))
+            references = rows.select(child_key(field).alias("id"))
+            missing = missing_parents(references, "id", shuffled(ids))
+            missing = shuffled_if_many(materialize(missing.selectExpr("missing_id AS id")))
             judged = flag_known(judged, "_value", missing, "_found", unique=True)
             is_orphan = F.col("_found")
         rule = _unknown(field.name, is_orphan, field.parent_column)

@@ -86,8 +86,11 @@ def missing_parents(rows: DataFrame, column: str, parents: DataFrame) -> DataFra
     """Each ``missing_id`` that a column, or an array's elements, refer to, and ``n_references``."""
     is_list = isinstance(rows.schema[column].dataType, ArrayType)
     references = rows.select((F.explode(column) if is_list else F.col(column)).alias("id"))
+    # Spark may move an anti join ahead of the count, and would then shuffle every reference.
     return (
         count_per(references.where(all_present("id")), "id", "n_references")
-        .join(parents.select("id"), "id", "anti")
+        .join(parents.select("id", F.lit(True).alias("_known")), "id", "left")
+        .where(F.isnull("_known"))
+        .drop("_known")
         .withColumnRenamed("id", "missing_id")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clipyard.errors import INTEGRITY_VIOLATION
 from clipyard.operators import rules
 from clipyard.operators.lookups import count_per
-from clipyard.operators.skew import splittable_join
+from clipyard.operators.skew import shuffled_if_many, splittable_join
 from clipyard.schema.spec import Table
 from clipyard.schema.tables import LIKE_CALLS, USERS, VIDEOS
 from clipyard.session import side_by_side
@@ -38,7 +38,7 @@ def judge_calls(calls: DataFrame, table: Table, parents: Mapping[str, DataFrame]
     """
     pair = F.struct(*table.primary_key).alias("_pair")
     pairs = calls.groupBy(pair).agg(F.min("call_id").alias("_first"), F.count("*").alias("_rows"))
-    contested = materialize(pairs.where("_rows > 1").drop("_rows"))
+    contested = shuffled_if_many(materialize(pairs.where("_rows > 1").drop("_rows")))
     judged = rules.reject_orphans(calls, table, parents).select("*", pair)
     alone = splittable_join(judged, contested, "_pair", "anti").drop("_pair")
     rivals = splittable_join(judged, contested, "_pair").drop("_pair").distinct()

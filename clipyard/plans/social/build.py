@@ -10,7 +10,7 @@ from clipyard.clock import SNAPSHOT_TIME, moment
 from clipyard.functions.dates import completed_years
 from clipyard.functions.logic import is_true
 from clipyard.operators.lookups import attach_counts, count_each_per, count_per
-from clipyard.operators.skew import splittable_join
+from clipyard.operators.skew import shuffled, shuffled_if_many, splittable_join
 from clipyard.plans.likes.intake import VIDEO_LIKES, apply_like_calls
 from clipyard.plans.likes.reports import likes_per_gender
 from clipyard.plans.relations import friend_lists, is_like
@@ -56,7 +56,7 @@ _LOADED = [
 def _relate(store: TableStore) -> None:
     """Write who is whose friend, who owns which video, and who likes it."""
     owners = store.read(CHANNELS.name).selectExpr("id AS channel_id", "user_id")
-    media = splittable_join(store.read(VIDEOS.name), owners, "channel_id")
+    media = splittable_join(store.read(VIDEOS.name), shuffled_if_many(owners), "channel_id")
     related = {
         FRIENDS: friend_lists(store.read(FRIEND_REQUESTS.name)),
         MEDIA: media.select("id", "user_id", "video_name", "created_at"),
@@ -68,19 +68,25 @@ def _relate(store: TableStore) -> None:
 
 
 def _members(step: Step, is_under_ten: Column) -> DataFrame:
-    """One row per user. Likes are counted per video first, so a hit is one row in the join."""
+    """One row per user. Likes are counted per video first, so a hit is one row in the join.
+
+    Both sides of each join grow with the users or the videos, so none is broadcast.
+    """
     profiles = step.read(USER_DATA.name).select("user_id", "gender", "birthday")
     leaders = step.read(TOP_CORRESPONDENTS).withColumnRenamed("friend_id", "top_friend_id")
     own = count_each_per("user_id", n_friends=step.read(FRIENDS), n_likes_given=step.read(LIKES))
     received = (
         count_per(step.read(LIKES), "media_id", "n_likes")
-        .join(step.read(MEDIA).selectExpr("id AS media_id", "user_id"), "media_id")
+        .join(shuffled(step.read(MEDIA).selectExpr("id AS media_id", "user_id")), "media_id")
         .groupBy("user_id")
         .agg(F.sum("n_likes").alias("n_likes_received"))
     )
     members = step.read(USERS.name).selectExpr("id AS user_id")
-    members = members.join(profiles, "user_id", "left").join(leaders, "user_id", "left")
-    return attach_counts(attach_counts(members, "user_id", own), "user_id", received).select(
+    for details in (profiles, leaders):
+        members = members.join(shuffled(details), "user_id", "left")
+    for counts in (own, received):
+        members = attach_counts(members, "user_id", shuffled(counts))
+    return members.select(
         "user_id",
         "gender",
         is_true(is_under_ten).alias("under_ten"),
@@ -94,13 +100,15 @@ def _members(step: Step, is_under_ten: Column) -> DataFrame:
 
 def _report(step: Step, as_of: datetime) -> None:
     counts = messages_per_sender(step.read(MESSAGES.name))
-    from_friends = counts.join(step.read(FRIENDS), ["user_id", "friend_id"], "semi")
+    # No friend is listed twice. Unlike a semi join, this one is never moved ahead of the count.
+    from_friends = counts.join(shuffled(step.read(FRIENDS)), ["user_id", "friend_id"])
     step.replace(TOP_CORRESPONDENTS, most_active_senders(from_friends))
     is_under_ten = completed_years(F.col("birthday"), moment(as_of)) < 10
     children = step.replace(MEMBERS, _members(step, is_under_ten)).where("under_ten")
     received = F.zeroifnull(F.sum("n_likes_received"))
     step.replace(LIKES_UNDER_TEN, children.agg(received.alias("n_likes")))
-    step.replace(LIKES_BY_GENDER, likes_per_gender(step.read(LIKES), step.read(USER_DATA.name)))
+    profiles = shuffled(step.read(USER_DATA.name))
+    step.replace(LIKES_BY_GENDER, likes_per_gender(step.read(LIKES), profiles))
 
 
 @resumable
